@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from formguide.config import OUTCOMES
-from formguide.models.inputs import TrainingSet, as_probabilities, with_vector
+from formguide.models.inputs import TrainingSet, with_probabilities, with_vector
 from formguide.runtime import concurrently
 
 _LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-8}
@@ -34,9 +34,9 @@ class Logistic:
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the three probabilities."""
         scored = self.model.transform(with_vector(rows, self.features))
-        return scored.withColumn("_chances", vector_to_array("probability")).selectExpr(
-            *rows.columns, *as_probabilities([f"_chances[{i}]" for i in range(len(OUTCOMES))])
-        )
+        scored = scored.withColumn("_chances", vector_to_array("probability"))
+        chances = [f"_chances[{i}]" for i in range(len(OUTCOMES))]
+        return with_probabilities(scored, chances, keep=rows.columns)
 
     def slopes(self, feature: str) -> dict[str, float]:
         """Each outcome's coefficient for one feature."""
@@ -77,9 +77,8 @@ class BoostedTrees:
         for outcome, model in zip(OUTCOMES, self.models):
             chance = vector_to_array("probability")[1].alias(f"_chance_{outcome}")
             scored = model.transform(scored).select(*scored.columns, chance)
-        return scored.selectExpr(
-            *rows.columns, *as_probabilities([f"_chance_{outcome}" for outcome in OUTCOMES])
-        )
+        chances = [f"_chance_{outcome}" for outcome in OUTCOMES]
+        return with_probabilities(scored, chances, keep=rows.columns)
 
 
 def fit_boosted_trees(training: TrainingSet, seed: int = 42) -> BoostedTrees:

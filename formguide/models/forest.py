@@ -18,8 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from formguide.config import OUTCOMES
-from formguide.models.inputs import TrainingSet, as_probabilities, with_vector
-from formguide.runtime import concurrently
+from formguide.models.inputs import TrainingSet, with_probabilities, with_vector
+from formguide.runtime import concurrently, spread
 from formguide.sources import files
 
 # MLlib's deepest tree, which stands for unlimited depth.
@@ -35,6 +35,25 @@ _SEED_STRIDE = 10_000
 _CARD_FILE = "model_card.json"
 
 
+class GroveModel(RandomForestClassificationModel):
+    """MLlib's model without the Python wrapper that PySpark builds for every single tree.
+
+    Nothing here uses those wrappers, and on modest data they take as long as the fit.
+    """
+
+    trees = None
+
+    @classmethod
+    def load(cls, path: str) -> "GroveModel":
+        """Load a saved MLlib forest."""
+        return cls(RandomForestClassificationModel.read()._jread.load(path))
+
+
+class _GroveClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> GroveModel:
+        return GroveModel(java_model)
+
+
 @dataclass(frozen=True)
 class Grove:
     """The settings of one MLlib fit. Equal groves grow the same trees from the same rows."""
@@ -45,9 +64,9 @@ class Grove:
     split_candidates: int
     seed: int
 
-    def fit(self, training: TrainingSet) -> RandomForestClassificationModel:
+    def fit(self, training: TrainingSet) -> GroveModel:
         """Grow the trees on all of the training set."""
-        return RandomForestClassifier(
+        return _GroveClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.leaf_rows,
@@ -99,11 +118,23 @@ class ForestSettings:
         ]
 
 
+def pool_votes(groves: Sequence[GroveModel], rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the three probabilities: the mean over all trees of their leaf's class shares."""
+    voted = with_vector(rows, features)
+    votes = [f"_votes_{number}" for number in range(len(groves))]
+    for grove, column in zip(groves, votes):
+        grove.setRawPredictionCol(column).setProbabilityCol("").setPredictionCol("")
+        voted = grove.transform(voted)
+    voted = voted.withColumns({column: vector_to_array(column) for column in votes})
+    totals = [" + ".join(f"{column}[{i}]" for column in votes) for i in range(len(OUTCOMES))]
+    return with_probabilities(voted, totals, keep=rows.columns)
+
+
 @dataclass
 class Forest:
     """A fitted forest, the features it takes, and a ``card`` that tells how it was made."""
 
-    groves: list[RandomForestClassificationModel]
+    groves: list[GroveModel]
     features: Sequence[str]
     card: dict[str, Any] = field(default_factory=dict)
 
@@ -113,16 +144,11 @@ class Forest:
         return sum(grove.getNumTrees for grove in self.groves)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the three probabilities: the mean over all trees of their leaf's class shares."""
-        voted = with_vector(rows, self.features)
-        votes = [f"_votes_{number}" for number in range(len(self.groves))]
-        for grove, column in zip(self.groves, votes):
-            grove.setRawPredictionCol(column).setProbabilityCol("").setPredictionCol("")
-            voted = grove.transform(voted)
-        totals = [" + ".join(f"{column}[{i}]" for column in votes) for i in range(len(OUTCOMES))]
-        return voted.withColumns({column: vector_to_array(column) for column in votes}).selectExpr(
-            *rows.columns, *as_probabilities(totals)
-        )
+        """Add the three probabilities."""
+        # Few bytes are a lot of work for a whole forest.
+        if rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism:
+            rows = spread(rows)
+        return pool_votes(self.groves, rows, self.features)
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the decrease in Gini impurity, largest first, then by name."""
@@ -143,9 +169,7 @@ class Forest:
         """Load a forest with its feature names and card."""
         card = json.loads(files.read_text(spark, f"{path}/{_CARD_FILE}"))
         folders = [f"{path}/grove-{i}" for i in range(card.pop("groves"))]
-        groves = concurrently(
-            spark, [partial(RandomForestClassificationModel.load, folder) for folder in folders]
-        )
+        groves = concurrently(spark, [partial(GroveModel.load, folder) for folder in folders])
         return cls(groves, card.pop("features"), card)
 
 

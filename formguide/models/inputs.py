@@ -49,10 +49,12 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(feature_array(rows, features)))
 
 
-def as_probabilities(strengths: Sequence[str]) -> list[str]:
-    """SQL that scales the strengths of A, D and H into the three probability columns."""
-    total = " + ".join(f"({strength})" for strength in strengths)
-    return [f"({s}) / ({total}) AS {name}" for s, name in zip(strengths, PROBABILITY_COLUMNS)]
+def with_probabilities(rows: DataFrame, strengths: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The columns ``keep``, and the strengths of A, D and H, given as SQL, scaled to sum to 1."""
+    total = " + ".join(PROBABILITY_COLUMNS)
+    return rows.selectExpr(
+        *keep, *(f"{strength} AS {p}" for strength, p in zip(strengths, PROBABILITY_COLUMNS))
+    ).selectExpr(*keep, *(f"{p} / ({total}) AS {p}" for p in PROBABILITY_COLUMNS))
 
 
 @dataclass(frozen=True)

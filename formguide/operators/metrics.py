@@ -177,17 +177,18 @@ def margin_tradeoff(scored: DataFrame, *by: str, percents: Sequence[int] = range
         .agg(
             F.expr("count(*) AS forecasts"),
             F.expr("count_if(result = 'D') AS draws"),
+            F.expr("count_if(predicted = 'D') AS draw_picks"),
             F.expr("count_if(correct) AS hits"),
         )
     )
-    called = "draw_from <= margin_pct"
+    close = "draw_from <= margin_pct"
     return (
         bands.selectExpr("*", f"explode(array({', '.join(map(str, percents))})) AS margin_pct")
         .groupBy(*by, "margin_pct")
         .agg(
-            F.expr(f"sum(if({called}, forecasts, 0)) / sum(forecasts) AS called_draw_rate"),
+            F.expr(f"sum(if({close}, forecasts, draw_picks)) / sum(forecasts) AS called_draw_rate"),
             F.expr("sum(draws) / sum(forecasts) AS actual_draw_rate"),
-            F.expr(f"sum(if({called}, draws, hits)) / sum(forecasts) AS accuracy"),
+            F.expr(f"sum(if({close}, draws, hits)) / sum(forecasts) AS accuracy"),
         )
     )
 
