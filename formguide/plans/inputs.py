@@ -8,7 +8,7 @@ from formguide.operators.features import keep_seasons, match_features
 from formguide.operators.schedules import combine_sources
 from formguide.operators.squads import daily_squads, typed_snapshots
 from formguide.sources.releases import Release, require_release
-from formguide.sources.tables import read_table
+from formguide.sources.tables import read_table, stream_table
 
 
 def stored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,6 +23,14 @@ def schedule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def schedule_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    """The lines of both schedules as they land."""
+    return combine_sources(
+        stream_table(spark, data_dir, "league_schedule", files_per_batch),
+        stream_table(spark, data_dir, "cup_schedule", files_per_batch),
+    )
+
+
 def elo_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cached ``elo`` per team and day."""
     return first_per_day(read_table(spark, data_dir, "elo_history")).drop("row_id")

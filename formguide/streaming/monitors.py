@@ -10,9 +10,9 @@ from formguide.operators.form import advance_form, latest_results
 from formguide.operators.match_store import newest_scrapes, superseding
 from formguide.operators.metrics import with_verdict
 from formguide.operators.schedules import scrape_health
+from formguide.plans.inputs import schedule_stream
 from formguide.runtime import checkpoint
 from formguide.sources.tables import empty_table, read_table, stream_table
-from formguide.streaming.stores import schedule_stream
 from formguide.streaming.upserts import Table, UpsertSink, upsert
 
 
