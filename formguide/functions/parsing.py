@@ -9,38 +9,40 @@ SCORE_SEPARATOR = "–"
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
-def _if_shaped(text: Column | str, pattern: str) -> Column:
-    """The text without its outer spaces if all of it fits ``pattern``, else empty text."""
-    return F.regexp_extract(text, rf"\A *({pattern}) *\z", 1)
+def _if_shaped(text: Column, pattern: str) -> Column:
+    """The text without its outer spaces if all of it fits ``pattern``, else null."""
+    return F.when(text.rlike(rf"\A *{pattern} *\z"), F.trim(text))
 
 
-def score_goals(score: Column | str) -> tuple[Column, Column]:
+def score_goals(score: str) -> tuple[Column, Column]:
     """The home and away goals of a score such as ``2–1``, each read on its own."""
-    pieces = F.split(score, SCORE_SEPARATOR)
-    home, away = (_if_shaped(F.get(pieces, i), "[0-9]{1,9}").try_cast("int") for i in (0, 1))
-    return home, away
+    home = F.substring_index(score, SCORE_SEPARATOR, 1)
+    both = F.substring_index(score, SCORE_SEPARATOR, 2)
+    away = F.when(both != home, F.substring_index(both, SCORE_SEPARATOR, -1))
+    return _if_shaped(home, "[0-9]{1,9}").cast("int"), _if_shaped(away, "[0-9]{1,9}").cast("int")
 
 
-def plain_number(text: Column | str) -> Column:
+def plain_number(text: str) -> Column:
     """A number written as digits with an optional fraction, so not ``74+1`` or ``1e3``."""
-    return _if_shaped(text, r"[0-9]+(?:\.[0-9]+)?").try_cast("double")
+    return _if_shaped(F.col(text), r"[0-9]+(\.[0-9]+)?").cast("double")
 
 
-def leading_iso_date(text: Column | str) -> Column:
+def leading_iso_date(text: str) -> Column:
     """The ``yyyy-MM-dd`` date that the text starts with, whatever follows it."""
-    return F.regexp_extract(text, r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}", 0).try_cast("date")
+    return _if_shaped(F.substring(text, 1, 10), "[0-9]{4}-[0-9]{2}-[0-9]{2}").try_cast("date")
 
 
-def release_date(text: Column | str) -> Column:
+def release_date(text: str) -> Column:
     """A date written like ``Sep 7, 2023``, in any case."""
-    return F.try_to_date(_if_shaped(text, "[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}"), "MMM d, yyyy")
+    shaped = _if_shaped(F.col(text), "[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}")
+    return F.try_to_date(shaped, "MMM d, yyyy")
 
 
-def month_number(name: Column) -> Column:
+def month_number(name: str) -> Column:
     """1 to 12 for exactly ``Jan`` to ``Dec``."""
-    return F.nullif(F.array_position(F.lit(list(MONTHS)), name), F.lit(0)).cast("int")
+    return F.nullifzero(F.array_position(F.lit(list(MONTHS)), F.col(name))).cast("int")
 
 
 def finite(value: str) -> Column:
     """The number, or null for NaN and the infinities, which would poison every mean."""
-    return F.expr(f"CASE WHEN abs({value}) < double('inf') THEN {value} END")
+    return F.when(F.abs(value) < float("inf"), F.col(value))

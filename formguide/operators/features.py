@@ -38,9 +38,13 @@ def rated_entries(matches: DataFrame, *ratings: DataFrame, keep: Sequence[str] =
     return asof_join(entries, ratings, "team", "match_date", SIDE_KEY)
 
 
-def with_ratings(matches: DataFrame, *ratings: DataFrame) -> DataFrame:
-    """Add both sides' value, as of match day, of every measure in the ``ratings`` tables."""
-    return attach_sides(matches, rated_entries(matches, *ratings), rating_measures(ratings))
+def with_ratings(matches: DataFrame, *ratings: DataFrame, ids_only: bool = False) -> DataFrame:
+    """Add both sides' value, as of match day, of every measure in the ``ratings`` tables.
+
+    With ``ids_only`` the result has none of the matches' columns but ``game_id``.
+    """
+    entries = rated_entries(matches, *ratings)
+    return attach_sides(matches, entries, rating_measures(ratings), ids_only)
 
 
 def _finish(measured: DataFrame, match_columns: Sequence[str]) -> DataFrame:

@@ -91,12 +91,17 @@ def settle_form(matches: DataFrame) -> DataFrame:
     )
 
 
-def with_form_and_rest(matches: DataFrame, rule: FormRule = FormRule()) -> DataFrame:
-    """Add both sides' form and days of rest, across all leagues and seasons."""
+def with_form_and_rest(
+    matches: DataFrame, rule: FormRule = FormRule(), ids_only: bool = False
+) -> DataFrame:
+    """Add both sides' form and days of rest, across all leagues and seasons.
+
+    With ``ids_only`` the result has none of the matches' columns but ``game_id``.
+    """
     entries = team_entries(matches).select(*ENTRY_COLUMNS, is_played().alias("played"))
     kinds = ["played"] if rule.played_only else []
-    sides = look_back(entries, "team", ENTRY_ORDER, rule, rule.window, kinds)
-    return settle_form(attach_sides(matches, sides, MEASURES))
+    measured = look_back(entries, "team", ENTRY_ORDER, rule, rule.window, kinds)
+    return settle_form(attach_sides(matches, measured, MEASURES, ids_only))
 
 
 def form_changes(old_store: DataFrame, new_store: DataFrame) -> DataFrame:
@@ -106,10 +111,10 @@ def form_changes(old_store: DataFrame, new_store: DataFrame) -> DataFrame:
         columns = [f"{side}_{measure}" for side in SIDES for measure in measures]
         return " OR ".join(f"abs(old.{c} - new.{c}) > {_TOLERANCE}" for c in columns)
 
-    old = with_form_and_rest(old_store).alias("old")
-    new = with_form_and_rest(new_store).alias("new")
+    old = with_form_and_rest(old_store, ids_only=True).alias("old")
+    new = with_form_and_rest(new_store, ids_only=True).alias("new")
     return (
-        old.join(new, "game_id")
+        old.join(new.hint("merge"), "game_id")
         .selectExpr(
             "game_id",
             f"{moved('form_pts', 'form_gd')} AS form_changed",

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formguide.config import SIDES
@@ -18,6 +18,17 @@ def _both_sides(measures: Sequence[str]) -> list[str]:
     return [f"{side}_{measure}" for measure in measures for side in SIDES]
 
 
+def _values_once_filled(column: str) -> Column:
+    """How many values a group has after its mean is filled in. Without a league none is."""
+    is_filled = F.expr(_IS_GROUP) & (F.count(column) > 0)
+    return F.when(is_filled, F.count("*")).otherwise(F.count(column))
+
+
+def _mean_of_groups(column: str) -> Column:
+    mean, values = F.col(f"{column}_mean"), F.col(f"{column}_values")
+    return F.try_divide(F.sum(mean * values), F.sum(values))
+
+
 def fill_ratings(
     matches: DataFrame,
     levels: Sequence[str] = ("elo", "squad_rating"),
@@ -28,76 +39,73 @@ def fill_ratings(
     A null takes its column's mean over the same league and season. If there is none, a level
     takes the mean of its whole column as it stands after that first step, and a change is 0.
     """
-    columns = _both_sides([*levels, *changes])
+    level_columns = _both_sides(levels)
+    columns = [*level_columns, *_both_sides(changes)]
     # The means need one pass over the matches and the fill another.
     matches = checkpoint(matches)
     groups = matches.groupBy(*_GROUP).agg(
-        *(F.expr(f"avg({c}) AS {c}_mean") for c in columns),
-        # How many values the group has once it is filled.
-        *(
-            F.expr(f"if({_IS_GROUP} AND count({c}) > 0, count(*), count({c})) AS {c}_values")
-            for c in _both_sides(levels)
-        ),
+        *(F.avg(c).alias(f"{c}_mean") for c in columns),
+        *(_values_once_filled(c).alias(f"{c}_values") for c in level_columns),
     )
-    fallbacks = [
-        *(
-            f"try_divide(sum({c}_mean * {c}_values), sum({c}_values)) AS {c}"
-            for c in _both_sides(levels)
-        ),
-        *(f"0D AS {c}" for c in _both_sides(changes)),
-    ]
     means = Lookup(groups, _GROUP)
-    fallback = means.table.agg(F.expr(f"struct({', '.join(fallbacks)})")).scalar()
-
-    filled = (
-        means.join_to(matches)
-        .withColumn("_fallback", fallback)
-        .selectExpr(
-            *(c for c in matches.columns if c not in columns),
-            *(f"coalesce({c}, {c}_mean, _fallback.{c}) AS {c}" for c in columns),
-            *(f"{c} IS NULL AS {c}_missing" for c in columns),
-        )
+    overall = means.table.agg(*(_mean_of_groups(c).alias(c) for c in level_columns)).first()
+    fallbacks = {**dict.fromkeys(columns, 0.0), **overall.asDict()}
+
+    flags = {f"{c}_missing": F.isnull(c) for c in columns}
+    fills = {c: F.coalesce(c, f"{c}_mean", F.lit(fallbacks[c])) for c in columns}
+    diffs = {f"{measure}_diff": home_minus_away(measure) for measure in (*levels, *changes)}
+    filled = means.join_to(matches).withColumns({**flags, **fills})
+    return filled.select(*matches.columns, *flags).withColumns(diffs)
+
+
+def _earlier_means(
+    totals: DataFrame, group: Sequence[str], columns: Sequence[str], basis: str
+) -> DataFrame:
+    """Per group and day, each column's mean over the days before, as ``<column>_<basis>``.
+
+    The window runs over daily totals, so it holds at most one row per calendar day.
+    """
+    days = Window.partitionBy(*group).orderBy("match_date")
+
+    def before(total: str) -> Column:
+        return F.sum(F.sum(total)).over(days.rowsBetween(Window.unboundedPreceding, -1))
+
+    means = {c: F.try_divide(before(f"{c}_sum"), before(f"{c}_count")) for c in columns}
+    return totals.groupBy(*group, "match_date").agg(
+        *(mean.alias(f"{c}_{basis}") for c, mean in means.items())
+    )
+
+
+def _basis(column: str) -> Column:
+    return (
+        F.when(F.isnotnull(column), "known")
+        .when(F.isnotnull(f"{column}_league"), "league")
+        .when(F.isnotnull(f"{column}_overall"), "overall")
+        .otherwise("none")
     )
-    return filled.withColumns({f"{m}_diff": home_minus_away(m) for m in (*levels, *changes)})
 
 
 def fill_from_past(matches: DataFrame, measure: str = "elo") -> DataFrame:
     """Fill both sides' nulls from strictly earlier matches, so no filled value looks ahead.
 
     ``home_basis`` and ``away_basis`` tell whether a value is ``known``, the mean of its
-    ``league`` and season, the ``overall`` mean, or has ``none`` of these. The running means are
-    taken over daily totals, so a window holds at most one row per calendar day.
+    ``league`` and season, the ``overall`` mean, or has ``none`` of these.
     """
     columns = _both_sides([measure])
     matches = checkpoint(matches)
-
-    def means_before_each_day(rows: DataFrame, group: list[str], label: str) -> DataFrame:
-        earlier = (
-            Window.partitionBy(*group)
-            .orderBy("match_date")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        days = rows.groupBy(*group, "match_date").agg(
-            *(F.expr(f"{total}({c}) AS {c}_{total}") for c in columns for total in ("sum", "count"))
+    totals = checkpoint(
+        matches.where("match_date IS NOT NULL")
+        .groupBy(*_GROUP, "match_date")
+        .agg(
+            *(F.sum(c).alias(f"{c}_sum") for c in columns),
+            *(F.count(c).alias(f"{c}_count") for c in columns),
         )
-        means = [
-            F.try_divide(F.sum(f"{c}_sum").over(earlier), F.sum(f"{c}_count").over(earlier))
-            for c in columns
-        ]
-        return days.select(
-            *group, "match_date", *(mean.alias(f"{c}_{label}") for c, mean in zip(columns, means))
-        )
-
-    dated = matches.where("match_date IS NOT NULL")
-    by_league = means_before_each_day(dated.where(_IS_GROUP), _GROUP, "league")
-    overall = means_before_each_day(dated, [], "overall")
-    with_means = lookup_join(matches, by_league, [*_GROUP, "match_date"])
-    return lookup_join(with_means, overall, ["match_date"]).selectExpr(
-        *(c for c in matches.columns if c not in columns),
-        *(f"coalesce({c}, {c}_league, {c}_overall) AS {c}" for c in columns),
-        *(
-            f"CASE WHEN {c} IS NOT NULL THEN 'known' WHEN {c}_league IS NOT NULL THEN 'league'"
-            f" WHEN {c}_overall IS NOT NULL THEN 'overall' ELSE 'none' END AS {side}_basis"
-            for side, c in zip(SIDES, columns)
-        ),
     )
+    by_league = _earlier_means(totals.where(_IS_GROUP), _GROUP, columns, "league")
+    overall = _earlier_means(totals, [], columns, "overall")
+    with_means = lookup_join(matches, by_league, [*_GROUP, "match_date"])
+    with_means = lookup_join(with_means, overall, ["match_date"])
+
+    bases = {f"{side}_basis": _basis(c) for side, c in zip(SIDES, columns)}
+    fills = {c: F.coalesce(c, f"{c}_league", f"{c}_overall") for c in columns}
+    return with_means.withColumns({**bases, **fills}).select(*matches.columns, *bases)

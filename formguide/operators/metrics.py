@@ -8,7 +8,7 @@ columns ``by``. Each is a partial aggregate, so the size of a group does not mat
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formguide.config import OUTCOMES, PROBABILITY_COLUMNS
@@ -95,32 +95,37 @@ def confusion_cells(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def _share(part: Column, whole: Column) -> Column:
+    return F.zeroifnull(F.try_divide(part, whole))
+
+
 def class_scores(scored: DataFrame, *by: str) -> DataFrame:
     """Precision, recall and F1 per outcome, and their ``macro`` and ``weighted`` means.
 
     0/0 counts as 0, because the draw may never be the likeliest outcome.
     """
-    hits = "count_if(correct AND result = '{o}')"
-    picks = "count_if(predicted = '{o}')"
-    support = "count_if(result = '{o}')"
+    cells = with_verdict(scored).groupBy(*by, "result", "predicted").count()
+    hits = F.expr("sum(if(result = class AND predicted = class, count, 0))")
+    picks = F.expr("sum(if(predicted = class, count, 0))")
+    support = F.expr("sum(if(result = class, count, 0))")
     scores = {
-        "precision_score": f"zeroifnull(try_divide({hits}, {picks}))",
-        "recall_score": f"zeroifnull(try_divide({hits}, {support}))",
-        "f1_score": f"zeroifnull(try_divide(2 * {hits}, {picks} + {support}))",
+        "precision_score": _share(hits, picks),
+        "recall_score": _share(hits, support),
+        "f1_score": _share(2 * hits, picks + support),
     }
-
-    def total(term: str) -> str:
-        return "(" + " + ".join(term.format(o=o) for o in OUTCOMES) + ")"
-
-    lines = {o: [term.format(o=o) for term in (*scores.values(), support)] for o in OUTCOMES}
-    lines["macro"] = [*(f"{total(s)} / {len(OUTCOMES)}" for s in scores.values()), "count(*)"]
-    lines["weighted"] = [
-        *(f"try_divide({total(f'{s} * {support}')}, count(*))" for s in scores.values()),
-        "count(*)",
-    ]
-    structs = ", ".join(f"struct('{name}', {', '.join(terms)})" for name, terms in lines.items())
-    report = with_verdict(scored).groupBy(*by).agg(F.expr(f"array({structs}) AS lines"))
-    return report.select(*by, F.inline("lines").alias("outcome", *scores, "support"))
+    classes = (
+        cells.withColumn("class", F.explode(F.lit(list(OUTCOMES))))
+        .groupBy(*by, "class")
+        .agg(*(score.alias(name) for name, score in scores.items()), support.alias("support"))
+    )
+    # A class makes up its own line, and takes part in each of the two means.
+    lines = "stack(3, class, 1L, 'macro', 1L, 'weighted', support) AS (outcome, weight)"
+    means = [F.expr(f"sum({name} * weight) / sum(weight) AS {name}") for name in scores]
+    return (
+        classes.selectExpr("*", lines)
+        .groupBy(*by, "outcome")
+        .agg(*means, F.sum("support").alias("support"))
+    )
 
 
 def squared_errors(scored: DataFrame, *by: str) -> DataFrame:

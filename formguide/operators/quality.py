@@ -1,7 +1,7 @@
 """Checks and profiles of the match store and the rating tables."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from formguide.functions.parsing import finite, month_number
 from formguide.functions.seasons import season_bounds
 from formguide.operators.features import rated_entries, rating_measures
 from formguide.operators.metrics import outcome_shares
-from formguide.operators.sides import match_sides, team_entries
+from formguide.operators.sides import match_sides, sides_without_entry, team_entries
 
 _REGISTRY_SETTINGS = "source_name string, season_start string, season_end string"
 
@@ -99,24 +99,20 @@ def team_summaries(matches: DataFrame) -> DataFrame:
         .where("team IS NOT NULL")
         .groupBy("team", "league", "season")
         .agg(
-            F.expr("count_if(NOT is_away) AS home_matches"),
-            F.expr("count_if(is_away) AS away_matches"),
-            F.expr("min(match_date) AS first_date"),
-            F.expr("max(match_date) AS last_date"),
+            F.count_if(~F.col("is_away")).alias("home_matches"),
+            F.count_if("is_away").alias("away_matches"),
+            F.min("match_date").alias("first_date"),
+            F.max("match_date").alias("last_date"),
         )
     )
-    # A team now has one row per league and season, however many matches it played.
-    return (
-        campaigns.repartition("team")
-        .groupBy("team")
-        .agg(
-            F.expr("sum(home_matches) AS home_matches"),
-            F.expr("sum(away_matches) AS away_matches"),
-            F.expr("bigint(size(collect_set(league))) AS league_count"),
-            F.expr("bigint(size(collect_set(season))) AS season_count"),
-            F.expr("min(first_date) AS first_date"),
-            F.expr("max(last_date) AS last_date"),
-        )
+    # Counting distinct values multiplies rows, so it waits until there are few of them.
+    return campaigns.groupBy("team").agg(
+        F.sum("home_matches").alias("home_matches"),
+        F.sum("away_matches").alias("away_matches"),
+        F.count_distinct("league").alias("league_count"),
+        F.count_distinct("season").alias("season_count"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
     )
 
 
@@ -131,33 +127,38 @@ def result_breakdowns(matches: DataFrame) -> DataFrame:
     )
 
 
-def coverage_by_season(rated_matches: DataFrame) -> DataFrame:
+def _rated_sides(matches: DataFrame, ratings: Sequence[DataFrame], keep: list[str]) -> DataFrame:
+    """Both sides of every match, with their ratings and the match columns ``keep``."""
+    unrated = sides_without_entry(matches).select("team", "is_away", *keep)
+    rated = rated_entries(matches, *ratings, keep=keep)
+    return rated.unionByName(unrated, allowMissingColumns=True)
+
+
+def coverage_by_season(matches: DataFrame, elo: DataFrame, squads: DataFrame) -> DataFrame:
     """Per league and season, how many sides lack an Elo or a squad rating."""
-    measures = {"elo": "elo", "squad": "squad_rating"}
-    return rated_matches.groupBy("league", "season").agg(
-        F.expr("count(*) AS match_count"),
-        *(
-            F.expr(f"count_if({side}_{measure} IS NULL) AS missing_{side}_{name}")
-            for name, measure in measures.items()
-            for side in ("home", "away")
-        ),
-        *(
-            F.expr(f"(count(home_{m}) + count(away_{m})) / (2 * count(*)) AS {name}_coverage")
-            for name, m in measures.items()
-        ),
+    group = ["league", "season"]
+    away = F.col("is_away")
+    no_elo, no_squad = F.isnull("elo"), F.isnull("squad_rating")
+    return (
+        _rated_sides(matches, [elo, squads], keep=group)
+        .groupBy(*group)
+        .agg(
+            F.count_if(away).alias("match_count"),
+            F.count_if(~away & no_elo).alias("missing_home_elo"),
+            F.count_if(away & no_elo).alias("missing_away_elo"),
+            F.count_if(~away & no_squad).alias("missing_home_squad"),
+            F.count_if(away & no_squad).alias("missing_away_squad"),
+            (F.count("elo") / F.count("*")).alias("elo_coverage"),
+            (F.count("squad_rating") / F.count("*")).alias("squad_coverage"),
+        )
     )
 
 
 def rated_sides_by_league(matches: DataFrame, *ratings: DataFrame) -> DataFrame:
     """Per league, the ``side_count`` and how many sides find each measure of the ``ratings``."""
-    measures = rating_measures(ratings)
-    found = rated_entries(matches, *ratings, keep=["league"]).select("league", *measures)
-    return (
-        matches.selectExpr("league", "2 AS sides")
-        .unionByName(found, allowMissingColumns=True)
-        .groupBy("league")
-        .agg(F.sum("sides").alias("side_count"), *(F.count(m).alias(m) for m in measures))
-    )
+    found = [F.count(measure).alias(measure) for measure in rating_measures(ratings)]
+    sides = _rated_sides(matches, ratings, keep=["league"])
+    return sides.groupBy("league").agg(F.count("*").alias("side_count"), *found)
 
 
 def yearly_elo_profile(history: DataFrame) -> DataFrame:
@@ -184,8 +185,8 @@ def parse_registry(competitions: DataFrame) -> DataFrame:
     return competitions.select("league", settings.alias("settings")).select(
         "league",
         "settings.source_name",
-        month_number(F.col("settings.season_start")).alias("start_month"),
-        month_number(F.col("settings.season_end")).alias("end_month"),
+        month_number("settings.season_start").alias("start_month"),
+        month_number("settings.season_end").alias("end_month"),
     )
 
 

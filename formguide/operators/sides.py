@@ -31,28 +31,41 @@ def team_entries(matches: DataFrame) -> DataFrame:
     return match_sides(matches).where(_HAS_ENTRY)
 
 
-def attach_sides(matches: DataFrame, sides: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Bring per-side ``measures`` back onto the matches as ``home_*`` and ``away_*`` columns.
+def sides_without_entry(matches: DataFrame) -> DataFrame:
+    """The other sides: they lack a name or a date, and so any history."""
+    return match_sides(matches).where(f"NOT ({_HAS_ENTRY})")
 
-    The join is on the unique ``game_id``, so no team can skew it. Absent sides give nulls.
-    """
+
+def _pair_up(sides: DataFrame, measures: Sequence[str]) -> DataFrame:
     home = [F.expr(f"max(if(is_away, NULL, {m})) AS home_{m}") for m in measures]
     away = [F.expr(f"max(if(is_away, {m}, NULL)) AS away_{m}") for m in measures]
     # A game's two sides come from different tasks, so there is nothing to combine before
     # the shuffle.
-    paired = sides.repartition("game_id").groupBy("game_id").agg(*home, *away)
-    return matches.join(paired, "game_id", "left")
+    return sides.repartition("game_id").groupBy("game_id").agg(*home, *away)
+
+
+def attach_sides(
+    matches: DataFrame, entries: DataFrame, measures: Sequence[str], ids_only: bool = False
+) -> DataFrame:
+    """Bring the entries' ``measures`` back onto the matches as ``home_*`` and ``away_*`` columns.
+
+    Sides without an entry get nulls. The shuffle is by the unique ``game_id``, so no team can
+    skew it. ``ids_only`` leaves out the matches' other columns, which saves a join.
+    """
+    if ids_only:
+        others = sides_without_entry(matches).select(*SIDE_KEY)
+        return _pair_up(entries.unionByName(others, allowMissingColumns=True), measures)
+    # Both tables have a row per match, so neither is one to broadcast.
+    return matches.join(_pair_up(entries, measures).hint("merge"), "game_id", "left")
 
 
 def numbered_timeline(matches: DataFrame) -> DataFrame:
     """Every side with its points and its place, from 1, in its team's history."""
-    sides = match_sides(matches).select(
-        *ENTRY_ORDER, "team", "opponent", "goals_for", "goals_against"
-    )
-    numbered = running_total(sides.where(_HAS_ENTRY), "team", ENTRY_ORDER, F.lit(1), "match_number")
-    return numbered.unionByName(
-        sides.where(f"NOT ({_HAS_ENTRY})"), allowMissingColumns=True
-    ).select(
+    columns = [*ENTRY_ORDER, "team", "opponent", "goals_for", "goals_against"]
+    entries = team_entries(matches).select(*columns)
+    numbered = running_total(entries, "team", ENTRY_ORDER, F.lit(1), "match_number")
+    unnumbered = sides_without_entry(matches).select(*columns)
+    return numbered.unionByName(unnumbered, allowMissingColumns=True).select(
         "game_id",
         F.expr("if(is_away, 'away', 'home') AS side"),
         "team",

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from formguide.functions.parsing import plain_number, release_date
 from formguide.functions.seasons import season_bounds
 from formguide.operators.ordered import look_back
-from formguide.operators.skew import hot_keys
-from formguide.runtime import spread
+from formguide.runtime import checkpoint, spread
 
 # Releases up to this many days ahead are already announced, and so worth tracking.
 RELEASE_LOOKAHEAD_DAYS = 30
@@ -69,9 +68,10 @@ def snapshot_deltas(snapshots: DataFrame) -> DataFrame:
     def previous(rows: DataFrame, history: WindowSpec) -> DataFrame:
         return rows.withColumn("previous_rating", F.lag("rating").over(history))
 
-    distinct = snapshots.groupBy("team", *_SNAPSHOT_ORDER).agg(F.expr("count(*) - 1 AS repeats"))
-    hot = hot_keys(snapshots, "team")
-    firsts = look_back(distinct, "team", _SNAPSHOT_ORDER, previous, depth=1, hot=hot)
+    distinct = checkpoint(
+        snapshots.groupBy("team", *_SNAPSHOT_ORDER).agg((F.count("*") - 1).alias("repeats"))
+    )
+    firsts = look_back(distinct, "team", _SNAPSHOT_ORDER, previous, depth=1)
     repeats = _repeat_rows(distinct.where("repeats > 0"), "repeats")
     return (
         firsts.drop("repeats")

@@ -7,6 +7,7 @@ from formguide.operators.elo import first_per_day
 from formguide.operators.features import keep_seasons, match_features
 from formguide.operators.schedules import combine_sources
 from formguide.operators.squads import daily_squads, typed_snapshots
+from formguide.runtime import checkpoint
 from formguide.sources.releases import Release, require_release
 from formguide.sources.tables import read_table, stream_table
 
@@ -65,4 +66,5 @@ def model_features(spark: SparkSession, data_dir: str, features_dir: str | None)
     """The features last published under ``features_dir``, or else those of the stored matches."""
     if features_dir:
         return read_feature_tables(require_release(spark, features_dir))
-    return stored_features(spark, data_dir)
+    # Fitting and scoring go over the features many times.
+    return checkpoint(stored_features(spark, data_dir))

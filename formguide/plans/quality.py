@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formguide.functions.outcomes import is_played
 from formguide.operators import quality
-from formguide.operators.features import with_ratings
 from formguide.plans.inputs import elo_by_day, squads_by_day, stored_features, stored_matches
 from formguide.sources.tables import read_table
 
@@ -38,8 +37,8 @@ def competition_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report per league and season how many played matches found an Elo and a squad rating."""
     played = stored_matches(spark, data_dir).where(is_played())
-    rated = with_ratings(played, elo_by_day(spark, data_dir), squads_by_day(spark, data_dir))
-    return quality.coverage_by_season(rated)
+    elo, squads = elo_by_day(spark, data_dir), squads_by_day(spark, data_dir)
+    return quality.coverage_by_season(played, elo, squads)
 
 
 def elo_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:

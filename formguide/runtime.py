@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+_MAX_TASKS_PER_CORE = 3
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
@@ -59,7 +61,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, and would give such a step a single one.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(shuffle_partitions(rows.sparkSession), _MAX_TASKS_PER_CORE * cores)
+    return rows.repartition(max(cores, tasks), *keys)
 
 
 def concurrently(
