@@ -20,6 +20,9 @@ MAIN_LEAGUES = (
 
 SIDES = ("home", "away")
 
+# What a cup schedule calls a side that has not been drawn yet.
+UNDRAWN_TEAM = "TBD"
+
 # Away win, draw and home win, in label order, and the column with each one's probability.
 OUTCOMES = ("A", "D", "H")
 PROBABILITY_COLUMNS = ("prob_a", "prob_d", "prob_h")

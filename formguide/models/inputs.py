@@ -67,6 +67,7 @@ class TrainingSet:
     size: int
     reference_date: date
     weight_sum: float
+    partitions: int
     concurrent_fits: int
 
 
@@ -104,5 +105,6 @@ def training_set(
             size=size,
             reference_date=reference_date,
             weight_sum=examples.agg(F.sum("weight")).collect()[0][0],
+            partitions=partitions,
             concurrent_fits=min(math.ceil(2 * cores / partitions), _MAX_CONCURRENT_FITS),
         )

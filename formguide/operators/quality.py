@@ -6,12 +6,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formguide.config import UNDRAWN_TEAM
 from formguide.functions.outcomes import is_played, match_result
 from formguide.functions.parsing import finite, month_number
 from formguide.functions.seasons import season_bounds
 from formguide.operators.features import rated_entries, rating_measures
 from formguide.operators.metrics import outcome_shares
 from formguide.operators.sides import match_sides, sides_without_entry, team_entries
+from formguide.operators.skew import lookup_join
 
 _REGISTRY_SETTINGS = "source_name string, season_start string, season_end string"
 
@@ -92,6 +94,34 @@ def crowded_days(matches: DataFrame) -> DataFrame:
     )
 
 
+def repeated_listings(matches: DataFrame) -> DataFrame:
+    """Games that repeat a lower ``game_id``'s league, day and sides, and that ``original_id``.
+
+    Games that lack any of these, or have an undrawn side, cannot be told apart and are left out.
+    """
+    fixture = ["league", "match_date", "home_team", "away_team"]
+    undrawn = F.lit(UNDRAWN_TEAM).isin(F.col("home_team"), F.col("away_team"))
+    known = matches.dropna(subset=fixture).where(~undrawn)
+    listing = F.struct("game_id", "home_score", "away_score")
+    originals = (
+        known.groupBy(*fixture)
+        .agg(F.count("*").alias("listings"), F.min(listing).alias("first"))
+        .where("listings > 1")
+        .selectExpr(
+            *fixture,
+            "first.game_id AS original_id",
+            "first.home_score AS original_home",
+            "first.away_score AS original_away",
+        )
+    )
+    same_score = "home_score <=> original_home AND away_score <=> original_away AS same_score"
+    return (
+        lookup_join(known, originals, fixture)
+        .where("game_id != original_id")
+        .selectExpr("game_id", "original_id", *fixture, same_score)
+    )
+
+
 def team_summaries(matches: DataFrame) -> DataFrame:
     """Every named team with its counts and date range."""
     campaigns = (
@@ -161,6 +191,22 @@ def rated_sides_by_league(matches: DataFrame, *ratings: DataFrame) -> DataFrame:
     return sides.groupBy("league").agg(F.count("*").alias("side_count"), *found)
 
 
+def unrated_sides_by_team(matches: DataFrame, elo: DataFrame, squads: DataFrame) -> DataFrame:
+    """The teams that lack a rating for some of their dated matches, and for how many."""
+    no_elo, no_squad = F.isnull("elo"), F.isnull("squad_rating")
+    return (
+        rated_entries(matches, elo, squads)
+        .groupBy("team")
+        .agg(
+            F.count("*").alias("appearances"),
+            F.count_if(no_elo).alias("without_elo"),
+            F.count_if(no_squad).alias("without_squad_rating"),
+            F.min(F.when(no_elo | no_squad, F.col("match_date"))).alias("first_unrated_date"),
+        )
+        .where("first_unrated_date IS NOT NULL")
+    )
+
+
 def yearly_elo_profile(history: DataFrame) -> DataFrame:
     """Rows, teams and rating percentiles per year. Teams and percentiles come from sketches."""
     usable = history.where("team IS NOT NULL AND valid_from IS NOT NULL").where(

@@ -48,6 +48,26 @@ def count_outcomes(classified: DataFrame) -> DataFrame:
     )
 
 
+def misdated_pages(lines: DataFrame) -> DataFrame:
+    """The pages on which most dated lines fall outside the season that the page claims.
+
+    A page is what one scrape read for one league and season. A line that landed twice counts once.
+    """
+    page = ["source", "scraped_at", "league", "season"]
+    dated = lines.where("match_date IS NOT NULL").select(*page, "row_id", "match_date").distinct()
+    misdated = outside_season(F.col("match_date"), F.col("season"))
+    return (
+        dated.groupBy(*page)
+        .agg(
+            F.count("*").alias("dated_lines"),
+            F.count_if(misdated).alias("misdated_lines"),
+            F.min("match_date").alias("first_date"),
+            F.max("match_date").alias("last_date"),
+        )
+        .where("2 * misdated_lines > dated_lines")
+    )
+
+
 def scrape_health(lines: DataFrame) -> DataFrame:
     """Per day of scraping and league, how many lines bear the marks of a corrupted page."""
     home, away = score_goals("score")

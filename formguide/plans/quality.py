@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formguide.functions.outcomes import is_played
 from formguide.operators import quality
-from formguide.plans.inputs import elo_by_day, squads_by_day, stored_features, stored_matches
+from formguide.operators.schedules import misdated_pages
+from formguide.plans.inputs import (
+    elo_by_day,
+    schedule_lines,
+    squads_by_day,
+    stored_features,
+    stored_matches,
+)
 from formguide.sources.tables import read_table
 
 
@@ -13,6 +20,16 @@ def season_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.misdated_matches(stored_matches(spark, data_dir))
 
 
+def corrupted_page_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace dates from the wrong season to the scraped pages that have to be read again."""
+    return misdated_pages(schedule_lines(spark, data_dir))
+
+
+def duplicate_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find games stored under a second id, which count twice in form and in training."""
+    return quality.repeated_listings(stored_matches(spark, data_dir))
+
+
 def double_booked_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find teams listed more than once on a day, which distorts their form and rest."""
     return quality.crowded_days(stored_matches(spark, data_dir))
@@ -41,6 +58,16 @@ def rating_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.coverage_by_season(played, elo, squads)
 
 
+def limited_data_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the teams whose missing ratings put the limited-data badge on upcoming fixtures.
+
+    These are the names for which a new alias or a fetch would improve the most forecasts.
+    """
+    fixtures = stored_matches(spark, data_dir).where(~is_played())
+    elo, squads = elo_by_day(spark, data_dir), squads_by_day(spark, data_dir)
+    return quality.unrated_sides_by_team(fixtures, elo, squads)
+
+
 def elo_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the Elo cache per year from sketches, to spot gaps and drift cheaply."""
     return quality.yearly_elo_profile(read_table(spark, data_dir, "elo_history"))

@@ -12,7 +12,6 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "dateFormat": "yyyy-MM-dd",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -24,14 +23,22 @@ _ROWS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new CSV dataset with a header line in every file."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path)
+    rows.write.options(
+        **_DIALECT,
+        lineSep="\n",
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        maxRecordsPerFile=_ROWS_PER_FILE,
+    ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV dataset with declared types. A wrong header or a bad value is an error."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a CSV dataset with declared types, or without a ``schema`` as text under its header.
+
+    A wrong header or a bad value is an error.
+    """
     # Spark reads "" as null unless the null marker is some text that no value equals.
     null_marker = uuid.uuid4().hex
-    reader = spark.read.schema(schema).options(
+    reader = spark.read.options(
         **_DIALECT, multiLine=True, nullValue=null_marker, enforceSchema=False, mode="FAILFAST"
     )
-    return reader.csv(path)
+    return reader.csv(path, schema)

@@ -1,9 +1,28 @@
-"""The alias dictionary as JSON objects of the form ``{"canonical name": ["alias", ...]}``."""
+"""The two hand-kept dictionaries as JSON objects.
+
+Aliases have the form ``{"canonical name": ["alias", ...]}``, and the competition registry the
+form ``{"league": {"season_start": "Aug", ...}}``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType
+
+from formguide.sources.schemas import SCHEMAS
+
 
-_DICTIONARY = "map<string, array<string>>"
+def read_json_dictionary(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = False
+) -> DataFrame:
+    """One row per key of the JSON objects at ``path``. ``schema`` declares the key and the value.
+
+    There is an object on each line, or with ``multi_line`` one in each file. A value that is
+    declared as text but is an object stays JSON. A broken object is an error.
+    """
+    key, value = schema
+    entries = F.from_json("value", MapType(key.dataType, value.dataType), {"mode": "FAILFAST"})
+    objects = spark.read.text(path, wholetext=multi_line)
+    return objects.select(F.explode(entries).alias(key.name, value.name))
 
 
 def write_alias_json(pairs: DataFrame, path: str) -> None:
@@ -15,15 +34,10 @@ def write_alias_json(pairs: DataFrame, path: str) -> None:
     entries.select(F.to_json(F.create_map("canonical", "aliases"))).write.text(path)
 
 
-def read_alias_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a dictionary as ``(canonical, alias, alias_order)`` rows.
-
-    Use ``multi_line`` for hand-kept files that each hold one indented object.
-    """
-    objects = spark.read.text(path, wholetext=multi_line)
-    dictionary = F.from_json("value", _DICTIONARY, {"mode": "FAILFAST"})
+def read_alias_json(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``write_alias_json`` wrote as ``(canonical, alias, alias_order)`` rows."""
     return (
-        objects.select(F.explode(dictionary).alias("canonical", "aliases"))
+        read_json_dictionary(spark, path, SCHEMAS["team_aliases"])
         .select("canonical", F.posexplode("aliases").alias("position", "alias"))
         .selectExpr("canonical", "alias", "position + 1 AS alias_order")
     )

@@ -1,20 +1,47 @@
-"""The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
+"""The input tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files.
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+Where that is absent, batch jobs take ``<name>.csv``, and for the two hand-kept dictionaries
+``<name>.json``.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from formguide.sources import files
+from formguide.sources.csv_files import read_csv
+from formguide.sources.json_files import read_json_dictionary
 from formguide.sources.schemas import SCHEMAS
 
+_DICTIONARIES = ("team_aliases", "competitions")
+
 
 class MissingTableError(FileNotFoundError):
     """A table that a job needs has not been written."""
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where the table ``name`` lies in ``data_dir``."""
-    return f"{str(data_dir).rstrip('/')}/{name}.parquet"
+def _locate(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> str:
+    formats = ("parquet", "json" if name in _DICTIONARIES else "csv")
+    places = [path] if path else [f"{data_dir}/{name}.{extension}" for extension in formats]
+    for place in places:
+        if files.exists(spark, place):
+            return place
+    raise MissingTableError(
+        f"There is no {name} table at {' or '.join(places)}. Run the job that writes it first."
+    )
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The declared columns in their order and types. Absent ones are null, and others dropped."""
+
+    def declared(field: StructField) -> Column:
+        value = F.col(field.name) if field.name in rows.columns else F.lit(None)
+        # Data frame libraries write whole numbers as 2.0 once a column has gaps.
+        if field.dataType == IntegerType():
+            value = value.cast("double")
+        return value.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(declared, schema))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> DataFrame:
@@ -22,15 +49,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None =
 
     Columns that the files lack come back as nulls.
     """
-    path = path or table_path(data_dir, name)
-    try:
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        raise MissingTableError(
-            f"There is no {name} table at {path}. Run the job that writes it first."
-        ) from error
+    path, schema = _locate(spark, data_dir, name, path), SCHEMAS[name]
+    if path.endswith(".csv"):
+        return conform(read_csv(spark, path), schema)
+    if path.endswith(".json"):
+        return read_json_dictionary(spark, path, schema, multi_line=files.is_file(spark, path))
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_table_or_empty(
@@ -51,18 +75,19 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def absent_columns(spark: SparkSession, data_dir: str, name: str, expected: list[str]) -> list[str]:
     """The ``expected`` columns that a table's files do not have."""
-    present = spark.read.parquet(table_path(data_dir, name)).columns
-    return [column for column in expected if column not in present]
+    path = _locate(spark, data_dir, name)
+    as_written = read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    return [column for column in expected if column not in as_written.columns]
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream of landing files, with its declared schema."""
+    """Read a table as a stream of landing Parquet files, with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark skips files stamped a week before the newest one seen, but no row is too late here.
     reader = reader.option("maxFileAge", "36500d")
     # A file stream takes a folder or a pattern, and a pattern also matches a single file.
-    return reader.parquet(table_path(data_dir, f"{{{name}}}"))
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

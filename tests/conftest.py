@@ -7,6 +7,8 @@ from formguide.operators.skew import MAX_BROADCAST_BYTES_SETTING, MIN_HOT_ROWS_S
 from tests.awkward import awkward_tables
 from tests.support import session_settings, write_tables
 
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,6 +16,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Many short queries: compiling their code, not running it, is what takes the time.
+        .config("spark.driver.extraJavaOptions", _QUICK_COMPILER)
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
