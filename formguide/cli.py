@@ -22,6 +22,12 @@ def forest_settings(text: str) -> ForestSettings:
     return ForestSettings(**json.loads(text))
 
 
+def spark_setting(text: str) -> tuple[str, str]:
+    """The name and the value in ``name=value``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 _PARSERS: dict[type, Callable[[str], Any]] = {
     date: date.fromisoformat,
     ForestSettings: forest_settings,
@@ -50,6 +56,14 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             **_option_for(parameter.annotation),
         )
     command.add_argument("--csv", metavar="FOLDER", help="write the result to a new CSV dataset")
+    command.add_argument(
+        "--conf",
+        metavar="NAME=VALUE",
+        type=spark_setting,
+        action="append",
+        default=[],
+        help="a Spark or spark.formguide setting",
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -71,7 +85,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("formguide").setLevel(logging.INFO)
 
-    spark = SparkSession.builder.appName(f"formguide {name}").getOrCreate()
+    settings = {"spark.ui.enabled": "false", **dict(options.pop("conf"))}
+    spark = SparkSession.builder.appName(f"formguide {name}").config(map=settings).getOrCreate()
     try:
         result = JOBS[name](spark, **options)
     except MissingTableError as error:

@@ -1,14 +1,47 @@
-"""Domain defaults. Operators and jobs take these as parameters, so none of them is fixed."""
+"""The seasons, rules and features of the domain. ``settings`` lists what a session can change."""
 
-# Season codes: "2122" is 2021/22. Models are validated on the last finished season.
-TRAIN_SEASONS = ("2122", "2223", "2324", "2425")
-VALIDATION_SEASON = "2526"
-LIVE_SEASON = "2627"
-FINISHED_SEASONS = (*TRAIN_SEASONS, VALIDATION_SEASON)
-VALID_SEASONS = (*FINISHED_SEASONS, LIVE_SEASON)
+from dataclasses import dataclass
+
+
+@dataclass(frozen=True)
+class Seasons:
+    """The seasons in use, from the ``first`` to the ``live`` one. The code ``2122`` is 2021/22."""
+
+    first: str = "2122"
+    live: str = "2627"
+    learn_from_live: bool = False
+
+    def __post_init__(self):
+        if not self.train or (self.valid[0], self.valid[-1]) != (self.first, self.live):
+            raise ValueError(f"{self.first} to {self.live} is not a run of three or more seasons.")
+
+    @property
+    def valid(self) -> tuple[str, ...]:
+        """All seasons in use, oldest first."""
+        years = range(int(self.first[:2]), int(self.live[:2]) + 1)
+        return tuple(f"{year:02d}{(year + 1) % 100:02d}" for year in years)
+
+    @property
+    def finished(self) -> tuple[str, ...]:
+        """The seasons before the live one."""
+        return self.valid[:-1]
+
+    @property
+    def train(self) -> tuple[str, ...]:
+        """The seasons that a model may learn from if it is to be validated."""
+        return self.finished[:-1]
+
+    @property
+    def validation(self) -> str:
+        """The last finished season, which is held out."""
+        return self.finished[-1]
+
+    @property
+    def by_model(self) -> dict[str, tuple[str, ...]]:
+        """The seasons that each of the two standing models is fitted on."""
+        production = self.valid if self.learn_from_live else self.finished
+        return {"evaluation": self.train, "production": production}
 
-# The seasons that each of the two standing models is fitted on.
-MODEL_SEASONS = {"evaluation": TRAIN_SEASONS, "production": FINISHED_SEASONS}
 
 MAIN_LEAGUES = (
     "ALD-Crown League",

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # The provider writes scores with an en dash, not a hyphen.
 SCORE_SEPARATOR = "–"
 
+# How the squad provider writes the date of a release, as in "Sep 7, 2023".
+RELEASE_DATE_FORMAT = "MMM d, yyyy"
+
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
@@ -35,7 +38,7 @@ def leading_iso_date(text: str) -> Column:
 def release_date(text: str) -> Column:
     """A date written like ``Sep 7, 2023``, in any case."""
     shaped = _if_shaped(F.col(text), "[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}")
-    return F.try_to_date(shaped, "MMM d, yyyy")
+    return F.try_to_date(shaped, RELEASE_DATE_FORMAT)
 
 
 def month_number(name: str) -> Column:

@@ -18,7 +18,8 @@ from formguide.config import OUTCOMES
 from formguide.models.inputs import TrainingSet, with_probabilities, with_vector
 from formguide.runtime import concurrently
 
-_LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-8}
+# With a finer tolerance the loss moves by less than its rounding, and the line search gives up.
+_LOGISTIC_SETTINGS = {"maxIter": 1000, "tol": 1e-7}
 
 # Few, shallow trees: results are mostly noise, which deeper boosting soon starts to fit.
 _BOOSTING_SETTINGS = {"maxIter": 30, "maxDepth": 3, "stepSize": 0.1, "minInstancesPerNode": 20}

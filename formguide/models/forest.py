@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from formguide.config import OUTCOMES
-from formguide.models.inputs import TrainingSet, with_probabilities, with_vector
+from formguide.models.inputs import TrainingSet, similar_together, with_probabilities, with_vector
 from formguide.runtime import concurrently, spread
 from formguide.sources import files
 
@@ -120,7 +120,7 @@ class ForestSettings:
 
 def pool_votes(groves: Sequence[GroveModel], rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the three probabilities: the mean over all trees of their leaf's class shares."""
-    voted = with_vector(rows, features)
+    voted = with_vector(similar_together(rows), features)
     votes = [f"_votes_{number}" for number in range(len(groves))]
     for grove, column in zip(groves, votes):
         grove.setRawPredictionCol(column).setProbabilityCol("").setPredictionCol("")

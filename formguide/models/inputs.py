@@ -26,6 +26,15 @@ _MAX_PARTITION_ROWS = 500_000
 
 _MAX_CONCURRENT_FITS = 8
 
+# The features that trees split on most, and the width of the bands that make matches alike in them.
+_BAND_WIDTHS = {
+    "elo_diff": 60,
+    "squad_rating_diff": 3,
+    "form_gd_diff": 1,
+    "home_elo": 100,
+    "form_pts_diff": 0.2,
+}
+
 
 class MissingFeaturesError(ValueError):
     """A table lacks columns that a model needs."""
@@ -49,6 +58,15 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(feature_array(rows, features)))
 
 
+def similar_together(matches: DataFrame) -> DataFrame:
+    """Give each partition a fixed order in which similar matches lie next to each other.
+
+    Such matches take much the same path through a tree, so its nodes stay in the processor's cache.
+    """
+    bands = [F.rint(F.col(c) / width) for c, width in _BAND_WIDTHS.items() if c in matches.columns]
+    return matches.sortWithinPartitions(*bands, "game_id")
+
+
 def with_probabilities(rows: DataFrame, strengths: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The columns ``keep``, and the strengths of A, D and H, given as SQL, scaled to sum to 1."""
     total = " + ".join(PROBABILITY_COLUMNS)
@@ -76,7 +94,8 @@ def training_set(
     feature_rows: DataFrame, seasons: Sequence[str], features: Sequence[str] = FEATURES
 ) -> Iterator[TrainingSet]:
     """All learnable matches of ``seasons``, weighted by their age, for a ``with`` block."""
-    matches = with_vector(learnable(feature_rows, seasons), features)
+    require_features(feature_rows, features)
+    matches = learnable(feature_rows, seasons)
     size, reference_date, found = matches.selectExpr(
         "count(*)", "max(match_date)", "sort_array(collect_set(season))"
     ).collect()[0]
@@ -88,14 +107,10 @@ def training_set(
         min(math.ceil(size / _MIN_PARTITION_ROWS), cores), math.ceil(size / _MAX_PARTITION_ROWS)
     )
     # Bootstrap draws go by position. A fixed order gives a recomputed partition the same draws.
-    examples = (
-        matches.repartition(partitions, "game_id")
-        .sortWithinPartitions("game_id")
-        .select(
-            "features",
-            outcome_label().cast("double").alias("label", metadata=_LABEL_METADATA),
-            recency_weight(F.datediff(F.lit(reference_date), "match_date")).alias("weight"),
-        )
+    examples = similar_together(matches.repartition(partitions, "game_id")).select(
+        array_to_vector(feature_array(matches, features)).alias("features"),
+        outcome_label().cast("double").alias("label", metadata=_LABEL_METADATA),
+        recency_weight(F.datediff(F.lit(reference_date), "match_date")).alias("weight"),
     )
     with cached(examples):
         yield TrainingSet(

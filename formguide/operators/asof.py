@@ -21,6 +21,7 @@ def asof_join(
     valid_from: str = "valid_from",
     step: WindowStep | None = None,
     depth: int = 1,
+    kinds: Sequence[str] = (),
 ) -> DataFrame:
     """Give every event the values of each history's latest row at or before its time.
 
@@ -30,7 +31,7 @@ def asof_join(
 
     Events and history rows are sorted into one sequence per key and values are carried forward.
     That is one shuffle for any number of histories, and no pairs of rows are formed. ``step``
-    may add window columns over the ``depth`` preceding events in the same pass.
+    may add window columns over the events in the same pass, as ``look_back`` describes.
     """
     payloads = [f"_history_{number}" for number in range(len(histories))]
     sequence = events.withColumn(_SOURCE, F.lit(len(histories)))
@@ -57,5 +58,5 @@ def asof_join(
     daily = isinstance(sequence.schema[time].dataType, DateType)
     hot = hot_keys(events if daily else sequence, key)
     order = [time, _SOURCE, *tiebreak]
-    joined = look_back(sequence, key, order, carry_forward, depth, kinds=[_SOURCE], hot=hot)
+    joined = look_back(sequence, key, order, carry_forward, depth, [_SOURCE, *kinds], hot)
     return joined.drop(_SOURCE, *payloads)

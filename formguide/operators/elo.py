@@ -54,12 +54,21 @@ def merge_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-def winning_fetches(feed: DataFrame, merged: DataFrame) -> DataFrame:
-    """The fetched rows that belong in an already ``merged`` cache, whatever order they land in."""
-    fetched = first_per_day(typed_feed(feed)).selectExpr("*", "'feed' AS origin")
+def winning_fetches(fetched: DataFrame, merged: DataFrame) -> DataFrame:
+    """Of the first fetched row per team and day, those that belong in a ``merged`` cache.
+
+    An earlier row that lands late still replaces a later one.
+    """
     is_beaten = """new.team = old.team AND new.valid_from = old.valid_from
                    AND (old.origin = 'history' OR old.row_id <= new.row_id)"""
-    return fetched.alias("new").join(merged.alias("old"), F.expr(is_beaten), "left_anti")
+    winners = fetched.alias("new").join(merged.alias("old"), F.expr(is_beaten), "left_anti")
+    return winners.selectExpr("*", "'feed' AS origin")
+
+
+def with_earlier_top_ups(history: DataFrame, earlier_cache: DataFrame) -> DataFrame:
+    """The history, and the teams of an earlier run's cache that it lacks."""
+    cached_teams = history.where(_IS_KEYED).select("team").distinct()
+    return history.unionByName(earlier_cache.join(cached_teams, "team", "left_anti"))
 
 
 def cache_roster(matches: DataFrame, history: DataFrame) -> DataFrame:

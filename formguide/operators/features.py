@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formguide.config import FEATURES, VALID_SEASONS
+from formguide.config import FEATURES
 from formguide.functions.outcomes import is_played, match_result
 from formguide.operators import form
 from formguide.operators.asof import asof_join
@@ -13,7 +13,7 @@ from formguide.operators.imputation import fill_ratings
 from formguide.operators.sides import SIDE_KEY, attach_sides, team_entries
 
 
-def keep_seasons(matches: DataFrame, seasons: Sequence[str] = VALID_SEASONS) -> DataFrame:
+def keep_seasons(matches: DataFrame, seasons: Sequence[str]) -> DataFrame:
     """The rows whose season code is exactly one of ``seasons``."""
     return matches.where(F.col("season").isin(list(seasons)))
 
@@ -56,22 +56,37 @@ def _finish(measured: DataFrame, match_columns: Sequence[str]) -> DataFrame:
     )
 
 
-def match_features(matches: DataFrame, elo: DataFrame, squads: DataFrame) -> DataFrame:
+def match_features(
+    matches: DataFrame, elo: DataFrame, squads: DataFrame, rule: form.FormRule = form.FormRule()
+) -> DataFrame:
     """Add the 24 features, the ``result`` and the ``dataset`` to played and unplayed matches.
 
     ``elo`` and ``squads`` have one row per team and day. Both lookups, form and rest share a
     single shuffle and sort by team.
     """
     ratings = [elo.select("team", "valid_from", "elo"), squads]
-    rule = form.FormRule()
-    entries = team_entries(matches).select(*form.ENTRY_COLUMNS)
     sides = asof_join(
-        entries, ratings, "team", "match_date", SIDE_KEY, step=rule, depth=rule.window
+        form.form_entries(matches),
+        ratings,
+        key="team",
+        time="match_date",
+        tiebreak=SIDE_KEY,
+        step=rule,
+        depth=rule.window,
+        kinds=rule.kinds,
     )
     measured = attach_sides(matches, sides, [*rating_measures(ratings), *form.MEASURES])
     return _finish(form.settle_form(measured), matches.columns)
 
 
-def features_from_ratings(rated_matches: DataFrame) -> DataFrame:
+def features_from_ratings(
+    rated_matches: DataFrame, rule: form.FormRule = form.FormRule()
+) -> DataFrame:
     """The same as ``match_features``, for matches that already carry both sides' ratings."""
-    return _finish(form.with_form_and_rest(rated_matches), rated_matches.columns)
+    return _finish(form.with_form_and_rest(rated_matches, rule), rated_matches.columns)
+
+
+def elo_features(matches: DataFrame, elo: DataFrame) -> DataFrame:
+    """The Elo features and the ``result`` alone, which spares the work on squads and form."""
+    rated = with_ratings(matches, elo).drop("home_team", "away_team", "home_xg", "away_xg")
+    return fill_ratings(rated, levels=["elo"], changes=[]).withColumn("result", match_result())

@@ -24,7 +24,6 @@ _NEUTRAL = {
     "team_rest_days": NEUTRAL_REST_DAYS,
 }
 MEASURES = tuple(_NEUTRAL)
-ENTRY_COLUMNS = ("team", *ENTRY_ORDER, "goals_for", "goals_against")
 
 _TOLERANCE = 1e-9
 
@@ -49,6 +48,11 @@ class FormRule:
     window: int = FORM_WINDOW
     played_only: bool = False
 
+    @property
+    def kinds(self) -> list[str]:
+        """The columns that tell apart the kinds of entry of which the rule needs the last few."""
+        return ["played"] if self.played_only else []
+
     def __call__(self, entries: DataFrame, history: WindowSpec) -> DataFrame:
         """Add the per-side measures to entries; they are null where there is no history."""
         with_form = self._over_played if self.played_only else self._over_all
@@ -75,6 +79,13 @@ class FormRule:
         return entries.withColumns(margins).withColumns(_mean_form(margins)).drop(*margins)
 
 
+def form_entries(matches: DataFrame) -> DataFrame:
+    """The teams' entries, with the columns that a ``FormRule`` reads."""
+    return team_entries(matches).select(
+        "team", *ENTRY_ORDER, "goals_for", "goals_against", is_played().alias("played")
+    )
+
+
 def settle_form(matches: DataFrame) -> DataFrame:
     """Give sides without a history the neutral values, and add the three differences."""
     neutral = {
@@ -98,9 +109,7 @@ def with_form_and_rest(
 
     With ``ids_only`` the result has none of the matches' columns but ``game_id``.
     """
-    entries = team_entries(matches).select(*ENTRY_COLUMNS, is_played().alias("played"))
-    kinds = ["played"] if rule.played_only else []
-    measured = look_back(entries, "team", ENTRY_ORDER, rule, rule.window, kinds)
+    measured = look_back(form_entries(matches), "team", ENTRY_ORDER, rule, rule.window, rule.kinds)
     return settle_form(attach_sides(matches, measured, MEASURES, ids_only))
 
 

@@ -1,11 +1,9 @@
 """Cleaning the raw lines of league and cup schedules."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formguide.config import LIVE_SEASON, VALID_SEASONS
+from formguide.config import Seasons
 from formguide.functions.outcomes import is_played
 from formguide.functions.parsing import score_goals
 from formguide.functions.seasons import outside_season
@@ -20,9 +18,7 @@ def combine_sources(league: DataFrame, cup: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(
-    lines: DataFrame, seasons: Sequence[str] = VALID_SEASONS, live_season: str = LIVE_SEASON
-) -> DataFrame:
+def classify_lines(lines: DataFrame, seasons: Seasons) -> DataFrame:
     """Add both scores and the line's ``outcome``: played, unplayed or a reason to drop it.
 
     Only league pages are tested for their season, and only the live season has fixtures.
@@ -30,9 +26,9 @@ def classify_lines(
     home, away = score_goals("score")
     season = F.col("season")
     outcome = (
-        F.when(F.expr("source = 'league'") & ~season.isin(list(seasons)), "wrong_season")
+        F.when(F.expr("source = 'league'") & ~season.isin(*seasons.valid), "wrong_season")
         .when(is_played(), "played")
-        .when(F.isnull("home_score") & (season == live_season), "unplayed")
+        .when(F.isnull("home_score") & (season == seasons.live), "unplayed")
         .when(F.isnull("score"), "no_score")
         .when(F.expr("coalesce(home_score, away_score) IS NOT NULL"), "half_score")
         .otherwise("unreadable_score")

@@ -1,17 +1,13 @@
-"""Finding hot keys, and a lookup join that they cannot unbalance."""
+"""Finding hot keys, and joins that neither they nor a table's size can unbalance."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formguide.runtime import checkpoint, shuffle_partitions
-
-# Session settings: the rows below which a key is never hot, and the largest table to broadcast.
-MIN_HOT_ROWS_SETTING = "spark.formguide.minHotKeyRows"
-MAX_BROADCAST_BYTES_SETTING = "spark.formguide.maxBroadcastBytes"
-_DEFAULTS = {MIN_HOT_ROWS_SETTING: 40_000, MAX_BROADCAST_BYTES_SETTING: 32 * 1024 * 1024}
+from formguide.settings import max_broadcast_bytes, min_hot_key_rows
 
 # Keys are counted on enough rows to meet the smallest hot key about this many times.
 _SIGHTINGS = 200
@@ -19,17 +15,13 @@ _SIGHTINGS = 200
 _BYTES_PER_FIELD = 16
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
-
-
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The keys that would fill over half of a shuffle partition on their own.
 
     By that definition there are at most twice as many as there are partitions. The answer is an
     estimate, fit for dividing work and nothing else.
     """
-    min_rows = _setting(rows, MIN_HOT_ROWS_SETTING)
+    min_rows = min_hot_key_rows(rows.sparkSession)
     most = 2 * shuffle_partitions(rows.sparkSession)
     rate = min(1.0, _SIGHTINGS / min_rows)
     counts_and_total = rows.select(key).sample(rate, seed=0).rollup(key).count()
@@ -40,10 +32,23 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     return [value for value, count in largest if value is not None and count > threshold]
 
 
-def _size_in_bytes(table: DataFrame) -> int:
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Measure a flat table. Spark's own estimate goes by file size, and can be far too low."""
     texts = [f"zeroifnull(octet_length({name}))" for name, kind in table.dtypes if kind == "string"]
     row_size = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *texts])
-    return table.selectExpr(f"zeroifnull(sum({row_size}))").collect()[0][0]
+    size = table.selectExpr(f"zeroifnull(sum({row_size}))").collect()[0][0]
+    return size <= max_broadcast_bytes(table.sparkSession)
+
+
+def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A step that spares a later join the rows which have none of the ``keys``.
+
+    Keys that measure small are broadcast, so a large table is scanned but not shuffled. With
+    more keys than that the step passes all rows on.
+    """
+    if not _fits_broadcast(keys):
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
 
 
 class Lookup:
@@ -57,7 +62,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = checkpoint(table)
         self._keys = list(keys)
-        self._is_small = _size_in_bytes(self.table) <= _setting(table, MAX_BROADCAST_BYTES_SETTING)
+        self._is_small = _fits_broadcast(self.table)
 
     def join_to(self, rows: DataFrame) -> DataFrame:
         """Add the table's columns to ``rows``; they are null where it lacks the key."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formguide.config import HALF_LIFE_DAYS, TRAIN_SEASONS, VALIDATION_SEASON
+from formguide.config import HALF_LIFE_DAYS, Seasons
 from formguide.functions.outcomes import is_played, match_result
 from formguide.functions.seasons import recency_weight
 from formguide.operators.features import keep_seasons
@@ -16,14 +16,10 @@ def learnable(matches: DataFrame, seasons: Sequence[str]) -> DataFrame:
     return keep_seasons(matches, seasons).where(is_played()).where("match_date IS NOT NULL")
 
 
-def time_split(
-    matches: DataFrame,
-    train_seasons: Sequence[str] = TRAIN_SEASONS,
-    validation_season: str = VALIDATION_SEASON,
-) -> DataFrame:
+def time_split(matches: DataFrame, seasons: Seasons) -> DataFrame:
     """The learnable matches with a ``split_name``. The season decides; nothing is shuffled."""
-    split = F.when(F.col("season") == validation_season, "validation").otherwise("train")
-    return learnable(matches, [*train_seasons, validation_season]).withColumn("split_name", split)
+    split = F.when(F.col("season") == seasons.validation, "validation").otherwise("train")
+    return learnable(matches, seasons.finished).withColumn("split_name", split)
 
 
 def with_recency(

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.functions.outcomes import is_played, play_status
-from formguide.operators.match_store import merge_scrapes, newest_scrapes, pending_changes
+from formguide.operators.match_store import merge_scrapes, pending_changes
 from formguide.operators.quality import check_row_counts, count_by
 from formguide.operators.schedules import IS_KEPT, classify_lines, count_outcomes
-from formguide.plans.inputs import schedule_lines, stored_matches
+from formguide.plans.inputs import schedule_lines, scraped_games, stored_matches
 from formguide.runtime import checkpoint, concurrently, scratch_dir, small_table
+from formguide.settings import seasons_in_use
 from formguide.sources.csv_files import read_csv, write_csv
 from formguide.sources.releases import latest_release, new_release
 from formguide.sources.run_log import logged_run
@@ -28,7 +29,7 @@ def schedule_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     Publishes ``played``, ``fixtures``, ``league_played`` and ``cup_played``, and returns the
     first two as one table. Repeated lines stay; ``match_store_merge`` settles them.
     """
-    kept = classify_lines(schedule_lines(spark, data_dir)).where(IS_KEPT)
+    kept = classify_lines(schedule_lines(spark, data_dir), seasons_in_use(spark)).where(IS_KEPT)
     matches = kept.selectExpr("source", "outcome AS status", *MATCH_COLUMNS)
     tables = "if(status = 'played', array('played', source || '_played'), array('fixtures'))"
     with new_release(spark, output_dir) as release:
@@ -54,7 +55,7 @@ def schedule_reject_report(
     Publishes the ``dropped`` lines, unchanged, with their ``reason``.
     """
     lines = schedule_lines(spark, data_dir)
-    classified = classify_lines(lines)
+    classified = classify_lines(lines, seasons_in_use(spark))
     dropped = classified.where(f"NOT {IS_KEPT}").selectExpr(*lines.columns, "outcome AS reason")
     with new_release(spark, output_dir) as release:
         release.write(dropped=dropped)
@@ -69,20 +70,18 @@ def match_store_merge(
     Publishes the merged ``store`` and the lines ``without_game_id``. ``store_path`` names another
     store to start from, such as an earlier result.
     """
-    lines = schedule_lines(spark, data_dir)
     store = read_table(spark, data_dir, "stored_matches", store_path)
     with new_release(spark, output_dir) as release:
         release.write(
-            store=merge_scrapes(store, newest_scrapes(lines)),
-            without_game_id=lines.where("game_id IS NULL"),
+            store=merge_scrapes(store, scraped_games(spark, data_dir)),
+            without_game_id=schedule_lines(spark, data_dir).where("game_id IS NULL"),
         )
     return release.read("store")
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show game by game what a refresh would add, remove or change in the match store."""
-    scrapes = newest_scrapes(schedule_lines(spark, data_dir))
-    return pending_changes(stored_matches(spark, data_dir), scrapes)
+    return pending_changes(stored_matches(spark, data_dir), scraped_games(spark, data_dir))
 
 
 def refresh_store(spark: SparkSession, data_dir: str, output_dir: str) -> list[dict[str, Any]]:
@@ -94,7 +93,7 @@ def refresh_store(spark: SparkSession, data_dir: str, output_dir: str) -> list[d
     with logged_run(spark, output_dir) as log_line:
         previous = latest_release(spark, output_dir)
         store = previous.read(*_DATASETS) if previous else stored_matches(spark, data_dir)
-        scrapes = checkpoint(newest_scrapes(schedule_lines(spark, data_dir)))
+        scrapes = checkpoint(scraped_games(spark, data_dir))
         moves = pending_changes(store, scrapes).groupBy("old_status", "new_status").count()
         before, moved = concurrently(spark, [lambda: count_by(store, play_status()), moves.collect])
 

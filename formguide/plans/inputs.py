@@ -1,13 +1,17 @@
 """The cleaned inputs that several jobs start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formguide.operators.aliases import alias_pairs
 from formguide.operators.elo import first_per_day
-from formguide.operators.features import keep_seasons, match_features
+from formguide.operators.features import elo_features, keep_seasons, match_features
+from formguide.operators.form import FormRule
+from formguide.operators.match_store import newest_scrapes
 from formguide.operators.schedules import combine_sources
 from formguide.operators.squads import daily_squads, typed_snapshots
-from formguide.runtime import checkpoint
+from formguide.settings import form_skips_unplayed, seasons_in_use
 from formguide.sources.releases import Release, require_release
 from formguide.sources.tables import read_table, stream_table
 
@@ -24,6 +28,11 @@ def schedule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scraped_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest line of each game in either schedule, cleaned."""
+    return newest_scrapes(schedule_lines(spark, data_dir), seasons_in_use(spark))
+
+
 def schedule_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     """The lines of both schedules as they land."""
     return combine_sources(
@@ -47,24 +56,47 @@ def dictionary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return alias_pairs(read_table(spark, data_dir, "team_aliases"))
 
 
+def in_valid_seasons(matches: DataFrame) -> DataFrame:
+    """The matches of the seasons that the session has in use."""
+    return keep_seasons(matches, seasons_in_use(matches.sparkSession).valid)
+
+
+def form_rule(spark: SparkSession) -> FormRule:
+    """The rule by which the session builds the form features."""
+    return FormRule(played_only=form_skips_unplayed(spark))
+
+
+def build_features(store: DataFrame, elo: DataFrame, squads: DataFrame) -> DataFrame:
+    """The feature rows of a match store, by the session's seasons and form rule."""
+    return match_features(in_valid_seasons(store), elo, squads, form_rule(store.sparkSession))
+
+
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows of the stored matches of the valid seasons."""
-    return match_features(
-        keep_seasons(stored_matches(spark, data_dir)),
-        elo_by_day(spark, data_dir),
-        squads_by_day(spark, data_dir),
+    return build_features(
+        stored_matches(spark, data_dir), elo_by_day(spark, data_dir), squads_by_day(spark, data_dir)
     )
 
 
+def stored_elo_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same rows as ``stored_features``, with the Elo features only."""
+    matches = in_valid_seasons(stored_matches(spark, data_dir))
+    return elo_features(matches, elo_by_day(spark, data_dir))
+
+
 def read_feature_tables(release: Release) -> DataFrame:
     """A release's ``training`` and ``to_predict`` tables as one."""
     training, to_predict = release.read("training"), release.read("to_predict")
     return training.unionByName(to_predict, allowMissingColumns=True)
 
 
-def model_features(spark: SparkSession, data_dir: str, features_dir: str | None) -> DataFrame:
-    """The features last published under ``features_dir``, or else those of the stored matches."""
+def model_features(
+    spark: SparkSession,
+    data_dir: str,
+    features_dir: str | None,
+    build: Callable[[SparkSession, str], DataFrame] = stored_features,
+) -> DataFrame:
+    """The features last published under ``features_dir``, or else those that ``build`` gives."""
     if features_dir:
         return read_feature_tables(require_release(spark, features_dir))
-    # Fitting and scoring go over the features many times.
-    return checkpoint(stored_features(spark, data_dir))
+    return build(spark, data_dir)

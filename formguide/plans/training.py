@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formguide.config import DRAW_MARGIN, MODEL_SEASONS, VALIDATION_SEASON
+from formguide.config import DRAW_MARGIN
 from formguide.models.forest import Forest, ForestSettings, fit_forest
 from formguide.models.inputs import training_set
 from formguide.operators import forecasts, metrics
@@ -21,6 +21,7 @@ from formguide.operators.quality import check_row_counts
 from formguide.operators.splits import learnable
 from formguide.plans.inputs import model_features
 from formguide.runtime import checkpoint, concurrently, records, small_table
+from formguide.settings import seasons_in_use
 from formguide.sources.releases import Release, new_release, require_release
 
 _TOP_FEATURES = 5
@@ -35,7 +36,7 @@ def write_model(
     release: Release, name: str, features: DataFrame, settings: ForestSettings
 ) -> Forest:
     """Train the standing model ``name``, save it as ``<name>_model`` and report on it."""
-    with training_set(features, MODEL_SEASONS[name]) as training:
+    with training_set(features, seasons_in_use(release.spark).by_model[name]) as training:
         forest = fit_forest(training, settings)
     forest.save(release.spark, release.location(f"{name}_model"))
     release.report(**{f"{name}_top_features": dict(forest.importances()[:_TOP_FEATURES])})
@@ -92,23 +93,24 @@ def dual_model_training(
     Returns one row for each, describing it as loaded again.
     """
     features = model_features(spark, data_dir, features_dir)
-    described = []
+    seasons = seasons_in_use(spark).by_model
+
+    def train(release: Release, name: str) -> dict:
+        write_model(release, name, features, settings)
+        model = load_model(release, name)
+        fit = metrics.headline_metrics(model.score(learnable(features, seasons[name])))
+        return {
+            **model.card,
+            "model_name": name,
+            "trained_on_seasons": ",".join(model.card["trained_on_seasons"]),
+            "reference_date": date.fromisoformat(model.card["reference_date"]),
+            "tree_count": model.tree_count,
+            "feature_count": len(model.features),
+            "train_log_loss": records(fit)[0]["log_loss"],
+        }
+
     with new_release(spark, output_dir) as release:
-        for name, seasons in MODEL_SEASONS.items():
-            write_model(release, name, features, settings)
-            model = load_model(release, name)
-            fit = metrics.headline_metrics(model.score(learnable(features, seasons)))
-            described.append(
-                {
-                    **model.card,
-                    "model_name": name,
-                    "trained_on_seasons": ",".join(model.card["trained_on_seasons"]),
-                    "reference_date": date.fromisoformat(model.card["reference_date"]),
-                    "tree_count": model.tree_count,
-                    "feature_count": len(model.features),
-                    "train_log_loss": fit.select("log_loss").collect()[0].log_loss,
-                }
-            )
+        described = concurrently(spark, [partial(train, release, name) for name in seasons])
     return small_table(
         spark,
         described,
@@ -133,7 +135,7 @@ def holdout_evaluation(
     features = model_features(spark, data_dir, features_dir)
     with new_release(spark, output_dir) as release:
         model = _saved_model(release, "evaluation", features, models_dir, settings)
-        scored = model.score(learnable(features, [VALIDATION_SEASON]))
+        scored = model.score(learnable(features, [seasons_in_use(spark).validation]))
         release.write(audit=metrics.with_verdict(scored).select(*metrics.AUDIT_COLUMNS))
 
         audit = release.read("audit")

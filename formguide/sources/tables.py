@@ -4,12 +4,13 @@ Where that is absent, batch jobs take ``<name>.csv``, and for the two hand-kept
 ``<name>.json``.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from formguide.sources import files
 from formguide.sources.csv_files import read_csv
+from formguide.sources.exports import conform, with_declared_names
 from formguide.sources.json_files import read_json_dictionary
 from formguide.sources.schemas import SCHEMAS
 
@@ -31,19 +32,6 @@ def _locate(spark: SparkSession, data_dir: str, name: str, path: str | None = No
     )
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The declared columns in their order and types. Absent ones are null, and others dropped."""
-
-    def declared(field: StructField) -> Column:
-        value = F.col(field.name) if field.name in rows.columns else F.lit(None)
-        # Data frame libraries write whole numbers as 2.0 once a column has gaps.
-        if field.dataType == IntegerType():
-            value = value.cast("double")
-        return value.cast(field.dataType).alias(field.name)
-
-    return rows.select(*map(declared, schema))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> DataFrame:
     """Read a table with its declared schema, from ``path`` if it lies outside ``data_dir``.
 
@@ -76,7 +64,10 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def absent_columns(spark: SparkSession, data_dir: str, name: str, expected: list[str]) -> list[str]:
     """The ``expected`` columns that a table's files do not have."""
     path = _locate(spark, data_dir, name)
-    as_written = read_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    if path.endswith(".csv"):
+        as_written = with_declared_names(read_csv(spark, path))
+    else:
+        as_written = spark.read.parquet(path)
     return [column for column in expected if column not in as_written.columns]
 
 

@@ -1,5 +1,7 @@
 """Running summaries of landing data: team form, forecast quality and the health of scrapes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,21 @@ from formguide.operators.form import advance_form, latest_results
 from formguide.operators.match_store import newest_scrapes, superseding
 from formguide.operators.metrics import with_verdict
 from formguide.operators.schedules import scrape_health
+from formguide.operators.skew import key_filter
 from formguide.plans.inputs import schedule_stream
 from formguide.runtime import checkpoint
+from formguide.settings import seasons_in_use
 from formguide.sources.tables import empty_table, read_table, stream_table
-from formguide.streaming.upserts import Table, UpsertSink, upsert
+from formguide.streaming.upserts import Table, UpsertSink
+
+# Losses are summed as decimals, so taking back a corrected result leaves no rounding behind.
+_LOSS_TYPE = "decimal(30, 15)"
+
+
+def _add_up(totals: DataFrame, more: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Running ``totals`` with the rows of ``more`` added to their groups."""
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in more.dtypes if name not in by]
+    return totals.select(more.columns).union(more).groupBy(*by).agg(*sums)
 
 
 def stream_team_form(
@@ -29,9 +42,13 @@ def stream_team_form(
     matches = stream_table(spark, data_dir, "stored_matches", files_per_batch)
     no_results = latest_results(empty_table(spark, matches.schema))
     sink = UpsertSink(spark, output_dir, form=Table(advance_form(no_results, no_results), ["team"]))
-    sink.consume(
-        matches, lambda batch: {"form": advance_form(sink.read("form"), latest_results(batch))}
-    )
+
+    def changes(batch: DataFrame) -> dict[str, DataFrame]:
+        arrived = checkpoint(latest_results(batch))
+        known = sink.read("form", key_filter(arrived.select("team")))
+        return {"form": advance_form(known, arrived)}
+
+    sink.consume(matches, changes)
     return sink.read("form").drop("results")
 
 
@@ -45,15 +62,25 @@ def _judge_games(scrapes: DataFrame, forecasts: DataFrame) -> DataFrame:
         "recency",
         "league",
         "correct",
-        F.when(F.isnotnull("result"), surprise()).alias("loss"),
+        F.when(F.isnotnull("result"), surprise()).cast(_LOSS_TYPE).alias("loss"),
     )
 
 
-def _scorecard(games: DataFrame) -> DataFrame:
-    return games.groupBy("league").agg(
-        F.expr("count(correct) AS settled_count"),
-        F.expr("avg(int(correct)) AS accuracy"),
-        F.expr("avg(loss) AS log_loss"),
+def _tallies(games: DataFrame, sign: str = "+") -> DataFrame:
+    """What each settled game adds to its league's totals, or with the sign ``-`` takes back."""
+    return games.where("correct IS NOT NULL").selectExpr(
+        "league",
+        f"{sign}1L AS settled_count",
+        f"{sign}bigint(correct) AS correct_count",
+        f"{sign}loss AS total_loss",
+    )
+
+
+def _with_rates(totals: DataFrame) -> DataFrame:
+    return totals.selectExpr(
+        "*",
+        "try_divide(correct_count, settled_count) AS accuracy",
+        "try_divide(double(total_loss), settled_count) AS log_loss",
     )
 
 
@@ -67,18 +94,27 @@ def stream_forecast_scorecard(
     published = read_table(spark, data_dir, "published_forecasts")
     forecasts = published.where(is_usable()).select("game_id", "league", *PROBABILITY_COLUMNS)
     lines = schedule_stream(spark, data_dir, files_per_batch)
-    no_games = _judge_games(newest_scrapes(empty_table(spark, lines.schema)), forecasts)
+    seasons = seasons_in_use(spark)
+    no_games = _judge_games(newest_scrapes(empty_table(spark, lines.schema), seasons), forecasts)
     sink = UpsertSink(
-        spark, output_dir, games=Table(no_games, ["game_id"]), scorecard=Table(_scorecard(no_games))
+        spark,
+        output_dir,
+        games=Table(no_games, ["game_id"]),
+        scorecard=Table(_with_rates(_tallies(no_games))),
     )
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
-        known = sink.read("games")
-        judged = checkpoint(superseding(_judge_games(newest_scrapes(batch), forecasts), known))
-        return {"games": judged, "scorecard": _scorecard(upsert(known, judged, ["game_id"]))}
+        scrapes = checkpoint(newest_scrapes(batch, seasons))
+        touched = key_filter(scrapes.select("game_id"))
+        known = sink.read("games", touched)
+        judged = checkpoint(superseding(_judge_games(scrapes, touched(forecasts)), known))
+        overruled = known.join(judged, "game_id", "left_semi")
+        moves = _tallies(judged).union(_tallies(overruled, "-"))
+        totals = _add_up(sink.read("scorecard"), moves, ["league"])
+        return {"games": judged, "scorecard": _with_rates(totals)}
 
     sink.consume(lines, changes)
-    return sink.read("scorecard").where("settled_count > 0")
+    return sink.read("scorecard").where("settled_count > 0").drop("correct_count", "total_loss")
 
 
 def stream_scrape_health(
@@ -103,13 +139,10 @@ def stream_scrape_health(
     )
 
     def changes(batch: DataFrame) -> dict[str, DataFrame]:
-        fresh = checkpoint(batch.distinct().join(sink.read("counted"), "row_id", "left_anti"))
-        counts = sink.read("health").unionByName(scrape_health(fresh))
-        day, league, *totals = counts.columns
-        return {
-            "counted": fresh.select("row_id"),
-            "health": counts.groupBy(day, league).agg(*(F.sum(c).alias(c) for c in totals)),
-        }
+        counted = sink.read("counted", key_filter(batch.select("row_id")))
+        fresh = checkpoint(batch.distinct().join(counted, "row_id", "left_anti"))
+        health = _add_up(sink.read("health"), scrape_health(fresh), ["scrape_day", "league"])
+        return {"counted": fresh.select("row_id"), "health": health}
 
     sink.consume(lines, changes)
     return sink.read("health")

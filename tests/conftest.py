@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from formguide.operators.skew import MAX_BROADCAST_BYTES_SETTING, MIN_HOT_ROWS_SETTING
+from formguide.settings import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS
 from tests.awkward import awkward_tables
 from tests.support import session_settings, write_tables
 
@@ -41,8 +41,8 @@ def awkward_dir(tmp_path_factory) -> str:
 def as_if_large(spark):
     """Make small tables take the paths meant for large ones: hot keys, and no broadcasts."""
     settings = {
-        MIN_HOT_ROWS_SETTING: "1",
-        MAX_BROADCAST_BYTES_SETTING: "-1",
+        MIN_HOT_KEY_ROWS: "1",
+        MAX_BROADCAST_BYTES: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
     with session_settings(spark, settings):

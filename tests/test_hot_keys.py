@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from formguide.operators.asof import asof_join
 from formguide.operators.ordered import look_back, running_total
-from formguide.operators.skew import hot_keys, lookup_join
+from formguide.operators.skew import hot_keys, key_filter, lookup_join
 from tests.support import assert_same_rows, physical_plan, session_settings
 
 
@@ -72,6 +72,17 @@ def test_a_large_lookup_salts_its_hot_keys(spark, skewed):
     assert len({row.task for row in placed if row.key == "hot"}) >= 4
 
 
+def test_a_few_keys_narrow_a_table_without_shuffling_it(spark, skewed):
+    narrowed = key_filter(spark.range(5))(skewed)
+    assert "hashpartitioning" not in physical_plan(narrowed)
+    assert_same_rows(narrowed.toArrow(), skewed.where("id < 5").toArrow())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_too_many_keys_are_not_broadcast(spark, skewed):
+    assert key_filter(spark.range(5))(skewed) is skewed
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_asof_join_on_timestamps_equals_a_search_of_all_rows(spark, request, large):
     if large:

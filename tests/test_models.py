@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from formguide.config import FEATURES, MISSING_FLAGS, TRAIN_SEASONS, VALIDATION_SEASON
+from formguide.config import FEATURES, MISSING_FLAGS, Seasons
 from formguide.models.forest import Forest, ForestSettings, fit_forest
 from formguide.models.inputs import MissingFeaturesError, training_set
 from formguide.models.search import SEARCH_SPACE, draw_settings
@@ -19,8 +19,18 @@ from formguide.plans.inputs import model_features
 from formguide.sources.releases import latest_release, published_releases
 from formguide.sources.run_log import read_run_log
 from tests import brute_force
-from tests.support import assert_same_rows, by_key, given_tables, run_sql
-
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    fetched,
+    given_tables,
+    match,
+    rating,
+    run_sql,
+    write_tables,
+)
+
+SEASONS = Seasons()
 SMALL = ForestSettings(n_estimators=30)
 
 
@@ -124,7 +134,7 @@ def test_only_the_production_model_learns_from_the_last_season(spark, trained, s
 
 
 def test_a_loaded_forest_forecasts_as_it_did_before_saving(spark, features, tmp_path):
-    with training_set(features, TRAIN_SEASONS) as examples:
+    with training_set(features, SEASONS.train) as examples:
         forest = fit_forest(examples, ForestSettings(n_estimators=110, max_depth=2))
     forest.save(spark, f"{tmp_path}/forest")
     loaded = Forest.load(spark, f"{tmp_path}/forest")
@@ -152,7 +162,7 @@ def test_the_holdout_report_agrees_with_its_audit(
     assert loss < loss_to_beat
 
     release = latest_release(spark, out)
-    assert VALIDATION_SEASON not in release.facts["model"]["trained_on_seasons"]
+    assert SEASONS.validation not in release.facts["model"]["trained_on_seasons"]
     assert release.facts["metrics"][0]["log_loss"] == pytest.approx(loss)
     assert sum(cell["forecast_count"] for cell in release.facts["confusion_matrix"]) == len(audit)
     assert len(release.facts["worst_misses"]) == release.read("draw_calibration").count() == 10
@@ -201,7 +211,7 @@ def test_the_search_saves_the_very_model_that_won(
     release = latest_release(spark, out)
     assert release.read("trials").where("seconds > 0").count() == 3
     best = Forest.load(spark, release.location("best_model"))
-    measured = headline_metrics(best.score(learnable(features, [VALIDATION_SEASON]))).first()
+    measured = headline_metrics(best.score(learnable(features, [SEASONS.validation]))).first()
     assert measured.log_loss == pytest.approx(best.card["log_loss"], abs=1e-9)
     assert measured.log_loss < loss_to_beat
 
@@ -248,3 +258,16 @@ def test_a_stopped_weekly_run_leaves_the_last_one_and_resumes(
     assert training.load_model(latest_release(spark, out), "production").tree_count == 5
     assert len(list(published_releases(spark, f"{out}/stages/features"))) == 2
     assert [entry.status for entry in read_run_log(spark, out).collect()] == ["ok", "error", "ok"]
+
+
+def test_a_team_stays_rated_after_its_rows_have_left_the_feed(spark, tmp_path):
+    played = [match(str(n), f"2024-09-0{n}", "Ash", "New", n % 3, 1) for n in range(1, 10)]
+    tables = {
+        "stored_matches": [*played, match("next", "2026-11-01", "New", "Ash", season="2627")],
+        "elo_history": [rating(1, "Ash", "2024-01-01", 1500.0)],
+        "squad_ratings": [],
+    }
+    for week, feed in enumerate([[fetched(1, "New", "2024-01-01", 1400.0)], []]):
+        data_dir = write_tables(tmp_path / f"week{week}", **tables, elo_feed=feed)
+        forecasts = refresh.weekly_retrain(spark, data_dir, f"{tmp_path}/out", settings=SMALL)
+        assert not forecasts.first().home_elo_missing

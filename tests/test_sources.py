@@ -6,6 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from formguide.plans.features import feature_table
 from formguide.runtime import checkpoint, concurrently, scratch_dir
 from formguide.sources.csv_files import write_csv
 from formguide.sources.releases import latest_release, new_release, require_release
@@ -16,7 +17,7 @@ from formguide.sources.tables import (
     read_table,
     read_table_or_empty,
 )
-from tests.support import assert_same_rows, frame, match
+from tests.support import assert_same_rows, by_key, frame, match
 
 READ_ERRORS = (Py4JJavaError, PySparkException)
 
@@ -39,6 +40,28 @@ def test_a_foreign_csv_file_is_conformed_to_the_declared_columns(spark, tmp_path
     assert absent_columns(spark, folder, "stored_matches", ["season", "home_xg"]) == ["home_xg"]
 
 
+def test_exports_without_ids_and_with_provider_headers_give_features(spark, tmp_path):
+    header = "league,season,game_id,date,home_team,away_team,home_score,away_score\n"
+    files = {
+        "stored_matches.csv/played.csv": header + "TST-League,2526,a1,2025-09-01,Ash,Yew,2.0,0.0\n",
+        "stored_matches.csv/fixtures.csv": header + "TST-League,2627,,2026-09-01,Yew,Ash,,\n" * 2,
+        "elo_history.csv": "team,from,elo\nAsh,2025-01-01,1500.5\nAsh,2025-01-01 00:00:00,9.0\n",
+        "squad_ratings.csv": "team,update,Overall\nAsh,2024-09-07,74.0\nAsh,2025-09-07,76.0\n",
+    }
+    (tmp_path / "stored_matches.csv").mkdir()
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+
+    features = by_key(feature_table(spark, str(tmp_path)))
+    played = features.pop("a1")
+    assert (played.result, played.home_elo, played.home_squad_rating) == ("H", 1500.5, 74)
+    fixtures = [row for _, row in sorted(features.items())]
+    assert [(row.away_squad_delta, row.away_team_rest_days) for row in fixtures] == [
+        (2, 365),
+        (2, 0),
+    ]
+
+
 def test_hand_kept_dictionaries_are_read_from_indented_json(spark, tmp_path):
     aliases = {"St. Yew": ["Yew", "Sankt Eibe ö"], "Ash": []}
     registry = {"Cup": {"season_start": "Sep", "season_end": "May"}}

@@ -70,6 +70,25 @@ def test_a_late_old_scrape_neither_overwrites_nor_revives(spark, landing, out):
     assert sum(set_aside) == 1
 
 
+def test_others_can_read_what_a_stream_maintains(spark, landing, out):
+    for game_id, home in enumerate(["Ash", "Cedar", "Ash"]):
+        land(landing, "stored_matches", [match(str(game_id), "2024-08-01", home, "Birch", 1, 0)])
+    stream_team_form(spark, str(landing), out, files_per_batch=1)
+    form = upserts.read_maintained(spark, out, "form").select("team", "played_count").collect()
+    assert sorted(map(tuple, form)) == [("Ash", 2), ("Birch", 3), ("Cedar", 1)]
+
+
+@pytest.mark.parametrize("name", ["stream_forecast_scorecard", "stream_scrape_health"])
+def test_summaries_are_not_rewritten_when_lines_land_again(spark, landing, out, name):
+    forecast = {**match("g", None, "Ash", "Birch"), "prob_a": 0.2, "prob_d": 0.3, "prob_h": 0.5}
+    data_dir = write_tables(landing, published_forecasts=[forecast], cup_schedule=[])
+    states = []
+    for _ in range(2):
+        land(landing, "league_schedule", [line(1, "g", "1–0")])
+        states.append((JOBS[name](spark, data_dir, out).collect(), data_files(out)))
+    assert states[0] == states[1]
+
+
 def test_a_result_that_is_struck_off_leaves_the_scorecard(spark, landing, out):
     forecast = {**match("g", None, "Ash", "Birch"), "prob_a": 0.2, "prob_d": 0.3, "prob_h": 0.5}
     data_dir = write_tables(landing, published_forecasts=[forecast], cup_schedule=[])
