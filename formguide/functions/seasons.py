@@ -20,6 +20,11 @@ def outside_season(day: Column, season: Column) -> Column:
     return ~day.between(*season_bounds(season))
 
 
+def season_list(season: str = "season") -> Column:
+    """A group's distinct season codes in order, joined with commas."""
+    return F.array_join(F.sort_array(F.collect_set(season)), ",")
+
+
 def recency_weight(days_old: Column, half_life_days: float = HALF_LIFE_DAYS) -> Column:
     """1 for the newest match, halving every ``half_life_days``."""
     return F.pow(0.5, days_old / half_life_days)

@@ -105,3 +105,27 @@ def stale_teams(matches: DataFrame, history: DataFrame) -> DataFrame:
             "matches_since",
         )
     )
+
+
+def fetch_outcomes(feed: DataFrame) -> DataFrame:
+    """Per day of fetching, the rows and teams that came in, and how many were of no use.
+
+    A row needs a team, a readable date and a finite rating. One that landed twice counts once.
+    """
+    is_usable = (
+        F.isnotnull("team") & leading_iso_date("valid_from").isNotNull() & finite("elo").isNotNull()
+    )
+    rows = feed.select(
+        "row_id", F.expr("date(fetched_at) AS fetch_day"), "team", is_usable.alias("usable")
+    )
+    teams = (
+        rows.distinct()
+        .groupBy("fetch_day", "team")
+        .agg(F.count("*").alias("fetched"), F.count_if("usable").alias("usable"))
+    )
+    return teams.groupBy("fetch_day").agg(
+        F.expr("sum(fetched) AS row_count"),
+        F.expr("sum(fetched - usable) AS unusable_rows"),
+        F.expr("count(team) AS team_count"),
+        F.expr("count_if(team IS NOT NULL AND usable = 0) AS failed_teams"),
+    )

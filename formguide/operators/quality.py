@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formguide.config import UNDRAWN_TEAM
-from formguide.functions.outcomes import is_played, match_result
+from formguide.config import FEATURES, UNDRAWN_TEAM
+from formguide.functions.outcomes import is_played, match_result, play_status
 from formguide.functions.parsing import finite, month_number
-from formguide.functions.seasons import season_bounds
+from formguide.functions.seasons import season_bounds, season_list
 from formguide.operators.features import rated_entries, rating_measures
 from formguide.operators.metrics import outcome_shares
 from formguide.operators.sides import match_sides, sides_without_entry, team_entries
@@ -64,6 +64,51 @@ def null_profile(rows: DataFrame, by: str) -> DataFrame:
     )
 
 
+def dataset_summaries(matches: DataFrame) -> DataFrame:
+    """The size, leagues, seasons and date range of the played matches and of the fixtures."""
+    return matches.groupBy(play_status().alias("dataset")).agg(
+        F.count("*").alias("match_count"),
+        F.count_distinct("league").alias("league_count"),
+        season_list().alias("seasons"),
+        F.min("match_date").alias("first_date"),
+        F.max("match_date").alias("last_date"),
+    )
+
+
+def row_balance(expected: DataFrame, built: DataFrame) -> DataFrame:
+    """Per ``dataset``, the rows that a stage was given and gave back, compared game by game.
+
+    Unlike a comparison of totals, this also finds a lost game that a doubled one makes up for.
+    """
+    games = (
+        expected.selectExpr("dataset", "game_id", "1 AS expected", "0 AS built")
+        .union(built.selectExpr("dataset", "game_id", "0", "1"))
+        .groupBy("dataset", "game_id")
+        .agg(F.sum("expected").alias("expected"), F.sum("built").alias("built"))
+    )
+    return games.groupBy("dataset").agg(
+        F.expr("sum(expected) AS expected_rows"),
+        F.expr("sum(built) AS built_rows"),
+        F.expr("sum(greatest(expected - built, 0)) AS lost_rows"),
+        F.expr("sum(greatest(built - expected, 0)) AS extra_rows"),
+    )
+
+
+def feature_shifts(features: DataFrame) -> DataFrame:
+    """Each feature's mean in both datasets, and their gap in training standard deviations."""
+    values = features.select(
+        "dataset", *(F.col(name).cast("double") for name in FEATURES)
+    ).unpivot("dataset", list(FEATURES), "feature_name", "value")
+    known = F.when(F.col("dataset") == "training", F.col("value"))
+    upcoming = F.when(F.col("dataset") == "to_predict", F.col("value"))
+    return values.groupBy("feature_name").agg(
+        F.avg(known).alias("training_mean"),
+        F.stddev_pop(known).alias("training_deviation"),
+        F.avg(upcoming).alias("fixture_mean"),
+        F.try_divide(F.avg(upcoming) - F.avg(known), F.stddev_pop(known)).alias("shift"),
+    )
+
+
 def misdated_matches(matches: DataFrame) -> DataFrame:
     """The matches whose date cannot belong to their season, each with its ``problem``."""
     start, end = season_bounds(F.col("season"))

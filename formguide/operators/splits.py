@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formguide.config import HALF_LIFE_DAYS, Seasons
+from formguide.config import HALF_LIFE_DAYS, OUTCOMES, PROBABILITY_COLUMNS, Seasons
 from formguide.functions.outcomes import is_played, match_result
+from formguide.functions.probabilities import is_usable
 from formguide.functions.seasons import recency_weight
 from formguide.operators.features import keep_seasons
+from formguide.runtime import records
 
 
 def learnable(matches: DataFrame, seasons: Sequence[str]) -> DataFrame:
@@ -52,3 +54,18 @@ def describe_split(split: DataFrame, half_life_days: float = HALF_LIFE_DAYS) ->
     return summary.withColumns(
         {"min_weight": F.when(is_train, oldest), "max_weight": F.when(is_train, 1.0)}
     )
+
+
+def class_share_forecasts(split: DataFrame) -> DataFrame:
+    """The validation matches, each forecast with the training matches' shares of the results.
+
+    This is what can be said without any feature, so it is the mark that a model has to beat.
+    """
+    results = split.withColumn("result", match_result())
+    shares = [
+        F.expr(f"avg(int(result = '{outcome}'))").alias(probability)
+        for outcome, probability in zip(OUTCOMES, PROBABILITY_COLUMNS)
+    ]
+    [known] = records(results.where("split_name = 'train'").select(*shares))
+    forecast = {probability: F.lit(share).cast("double") for probability, share in known.items()}
+    return results.where("split_name = 'validation'").withColumns(forecast).where(is_usable())

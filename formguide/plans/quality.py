@@ -1,20 +1,30 @@
-"""Reports on the state of the data."""
+"""Reports on the state of the data.
+
+Reports on the features take them from the release under ``features_dir``, or else build them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formguide.functions.outcomes import is_played
 from formguide.operators import quality
+from formguide.operators.features import dataset_name
 from formguide.operators.schedules import misdated_pages
 from formguide.plans.inputs import (
     elo_by_day,
+    in_valid_seasons,
+    model_features,
     schedule_lines,
     squads_by_day,
-    stored_features,
     stored_matches,
 )
 from formguide.sources.tables import read_table
 
 
+def store_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the size, leagues, seasons and date range of the played matches and the fixtures."""
+    return quality.dataset_summaries(stored_matches(spark, data_dir))
+
+
 def season_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find matches whose date cannot belong to their season, such as century-old pages."""
     return quality.misdated_matches(stored_matches(spark, data_dir))
@@ -73,6 +83,30 @@ def elo_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.yearly_elo_profile(read_table(spark, data_dir, "elo_history"))
 
 
-def feature_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_null_profile(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None
+) -> DataFrame:
     """Count the missing values left in each column of the training and to-predict tables."""
-    return quality.null_profile(stored_features(spark, data_dir), "dataset")
+    return quality.null_profile(model_features(spark, data_dir, features_dir), "dataset")
+
+
+def row_count_audit(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None
+) -> DataFrame:
+    """Check that the feature tables hold every stored match of the valid seasons exactly once.
+
+    For tables that were published earlier, it also shows how far the store has moved on since.
+    """
+    matches = in_valid_seasons(stored_matches(spark, data_dir))
+    features = model_features(spark, data_dir, features_dir)
+    return quality.row_balance(matches.withColumn("dataset", dataset_name()), features)
+
+
+def fixture_feature_shift(
+    spark: SparkSession, data_dir: str, features_dir: str | None = None
+) -> DataFrame:
+    """Find the features that look different on upcoming fixtures than on the training matches.
+
+    Form points stand out as long as unplayed fixtures count as defeats.
+    """
+    return quality.feature_shifts(model_features(spark, data_dir, features_dir))

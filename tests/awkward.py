@@ -91,7 +91,8 @@ BAD_RELEASE_DATES = (
     "",
     None,
 )
-OVERALLS = (*"70 71 74 78 81".split() * 3, " 74 ", "74.5", "74.", ".5", "74+1", "1e2", "NaN", "", None)
+ODD_OVERALLS = (" 74 ", "74.5", "74.", ".5", "74+1", "1e2", "NaN", "", None)
+OVERALLS = (*"70 71 74 78 81".split() * 3, *ODD_OVERALLS)
 PROBABILITIES = (
     (0.4, 0.2, 0.4),
     (0.4, 0.4, 0.2),
@@ -262,7 +263,9 @@ def _published(dice: _Dice, game_ids: list[str]) -> list[dict]:
             **dice.game(game_id),
             **dice.probabilities(),
             **{flag: dice.mostly(False, (True, None)) for flag in flags},
-            "match_date": dice.mostly(dice.day(2026), (None, date(2026, 10, 15), date(2027, 4, 30))),
+            "match_date": dice.mostly(
+                dice.day(2026), (None, date(2026, 10, 15), date(2027, 4, 30))
+            ),
         }
         for game_id in ["busy", *game_ids]
     ]

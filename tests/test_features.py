@@ -8,7 +8,7 @@ from formguide.operators.elo import first_per_day
 from formguide.operators.features import match_features, with_ratings
 from formguide.operators.form import FormRule, with_form_and_rest
 from formguide.operators.imputation import fill_from_past, fill_ratings
-from formguide.operators.quality import RowCountError
+from formguide.operators.quality import RowCountError, row_balance
 from formguide.operators.squads import snapshot_deltas, typed_snapshots
 from formguide.plans.features import feature_table, write_feature_tables
 from formguide.plans.inputs import elo_by_day, squads_by_day, stored_features, stored_matches
@@ -48,7 +48,10 @@ def test_played_only_form_skips_fixtures(spark):
 
 
 def test_the_first_of_two_matches_on_a_day_does_not_see_the_second(spark):
-    matches = [match("b", "2024-08-01", "X", "Ash", 0, 5), match("a", "2024-08-01", "Ash", "Y", 0, 1)]
+    matches = [
+        match("b", "2024-08-01", "X", "Ash", 0, 5),
+        match("a", "2024-08-01", "Ash", "Y", 0, 1),
+    ]
     form = by_key(with_form_and_rest(frame(spark, "stored_matches", matches)))
     assert (form["a"].home_form_pts, form["a"].home_team_rest_days) == (1.5, 7)
     assert (form["b"].away_form_pts, form["b"].away_team_rest_days) == (0.0, 0)
@@ -75,7 +78,8 @@ def test_a_missing_squad_rating_breaks_two_deltas(spark):
         for n, overall in enumerate(["75", "77", "N/A", "80", "79"], 1)
     ]
     deltas = snapshot_deltas(typed_snapshots(frame(spark, "squad_ratings", scraped)))
-    assert [row.delta for row in deltas.orderBy("version_id").collect()] == [None, 2, None, None, -1]
+    oldest_first = deltas.orderBy("version_id").collect()
+    assert [row.delta for row in oldest_first] == [None, 2, None, None, -1]
 
 
 def test_every_copy_of_a_much_repeated_snapshot_is_kept(spark):
@@ -86,10 +90,16 @@ def test_every_copy_of_a_much_repeated_snapshot_is_kept(spark):
 
 
 def test_the_overall_mean_counts_values_that_were_just_filled(spark):
-    values = [("1", "X", 10.0), ("2", "X", None), ("3", "X", None), ("4", "Y", 40.0), ("5", "Z", None)]
+    values = [
+        ("1", "X", 10.0),
+        ("2", "X", None),
+        ("3", "X", None),
+        ("4", "Y", 40.0),
+        ("5", "Z", None),
+    ]
     matches = spark.createDataFrame(values, "game_id string, league string, value double")
     columns = ["home_level", "away_level", "home_change", "away_change"]
-    matches = matches.withColumns({"season": F.lit("2425"), **dict.fromkeys(columns, F.col("value"))})
+    matches = matches.selectExpr("*", "'2425' AS season", *(f"value AS {c}" for c in columns))
     filled = fill_ratings(matches, levels=["level"], changes=["change"])
     assert in_order(filled, "home_level", "home_change", "home_level_missing") == [
         (10.0, 10.0, False),
@@ -160,3 +170,11 @@ def test_features_that_lost_a_row_are_not_published(spark, awkward_dir, tmp_path
     with pytest.raises(RowCountError), new_release(spark, str(tmp_path)) as release:
         write_feature_tables(release, stored_matches(spark, awkward_dir), short)
     assert latest_release(spark, str(tmp_path)) is None
+
+
+def test_a_doubled_game_does_not_hide_a_lost_one(spark):
+    expected, built = (
+        spark.createDataFrame([("training", game_id) for game_id in ids], ["dataset", "game_id"])
+        for ids in ("abc", "abb")
+    )
+    assert tuple(row_balance(expected, built).first()) == ("training", 3, 3, 1, 1)

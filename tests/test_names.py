@@ -118,7 +118,9 @@ def test_the_review_table_is_written_worst_first(spark, awkward_dir, tmp_path):
 def test_triage_publishes_accepted_names_and_the_review_queue(spark, awkward_dir, tmp_path):
     rows = names.alias_triage(spark, awkward_dir, str(tmp_path)).collect()
     release = latest_release(spark, str(tmp_path))
-    accepted = {(r.our_name, alias) for r in rows for alias in (r.elo_alias, r.squad_alias) if alias}
+    accepted = {
+        (row.our_name, alias) for row in rows for alias in (row.elo_alias, row.squad_alias) if alias
+    }
     queued = {row.our_name for row in rows if row.status == "review"}
 
     written = read_alias_json(spark, release.location("accepted")).collect()

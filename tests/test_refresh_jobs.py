@@ -70,7 +70,8 @@ def test_dropped_lines_are_kept_with_their_reason(spark, scrape_dir, out):
 def test_merging_the_same_scrapes_again_changes_nothing(spark, scrape_dir, out):
     merged = ingest.match_store_merge(spark, scrape_dir, out)
     release = latest_release(spark, out)
-    assert {g: row.home_score for g, row in by_key(merged).items()} == {"kept": 1, "new": 3, "tie": 1}
+    scores = {game: row.home_score for game, row in by_key(merged).items()}
+    assert scores == {"kept": 1, "new": 3, "tie": 1}
     assert list(by_key(release.read("without_game_id"), "row_id")) == [4]
     again = ingest.match_store_merge(spark, scrape_dir, out, release.location("store"))
     assert_same_rows(again.toArrow(), merged.toArrow())
@@ -116,7 +117,8 @@ def test_the_top_up_adds_only_teams_that_play_and_are_not_cached(spark, elo_tabl
 )
 def test_the_top_up_goes_on_without_cache_or_feed(spark, elo_tables, tmp_path, absent, expected):
     del elo_tables[absent]
-    played = by_key(ratings.elo_refresh_enrich(spark, write_tables(tmp_path, **elo_tables)))["played"]
+    data_dir = write_tables(tmp_path, **elo_tables)
+    played = by_key(ratings.elo_refresh_enrich(spark, data_dir))["played"]
     assert (played.home_elo, played.away_elo) == expected
 
 

@@ -58,11 +58,18 @@ def test_rows_landing_in_any_order_give_the_batch_result(spark, landing, out, mo
 
 def test_a_late_old_scrape_neither_overwrites_nor_revives(spark, landing, out):
     data_dir = write_tables(landing, stored_matches=[], cup_schedule=[])
-    newer = [line(1, "fixed", "2–0"), line(2, "struck", "Void", season="2526"), line(3, None, "1–0")]
+    newer = [
+        line(1, "fixed", "2–0"),
+        line(2, "struck", "Void", season="2526"),
+        line(3, None, "1–0"),
+    ]
     land(landing, "league_schedule", newer)
     stream_match_upsert(spark, data_dir, out)
 
-    older = [line(4, "fixed", "0–0", "2026-10-01T08:00"), line(5, "struck", "1–1", "2026-10-01T08:00")]
+    older = [
+        line(4, "fixed", "0–0", "2026-10-01T08:00"),
+        line(5, "struck", "1–1", "2026-10-01T08:00"),
+    ]
     land(landing, "league_schedule", older + newer)
     store = by_key(stream_match_upsert(spark, data_dir, out))
     assert {game: row.home_score for game, row in store.items()} == {"fixed": 2}
