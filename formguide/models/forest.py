@@ -16,9 +16,16 @@ from typing import Any
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formguide.config import OUTCOMES
-from formguide.models.inputs import TrainingSet, similar_together, with_probabilities, with_vector
+from formguide.models.inputs import (
+    TrainingSet,
+    as_label,
+    similar_together,
+    with_probabilities,
+    with_vector,
+)
 from formguide.runtime import concurrently, spread
 from formguide.sources import files
 
@@ -32,6 +39,9 @@ _DEEP_FROM = 11
 # The groves of one forest get consecutive seeds, and forests start this far apart.
 _SEED_STRIDE = 10_000
 
+# With fewer rows than this per leaf of a full tree, twin classes add more noise than they save.
+_TWINS_FROM_LEAF_ROWS = 250
+
 _CARD_FILE = "model_card.json"
 
 
@@ -54,6 +64,18 @@ class _GroveClassifier(RandomForestClassifier):
         return GroveModel(java_model)
 
 
+def _with_twin_classes(examples: DataFrame, seed: int) -> DataFrame:
+    """Deal the rows of each outcome at random to two classes, three apart.
+
+    MLlib merges sibling leaves that have the same likeliest class, up to whole subtrees, which
+    gives slight and clear favourites the same chances. Twins are equally likely everywhere, so
+    the best splits stay the same, but siblings no longer agree and most leaves survive.
+    """
+    twin = F.when(F.rand(seed) < 0.5, len(OUTCOMES)).otherwise(0)
+    label = as_label(F.col("label") + twin, 2 * len(OUTCOMES))
+    return examples.select("features", label, "weight")
+
+
 @dataclass(frozen=True)
 class Grove:
     """The settings of one MLlib fit. Equal groves grow the same trees from the same rows."""
@@ -66,6 +88,9 @@ class Grove:
 
     def fit(self, training: TrainingSet) -> GroveModel:
         """Grow the trees on all of the training set."""
+        examples = training.rows
+        if training.size >= _TWINS_FROM_LEAF_ROWS * 2**self.depth:
+            examples = _with_twin_classes(examples, self.seed)
         return _GroveClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
@@ -74,7 +99,7 @@ class Grove:
             seed=self.seed,
             weightCol="weight",
             cacheNodeIds=True,
-        ).fit(training.rows)
+        ).fit(examples)
 
 
 @dataclass(frozen=True)
@@ -126,7 +151,11 @@ def pool_votes(groves: Sequence[GroveModel], rows: DataFrame, features: Sequence
         grove.setRawPredictionCol(column).setProbabilityCol("").setPredictionCol("")
         voted = grove.transform(voted)
     voted = voted.withColumns({column: vector_to_array(column) for column in votes})
-    totals = [" + ".join(f"{column}[{i}]" for column in votes) for i in range(len(OUTCOMES))]
+    classes = range(groves[0].numClasses)
+    totals = [
+        " + ".join(f"{column}[{i}]" for column in votes for i in classes[outcome :: len(OUTCOMES)])
+        for outcome in range(len(OUTCOMES))
+    ]
     return with_probabilities(voted, totals, keep=rows.columns)
 
 

@@ -16,12 +16,9 @@ from formguide.functions.seasons import recency_weight
 from formguide.operators.splits import learnable
 from formguide.runtime import cached
 
-# Declaring the classes keeps their order fixed, even if one of them never occurs.
-_LABEL_METADATA = {"ml_attr": {"type": "nominal", "vals": list(OUTCOMES)}}
-
 # Every partition sends a full set of statistics after each pass of a fit, so partitions with
 # fewer rows than the minimum cost more than they save. The maximum keeps one within memory.
-_MIN_PARTITION_ROWS = 25_000
+_MIN_PARTITION_ROWS = 60_000
 _MAX_PARTITION_ROWS = 500_000
 
 _MAX_CONCURRENT_FITS = 8
@@ -58,6 +55,12 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(feature_array(rows, features)))
 
 
+def as_label(number: Column, classes: int) -> Column:
+    """The column ``label``. Its classes are declared, so one that never occurs keeps its place."""
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    return number.cast("double").alias("label", metadata=metadata)
+
+
 def similar_together(matches: DataFrame) -> DataFrame:
     """Give each partition a fixed order in which similar matches lie next to each other.
 
@@ -109,7 +112,7 @@ def training_set(
     # Bootstrap draws go by position. A fixed order gives a recomputed partition the same draws.
     examples = similar_together(matches.repartition(partitions, "game_id")).select(
         array_to_vector(feature_array(matches, features)).alias("features"),
-        outcome_label().cast("double").alias("label", metadata=_LABEL_METADATA),
+        as_label(outcome_label(), len(OUTCOMES)),
         recency_weight(F.datediff(F.lit(reference_date), "match_date")).alias("weight"),
     )
     with cached(examples):

@@ -11,7 +11,8 @@ from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,23 +27,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BATCHES_AT_ONCE = 50
 
 
-def _collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links at hand by links from each name to the first name it can reach."""
     while held := list(islice(batches, _BATCHES_AT_ONCE)):
-        codes, names = pd.factorize(pd.concat(held).to_numpy().ravel(), sort=True)
+        sides = pa.concat_batches(held).columns
+        names = pa.concat_arrays(sides).unique().sort()
+        ends = np.column_stack([pc.index_in(side, names) for side in sides])
         root = np.arange(len(names))
-        ends = codes.reshape(-1, 2)
         while len(ends := ends[ends[:, 0] != ends[:, 1]]):
             np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
             while (root != root[root]).any():
                 root = root[root]
             ends = root[ends]
         moved = root != np.arange(len(names))
-        yield pd.DataFrame({"name": names[moved], "parent": names[root[moved]]})
+        yield pa.record_batch({"name": names.filter(moved), "parent": names.take(root[moved])})
 
 
 def _collapsed(links: DataFrame) -> DataFrame:
-    return checkpoint(links.mapInPandas(_collapse, "name string, parent string"))
+    return checkpoint(links.mapInArrow(_collapse, "name string, parent string"))
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:

@@ -84,6 +84,12 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_changes(stored_matches(spark, data_dir), scraped_games(spark, data_dir))
 
 
+def current_store(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """The store as the refreshes under ``store_dir`` left it; the stored matches if unchanged."""
+    release = latest_release(spark, store_dir)
+    return release.read(*_DATASETS) if release else stored_matches(spark, data_dir)
+
+
 def refresh_store(spark: SparkSession, data_dir: str, output_dir: str) -> list[dict[str, Any]]:
     """Merge the schedules into the store, and publish ``played`` and ``unplayed`` if it changed.
 
@@ -91,8 +97,7 @@ def refresh_store(spark: SparkSession, data_dir: str, output_dir: str) -> list[d
     line to the run log, and returns what happened to each of the two datasets.
     """
     with logged_run(spark, output_dir) as log_line:
-        previous = latest_release(spark, output_dir)
-        store = previous.read(*_DATASETS) if previous else stored_matches(spark, data_dir)
+        store = current_store(spark, data_dir, output_dir)
         scrapes = checkpoint(scraped_games(spark, data_dir))
         moves = pending_changes(store, scrapes).groupBy("old_status", "new_status").count()
         before, moved = concurrently(spark, [lambda: count_by(store, play_status()), moves.collect])

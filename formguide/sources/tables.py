@@ -75,6 +75,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of landing Parquet files, with its declared schema."""
+    _locate(spark, data_dir, name, f"{data_dir}/{name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

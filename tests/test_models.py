@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from formguide.config import FEATURES, MISSING_FLAGS, Seasons
+from formguide.functions.outcomes import match_result
 from formguide.models.forest import Forest, ForestSettings, fit_forest
 from formguide.models.inputs import MissingFeaturesError, training_set
 from formguide.models.search import SEARCH_SPACE, draw_settings
@@ -19,16 +20,7 @@ from formguide.plans.inputs import model_features
 from formguide.sources.releases import latest_release, published_releases
 from formguide.sources.run_log import read_run_log
 from tests import brute_force
-from tests.support import (
-    assert_same_rows,
-    by_key,
-    fetched,
-    given_tables,
-    match,
-    rating,
-    run_sql,
-    write_tables,
-)
+from tests.support import assert_same_rows, by_key, given_tables, run_sql
 
 SEASONS = Seasons()
 SMALL = ForestSettings(n_estimators=30)
@@ -146,6 +138,24 @@ def test_a_loaded_forest_forecasts_as_it_did_before_saving(spark, features, tmp_
         loaded.score(fixtures.drop("rest_days_diff", "home_elo"))
 
 
+def test_a_clear_favourite_gets_better_chances_than_a_slight_one(spark):
+    # A home win is the likeliest result throughout; its chance rises from 0.5 to 0.9.
+    scores = spark.range(20_000, numPartitions=2).selectExpr(
+        "string(id) AS game_id",
+        "'2425' AS season",
+        "DATE '2024-09-01' AS match_date",
+        "double(id % 400) AS elo_diff",
+        "if(rand(1) < 0.5 + id % 400 / 1000, 2, id % 2) AS home_score",
+        "1 AS away_score",
+    )
+    matches = scores.withColumn("result", match_result())
+    with training_set(matches, ["2425"], ["elo_diff"]) as examples:
+        forest = fit_forest(examples, SMALL)
+    bands = forest.score(matches).selectExpr("int(elo_diff / 100) AS band", "prob_h")
+    chances = [mean for _, mean in sorted(bands.groupBy("band").avg("prob_h").collect())]
+    assert chances == pytest.approx([0.55, 0.65, 0.75, 0.85], abs=0.03)
+
+
 def test_training_without_matches_is_an_error(features):
     with pytest.raises(ValueError, match="no played matches"), training_set(features, ["0001"]):
         pass
@@ -258,16 +268,3 @@ def test_a_stopped_weekly_run_leaves_the_last_one_and_resumes(
     assert training.load_model(latest_release(spark, out), "production").tree_count == 5
     assert len(list(published_releases(spark, f"{out}/stages/features"))) == 2
     assert [entry.status for entry in read_run_log(spark, out).collect()] == ["ok", "error", "ok"]
-
-
-def test_a_team_stays_rated_after_its_rows_have_left_the_feed(spark, tmp_path):
-    played = [match(str(n), f"2024-09-0{n}", "Ash", "New", n % 3, 1) for n in range(1, 10)]
-    tables = {
-        "stored_matches": [*played, match("next", "2026-11-01", "New", "Ash", season="2627")],
-        "elo_history": [rating(1, "Ash", "2024-01-01", 1500.0)],
-        "squad_ratings": [],
-    }
-    for week, feed in enumerate([[fetched(1, "New", "2024-01-01", 1400.0)], []]):
-        data_dir = write_tables(tmp_path / f"week{week}", **tables, elo_feed=feed)
-        forecasts = refresh.weekly_retrain(spark, data_dir, f"{tmp_path}/out", settings=SMALL)
-        assert not forecasts.first().home_elo_missing

@@ -101,6 +101,8 @@ def test_long_chains_loops_and_stars_are_grouped_across_partitions(spark):
         *((f"club {n}", "Rovers") for n in range(200)),
         ("alone", "alone"),
         ("🦁", "￮"),
+        ("nul\0one", "first"),
+        ("nul\0two", "second"),
     ]
     dice.shuffle(links)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -16,6 +16,7 @@ from formguide.sources.tables import (
     absent_columns,
     read_table,
     read_table_or_empty,
+    stream_table,
 )
 from tests.support import assert_same_rows, by_key, frame, match
 
@@ -77,6 +78,8 @@ def test_hand_kept_dictionaries_are_read_from_indented_json(spark, tmp_path):
 def test_an_absent_table_is_named_or_taken_as_empty(spark, tmp_path):
     with pytest.raises(MissingTableError, match="elo_history"):
         read_table(spark, str(tmp_path), "elo_history")
+    with pytest.raises(MissingTableError, match="elo_feed"):
+        stream_table(spark, str(tmp_path), "elo_feed")
     empty = read_table_or_empty(spark, str(tmp_path), "elo_history")
     assert empty.schema == SCHEMAS["elo_history"] and empty.isEmpty()
 
