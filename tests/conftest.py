@@ -3,9 +3,8 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from formguide.settings import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS
 from tests.awkward import awkward_tables
-from tests.support import session_settings, write_tables
+from tests.support import AS_IF_LARGE, session_settings, write_tables
 
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -39,11 +38,6 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths meant for large ones: hot keys, and no broadcasts."""
-    settings = {
-        MIN_HOT_KEY_ROWS: "1",
-        MAX_BROADCAST_BYTES: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_settings(spark, settings):
+    """Run one test with the settings that make small tables count as large."""
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -15,10 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from formguide.plain_sql import plain_sql
+from formguide.settings import MAX_BROADCAST_BYTES, MIN_HOT_KEY_ROWS
 from formguide.sources.schemas import SCHEMAS
 
 TOLERANCE = 1e-9
 
+# These make small tables take the paths meant for large ones: hot keys, and no broadcasts.
+AS_IF_LARGE = {
+    MIN_HOT_KEY_ROWS: "1",
+    MAX_BROADCAST_BYTES: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def given_tables(scale: str) -> str:
     """The folder of the given tables at one scale, such as ``sf0.01``."""
