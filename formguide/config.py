@@ -53,6 +53,9 @@ MAIN_LEAGUES = (
 
 SIDES = ("home", "away")
 
+# The two datasets of the match store.
+PLAY_STATUSES = ("played", "unplayed")
+
 # What a cup schedule calls a side that has not been drawn yet.
 UNDRAWN_TEAM = "TBD"
 

@@ -18,18 +18,16 @@ _BYTES_PER_FIELD = 16
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The keys that would fill over half of a shuffle partition on their own.
 
-    By that definition there are at most twice as many as there are partitions. The answer is an
-    estimate, fit for dividing work and nothing else.
+    By that definition there are at most twice as many as there are partitions, and no other key
+    leaves the executors. The answer is an estimate, fit for dividing work and nothing else.
     """
     min_rows = min_hot_key_rows(rows.sparkSession)
     most = 2 * shuffle_partitions(rows.sparkSession)
     rate = min(1.0, _SIGHTINGS / min_rows)
-    counts_and_total = rows.select(key).sample(rate, seed=0).rollup(key).count()
-    largest = counts_and_total.orderBy(F.desc("count")).limit(most + 1).collect()
-    if not largest:
-        return []
-    threshold = max(min_rows * rate, largest[0]["count"] / most)
-    return [value for value, count in largest if value is not None and count > threshold]
+    counts = rows.select(key).sample(rate, seed=0).groupBy(key).count()
+    half_a_partition = counts.agg(F.sum("count") / most).scalar()
+    hot = counts.where(F.col("count") > F.greatest(half_a_partition, F.lit(min_rows * rate)))
+    return [value for value, _ in hot.collect() if value is not None]
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

@@ -6,21 +6,21 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formguide.config import PLAY_STATUSES
 from formguide.functions.outcomes import is_played, play_status
 from formguide.operators.match_store import merge_scrapes, pending_changes
 from formguide.operators.quality import check_row_counts, count_by
 from formguide.operators.schedules import IS_KEPT, classify_lines, count_outcomes
-from formguide.plans.inputs import schedule_lines, scraped_games, stored_matches
+from formguide.plans.inputs import current_store, schedule_lines, scraped_games, stored_matches
 from formguide.runtime import checkpoint, concurrently, scratch_dir, small_table
 from formguide.settings import seasons_in_use
 from formguide.sources.csv_files import read_csv, write_csv
-from formguide.sources.releases import latest_release, new_release
+from formguide.sources.releases import new_release
 from formguide.sources.run_log import logged_run
 from formguide.sources.schemas import GAME_COLUMNS, MATCH_COLUMNS
 from formguide.sources.tables import absent_columns, read_table
 
 _EXPECTED_COLUMNS = [*GAME_COLUMNS, "score", "home_xg", "away_xg"]
-_DATASETS = ("played", "unplayed")
 
 
 def schedule_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -84,12 +84,6 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_changes(stored_matches(spark, data_dir), scraped_games(spark, data_dir))
 
 
-def current_store(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
-    """The store as the refreshes under ``store_dir`` left it; the stored matches if unchanged."""
-    release = latest_release(spark, store_dir)
-    return release.read(*_DATASETS) if release else stored_matches(spark, data_dir)
-
-
 def refresh_store(spark: SparkSession, data_dir: str, output_dir: str) -> list[dict[str, Any]]:
     """Merge the schedules into the store, and publish ``played`` and ``unplayed`` if it changed.
 
@@ -106,13 +100,13 @@ def refresh_store(spark: SparkSession, data_dir: str, output_dir: str) -> list[d
         for old_status, new_status, games in moved:
             removed[old_status] += games
             added[new_status] += games
-        after = {name: before[name] + added[name] - removed[name] for name in _DATASETS}
+        after = {name: before[name] + added[name] - removed[name] for name in PLAY_STATUSES}
 
         log_line["message"] = "nothing new"
         if moved:
             with new_release(spark, output_dir) as release:
-                release.write_split(merge_scrapes(store, scrapes), play_status(), _DATASETS)
-                written = count_by(release.read(*_DATASETS), play_status())
+                release.write_split(merge_scrapes(store, scrapes), play_status(), PLAY_STATUSES)
+                written = count_by(release.read(*PLAY_STATUSES), play_status())
                 check_row_counts("Refreshing the store", after, written)
             log_line["message"] = f"published {release.path}"
     return [
@@ -124,7 +118,7 @@ def refresh_store(spark: SparkSession, data_dir: str, output_dir: str) -> list[d
             "rows_removed": removed[name],
             "published": bool(moved),
         }
-        for name in _DATASETS
+        for name in PLAY_STATUSES
     ]
 
 
@@ -165,6 +159,6 @@ def match_csv_roundtrip(
         )
     played, unplayed = (
         read_csv(spark, release.location(name), store.schema).withColumn("dataset", F.lit(name))
-        for name in _DATASETS
+        for name in PLAY_STATUSES
     )
     return played.union(unplayed)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formguide.config import PLAY_STATUSES
 from formguide.operators.aliases import alias_pairs
 from formguide.operators.elo import first_per_day
 from formguide.operators.features import elo_features, keep_seasons, match_features
@@ -12,7 +13,7 @@ from formguide.operators.match_store import newest_scrapes
 from formguide.operators.schedules import combine_sources
 from formguide.operators.squads import daily_squads, typed_snapshots
 from formguide.settings import form_skips_unplayed, seasons_in_use
-from formguide.sources.releases import Release, require_release
+from formguide.sources.releases import Release, latest_release, require_release
 from formguide.sources.tables import read_table, stream_table
 
 
@@ -21,6 +22,12 @@ def stored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_matches")
 
 
+def current_store(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """The store as the refreshes under ``store_dir`` left it; the stored matches if unchanged."""
+    release = latest_release(spark, store_dir)
+    return release.read(*PLAY_STATUSES) if release else stored_matches(spark, data_dir)
+
+
 def schedule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of both schedules."""
     return combine_sources(
