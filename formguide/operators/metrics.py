@@ -43,6 +43,22 @@ def settle_forecasts(forecasts: DataFrame, matches: DataFrame) -> DataFrame:
     return forecasts.where(is_usable()).join(played, "game_id")
 
 
+def forecast_fates(forecasts: DataFrame, matches: DataFrame, *by: str) -> DataFrame:
+    """How many forecasts ``settle_forecasts`` has ``scored``, and why it left out the others."""
+    games = matches.select("game_id", is_played().alias("played"))
+    outcome = (
+        F.when(F.isnull("played"), "unknown_game")
+        .when(~F.col("played"), "unplayed")
+        .when(is_usable(), "scored")
+        .otherwise("unusable_probabilities")
+    )
+    return (
+        forecasts.join(games, "game_id", "left")
+        .groupBy(*by, outcome.alias("outcome"))
+        .agg(F.count("*").alias("forecast_count"))
+    )
+
+
 def with_verdict(scored: DataFrame) -> DataFrame:
     """Add the ``predicted`` outcome and whether it was ``correct``."""
     return scored.withColumn("predicted", likeliest_outcome()).withColumn(

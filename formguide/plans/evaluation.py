@@ -28,6 +28,15 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.headline_metrics(_scored(spark, data_dir), _RUN)
 
 
+def holdout_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every hold-out forecast of each run: scored, or left out of the metrics and why.
+
+    A run that failed on its hardest matches would otherwise look better than one that did not.
+    """
+    forecasts = read_table(spark, data_dir, "holdout_forecasts")
+    return metrics.forecast_fates(forecasts, stored_matches(spark, data_dir), _RUN)
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for each run how often each actual result met each predicted one."""
     return metrics.confusion_cells(_scored(spark, data_dir), _RUN)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formguide.config import DRAW_MARGIN, MAIN_LEAGUES, PROBABILITY_COLUMNS
 from formguide.operators import forecasts
+from formguide.plans.inputs import stored_matches
+from formguide.settings import seasons_in_use
 from formguide.sources.releases import require_release
 from formguide.sources.tables import read_table
 
@@ -83,3 +85,15 @@ def forecast_summary(
 ) -> DataFrame:
     """Summarise the forecasts per league: a viewer's league list, date range and counts."""
     return forecasts.league_summaries(_published(spark, data_dir, forecasts_dir))
+
+
+def outdated_forecasts(
+    spark: SparkSession, data_dir: str, forecasts_dir: str | None = None
+) -> DataFrame:
+    """Find forecasts that the match store has overtaken, and fixtures that have none.
+
+    A retrain on the same store leaves no rows, so rows that stay mean it has stopped publishing.
+    """
+    published = _published(spark, data_dir, forecasts_dir)
+    seasons = seasons_in_use(spark).valid
+    return forecasts.out_of_date(published, stored_matches(spark, data_dir), seasons)

@@ -6,6 +6,7 @@ Null is an empty field and empty text is ``""``. Quotes are doubled, as spreadsh
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _DIALECT = {
@@ -22,8 +23,9 @@ _ROWS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new CSV dataset with a header line in every file."""
-    rows.write.options(
+    """Write a new CSV dataset with a header line in every file. Arrays are written as JSON."""
+    arrays = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")}
+    rows.withColumns(arrays).write.options(
         **_DIALECT,
         lineSep="\n",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",

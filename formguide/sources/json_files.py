@@ -28,7 +28,8 @@ def read_json_dictionary(
 def write_alias_json(pairs: DataFrame, path: str) -> None:
     """Write ``(canonical, alias)`` pairs, one object per line and name, with sorted aliases.
 
-    One name to a line lets any number of tasks write and read the dictionary.
+    One name to a line lets any number of tasks write and read the dictionary. The format keeps a
+    name's aliases in one list, so each list, though not the dictionary, must fit in a task.
     """
     entries = pairs.groupBy("canonical").agg(F.sort_array(F.collect_set("alias")).alias("aliases"))
     entries.select(F.to_json(F.create_map("canonical", "aliases"))).write.text(path)

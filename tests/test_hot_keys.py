@@ -28,6 +28,11 @@ def test_only_keys_that_would_crowd_a_partition_are_hot(spark, skewed):
     assert hot_keys(large.where("key < -1"), "key") == []
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_many_large_keys_of_equal_size_are_not_hot(spark):
+    assert hot_keys(spark.range(3000).selectExpr("id % 17 AS key"), "key") == []
+
+
 @pytest.mark.parametrize("depth", [1, 5, 300])
 def test_looking_back_reaches_across_slices(skewed, depth):
     def recent(rows, window):

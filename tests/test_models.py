@@ -138,6 +138,15 @@ def test_a_loaded_forest_forecasts_as_it_did_before_saving(spark, features, tmp_
         loaded.score(fixtures.drop("rest_days_diff", "home_elo"))
 
 
+def test_losing_the_cached_rows_changes_no_tree(features):
+    settings = ForestSettings(n_estimators=5, max_depth=3)
+    with training_set(features, SEASONS.train) as examples:
+        before = fit_forest(examples, settings)
+        examples.rows.unpersist(blocking=True)
+        after = fit_forest(examples, settings)
+    assert dict(after.importances()) == pytest.approx(dict(before.importances()), abs=1e-12)
+
+
 def test_a_clear_favourite_gets_better_chances_than_a_slight_one(spark):
     # A home win is the likeliest result throughout; its chance rises from 0.5 to 0.9.
     scores = spark.range(20_000, numPartitions=2).selectExpr(
@@ -192,6 +201,7 @@ def test_every_fixture_gets_a_forecast_that_follows_elo(
     edges = [(row.prob_h - row.prob_a, fixtures[row.game_id].elo_diff) for row in rows]
     assert np.corrcoef(np.array(edges).T)[0, 1] > 0.7
     assert viewing.next_fixtures(spark, data_dir, forecasts_dir=out).count() == 10
+    assert viewing.outdated_forecasts(spark, data_dir, forecasts_dir=out).isEmpty()
 
 
 def test_ratings_matter_more_than_their_flags(spark, data_dir, trained):

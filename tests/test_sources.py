@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from formguide.plans.features import feature_table
 from formguide.runtime import checkpoint, concurrently, scratch_dir
-from formguide.sources.csv_files import write_csv
+from formguide.sources.csv_files import read_csv, write_csv
 from formguide.sources.releases import latest_release, new_release, require_release
 from formguide.sources.schemas import SCHEMAS
 from formguide.sources.tables import (
@@ -30,6 +30,11 @@ def test_a_table_reads_the_same_from_csv_as_from_parquet(spark, awkward_dir, tmp
     assert_same_rows(read_table(spark, str(tmp_path), name).toArrow(), table.toArrow())
 
 
+def test_feature_arrays_are_exported_as_json(spark, tmp_path):
+    write_csv(spark.sql("SELECT array(1.5D, -2D) AS features"), f"{tmp_path}/vectors")
+    assert json.loads(read_csv(spark, f"{tmp_path}/vectors").first().features) == [1.5, -2]
+
+
 def test_a_foreign_csv_file_is_conformed_to_the_declared_columns(spark, tmp_path):
     (tmp_path / "stored_matches.csv").write_bytes(
         b"league,season,game_id,match_date,home_team,away_team,venue,home_score,away_score\r\n"

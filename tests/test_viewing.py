@@ -7,7 +7,7 @@ import pytest
 from formguide.cli import build_parser, main
 from formguide.jobs import JOBS
 from formguide.models.forest import ForestSettings
-from formguide.operators.forecasts import FixtureFilter, matching_fixtures
+from formguide.operators.forecasts import FixtureFilter, matching_fixtures, out_of_date
 from formguide.plans.viewing import fixture_search
 from tests.support import by_key, day, frame, match, write_tables
 
@@ -40,6 +40,23 @@ def test_absent_flag_columns_hide_nothing(spark):
     assert matching_fixtures(without_flags, FixtureFilter(hide_limited_data=True)).count() == 4
 
 
+def test_each_way_for_a_forecast_to_go_out_of_date_is_named(spark):
+    games = ["current", "withdrawn", "played", "redrawn", "moved"]
+    shown = [match(game, "2025-01-01", "Ash", None) for game in games]
+    stored = [
+        match("current", "2025-01-01", "Ash", None),
+        match("played", "2025-01-02", "Ash", "Yew", 1, 0),
+        match("redrawn", "2025-01-02", "Ash", "Yew"),
+        match("moved", None, "Ash", None),
+        match("no_forecast", "2025-01-01", "Yew", "Ash"),
+        match("history", "2025-01-01", "Yew", "Ash", 0, 0),
+        match("other season", "2020-09-01", "Yew", "Ash", season="2021"),
+    ]
+    tables = frame(spark, "published_forecasts", shown), frame(spark, "stored_matches", stored)
+    found = out_of_date(*tables, seasons=["2425"]).select("game_id", "problem").collect()
+    assert dict(found) == {game: game for game in [*games[1:], "no_forecast"]}
+
+
 def test_found_fixtures_come_in_date_order(spark, tmp_path):
     data_dir = write_tables(tmp_path, published_forecasts=FORECASTS)
     assert list(by_key(fixture_search(spark, data_dir))) == ["early", "late"]
