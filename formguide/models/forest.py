@@ -32,9 +32,10 @@ from formguide.sources import files
 # MLlib's deepest tree, which stands for unlimited depth.
 _MAX_DEPTH = 30
 
+# Every pass of a fit has a fixed cost, so groves are smaller only where the trees can get large.
 _GROVE_TREES = 100
-_DEEP_GROVE_TREES = 25
-_DEEP_FROM = 11
+_SMALL_GROVE_TREES = 25
+_LARGE_TREE_LEAVES = 4096
 
 # The groves of one forest get consecutive seeds, and forests start this far apart.
 _SEED_STRIDE = 10_000
@@ -127,10 +128,11 @@ class ForestSettings:
         wanted = rule(feature_count) if rule else float(self.max_features) * feature_count
         return max(1, int(wanted))
 
-    def groves(self, feature_count: int) -> list[Grove]:
-        """The fits that make up this forest."""
+    def groves(self, feature_count: int, rows: float = math.inf) -> list[Grove]:
+        """The fits that make up this forest on a training set of so many ``rows``."""
         depth = _MAX_DEPTH if self.max_depth is None else self.max_depth
-        size = _DEEP_GROVE_TREES if depth >= _DEEP_FROM else _GROVE_TREES
+        leaves = min(2**depth, rows / self.min_samples_leaf)
+        size = _SMALL_GROVE_TREES if leaves > _LARGE_TREE_LEAVES else _GROVE_TREES
         return [
             Grove(
                 trees=min(size, self.n_estimators - grown),
@@ -204,7 +206,8 @@ class Forest:
 
 def fit_forest(training: TrainingSet, settings: ForestSettings = ForestSettings()) -> Forest:
     """Grow a forest on all of the training set."""
-    fits = [partial(grove.fit, training) for grove in settings.groves(len(training.features))]
+    planned = settings.groves(len(training.features), training.size)
+    fits = [partial(grove.fit, training) for grove in planned]
     groves = concurrently(training.rows.sparkSession, fits, training.concurrent_fits)
     card = {
         "settings": asdict(settings),

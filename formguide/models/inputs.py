@@ -14,7 +14,7 @@ from formguide.config import FEATURES, OUTCOMES, PROBABILITY_COLUMNS
 from formguide.functions.outcomes import outcome_label
 from formguide.functions.seasons import recency_weight
 from formguide.operators.splits import learnable
-from formguide.runtime import cached
+from formguide.runtime import cached, checkpoint
 
 # Every partition sends a full set of statistics after each pass of a fit, so partitions with
 # fewer rows than the minimum cost more than they save. The maximum keeps one within memory.
@@ -109,12 +109,14 @@ def training_set(
     partitions = max(
         min(math.ceil(size / _MIN_PARTITION_ROWS), cores), math.ceil(size / _MAX_PARTITION_ROWS)
     )
-    # Bootstrap draws go by position. A fixed order gives a recomputed partition the same draws.
+    # Bootstrap draws go by position. A fixed order gives every run the same draws.
     examples = similar_together(matches.repartition(partitions, "game_id")).select(
         array_to_vector(feature_array(matches, features)).alias("features"),
         as_label(outcome_label(), len(OUTCOMES)),
         recency_weight(F.datediff(F.lit(reference_date), "match_date")).alias("weight"),
     )
+    # A fit makes many passes, and each would otherwise ship the whole plan with its tasks.
+    examples = checkpoint(examples)
     with cached(examples):
         yield TrainingSet(
             rows=examples,

@@ -82,6 +82,14 @@ def test_the_standing_forest_has_800_shallow_trees_with_seeds_of_their_own():
     assert len({grove.seed for grove in groves + next_seed}) == 2 * len(groves)
 
 
+@pytest.mark.parametrize(
+    ("max_depth", "rows", "trees"), [(None, 10**4, 100), (None, 10**6, 25), (10, 10**9, 100)]
+)
+def test_groves_are_small_only_where_trees_can_get_large(max_depth, rows, trees):
+    groves = ForestSettings(max_depth=max_depth).groves(len(FEATURES), rows)
+    assert [grove.trees for grove in groves] == [trees] * (800 // trees)
+
+
 def test_the_search_draws_40_different_settings_and_always_the_same():
     drawn = draw_settings()
     assert len(set(drawn)) == 40 and drawn == draw_settings()
