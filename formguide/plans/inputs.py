@@ -13,8 +13,9 @@ from formguide.operators.match_store import newest_scrapes
 from formguide.operators.schedules import combine_sources
 from formguide.operators.squads import daily_squads, typed_snapshots
 from formguide.settings import form_skips_unplayed, seasons_in_use
+from formguide.sources import files
 from formguide.sources.releases import Release, latest_release, require_release
-from formguide.sources.tables import read_table, stream_table
+from formguide.sources.tables import MissingTableError, read_table, stream_table
 
 
 def stored_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +29,15 @@ def current_store(spark: SparkSession, data_dir: str, store_dir: str) -> DataFra
     return release.read(*PLAY_STATUSES) if release else stored_matches(spark, data_dir)
 
 
+def chosen_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    """The store of the refreshes under ``store_dir``, which must have run, or else the input."""
+    if not store_dir:
+        return stored_matches(spark, data_dir)
+    if not files.exists(spark, store_dir):
+        raise MissingTableError(f"No refresh has run under {store_dir}. Run it first.")
+    return current_store(spark, data_dir, store_dir)
+
+
 def schedule_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of both schedules."""
     return combine_sources(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formguide.config import DRAW_MARGIN, MAIN_LEAGUES, PROBABILITY_COLUMNS
 from formguide.operators import forecasts
-from formguide.plans.inputs import stored_matches
+from formguide.plans.inputs import chosen_store
 from formguide.settings import seasons_in_use
 from formguide.sources.releases import require_release
 from formguide.sources.tables import read_table
@@ -88,12 +88,16 @@ def forecast_summary(
 
 
 def outdated_forecasts(
-    spark: SparkSession, data_dir: str, forecasts_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    forecasts_dir: str | None = None,
+    store_dir: str | None = None,
 ) -> DataFrame:
     """Find forecasts that the match store has overtaken, and fixtures that have none.
 
     A retrain on the same store leaves no rows, so rows that stay mean it has stopped publishing.
+    Matches come from what ``scrape_refresh_gate`` published under ``store_dir``, if that is given.
     """
     published = _published(spark, data_dir, forecasts_dir)
-    seasons = seasons_in_use(spark).valid
-    return forecasts.out_of_date(published, stored_matches(spark, data_dir), seasons)
+    store = chosen_store(spark, data_dir, store_dir)
+    return forecasts.out_of_date(published, store, seasons_in_use(spark).valid)
