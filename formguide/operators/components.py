@@ -8,7 +8,6 @@ before they are shuffled, which settles most small components in the first pass.
 
 import sys
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +22,21 @@ from formguide.runtime import checkpoint
 # Executors get this module inside the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A task collapses this many Arrow batches at a time, which bounds its memory.
-_BATCHES_AT_ONCE = 50
+# A task collapses about this many links at a time, which bounds its memory.
+_LINKS_AT_ONCE = 500_000
+
+
+def _take_links(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    held, links = [], 0
+    while links < _LINKS_AT_ONCE and (batch := next(batches, None)) is not None:
+        held.append(batch)
+        links += len(batch)
+    return held
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the links at hand by links from each name to the first name it can reach."""
-    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+    while held := _take_links(batches):
         sides = pa.concat_batches(held).columns
         names = pa.concat_arrays(sides).unique().sort()
         ends = np.column_stack([pc.index_in(side, names) for side in sides])
@@ -44,7 +51,8 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _collapsed(links: DataFrame) -> DataFrame:
-    return checkpoint(links.mapInArrow(_collapse, "name string, parent string"))
+    kind = links.dtypes[0][1]
+    return checkpoint(links.mapInArrow(_collapse, f"name {kind}, parent {kind}"))
 
 
 def _lowest_parents(links: DataFrame) -> DataFrame:
@@ -73,10 +81,21 @@ def _all_stars(links: DataFrame) -> bool:
     return tangled.where("tangled").isEmpty()
 
 
+def stars(links: DataFrame) -> DataFrame:
+    """From a two-column table of links, each ``name`` with the least of its group as ``parent``.
+
+    That least name has no row of its own. Names may be strings or integers.
+    """
+    links = _collapsed(links)
+    # The more links a task holds, the more it settles, so small partitions are put together.
+    links = _collapsed(links.coalesce(1 + links.count() // _LINKS_AT_ONCE))
+    while not _all_stars(links):
+        links = _collapsed(_rewire(links))
+    return links
+
+
 def connected_names(links: DataFrame) -> DataFrame:
     """Every ``name`` in a two-column table of links, with the first of its group as ``root``."""
-    stars = _collapsed(links)
-    while not _all_stars(stars):
-        stars = _collapsed(_rewire(stars))
     names = links.select(F.explode(F.array(*links.columns)).alias("name")).distinct()
-    return names.join(stars, "name", "left").selectExpr("name", "coalesce(parent, name) AS root")
+    rooted = names.join(stars(links), "name", "left")
+    return rooted.selectExpr("name", "coalesce(parent, name) AS root")

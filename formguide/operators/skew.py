@@ -31,9 +31,14 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Measure a flat table. Spark's own estimate goes by file size, and can be far too low."""
-    texts = [f"zeroifnull(octet_length({name}))" for name, kind in table.dtypes if kind == "string"]
-    row_size = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *texts])
+    """Measure a table of scalars and lists of numbers.
+
+    Spark's own estimate goes by file size, and can be far too low.
+    """
+    texts = [f"octet_length({name})" for name, kind in table.dtypes if kind == "string"]
+    lists = [f"8 * array_size({name})" for name, kind in table.dtypes if kind.startswith("array")]
+    varying = [f"zeroifnull({size})" for size in texts + lists]
+    row_size = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *varying])
     size = table.selectExpr(f"zeroifnull(sum({row_size}))").collect()[0][0]
     return size <= max_broadcast_bytes(table.sparkSession)
 

@@ -17,6 +17,14 @@ Result = TypeVar("Result")
 
 _MAX_TASKS_PER_CORE = 3
 
+# Small row groups let several tasks read one file, and bound a reader's memory.
+_STAGE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(16 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
@@ -42,6 +50,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that readers skip unused columns and rows."""
+    spark, path = rows.sparkSession, scratch_dir(rows.sparkSession)
+    rows.write.options(**_STAGE_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block."""
