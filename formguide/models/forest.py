@@ -8,7 +8,8 @@ trees, each with its own seed and all training rows. Pooling their votes gives t
 
 import json
 import math
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
@@ -19,14 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.config import OUTCOMES
-from formguide.models.inputs import (
-    TrainingSet,
-    as_label,
-    similar_together,
-    with_probabilities,
-    with_vector,
-)
-from formguide.runtime import concurrently, spread
+from formguide.models.inputs import TrainingSet, similar_together, with_probabilities, with_vector
+from formguide.runtime import Result, concurrently, spread
 from formguide.sources import files
 
 # MLlib's deepest tree, which stands for unlimited depth.
@@ -34,49 +29,15 @@ _MAX_DEPTH = 30
 
 # Every pass of a fit has a fixed cost, so groves are smaller only where the trees can get large.
 _GROVE_TREES = 100
-_SMALL_GROVE_TREES = 25
-_LARGE_TREE_LEAVES = 4096
+_DEEP_GROVE_TREES = 25
+_SHALLOW_DEPTH = 12
 
 # The groves of one forest get consecutive seeds, and forests start this far apart.
 _SEED_STRIDE = 10_000
 
-# With fewer rows than this per leaf of a full tree, twin classes add more noise than they save.
-_TWINS_FROM_LEAF_ROWS = 250
-
 _CARD_FILE = "model_card.json"
 
 
-class GroveModel(RandomForestClassificationModel):
-    """MLlib's model without the Python wrapper that PySpark builds for every single tree.
-
-    Nothing here uses those wrappers, and on modest data they take as long as the fit.
-    """
-
-    trees = None
-
-    @classmethod
-    def load(cls, path: str) -> "GroveModel":
-        """Load a saved MLlib forest."""
-        return cls(RandomForestClassificationModel.read()._jread.load(path))
-
-
-class _GroveClassifier(RandomForestClassifier):
-    def _create_model(self, java_model) -> GroveModel:
-        return GroveModel(java_model)
-
-
-def _with_twin_classes(examples: DataFrame, seed: int) -> DataFrame:
-    """Deal the rows of each outcome at random to two classes, three apart.
-
-    MLlib merges sibling leaves that have the same likeliest class, up to whole subtrees, which
-    gives slight and clear favourites the same chances. Twins are equally likely everywhere, so
-    the best splits stay the same, but siblings no longer agree and most leaves survive.
-    """
-    twin = F.when(F.rand(seed) < 0.5, len(OUTCOMES)).otherwise(0)
-    label = as_label(F.col("label") + twin, 2 * len(OUTCOMES))
-    return examples.select("features", label, "weight")
-
-
 @dataclass(frozen=True)
 class Grove:
     """The settings of one MLlib fit. Equal groves grow the same trees from the same rows."""
@@ -87,12 +48,9 @@ class Grove:
     split_candidates: int
     seed: int
 
-    def fit(self, training: TrainingSet) -> GroveModel:
+    def fit(self, training: TrainingSet) -> RandomForestClassificationModel:
         """Grow the trees on all of the training set."""
-        examples = training.rows
-        if training.size >= _TWINS_FROM_LEAF_ROWS * 2**self.depth:
-            examples = _with_twin_classes(examples, self.seed)
-        return _GroveClassifier(
+        return RandomForestClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.leaf_rows,
@@ -100,7 +58,7 @@ class Grove:
             seed=self.seed,
             weightCol="weight",
             cacheNodeIds=True,
-        ).fit(examples)
+        ).fit(training.rows)
 
 
 @dataclass(frozen=True)
@@ -128,11 +86,10 @@ class ForestSettings:
         wanted = rule(feature_count) if rule else float(self.max_features) * feature_count
         return max(1, int(wanted))
 
-    def groves(self, feature_count: int, rows: float = math.inf) -> list[Grove]:
-        """The fits that make up this forest on a training set of so many ``rows``."""
+    def groves(self, feature_count: int) -> list[Grove]:
+        """The fits that make up this forest, whatever the size of the training set."""
         depth = _MAX_DEPTH if self.max_depth is None else self.max_depth
-        leaves = min(2**depth, rows / self.min_samples_leaf)
-        size = _SMALL_GROVE_TREES if leaves > _LARGE_TREE_LEAVES else _GROVE_TREES
+        size = _DEEP_GROVE_TREES if depth > _SHALLOW_DEPTH else _GROVE_TREES
         return [
             Grove(
                 trees=min(size, self.n_estimators - grown),
@@ -145,7 +102,9 @@ class ForestSettings:
         ]
 
 
-def pool_votes(groves: Sequence[GroveModel], rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def pool_votes(
+    groves: Sequence[RandomForestClassificationModel], rows: DataFrame, features: Sequence[str]
+) -> DataFrame:
     """Add the three probabilities: the mean over all trees of their leaf's class shares."""
     voted = with_vector(similar_together(rows), features)
     votes = [f"_votes_{number}" for number in range(len(groves))]
@@ -153,11 +112,7 @@ def pool_votes(groves: Sequence[GroveModel], rows: DataFrame, features: Sequence
         grove.setRawPredictionCol(column).setProbabilityCol("").setPredictionCol("")
         voted = grove.transform(voted)
     voted = voted.withColumns({column: vector_to_array(column) for column in votes})
-    classes = range(groves[0].numClasses)
-    totals = [
-        " + ".join(f"{column}[{i}]" for column in votes for i in classes[outcome :: len(OUTCOMES)])
-        for outcome in range(len(OUTCOMES))
-    ]
+    totals = [" + ".join(f"{column}[{i}]" for column in votes) for i in range(len(OUTCOMES))]
     return with_probabilities(voted, totals, keep=rows.columns)
 
 
@@ -165,7 +120,7 @@ def pool_votes(groves: Sequence[GroveModel], rows: DataFrame, features: Sequence
 class Forest:
     """A fitted forest, the features it takes, and a ``card`` that tells how it was made."""
 
-    groves: list[GroveModel]
+    groves: list[RandomForestClassificationModel]
     features: Sequence[str]
     card: dict[str, Any] = field(default_factory=dict)
 
@@ -176,10 +131,8 @@ class Forest:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the three probabilities."""
-        # Few bytes are a lot of work for a whole forest.
-        if rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism:
-            rows = spread(rows)
-        return pool_votes(self.groves, rows, self.features)
+        # A row costs far more to score than to move, so it pays to even out the tasks.
+        return pool_votes(self.groves, spread(rows, "game_id"), self.features)
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the decrease in Gini impurity, largest first, then by name."""
@@ -192,28 +145,74 @@ class Forest:
         concurrently(
             spark, [partial(grove.save, f"{path}/grove-{i}") for i, grove in enumerate(self.groves)]
         )
-        content = {"groves": len(self.groves), "features": list(self.features), **self.card}
-        files.create_text(spark, f"{path}/{_CARD_FILE}", json.dumps(content, indent=2))
+        _write_card(spark, path, len(self.groves), self.features, self.card)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Load a forest with its feature names and card."""
-        card = json.loads(files.read_text(spark, f"{path}/{_CARD_FILE}"))
+        card = read_card(spark, path)
+        load = RandomForestClassificationModel.load
         folders = [f"{path}/grove-{i}" for i in range(card.pop("groves"))]
-        groves = concurrently(spark, [partial(GroveModel.load, folder) for folder in folders])
+        groves = concurrently(spark, [partial(load, folder) for folder in folders])
         return cls(groves, card.pop("features"), card)
 
 
-def fit_forest(training: TrainingSet, settings: ForestSettings = ForestSettings()) -> Forest:
-    """Grow a forest on all of the training set."""
-    planned = settings.groves(len(training.features), training.size)
-    fits = [partial(grove.fit, training) for grove in planned]
-    groves = concurrently(training.rows.sparkSession, fits, training.concurrent_fits)
-    card = {
+def _card(training: TrainingSet, settings: ForestSettings) -> dict[str, Any]:
+    return {
         "settings": asdict(settings),
         "trained_on_seasons": list(training.seasons),
         "trained_on_rows": training.size,
         "reference_date": training.reference_date.isoformat(),
         "weight_sum": training.weight_sum,
     }
-    return Forest(groves, training.features, card)
+
+
+def _write_card(
+    spark: SparkSession, path: str, groves: int, features: Sequence[str], card: dict[str, Any]
+) -> None:
+    content = {"groves": groves, "features": list(features), **card}
+    files.create_text(spark, f"{path}/{_CARD_FILE}", json.dumps(content, indent=2))
+
+
+def read_card(spark: SparkSession, path: str) -> dict[str, Any]:
+    """What a saved forest says of itself, with its ``features`` and its number of ``groves``."""
+    return json.loads(files.read_text(spark, f"{path}/{_CARD_FILE}"))
+
+
+def for_each_grove(
+    training: TrainingSet, groves: Sequence[Grove], work: Callable[[int], Result]
+) -> list[Result]:
+    """Do ``work`` for each position in ``groves``: shallow ones side by side, deep ones in turn.
+
+    MLlib builds trees on the Spark driver, and a deep tree grows with the data. If ``work`` keeps
+    no model, the Spark driver thus never holds more than one deep grove.
+    """
+    deep = [position for position, grove in enumerate(groves) if grove.depth > _SHALLOW_DEPTH]
+    lanes = [deep, *([position] for position in range(len(groves)) if position not in deep)]
+
+    def run(lane: list[int]) -> dict[int, Result]:
+        return {position: work(position) for position in lane}
+
+    actions = [partial(run, lane) for lane in lanes]
+    results = ChainMap(*concurrently(training.rows.sparkSession, actions, training.concurrent_fits))
+    return [results[position] for position in range(len(groves))]
+
+
+def fit_forest(training: TrainingSet, settings: ForestSettings = ForestSettings()) -> Forest:
+    """Grow a forest on all of the training set."""
+    planned = settings.groves(len(training.features))
+    groves = for_each_grove(training, planned, lambda position: planned[position].fit(training))
+    return Forest(groves, training.features, _card(training, settings))
+
+
+def fit_into_folder(
+    training: TrainingSet, settings: ForestSettings, path: str, **facts: Any
+) -> dict[str, Any]:
+    """Grow a forest that need not fit in memory, saving and releasing it grove by grove.
+
+    Returns its card, which also records the ``facts``.
+    """
+    planned, card = settings.groves(len(training.features)), _card(training, settings) | facts
+    for_each_grove(training, planned, lambda i: planned[i].fit(training).save(f"{path}/grove-{i}"))
+    _write_card(training.rows.sparkSession, path, len(planned), training.features, card)
+    return card

@@ -16,10 +16,9 @@ from formguide.functions.seasons import recency_weight
 from formguide.operators.splits import learnable
 from formguide.runtime import cached, checkpoint
 
-# Every partition sends a full set of statistics after each pass of a fit, so partitions with
-# fewer rows than the minimum cost more than they save. The maximum keeps one within memory.
-_MIN_PARTITION_ROWS = 60_000
-_MAX_PARTITION_ROWS = 500_000
+# Every partition sends a full set of statistics after each pass of a fit, so smaller partitions
+# cost more than they save.
+_PARTITION_ROWS = 60_000
 
 _MAX_CONCURRENT_FITS = 8
 
@@ -55,10 +54,10 @@ def with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(feature_array(rows, features)))
 
 
-def as_label(number: Column, classes: int) -> Column:
+def _label() -> Column:
     """The column ``label``. Its classes are declared, so one that never occurs keeps its place."""
-    metadata = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    return number.cast("double").alias("label", metadata=metadata)
+    metadata = {"ml_attr": {"type": "nominal", "num_vals": len(OUTCOMES)}}
+    return outcome_label().cast("double").alias("label", metadata=metadata)
 
 
 def similar_together(matches: DataFrame) -> DataFrame:
@@ -87,6 +86,7 @@ class TrainingSet:
     seasons: tuple[str, ...]
     size: int
     reference_date: date
+    majority_class: str
     weight_sum: float
     partitions: int
     concurrent_fits: int
@@ -99,24 +99,22 @@ def training_set(
     """All learnable matches of ``seasons``, weighted by their age, for a ``with`` block."""
     require_features(feature_rows, features)
     matches = learnable(feature_rows, seasons)
-    size, reference_date, found = matches.selectExpr(
-        "count(*)", "max(match_date)", "sort_array(collect_set(season))"
+    size, reference_date, found, majority_class = matches.selectExpr(
+        "count(*)", "max(match_date)", "sort_array(collect_set(season))", "mode(result, true)"
     ).collect()[0]
     if not size:
         raise ValueError(f"There are no played matches in the seasons {', '.join(seasons)}.")
 
-    cores = matches.sparkSession.sparkContext.defaultParallelism
-    partitions = max(
-        min(math.ceil(size / _MIN_PARTITION_ROWS), cores), math.ceil(size / _MAX_PARTITION_ROWS)
-    )
-    # Bootstrap draws go by position. A fixed order gives every run the same draws.
+    # Bootstrap draws go by partition and position, so both must follow from the rows alone.
+    partitions = math.ceil(size / _PARTITION_ROWS)
     examples = similar_together(matches.repartition(partitions, "game_id")).select(
         array_to_vector(feature_array(matches, features)).alias("features"),
-        as_label(outcome_label(), len(OUTCOMES)),
+        _label(),
         recency_weight(F.datediff(F.lit(reference_date), "match_date")).alias("weight"),
     )
     # A fit makes many passes, and each would otherwise ship the whole plan with its tasks.
     examples = checkpoint(examples)
+    cores = matches.sparkSession.sparkContext.defaultParallelism
     with cached(examples):
         yield TrainingSet(
             rows=examples,
@@ -124,6 +122,7 @@ def training_set(
             seasons=tuple(found),
             size=size,
             reference_date=reference_date,
+            majority_class=majority_class,
             weight_sum=examples.agg(F.sum("weight")).collect()[0][0],
             partitions=partitions,
             concurrent_fits=min(math.ceil(2 * cores / partitions), _MAX_CONCURRENT_FITS),

@@ -144,15 +144,29 @@ def class_scores(scored: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def _brier_scores() -> list[Column]:
+    return [
+        F.expr(f"avg(pow({probability} - int(result = '{outcome}'), 2)) AS {outcome}")
+        for outcome, probability in zip(OUTCOMES, PROBABILITY_COLUMNS)
+    ]
+
+
+def baseline_metrics(scored: DataFrame, naive_pick: str) -> DataFrame:
+    """Each outcome's Brier score beside the overall metrics and a fixed pick's, from one pass."""
+    overall = {
+        "validation_rows": F.count("*"),
+        "log_loss": F.avg(surprise()),
+        "accuracy": F.expr("avg(int(correct))"),
+        "naive_accuracy": F.avg((F.col("result") == naive_pick).cast("int")),
+    }
+    columns = [value.alias(name) for name, value in overall.items()]
+    totals = with_verdict(scored).agg(*columns, *_brier_scores())
+    return totals.unpivot(list(overall), list(OUTCOMES), "outcome", "brier")
+
+
 def squared_errors(scored: DataFrame, *by: str) -> DataFrame:
     """The Brier score of each outcome: the mean squared gap between forecast and fact."""
-    errors = scored.groupBy(*by).agg(
-        F.expr("count(*) AS forecast_count"),
-        *(
-            F.expr(f"avg(pow({probability} - int(result = '{outcome}'), 2)) AS {outcome}")
-            for outcome, probability in zip(OUTCOMES, PROBABILITY_COLUMNS)
-        ),
-    )
+    errors = scored.groupBy(*by).agg(F.expr("count(*) AS forecast_count"), *_brier_scores())
     return errors.unpivot([*by, "forecast_count"], list(OUTCOMES), "outcome", "brier").select(
         *by, "outcome", "forecast_count", "brier"
     )

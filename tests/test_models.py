@@ -1,6 +1,7 @@
 """The models, judged on a season that they have not seen. Forests are small here, for speed."""
 
 import math
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from formguide.config import FEATURES, MISSING_FLAGS, Seasons
 from formguide.functions.outcomes import match_result
-from formguide.models.forest import Forest, ForestSettings, fit_forest
+from formguide.models.forest import Forest, ForestSettings, Grove, fit_forest
 from formguide.models.inputs import MissingFeaturesError, training_set
 from formguide.models.search import SEARCH_SPACE, draw_settings
 from formguide.operators.metrics import headline_metrics
@@ -82,11 +83,9 @@ def test_the_standing_forest_has_800_shallow_trees_with_seeds_of_their_own():
     assert len({grove.seed for grove in groves + next_seed}) == 2 * len(groves)
 
 
-@pytest.mark.parametrize(
-    ("max_depth", "rows", "trees"), [(None, 10**4, 100), (None, 10**6, 25), (10, 10**9, 100)]
-)
-def test_groves_are_small_only_where_trees_can_get_large(max_depth, rows, trees):
-    groves = ForestSettings(max_depth=max_depth).groves(len(FEATURES), rows)
+@pytest.mark.parametrize(("max_depth", "trees"), [(None, 25), (10, 100)])
+def test_groves_are_small_only_where_trees_can_get_large(max_depth, trees):
+    groves = ForestSettings(max_depth=max_depth).groves(len(FEATURES))
     assert [grove.trees for grove in groves] == [trees] * (800 // trees)
 
 
@@ -155,22 +154,52 @@ def test_losing_the_cached_rows_changes_no_tree(features):
     assert dict(after.importances()) == pytest.approx(dict(before.importances()), abs=1e-12)
 
 
-def test_a_clear_favourite_gets_better_chances_than_a_slight_one(spark):
-    # A home win is the likeliest result throughout; its chance rises from 0.5 to 0.9.
-    scores = spark.range(20_000, numPartitions=2).selectExpr(
+def decided_by_elo(spark, rows: int, partitions: int = 2):
+    """Matches whose result follows from ``elo_diff`` alone, with a column of ``noise``."""
+    scores = spark.range(rows, numPartitions=partitions).selectExpr(
         "string(id) AS game_id",
         "'2425' AS season",
         "DATE '2024-09-01' AS match_date",
-        "double(id % 400) AS elo_diff",
-        "if(rand(1) < 0.5 + id % 400 / 1000, 2, id % 2) AS home_score",
+        "double(id % 3) AS elo_diff",
+        "double(hash(id)) AS noise",
+        "id % 3 AS home_score",
         "1 AS away_score",
     )
-    matches = scores.withColumn("result", match_result())
-    with training_set(matches, ["2425"], ["elo_diff"]) as examples:
-        forest = fit_forest(examples, SMALL)
-    bands = forest.score(matches).selectExpr("int(elo_diff / 100) AS band", "prob_h")
-    chances = [mean for _, mean in sorted(bands.groupBy("band").avg("prob_h").collect())]
-    assert chances == pytest.approx([0.55, 0.65, 0.75, 0.85], abs=0.03)
+    return scores.withColumn("result", match_result())
+
+
+@pytest.mark.parametrize("rows", [15_999, 16_000, 70_000])
+def test_every_size_gets_three_classes_and_noise_no_importance(spark, rows):
+    with training_set(decided_by_elo(spark, rows), ["2425"], ["elo_diff", "noise"]) as examples:
+        forest = fit_forest(examples, ForestSettings(n_estimators=5, max_features="1.0"))
+    assert [grove.numClasses for grove in forest.groves] == [3]
+    assert dict(forest.importances()) == {"elo_diff": 1, "noise": 0}
+
+
+def test_the_cluster_and_the_input_partitions_change_no_tree(spark, monkeypatch):
+    def trees(cores: int) -> list[str]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with training_set(decided_by_elo(spark, 130_000, cores), ["2425"], ["noise"]) as examples:
+            forest = fit_forest(examples, ForestSettings(n_estimators=2, max_depth=3))
+        return forest.groves[0].toDebugString.splitlines()[1:]
+
+    assert trees(cores=1) == trees(cores=6)
+
+
+def test_the_search_holds_one_deep_grove_at_a_time(spark, data_dir, features_dir, monkeypatch):
+    fit, alive, held = Grove.fit, weakref.WeakSet(), []
+
+    def watched(grove, examples):
+        model = fit(grove, examples)
+        alive.add(model)
+        held.append(len(alive))
+        return model
+
+    monkeypatch.setattr(Grove, "fit", watched)
+    deep = ForestSettings(n_estimators=30, max_depth=None, min_samples_leaf=1000)
+    experiments.forest_random_search(spark, data_dir, None, features_dir, [deep])
+    # Two groves for the trial, and the same two again for the saved winner.
+    assert held == [1] * 4
 
 
 def test_training_without_matches_is_an_error(features):
