@@ -3,7 +3,8 @@
 The rule is Sum of Squares (Csirik et al., "On the Sum-of-Squares Algorithm for Bin Packing", 2006).
 Let N(g) be the number of open sequences with room for exactly g more tokens. Each piece goes where
 the sum of all N(g) squared becomes smallest. That keeps a stock of every gap, so that later pieces
-find one which they fill exactly.
+find one which they fill exactly. When the pieces run out that stock is waste, so the emptier
+sequences are opened again and their pieces go through the rule once more.
 """
 
 import numpy as np
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from formguide.llm.frames import carrying, with_results
 from formguide.runtime import staged
 
+_SEALED_PER_PASS = 0.25
+
 
 def sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     """Place pieces in the given order: for each, the piece that opened its sequence and its offset.
@@ -42,6 +45,23 @@ def sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int], list[i
     return openers, offsets
 
 
+def pack_group(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """Like ``sum_of_squares``, in passes that each seal the fullest sequences and redo the rest.
+
+    Returns the rows of openers and offsets after the pass that needed the fewest sequences.
+    """
+    places, loose = np.zeros((2, len(lengths)), np.int64), np.arange(len(lengths))
+    best = places.copy()
+    while len(loose):
+        openers, offsets = sum_of_squares(lengths[loose].tolist(), capacity)
+        places[:, loose] = loose[openers], offsets
+        if np.count_nonzero(places[1] == 0) <= np.count_nonzero(best[1] == 0):
+            best = places.copy()
+        sizes = np.bincount(openers, lengths[loose])
+        loose = loose[sizes[openers] < np.quantile(sizes[sizes > 0], 1 - _SEALED_PER_PASS)]
+    return best
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_pieces: int = 20_000) -> DataFrame:
     """Add to each piece, by its ``length``, a ``sequence_id`` and its gapless ``offset`` there.
 
@@ -61,7 +81,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_pieces: int = 20_
 
     def pack(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "descending"), ("row", "ascending")])
-        openers, offsets = sum_of_squares(group["length"].to_pylist(), capacity)
+        openers, offsets = pack_group(group["length"].to_numpy(), capacity)
         columns = [group["carried"], group["row"].take(openers), offsets]
         return pa.table(columns, ["carried", "first", "at"])
 

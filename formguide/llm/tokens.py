@@ -1,12 +1,13 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
-import os
+import struct
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
@@ -19,6 +20,12 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 750_000
 
+# Byte-level BPE: the parts of a text that no token crosses, and the symbols of invisible bytes.
+_PARTS = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
+_SYMBOLS = {byte: 256 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 
 class _Encoder:
     """A byte-level BPE tokenizer that encodes each distinct word once.
@@ -37,6 +44,9 @@ class _Encoder:
             raise ValueError("The tokenizer must be a byte-level BPE that splits at white space.")
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # Beyond the Latin blocks, two regex engines may disagree on what is a letter or a space.
+        unusual = [r"[^\t\n -~\xc0-\u024f]", *(regex.escape(token.content) for token in added)]
+        self._unusual, self._merge = regex.compile("|".join(unusual)), tokenizer.model.tokenize
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -58,21 +68,23 @@ class _Encoder:
         known = self._known
         if len(known) > _REMEMBERED_WORDS:
             known.clear()
-        new = [word for word in words if word not in known]
-        for first in range(0, len(new), 4096):
-            some = new[first : first + 4096]
-            found = self._tokenizer.encode_batch_fast(
-                [word.decode(errors="replace") for word in some], add_special_tokens=False
-            )
-            known.update(zip(some, (np.array(each.ids, _ID).tobytes() for each in found)))
-        return pa.array(map(known.get, words), pa.large_binary(), size=len(words))
+        found = [known.get(word) or known.setdefault(word, self._ids(word)) for word in words]
+        return pa.array(found, pa.large_binary())
+
+    def _ids(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        if self._unusual.search(text):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            # Most of a full call goes into tracking offsets, so plain words go to the model itself.
+            parts = (part.encode().decode("latin-1") for part in _PARTS.findall(text))
+            ids = [token.id for part in parts for token in self._merge(part.translate(_SYMBOLS))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _cut(
     definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    # Spark already runs a task on every core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     encoder = _Encoder(definition.value)
     for batch in batches:
         for rows in block_slices(batch["text"]):
