@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from formguide.llm.arrays import mixed
 from formguide.llm.blocks import PARCELS, Blocks
-from formguide.llm.frames import ids_and_texts
+from formguide.llm.frames import ids_and_texts, releasing_shuffles
 from formguide.llm.tally import Tally
 from formguide.llm.texts import BLOCK_BYTES, NON_ALPHANUMERIC, Texts
 from formguide.runtime import staged
@@ -123,9 +123,10 @@ def cross_entropy_difference(
     tally = Tally(blocks.count, subsets=1)
     models = _Models(order, min_count, smoothing, tally)
 
-    words = staged(blocks.each(models.count_words, PARCELS))
-    vocabulary = tally.frequent_keys(words, min_count) + len([_BOUNDARY, _UNKNOWN])
-    word_counts = staged(tally.answer(words))
-    gram_counts = staged(tally.answer(blocks.each(models.count_grams, PARCELS, word_counts)))
+    with releasing_shuffles(docs.sparkSession):
+        words = staged(blocks.each(models.count_words, PARCELS))
+        vocabulary = tally.frequent_keys(words, min_count) + len([_BOUNDARY, _UNKNOWN])
+        word_counts = staged(tally.answer(words))
+        gram_counts = staged(tally.answer(blocks.each(models.count_grams, PARCELS, word_counts)))
     losses = blocks.each(partial(models.score, vocabulary), _SCORES, word_counts, gram_counts)
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))
