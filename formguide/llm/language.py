@@ -64,7 +64,7 @@ class TextModel:
 
     @classmethod
     def fit(cls, labelled: DataFrame, max_languages: int = 256) -> "TextModel":
-        """Count all of every ``text`` that has a ``lang``. Over ``max_languages`` raise an error."""
+        """Count every ``text`` that has a ``lang``. More than ``max_languages`` are an error."""
         rows = labelled.where(~F.col("lang").isin("", UNDETERMINED)).select("lang", "text")
         counted = rows.withColumn("text", F.col("text").cast("binary")).mapInArrow(
             _count_trigrams, "lang string, feature long, count long"
@@ -115,6 +115,10 @@ def _shares(weights: Column) -> Column:
     return F.aggregate(weights, F.lit(0.0), lambda total, weight: total + weight, divided)
 
 
+def _product(these: Column, those: Column) -> Column:
+    return F.zip_with(these, those, lambda one, other: one * other)
+
+
 def _smoothed(level: str, fallback: Column, strength: float) -> Column:
     """The language shares among a group's other documents, drawn towards ``fallback``."""
     others = F.zip_with(f"{level}_votes", "votes", lambda total, own: total - own)
@@ -175,7 +179,7 @@ def identify_languages(
     at_first = _shares(F.zip_with(names, "corpus_prior", believed))
     given_tag = _smoothed("declared", at_first, strength)
     tag_fit = F.zip_with(given_tag, "corpus_prior", lambda given, overall: given / overall)
-    weights = F.zip_with(F.zip_with(prior, tag_fit, lambda a, b: a * b), "votes", lambda a, b: a * b)
+    weights = _product(_product(prior, tag_fit), F.col("votes"))
     rows = rows.withColumn("weights", weights).withColumn("posterior", _shares(F.col("weights")))
 
     def likeliest(shares: str) -> Column:

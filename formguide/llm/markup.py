@@ -17,6 +17,6 @@ def visible_text(html: Column) -> Column:
 
 
 def declared_language(html: Column) -> Column:
-    """The tag in the root's ``lang``, or else in a Content-Language element; null without either."""
+    """The tag in the root's ``lang``, or else in a Content-Language element; else null."""
     found = (F.nullif(F.regexp_extract(html, each, 1), F.lit("")) for each in _DECLARATIONS)
     return F.coalesce(*found)

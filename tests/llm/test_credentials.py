@@ -40,8 +40,9 @@ def brute_force(text, max_gap=200):
 
 
 def mixed_documents():
-    pieces = [ACCESS, ACCESS[:-1], HEX, HEX[:23], BASE64, "Token", "API_KEY", "ſecret", "pwd", "user"]
-    pieces += ["host", "=", "=", " : ", '"', " ", "\n\n", "😀", "abc", "db://", "a:b@", "é" * 90]
+    pieces = [ACCESS, ACCESS[:-1], HEX, HEX[:23], BASE64, "Token", "API_KEY", "ſecret", "pwd"]
+    pieces += ["user", "host", "=", "=", " : ", '"', " ", "\n\n", "😀", "abc", "db://", "a:b@"]
+    pieces += ["é" * 90]
     rng = random.Random(6)
     return [(n, "".join(rng.choices(pieces, k=rng.randrange(70)))) for n in range(300)]
 

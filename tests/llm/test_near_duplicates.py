@@ -40,7 +40,7 @@ def edited(text: str, rng: random.Random, edits: int) -> str:
     return " ".join(words)
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(1, 2), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [Fraction(part, 20) for part in (10, 15, 18, 20)])
 def test_sets_at_the_threshold_share_a_signature_within_reach(threshold):
     rng, prefixes = np.random.default_rng(0), PrefixFilter(threshold)
     for _ in range(400):

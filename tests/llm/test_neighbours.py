@@ -36,7 +36,8 @@ def test_recall_on_the_given_embeddings(spark):
 
 def test_the_error_bound_is_what_buys_recall(spark):
     rng = np.random.default_rng(1)
-    points = 3 + rng.normal(size=(20, 48))[rng.integers(20, size=2000)] + rng.normal(size=(2000, 48))
+    centres = 3 + rng.normal(size=(20, 48))
+    points = centres[rng.integers(20, size=2000)] + rng.normal(size=(2000, 48))
     rows = list(enumerate(points.tolist()))
     index, queries = BitIndex(vectors(spark, rows), min_bits=48), vectors(spark, rows[::50])
     assert recall(index.search(queries, sigmas=0).collect(), rows) < 0.99

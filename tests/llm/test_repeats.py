@@ -78,10 +78,12 @@ def test_fifty_bytes_are_a_repeat_and_forty_nine_are_not(spark):
 @pytest.mark.parametrize("options", [{}, {"hot_anchor": 3, "block_bytes": 3000}])
 def test_copies_passages_and_odd_rows(spark, options):
     rng, passages = random.Random(1), [prose(seed, 25) for seed in range(6)]
-    docs = [
-        (doc_id, " ".join(rng.choice([*passages, prose(doc_id, 9)])[rng.randrange(30) :] for _ in "abc"))
-        for doc_id in rng.sample(range(100, 900), 150)
-    ]
+
+    def patchwork(seed: int) -> str:
+        parts = rng.choices([*passages, prose(seed, 9)], k=3)
+        return " ".join(part[rng.randrange(30) :] for part in parts)
+
+    docs = [(doc_id, patchwork(doc_id)) for doc_id in rng.sample(range(100, 900), 150)]
     docs += [(950, "a" * 3000), (951, "b" + "a" * 70_000), (952, "abc" * 500), (953, "cab" * 40)]
     assert_as_brute_force(spark, docs + odd_documents(), 50, **options)
 
