@@ -1,10 +1,13 @@
 """Session helpers: shared scratch space, lineage cuts and concurrent actions."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -13,9 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from formguide.sources import files
+
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 _MAX_TASKS_PER_CORE = 3
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Small row groups let several tasks read one file, and bound a reader's memory.
 _STAGE_OPTIONS = {
@@ -27,13 +34,17 @@ _STAGE_OPTIONS = {
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``."""
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a temporary folder, which lasts as long as Python.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="formguide-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -50,11 +61,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet, so that readers skip unused columns and rows."""
-    spark, path = rows.sparkSession, scratch_dir(rows.sparkSession)
-    rows.write.options(**_STAGE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def _stage(folder: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+    path = f"{folder}/formguide-{uuid.uuid4().hex}"
+    rows.write.options(**_STAGE_OPTIONS).parquet(path, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that readers skip unused columns and rows.
+
+    Spark can clean up a checkpoint that is no longer used, but a staged table stays.
+    """
+    return _stage(_shared_folder(rows.sparkSession), rows, *partition_by)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Store]:
+    """For a ``with`` block of many large steps: a ``staged`` whose tables are removed at its end.
+
+    Each step's shuffle files are freed as soon as it is done. Whatever is to outlast the block must
+    be stored by ``checkpoint`` or ``staged`` itself.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+            yield partial(_stage, folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager

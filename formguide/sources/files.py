@@ -1,5 +1,9 @@
 """Small text files and folder listings on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -51,3 +55,15 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
     if not system.rename(draft, location):
         raise OSError(f"Could not create {path}")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent``, which is removed again at the end of a ``with`` block."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
