@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from formguide.llm.arrays import mixed, opens_run
 from formguide.llm.texts import BLOCK_BYTES, block_slices
-from formguide.runtime import staged
+from formguide.runtime import Store, staged
 
 PARCELS = "place long, parcel binary"
 
@@ -111,9 +111,9 @@ class Blocks:
     stored, they look the same to every pass, even after the loss of an executor.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, store: Store = staged):
         blocks = docs.mapInArrow(partial(_packed, block_bytes), "rows binary")
-        self.table = staged(blocks.withColumn("block", F.monotonically_increasing_id()))
+        self.table = store(blocks.withColumn("block", F.monotonically_increasing_id()))
         self.count = max(1, self.table.count())
 
     def each(self, work: Callable[..., pa.Table], schema: str, *mail: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formguide.llm.frames import carrying, with_results
-from formguide.runtime import staged
+from formguide.runtime import checkpoint, staged
 
 
 @dataclass(frozen=True)
@@ -114,7 +114,7 @@ def _linked(parts: DataFrame, max_gap: int) -> DataFrame:
 def _scan(docs: DataFrame, keep: list[str] | None, max_gap: int) -> DataFrame:
     """The carried columns of every row, and its ``spans``."""
     steps = F.array(*(_steps(F.col("text"), kind) for kind in [*KINDS, _PARAGRAPH_BREAK]))
-    scanned = staged(carrying(docs, keep, row=F.monotonically_increasing_id(), steps=steps))
+    scanned = checkpoint(carrying(docs, keep, row=F.monotonically_increasing_id(), steps=steps))
     has_candidates = F.expr(f"exists(slice(steps, 1, {len(KINDS)}), found -> found IS NOT NULL)")
     parts = staged(_parts(scanned.where(has_candidates)))
 

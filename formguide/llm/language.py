@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from formguide.llm.frames import carrying, with_results
 from formguide.llm.texts import Texts, block_slices, per_text
 from formguide.operators.skew import Lookup, lookup_join
-from formguide.runtime import staged
+from formguide.runtime import checkpoint, staged
 
 UNDETERMINED = "und"
 
@@ -165,7 +165,7 @@ def identify_languages(
     fits = per_text(F.col("text"), lambda: partial(_log_likelihoods, shared.value), "array<double>")
     origin = _origin(*(F.lit("") if clue is None else clue for clue in (address, declared)))
     votes = _shares(F.transform("votes", lambda fit: F.exp(fit)))
-    voted = staged(carrying(docs, keep, votes=fits, **origin).withColumn("votes", votes))
+    voted = checkpoint(carrying(docs, keep, votes=fits, **origin).withColumn("votes", votes))
 
     names, count = F.lit(model.languages), len(model.languages)
     rows, prior = _with_group_votes(voted, count), F.array_repeat(F.lit(1 / count), count)

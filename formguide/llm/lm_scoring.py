@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from formguide.llm.arrays import mixed
 from formguide.llm.blocks import PARCELS, Blocks
-from formguide.llm.frames import ids_and_texts, releasing_shuffles
+from formguide.llm.frames import ids_and_texts
 from formguide.llm.tally import Tally
 from formguide.llm.texts import BLOCK_BYTES, NON_ALPHANUMERIC, Texts
-from formguide.runtime import staged
+from formguide.runtime import staged, temporary_tables
 
 _SCORES = "doc_id long, n_words long, target_loss double, background_loss double"
 _BOUNDARY, _UNKNOWN = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b"</s>", b"<unk>"))
@@ -119,14 +119,16 @@ def cross_entropy_difference(
     """
     if order < 1 or min_count < 1 or smoothing <= 0:
         raise ValueError("order, min_count and smoothing must be positive.")
-    blocks = Blocks(ids_and_texts(docs, is_target.eqNullSafe(True).alias("is_target")), block_bytes)
-    tally = Tally(blocks.count, subsets=1)
-    models = _Models(order, min_count, smoothing, tally)
+    labelled = ids_and_texts(docs, is_target.eqNullSafe(True).alias("is_target"))
+    with temporary_tables(docs.sparkSession) as store:
+        blocks = Blocks(labelled, block_bytes, store)
+        tally = Tally(blocks.count, subsets=1)
+        models = _Models(order, min_count, smoothing, tally)
 
-    with releasing_shuffles(docs.sparkSession):
-        words = staged(blocks.each(models.count_words, PARCELS))
+        words = store(blocks.each(models.count_words, PARCELS))
         vocabulary = tally.frequent_keys(words, min_count) + len([_BOUNDARY, _UNKNOWN])
-        word_counts = staged(tally.answer(words))
-        gram_counts = staged(tally.answer(blocks.each(models.count_grams, PARCELS, word_counts)))
-    losses = blocks.each(partial(models.score, vocabulary), _SCORES, word_counts, gram_counts)
+        word_counts = store(tally.answer(words))
+        gram_counts = store(tally.answer(blocks.each(models.count_grams, PARCELS, word_counts)))
+        score = partial(models.score, vocabulary)
+        losses = staged(blocks.each(score, _SCORES, word_counts, gram_counts))
     return losses.withColumn("score", F.col("target_loss") - F.col("background_loss"))

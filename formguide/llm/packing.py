@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formguide.llm.frames import carrying, with_results
-from formguide.runtime import staged
+from formguide.runtime import checkpoint
 
 _SEALED_PER_PASS = 0.25
 
@@ -75,7 +75,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_pieces: int = 20_
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(
         F.raise_error(f"The length of a piece must be from 1 to {capacity}.")
     )
-    rows = staged(carrying(pieces, length=length, row=F.monotonically_increasing_id()))
+    rows = checkpoint(carrying(pieces, length=length, row=F.monotonically_increasing_id()))
     partial = rows.where(F.col("length") < capacity)
     full = rows.where(F.col("length") == capacity).selectExpr("carried", "row AS first", "0L AS at")
 
