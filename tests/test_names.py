@@ -5,15 +5,24 @@ import random
 import pytest
 
 from formguide.operators.components import connected_names
-from formguide.operators.fuzzy import close_spellings, closest_spellings
+from formguide.operators.fuzzy import close_spellings, closest_spellings, likely_spellings
+from formguide.operators.name_keys import key_hits
 from formguide.operators.names import name_table, triage_guesses
 from formguide.plans import names
 from formguide.sources.json_files import read_alias_json
-from formguide.sources.releases import latest_release
+from formguide.sources.releases import latest_release, new_release
 from formguide.sources.tables import read_table
 from tests import brute_force
 from tests.awkward import SPELLINGS, TEAMS
-from tests.support import assert_same_rows, by_key, frame, match, session_settings
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    frame,
+    given_tables,
+    match,
+    session_settings,
+    write_tables,
+)
 
 
 def table_of(spark, ours, theirs):
@@ -75,6 +84,52 @@ def test_the_quick_match_finds_every_close_spelling_among_odd_names(spark, awkwa
         assert (row.squad_guess, row.squad_score) == (best if best[1] >= 90 else (None, None))
 
 
+def test_the_quick_match_joins_in_proportion_to_the_names(spark):
+    def join_rows(scale: str) -> int:
+        matches = read_table(spark, given_tables(scale), "stored_matches")
+        ratings = read_table(spark, given_tables(scale), "squad_ratings")
+        return key_hits(name_table(matches, squad=ratings)).count()
+
+    # Ten times the names make a hundred times the pairs.
+    assert join_rows("sf0.1") < 15 * join_rows("sf0.01")
+
+
+def test_the_quick_match_misses_few_close_spellings(spark):
+    quick, exact = (
+        by_key(names.fuzzy_match_approx(spark, given_tables("sf0.1"), exact=exact), "our_name")
+        for exact in (False, True)
+    )
+    close = [name for name, row in exact.items() if row.squad_guess not in (None, name)]
+    missed = [name for name in exact if quick[name].squad_score != exact[name].squad_score]
+    assert len(missed) <= 0.02 * len(close)
+    assert all(exact[name].squad_score < 100 for name in missed)
+
+
+def test_the_quick_match_absorbs_one_slip_anywhere(spark):
+    spellings = {
+        "Malaga Rovers": "Málaga Rovers",
+        "Brigthon Albion": "FC Brighton Albion",
+        "Wolverhampton": "Wolverhammpton Wanderers",
+        "Ferencvaros TC": "Ferncvaros",
+        "Olympic": "Olympi Nice",
+        "Ajax": "AFC Ajax",
+    }
+    found = guesses(likely_spellings(table_of(spark, [*spellings, "Ajox"], spellings.values())))
+    assert {name: guess for name, (guess, _) in found.items()} == {**spellings, "Ajox": None}
+
+
+def test_triage_and_merge_take_up_a_published_review(spark, tmp_path):
+    review = [("Ash", "FC Ash", 100.0, "Ashes", 100.0)]
+    columns = ["our_name", "elo_guess", "elo_score", "squad_guess", "squad_score"]
+    review_dir = str(tmp_path / "review")
+    with new_release(spark, review_dir) as release:
+        release.write(review=spark.createDataFrame(review, columns))
+    data_dir = write_tables(tmp_path / "in", stored_matches=[], team_aliases=[])
+    assert names.alias_triage(spark, data_dir, review_dir=review_dir).first().elo_alias == "FC Ash"
+    merged = names.alias_dictionary_merge(spark, data_dir, review_dir=review_dir)
+    assert merged.first()[:2] == ("Ash", "FC Ash")
+
+
 def test_triage_accepts_only_whole_words_with_a_full_score(spark):
     review = [
         ("red bolt", "FC red bolt", 100.0, "red-bolt", 87.5),
