@@ -8,6 +8,7 @@ FIRST_SEASON = "spark.formguide.firstSeason"
 LIVE_SEASON = "spark.formguide.liveSeason"
 LEARN_FROM_LIVE_SEASON = "spark.formguide.learnFromLiveSeason"
 FORM_SKIPS_UNPLAYED = "spark.formguide.formSkipsUnplayed"
+CSV_ROWS_ARE_LINES = "spark.formguide.csvRowsAreLines"
 MIN_HOT_KEY_ROWS = "spark.formguide.minHotKeyRows"
 MAX_BROADCAST_BYTES = "spark.formguide.maxBroadcastBytes"
 
@@ -33,6 +34,11 @@ def form_skips_unplayed(spark: SparkSession) -> bool:
     return _is_on(spark, FORM_SKIPS_UNPLAYED)
 
 
+def csv_rows_are_lines(spark: SparkSession) -> bool:
+    """Whether no value in a CSV input has a line break, so that many tasks can share one file."""
+    return _is_on(spark, CSV_ROWS_ARE_LINES)
+
+
 def min_hot_key_rows(spark: SparkSession) -> int:
     """The rows below which a key is never split over tasks."""
     return int(spark.conf.get(MIN_HOT_KEY_ROWS, "40000"))

@@ -33,14 +33,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, rows_are_lines: bool = False
+) -> DataFrame:
     """Read a CSV dataset with declared types, or without a ``schema`` as text under its header.
 
-    A wrong header or a bad value is an error.
+    A wrong header or a bad value is an error. Each file is read by one task, unless the caller
+    vouches that its ``rows_are_lines``.
     """
     # Spark reads "" as null unless the null marker is some text that no value equals.
-    null_marker = uuid.uuid4().hex
-    reader = spark.read.options(
-        **_DIALECT, multiLine=True, nullValue=null_marker, enforceSchema=False, mode="FAILFAST"
-    )
-    return reader.csv(path, schema)
+    strict = {"nullValue": uuid.uuid4().hex, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**_DIALECT, **strict, multiLine=not rows_are_lines).csv(path, schema)

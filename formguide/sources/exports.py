@@ -1,10 +1,13 @@
 """Fitting CSV exports from spreadsheets and data frame libraries to a declared schema."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from formguide.functions.parsing import RELEASE_DATE_FORMAT, leading_iso_date
+from formguide.sources.schemas import GAME_COLUMNS
+
+_DIGEST_LENGTH = 24
 
 # The headers that the providers give their date columns, and the declared names of those.
 PROVIDER_HEADERS = {"date": "match_date", "from": "valid_from", "update": "updated_on"}
@@ -22,15 +25,34 @@ def with_declared_names(rows: DataFrame) -> DataFrame:
     )
 
 
+def _with_game_ids(games: DataFrame) -> DataFrame:
+    """Name games without an id after their league, season, date and teams, wherever they stand.
+
+    Rows that agree in all five are numbered. Exact copies are counted first, so that any number of
+    them reach the window as one row.
+    """
+    details = games.columns[1:]
+    name = F.sha2(F.to_json(F.struct(*GAME_COLUMNS[1:])), 256).substr(1, _DIGEST_LENGTH)
+    last = F.sum("count").over(Window.partitionBy(*GAME_COLUMNS[1:]).orderBy(*details))
+    numbered = (
+        games.where("game_id IS NULL")
+        .groupBy(*details)
+        .count()
+        .withColumn("last", last)
+        .withColumn("number", F.expr("explode(sequence(last - count + 1, last))"))
+    )
+    named = numbered.select(F.concat_ws("-", name, "number").alias("game_id"), *details)
+    return games.where("game_id IS NOT NULL").union(named)
+
+
 def _with_ids(rows: DataFrame) -> DataFrame:
-    """Name rows by their place in the files where a table's leading id column has no value."""
-    place = F.col("_place")
-    stand_ins = {"row_id": place, "game_id": F.format_string("line-%019d", place)}
-    name = rows.columns[0]
-    if name not in stand_ins:
-        return rows
-    placed = rows.withColumn("_place", F.monotonically_increasing_id())
-    return placed.withColumn(name, F.coalesce(name, stand_ins[name])).drop("_place")
+    """Fill the gaps in a table's leading id column. A ``row_id`` stands for the order of lines."""
+    if rows.columns[0] == "game_id":
+        return _with_game_ids(rows)
+    if rows.columns[0] == "row_id":
+        placed = rows.withColumn("_place", F.monotonically_increasing_id())
+        return placed.withColumn("row_id", F.coalesce("row_id", "_place")).drop("_place")
+    return rows
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

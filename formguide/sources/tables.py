@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from formguide.settings import csv_rows_are_lines
 from formguide.sources import files
 from formguide.sources.csv_files import read_csv
 from formguide.sources.exports import conform, with_declared_names
@@ -39,7 +40,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, path: str | None =
     """
     path, schema = _locate(spark, data_dir, name, path), SCHEMAS[name]
     if path.endswith(".csv"):
-        return conform(read_csv(spark, path), schema)
+        return conform(read_csv(spark, path, rows_are_lines=csv_rows_are_lines(spark)), schema)
     if path.endswith(".json"):
         return read_json_dictionary(spark, path, schema, multi_line=files.is_file(spark, path))
     return spark.read.schema(schema).parquet(path)

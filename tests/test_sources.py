@@ -7,8 +7,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from formguide.plans.features import feature_table
-from formguide.runtime import checkpoint, concurrently, scratch_dir
+from formguide.runtime import checkpoint, concurrently, scratch_dir, staged, temporary_tables
+from formguide.settings import CSV_ROWS_ARE_LINES
 from formguide.sources.csv_files import read_csv, write_csv
+from formguide.sources.files import exists
 from formguide.sources.releases import latest_release, new_release, require_release
 from formguide.sources.schemas import SCHEMAS
 from formguide.sources.tables import (
@@ -18,9 +20,10 @@ from formguide.sources.tables import (
     read_table_or_empty,
     stream_table,
 )
-from tests.support import assert_same_rows, by_key, frame, match
+from tests.support import assert_same_rows, by_key, frame, match, session_settings
 
 READ_ERRORS = (Py4JJavaError, PySparkException)
+SMALL_SPLITS = {CSV_ROWS_ARE_LINES: "true", "spark.sql.files.maxPartitionBytes": "3000"}
 
 
 @pytest.mark.parametrize("name", ["league_schedule", "stored_matches", "published_forecasts"])
@@ -68,6 +71,34 @@ def test_exports_without_ids_and_with_provider_headers_give_features(spark, tmp_
     ]
 
 
+def test_game_ids_survive_another_split_and_an_added_line(spark, tmp_path):
+    def ids(folder: str, lines: list[str]) -> dict:
+        (tmp_path / folder).mkdir()
+        header = "league,season,date,home_team,away_team,home_score\n"
+        (tmp_path / folder / "stored_matches.csv").write_text(header + "".join(lines))
+        games = by_key(read_table(spark, str(tmp_path / folder), "stored_matches"))
+        assert len(games) == len(lines)
+        return {game_id: row[1:6] for game_id, row in games.items()}
+
+    lines = [f"TST-League,2526,2025-09-01,Club {n % 250},Yew,\n" for n in range(300)]
+    lines += ["TST-League,2526,,Ash,,\n", "TST-League,2526,,,Ash,\n"]
+    before = ids("before", lines)
+    played = [line.replace(",\n", ",1\n") for line in reversed(lines)]
+    with session_settings(spark, SMALL_SPLITS):
+        after = ids("after", ["TST-League,2526,2025-08-01,New,Yew,\n", *played])
+    assert before.items() < after.items()
+
+
+def test_one_file_without_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    lines = [f'"Club, {n}",2025-01-01,{n}\n' for n in range(1000)]
+    (tmp_path / "elo_history.csv").write_text("team,from,elo\n" + "".join(lines))
+    with session_settings(spark, SMALL_SPLITS):
+        history = read_table(spark, str(tmp_path), "elo_history")
+        rows = sorted(history.selectExpr("*", "spark_partition_id() AS task").collect())
+    assert len({row.task for row in rows}) > 5
+    assert [(row.team, row.elo) for row in rows] == [(f"Club, {n}", n) for n in range(1000)]
+
+
 def test_hand_kept_dictionaries_are_read_from_indented_json(spark, tmp_path):
     aliases = {"St. Yew": ["Yew", "Sankt Eibe ö"], "Ash": []}
     registry = {"Cup": {"season_start": "Sep", "season_end": "May"}}
@@ -127,6 +158,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert b"ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString()
 
 
+def test_temporary_tables_are_removed_and_what_was_made_from_them_stays(spark):
+    with temporary_tables(spark) as store:
+        numbers = store(spark.range(5))
+        kept = staged(numbers.selectExpr("id", "id % 2 AS parity"), "parity")
+    assert not any(exists(spark, path) for path in numbers.inputFiles())
+    assert sorted(row.id for row in kept.where("parity = 1").collect()) == [1, 3]
+
+
 def test_concurrent_actions_keep_their_order_and_pass_on_failures(spark):
     assert concurrently(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
