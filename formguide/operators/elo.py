@@ -18,6 +18,13 @@ def typed_feed(feed: DataFrame) -> DataFrame:
     return feed.select("row_id", "team", leading_iso_date("valid_from").alias("valid_from"), "elo")
 
 
+def _appended(history: DataFrame, later: DataFrame) -> DataFrame:
+    """The ``later`` rows with their ids moved past the history's, to stay unique and in order."""
+    after = history.agg(F.max("row_id") + 1).scalar()
+    shift = F.greatest(after - later.agg(F.min("row_id")).scalar(), F.lit(0))
+    return later.withColumn("row_id", F.col("row_id") + shift)
+
+
 def first_per_day(ratings: DataFrame) -> DataFrame:
     """Keep each team and day's earliest row, even if its rating is missing.
 
@@ -34,7 +41,7 @@ def first_per_day(ratings: DataFrame) -> DataFrame:
 def merge_feed(history: DataFrame, feed: DataFrame) -> DataFrame:
     """The cache with all fetched rows merged in, and each row's ``origin``. Cached rows win."""
     cached = history.selectExpr(*CACHE_KEY, "elo", "row_id AS history_row")
-    fetched = typed_feed(feed).selectExpr(*CACHE_KEY, "elo", "row_id AS feed_row")
+    fetched = _appended(history, typed_feed(feed)).withColumnRenamed("row_id", "feed_row")
     earliest = (
         cached.unionByName(fetched, allowMissingColumns=True)
         .where(_IS_KEYED)
@@ -68,7 +75,8 @@ def winning_fetches(fetched: DataFrame, merged: DataFrame) -> DataFrame:
 def with_earlier_top_ups(history: DataFrame, earlier_cache: DataFrame) -> DataFrame:
     """The history, and the teams of an earlier run's cache that it lacks."""
     cached_teams = history.where(_IS_KEYED).select("team").distinct()
-    return history.unionByName(earlier_cache.join(cached_teams, "team", "left_anti"))
+    top_ups = _appended(history, earlier_cache).join(cached_teams, "team", "left_anti")
+    return history.unionByName(top_ups)
 
 
 def cache_roster(matches: DataFrame, history: DataFrame) -> DataFrame:
@@ -83,7 +91,7 @@ def cache_roster(matches: DataFrame, history: DataFrame) -> DataFrame:
 
 def top_up(history: DataFrame, feed: DataFrame, teams: DataFrame) -> DataFrame:
     """The cache with the fetched rows of ``teams`` added; they must not be cached already."""
-    fetched = first_per_day(typed_feed(feed)).join(teams, "team", "left_semi")
+    fetched = first_per_day(_appended(history, typed_feed(feed))).join(teams, "team", "left_semi")
     return first_per_day(history).unionByName(fetched)
 
 

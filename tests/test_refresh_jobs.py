@@ -129,6 +129,20 @@ def test_merging_the_same_feed_again_changes_no_rating(spark, awkward_dir, out):
     assert_same_rows(again.drop("origin").toArrow(), merged.drop("origin").toArrow())
 
 
+@pytest.mark.parametrize("job", [ratings.elo_history_merge, ratings.elo_refresh_enrich])
+def test_a_cache_has_unique_ids_with_the_history_first(spark, elo_tables, out, tmp_path, job):
+    data_dir = write_tables(tmp_path / "in", **elo_tables)
+
+    def cache(cache_path: str | None = None) -> list[tuple]:
+        job(spark, data_dir, out, cache_path)
+        return sorted(row[:4] for row in latest_release(spark, out).read("elo_cache").collect())
+
+    first = cache()
+    assert first[0] == tuple(elo_tables["elo_history"][0].values())
+    assert len({row[0] for row in first}) == len(first) > 1
+    assert cache(latest_release(spark, out).location("elo_cache")) == first
+
+
 def test_the_squad_job_publishes_typed_ratings_and_counts_gaps(spark, awkward_dir, out):
     rated = ratings.squad_enrich(spark, awkward_dir, out)
     release = latest_release(spark, out)
