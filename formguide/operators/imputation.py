@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formguide.config import SIDES
 from formguide.functions.outcomes import home_minus_away
 from formguide.operators.skew import Lookup, lookup_join
-from formguide.runtime import checkpoint
+from formguide.runtime import checkpoint, staged
 
 _GROUP = ["league", "season"]
 _IS_GROUP = "league IS NOT NULL AND season IS NOT NULL"
@@ -33,16 +33,18 @@ def fill_ratings(
     matches: DataFrame,
     levels: Sequence[str] = ("elo", "squad_rating"),
     changes: Sequence[str] = ("squad_delta",),
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Flag and fill the nulls of both sides' measures, and add each measure's ``_diff``.
 
     A null takes its column's mean over the same league and season. If there is none, a level
     takes the mean of its whole column as it stands after that first step, and a change is 0.
+    A later filter on the columns ``partition_by`` reads only its own part of the matches.
     """
     level_columns = _both_sides(levels)
     columns = [*level_columns, *_both_sides(changes)]
     # The means need one pass over the matches and the fill another.
-    matches = checkpoint(matches)
+    matches = staged(matches, *partition_by)
     groups = matches.groupBy(*_GROUP).agg(
         *(F.avg(c).alias(f"{c}_mean") for c in columns),
         *(_values_once_filled(c).alias(f"{c}_values") for c in level_columns),
@@ -92,7 +94,7 @@ def fill_from_past(matches: DataFrame, measure: str = "elo") -> DataFrame:
     ``league`` and season, the ``overall`` mean, or has ``none`` of these.
     """
     columns = _both_sides([measure])
-    matches = checkpoint(matches)
+    matches = staged(matches)
     totals = checkpoint(
         matches.where("match_date IS NOT NULL")
         .groupBy(*_GROUP, "match_date")

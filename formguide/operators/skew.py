@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formguide.runtime import checkpoint, shuffle_partitions
@@ -30,8 +30,8 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     return [value for value, _ in hot.collect() if value is not None]
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of scalars and lists of numbers.
+def _fits_broadcast(table: DataFrame) -> Column:
+    """The aggregate that measures a table of scalars and lists of numbers against the limit.
 
     Spark's own estimate goes by file size, and can be far too low.
     """
@@ -39,19 +39,26 @@ def _fits_broadcast(table: DataFrame) -> bool:
     lists = [f"8 * array_size({name})" for name, kind in table.dtypes if kind.startswith("array")]
     varying = [f"zeroifnull({size})" for size in texts + lists]
     row_size = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *varying])
-    size = table.selectExpr(f"zeroifnull(sum({row_size}))").collect()[0][0]
-    return size <= max_broadcast_bytes(table.sparkSession)
+    return F.expr(f"zeroifnull(sum({row_size}))") <= max_broadcast_bytes(table.sparkSession)
 
 
 def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A step that spares a later join the rows which have none of the ``keys``.
 
-    Keys that measure small are broadcast, so a large table is scanned but not shuffled. With
-    more keys than that the step passes all rows on.
+    The range of the keys is pushed down to the scan, which skips files outside it. Keys that
+    measure small are also broadcast, so the rest of a large table is not shuffled.
     """
-    if not _fits_broadcast(keys):
-        return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
+    ranges = [F.array(F.min(name), F.max(name)) for name in keys.columns]
+    is_small, *bounds = keys.agg(_fits_broadcast(keys), *ranges).collect()[0]
+
+    def narrow(rows: DataFrame) -> DataFrame:
+        for name, (least, greatest) in zip(keys.columns, bounds):
+            rows = rows.where(F.col(name).between(least, greatest))
+        if not is_small:
+            return rows
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
+
+    return narrow
 
 
 class Lookup:
@@ -65,7 +72,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table = checkpoint(table)
         self._keys = list(keys)
-        self._is_small = _fits_broadcast(self.table)
+        self._is_small = self.table.agg(_fits_broadcast(self.table)).collect()[0][0]
 
     def join_to(self, rows: DataFrame) -> DataFrame:
         """Add the table's columns to ``rows``; they are null where it lacks the key."""

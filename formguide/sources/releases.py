@@ -55,11 +55,12 @@ class Release:
 
     def write(self, **tables: DataFrame) -> None:
         """Write tables as Parquet under their keyword names, side by side."""
-        self.schemas.update({name: rows.schema for name, rows in tables.items()})
-        concurrently(
-            self.spark,
-            [partial(rows.write.parquet, self.location(name)) for name, rows in tables.items()],
-        )
+        concurrently(self.spark, [partial(self.write_table, *table) for table in tables.items()])
+
+    def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write one table, with a folder for each value of the columns ``partition_by``."""
+        self.schemas[name] = rows.schema
+        rows.write.parquet(self.location(name), partitionBy=list(partition_by))
 
     def write_split(self, rows: DataFrame, table_name: Column, names: Sequence[str]) -> None:
         """Write the tables ``names`` in one pass; ``table_name`` tells where each row goes."""
@@ -106,14 +107,19 @@ def new_release(spark: SparkSession, output_dir: str | None = None) -> Iterator[
     release.publish()
 
 
+def read_release(spark: SparkSession, path: str) -> Release:
+    """The finished release in the folder ``path``."""
+    manifest = json.loads(files.read_text(spark, f"{path}/{_MANIFEST}"))
+    schemas = {name: StructType.fromJson(schema) for name, schema in manifest["schemas"].items()}
+    return Release(spark, path, schemas, manifest["facts"])
+
+
 def published_releases(spark: SparkSession, output_dir: str) -> Iterator[Release]:
     """The finished releases under ``output_dir``, newest first."""
     for folder in _folders_newest_first(spark, output_dir):
         path = f"{output_dir}/{folder.group()}"
         if files.exists(spark, f"{path}/{_MANIFEST}"):
-            manifest = json.loads(files.read_text(spark, f"{path}/{_MANIFEST}"))
-            schemas = {name: StructType.fromJson(s) for name, s in manifest["schemas"].items()}
-            yield Release(spark, path, schemas, manifest["facts"])
+            yield read_release(spark, path)
 
 
 def latest_release(spark: SparkSession, output_dir: str) -> Release | None:

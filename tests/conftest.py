@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
-from tests.support import AS_IF_LARGE, session_settings, write_tables
+from tests.support import AS_IF_LARGE, given_tables, physical_plan, session_settings, write_tables
 
 _QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
@@ -41,3 +41,24 @@ def as_if_large(spark):
     """Run one test with the settings that make small tables count as large."""
     with session_settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture
+def plan_of(spark, monkeypatch):
+    """The plans of a job's result and of everything that it stored on the way."""
+    frame_class, plans = type(spark.range(0)), []
+
+    def recording(store):
+        def recorded(rows):
+            plans.append(physical_plan(rows))
+            return store(rows)
+
+        return recorded
+
+    def run(job) -> str:
+        result = job(spark, given_tables("sf0.001"))
+        return "\n".join([*plans, physical_plan(result)])
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording(frame_class.checkpoint))
+    monkeypatch.setattr(frame_class, "write", property(recording(frame_class.write.fget)))
+    return run

@@ -6,25 +6,6 @@ import pytest
 
 from formguide.jobs import JOBS
 from formguide.plans.inputs import stored_features
-from tests.support import given_tables, physical_plan
-
-
-@pytest.fixture
-def plan_of(spark, monkeypatch):
-    """The plans of a job's result and of everything that it checkpointed on the way."""
-    frame_class, plans = type(spark.range(0)), []
-    checkpoint = frame_class.checkpoint
-
-    def recorded(rows):
-        plans.append(physical_plan(rows))
-        return checkpoint(rows)
-
-    def run(job) -> str:
-        result = job(spark, given_tables("sf0.001"))
-        return "\n".join([*plans, physical_plan(result)])
-
-    monkeypatch.setattr(frame_class, "checkpoint", recorded)
-    return run
 
 
 def test_a_search_pushes_its_filters_into_the_scan(plan_of):

@@ -7,12 +7,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from formguide.jobs import JOBS
-from formguide.sources.releases import Release, published_releases
+from formguide.sources.releases import Release, latest_release, published_releases
 from formguide.streaming import upserts
 from formguide.streaming.monitors import stream_forecast_scorecard, stream_team_form
-from formguide.streaming.stores import stream_feature_refresh, stream_match_upsert
+from formguide.streaming.stores import stream_elo_merge, stream_feature_refresh, stream_match_upsert
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, by_key, land, line, match, write_tables
+from tests.support import (
+    assert_matches_sql,
+    by_key,
+    day,
+    fetched,
+    land,
+    line,
+    match,
+    rating,
+    write_tables,
+)
 
 SCHEDULES = ["league_schedule", "cup_schedule"]
 FEEDS = {
@@ -77,6 +87,55 @@ def test_a_late_old_scrape_neither_overwrites_nor_revives(spark, landing, out):
     assert sum(set_aside) == 1
 
 
+def test_batches_neither_scan_nor_rewrite_the_starting_store(spark, landing, out, monkeypatch):
+    monkeypatch.setattr(upserts, "COMPACT_AFTER", 2)
+    stored = [match(f"g{n}", "2024-08-01", "Ash", "Birch", 0, 0) for n in range(50)]
+    data_dir = write_tables(landing, stored_matches=stored, cup_schedule=[])
+    land(landing, "league_schedule", [])
+    stream_match_upsert(spark, data_dir, out)
+
+    # While the batches run the starting files are corrupted on purpose, so any scan of them fails.
+    starting = {path: path.read_bytes() for path in data_files(out)}
+    for path in starting:
+        path.write_bytes(b"unreadable")
+    for n in range(4):
+        land(landing, "league_schedule", [line(n, f"g{n}", "3–0")])
+    stream_match_upsert(spark, data_dir, out, files_per_batch=1)
+    changes = list(published_releases(spark, out))[:-1]
+    assert [release.read("games").count() for release in changes] == [4, 1, 2, 1]
+
+    for path, content in starting.items():
+        path.write_bytes(content)
+    store = upserts.read_maintained(spark, out, "games")
+    assert sorted(row.home_score for row in store.collect()) == [0] * 46 + [3] * 4
+
+
+def test_a_rating_batch_reads_only_its_own_years(spark, landing, out):
+    history = [rating(1, "Ash", "2020-01-01", 1500.0), rating(2, "Ash", "2026-01-01", 1510.0)]
+    data_dir = write_tables(landing, elo_history=history)
+    land(landing, "elo_feed", [])
+    stream_elo_merge(spark, data_dir, out)
+    # Corrupted on purpose, so that any scan of that year fails.
+    [old_year] = Path(out).rglob("year=2020/*.parquet")
+    old_year.write_bytes(b"unreadable")
+
+    land(landing, "elo_feed", [fetched(n, "Ash", f"2026-0{n}-01", 1600.0) for n in (1, 2)])
+    stream_elo_merge(spark, data_dir, out)
+    recent = upserts.read_maintained(spark, out, "elo_cache").where("year = 2026")
+    assert sorted(row.elo for row in recent.collect()) == [1510, 1600]
+
+
+def test_one_result_refreshes_only_its_two_teams(spark, landing, out):
+    tables = awkward_tables()
+    land(landing, "league_schedule", tables.pop("league_schedule"))
+    data_dir = write_tables(landing, **tables)
+    stream_feature_refresh(spark, data_dir, out)
+    land(landing, "league_schedule", [line(10**6, "late", "2–0", match_date=day("2022-01-01"))])
+    features = stream_feature_refresh(spark, data_dir, out)
+    assert latest_release(spark, out).facts["teams_refreshed"] == 2
+    assert_matches_sql(features, "stream_feature_refresh", data_dir)
+
+
 def test_others_can_read_what_a_stream_maintains(spark, landing, out):
     for game_id, home in enumerate(["Ash", "Cedar", "Ash"]):
         land(landing, "stored_matches", [match(str(game_id), "2024-08-01", home, "Birch", 1, 0)])
