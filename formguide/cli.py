@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import UnionType
 from typing import Any, get_args, get_origin
@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from formguide.jobs import JOBS
 from formguide.models.forest import ForestSettings
+from formguide.operators.forecasts import FixtureFilter
 from formguide.sources.csv_files import write_csv
 from formguide.sources.tables import MissingTableError
 
@@ -22,6 +23,13 @@ def forest_settings(text: str) -> ForestSettings:
     return ForestSettings(**json.loads(text))
 
 
+def fixture_filter(text: str) -> FixtureFilter:
+    """A search from a JSON object such as ``{"name": "spring", "first_date": "2027-03-01"}``."""
+    criteria = json.loads(text)
+    dates = {name: date.fromisoformat(day) for name, day in criteria.items() if "_date" in name}
+    return FixtureFilter(**criteria | dates)
+
+
 def spark_setting(text: str) -> tuple[str, str]:
     """The name and the value in ``name=value``."""
     name, value = text.split("=", 1)
@@ -30,6 +38,7 @@ def spark_setting(text: str) -> tuple[str, str]:
 
 _PARSERS: dict[type, Callable[[str], Any]] = {
     date: date.fromisoformat,
+    FixtureFilter: fixture_filter,
     ForestSettings: forest_settings,
 }
 
@@ -66,20 +75,20 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="formguide", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         _add_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run a job, and show the first rows of its result or write all of them as CSV."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
     name, csv_dir = options.pop("job"), options.pop("csv")
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -88,7 +97,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     settings = {"spark.ui.enabled": "false", **dict(options.pop("conf"))}
     spark = SparkSession.builder.appName(f"formguide {name}").config(map=settings).getOrCreate()
     try:
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, **options)
     except MissingTableError as error:
         parser.exit(1, f"{error}\n")
     if csv_dir:
