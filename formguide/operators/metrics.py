@@ -228,6 +228,29 @@ def margin_tradeoff(scored: DataFrame, *by: str, percents: Sequence[int] = range
     )
 
 
+def paired_gaps(scored: DataFrame, run: str) -> DataFrame:
+    """For every two runs, their losses on the games that both forecast, and the gap between.
+
+    A game has one forecast per run, so its pairs are no more than the rows of the result.
+    """
+    judged = with_verdict(scored).select("game_id", run, "correct", surprise().alias("loss"))
+    return (
+        judged.alias("a")
+        .join(judged.alias("b").hint("merge"), "game_id")
+        .where(f"a.{run} < b.{run}")
+        .groupBy(F.expr(f"a.{run} AS run_a"), F.expr(f"b.{run} AS run_b"))
+        .agg(
+            F.expr("count(*) AS game_count"),
+            F.expr("avg(a.loss) AS log_loss_a"),
+            F.expr("avg(b.loss) AS log_loss_b"),
+            F.expr("avg(a.loss - b.loss) AS mean_gap"),
+            F.expr("stddev_samp(a.loss - b.loss) / sqrt(count(*)) AS gap_std_error"),
+            F.expr("count_if(a.correct AND NOT b.correct) AS only_a_correct"),
+            F.expr("count_if(b.correct AND NOT a.correct) AS only_b_correct"),
+        )
+    )
+
+
 def rank_by_loss(summary: DataFrame, loss: str, tiebreak: str, name: str) -> DataFrame:
     """Number a summary that has one row per model or trial, lowest loss first."""
     best_first = Window.orderBy(F.round(loss, _TIE_DECIMALS), tiebreak)

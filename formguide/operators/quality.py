@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from formguide.config import FEATURES, UNDRAWN_TEAM
 from formguide.functions.outcomes import is_played, match_result, play_status
 from formguide.functions.parsing import finite, month_number
-from formguide.functions.seasons import season_bounds, season_list
+from formguide.functions.seasons import outside_season, season_bounds, season_list
 from formguide.operators.features import rated_entries, rating_measures
 from formguide.operators.metrics import outcome_shares
 from formguide.operators.sides import match_sides, sides_without_entry, team_entries
 from formguide.operators.skew import lookup_join
 
-_REGISTRY_SETTINGS = "source_name string, season_start string, season_end string"
+_REGISTRY_SETTINGS = "source_name variant, season_start variant, season_end variant"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A smaller change in a feature comes from the order of summing.
+_FEATURE_TOLERANCE = 1e-6
 
 # Sketch sizes: distinct counts within about 1%, and percentiles within 0.1% of their rank.
 _DISTINCT_SKETCH_BITS = 14
@@ -109,6 +113,28 @@ def feature_shifts(features: DataFrame) -> DataFrame:
     )
 
 
+def feature_changes(features: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Per season and feature, in how many games two feature tables differ, and by how much."""
+
+    def numbers(table: DataFrame) -> Column:
+        return F.array(*(table[name].cast("double") for name in FEATURES))
+
+    old = features.select("game_id", "season", numbers(features).alias("old"))
+    new = rebuilt.select("game_id", numbers(rebuilt).alias("new"))
+    values = F.inline(F.arrays_zip(F.lit(list(FEATURES)).alias("feature_name"), "old", "new"))
+    differs = f"abs(old - new) > {_FEATURE_TOLERANCE} OR (old IS NULL) != (new IS NULL)"
+    return (
+        old.join(new.hint("merge"), "game_id")
+        .select("season", values)
+        .groupBy("season", "feature_name")
+        .agg(
+            F.expr("count(*) AS match_count"),
+            F.expr(f"count_if({differs}) AS changed_count"),
+            F.expr("zeroifnull(max(abs(old - new))) AS max_change"),
+        )
+    )
+
+
 def misdated_matches(matches: DataFrame) -> DataFrame:
     """The matches whose date cannot belong to their season, each with its ``problem``."""
     start, end = season_bounds(F.col("season"))
@@ -140,7 +166,7 @@ def crowded_days(matches: DataFrame) -> DataFrame:
 
 
 def repeated_listings(matches: DataFrame) -> DataFrame:
-    """Games that repeat a lower ``game_id``'s league, day and sides, and that ``original_id``.
+    """Games that repeat a lower ``game_id``'s league, day and sides: the ``original_game_id``.
 
     Games that lack any of these, or have an undrawn side, cannot be told apart and are left out.
     """
@@ -154,7 +180,7 @@ def repeated_listings(matches: DataFrame) -> DataFrame:
         .where("listings > 1")
         .selectExpr(
             *fixture,
-            "first.game_id AS original_id",
+            "first.game_id AS original_game_id",
             "first.home_score AS original_home",
             "first.away_score AS original_away",
         )
@@ -162,8 +188,18 @@ def repeated_listings(matches: DataFrame) -> DataFrame:
     same_score = "home_score <=> original_home AND away_score <=> original_away AS same_score"
     return (
         lookup_join(known, originals, fixture)
-        .where("game_id != original_id")
-        .selectExpr("game_id", "original_id", *fixture, same_score)
+        .where("game_id != original_game_id")
+        .selectExpr("game_id", "original_game_id", *fixture, same_score)
+    )
+
+
+def with_repair_status(matches: DataFrame) -> DataFrame:
+    """Add each game's ``status``: misdated, a duplicate of ``original_game_id``, or kept."""
+    misdated = outside_season(F.col("match_date"), F.col("season")).eqNullSafe(True)
+    repeats = repeated_listings(matches.where(~misdated)).select("game_id", "original_game_id")
+    status = F.when(misdated, "misdated").when(F.isnotnull("original_game_id"), "duplicate")
+    return matches.join(repeats, "game_id", "left").select(
+        *matches.columns, status.otherwise("kept").alias("status"), "original_game_id"
     )
 
 
@@ -269,15 +305,29 @@ def yearly_elo_profile(history: DataFrame) -> DataFrame:
 
 
 def parse_registry(competitions: DataFrame) -> DataFrame:
-    """Each league's provider name and season months. A broken document gives only nulls."""
-    # The JSON reader would hand over the fields it met before the break, so test validity too.
-    document = F.when(F.json_object_keys("settings_json").isNotNull(), F.col("settings_json"))
-    settings = F.from_json(document, _REGISTRY_SETTINGS, {"allowSingleQuotes": "false"})
-    return competitions.select("league", settings.alias("settings")).select(
+    """Each league's provider name and season months.
+
+    A broken document gives only nulls, and a field that is not a JSON string gives one.
+    """
+    # The JSON reader stops at the end of the first value, and keeps what it met before a break. So
+    # the document is read as the first of a list, and counts only if the known second is reached.
+    marker = F.sha2("settings_json", 256)
+    listed = F.format_string('[%s, {"source_name": "%s"}]', "settings_json", marker)
+    documents = F.from_json(listed, f"array<struct<{_REGISTRY_SETTINGS}>>", _STRICT_JSON)
+    is_whole = F.expr("try_variant_get(get(documents, 1).source_name, '$', 'string')") == marker
+
+    def text(name: str) -> Column:
+        value = F.get("documents", 0)[name]
+        is_text = F.schema_of_variant(value) == "STRING"
+        return F.when(is_whole & is_text, value.cast("string")).alias(name)
+
+    fields = map(text, ("source_name", "season_start", "season_end"))
+    settings = competitions.withColumn("documents", documents).select("league", *fields)
+    return settings.select(
         "league",
-        "settings.source_name",
-        month_number("settings.season_start").alias("start_month"),
-        month_number("settings.season_end").alias("end_month"),
+        "source_name",
+        month_number("season_start").alias("start_month"),
+        month_number("season_end").alias("end_month"),
     )
 
 

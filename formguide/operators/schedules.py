@@ -10,6 +10,8 @@ from formguide.functions.seasons import outside_season
 
 IS_KEPT = "outcome IN ('played', 'unplayed')"
 
+_PAGE = ["source", "scraped_at", "league", "season"]
+
 
 def combine_sources(league: DataFrame, cup: DataFrame) -> DataFrame:
     """All lines of both schedules with their ``source``; what a source lacks is null."""
@@ -48,12 +50,12 @@ def misdated_pages(lines: DataFrame) -> DataFrame:
     """The pages on which most dated lines fall outside the season that the page claims.
 
     A page is what one scrape read for one league and season. A line that landed twice counts once.
+    ``whole_page`` tells that every dated line does, as on a page of another year.
     """
-    page = ["source", "scraped_at", "league", "season"]
-    dated = lines.where("match_date IS NOT NULL").select(*page, "row_id", "match_date").distinct()
+    dated = lines.where("match_date IS NOT NULL").select(*_PAGE, "row_id", "match_date").distinct()
     misdated = outside_season(F.col("match_date"), F.col("season"))
     return (
-        dated.groupBy(*page)
+        dated.groupBy(*_PAGE)
         .agg(
             F.count("*").alias("dated_lines"),
             F.count_if(misdated).alias("misdated_lines"),
@@ -61,9 +63,18 @@ def misdated_pages(lines: DataFrame) -> DataFrame:
             F.max("match_date").alias("last_date"),
         )
         .where("2 * misdated_lines > dated_lines")
+        .withColumn("whole_page", F.expr("misdated_lines = dated_lines"))
     )
 
 
+def split_by_page(lines: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that come from one of the ``pages``, and all others. A league may be null."""
+    page = F.struct(*_PAGE).alias("page")
+    paged, listed = lines.select("*", page), pages.select(page)
+    inside, outside = (paged.join(listed, "page", how) for how in ("left_semi", "left_anti"))
+    return inside.drop("page"), outside.drop("page")
+
+
 def scrape_health(lines: DataFrame) -> DataFrame:
     """Per day of scraping and league, how many lines bear the marks of a corrupted page."""
     home, away = score_goals("score")

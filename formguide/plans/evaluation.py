@@ -111,6 +111,14 @@ def limited_data_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def paired_run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare every two runs on the very same games, to tell a steady edge from noise.
+
+    A negative ``mean_gap`` favours ``run_a``. One within two standard errors of 0 may be chance.
+    """
+    return metrics.paired_gaps(_scored(spark, data_dir), _RUN)
+
+
 def best_trial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the recorded tuning runs by log loss; the earlier trial wins a tie."""
     trials = _measured_runs(spark, data_dir, "tuning")

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 
 from formguide.config import PLAY_STATUSES
 from formguide.functions.outcomes import is_played, play_status
-from formguide.operators.match_store import merge_scrapes, pending_changes
-from formguide.operators.quality import check_row_counts, count_by
-from formguide.operators.schedules import IS_KEPT, classify_lines, count_outcomes
+from formguide.operators.match_store import merge_scrapes, newest_scrapes, pending_changes
+from formguide.operators.quality import check_row_counts, count_by, with_repair_status
+from formguide.operators.schedules import (
+    IS_KEPT,
+    classify_lines,
+    count_outcomes,
+    misdated_pages,
+    split_by_page,
+)
 from formguide.plans.inputs import current_store, schedule_lines, scraped_games, stored_matches
-from formguide.runtime import checkpoint, concurrently, scratch_dir, small_table
+from formguide.runtime import checkpoint, concurrently, scratch_dir, small_table, staged
 from formguide.settings import seasons_in_use
 from formguide.sources.csv_files import read_csv, write_csv
 from formguide.sources.releases import new_release
@@ -79,6 +85,32 @@ def match_store_merge(
     return release.read("store")
 
 
+def match_store_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_path: str | None = None
+) -> DataFrame:
+    """Recover from a corrupted scrape: merge only sound pages, and clear out bad games.
+
+    A page is discarded if all its dated lines lie outside its season. Publishes the repaired
+    ``store``, the misdated and duplicate games in ``quarantine``, the ``discarded_lines`` and the
+    other lines ``without_game_id``. Returns every game with its status. ``store_path`` names
+    another store to start from, such as an earlier result.
+    """
+    lines = schedule_lines(spark, data_dir)
+    discarded, sound = split_by_page(lines, staged(misdated_pages(lines).where("whole_page")))
+    store = read_table(spark, data_dir, "stored_matches", store_path)
+    merged = staged(merge_scrapes(store, newest_scrapes(sound, seasons_in_use(spark))))
+    games = staged(with_repair_status(merged), "status")
+    with new_release(spark, output_dir) as release:
+        release.write(
+            store=games.where("status = 'kept'").select(*MATCH_COLUMNS),
+            quarantine=games.where("status != 'kept'"),
+            discarded_lines=discarded,
+            without_game_id=sound.where("game_id IS NULL"),
+        )
+    kept = release.read("store").withColumn("status", F.lit("kept"))
+    return kept.unionByName(release.read("quarantine"), allowMissingColumns=True)
+
+
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show game by game what a refresh would add, remove or change in the match store."""
     return pending_changes(stored_matches(spark, data_dir), scraped_games(spark, data_dir))

@@ -3,13 +3,17 @@
 Reports on the features take them from the release under ``features_dir``, or else build them.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formguide.functions.outcomes import is_played
 from formguide.operators import quality
 from formguide.operators.features import dataset_name
 from formguide.operators.schedules import misdated_pages
 from formguide.plans.inputs import (
+    build_features,
     elo_by_day,
     in_valid_seasons,
     model_features,
@@ -17,6 +21,7 @@ from formguide.plans.inputs import (
     squads_by_day,
     stored_matches,
 )
+from formguide.runtime import concurrently
 from formguide.sources.tables import read_table
 
 
@@ -110,3 +115,33 @@ def fixture_feature_shift(
     Form points stand out as long as unplayed fixtures count as defeats.
     """
     return quality.feature_shifts(model_features(spark, data_dir, features_dir))
+
+
+def feature_leakage_audit(
+    spark: SparkSession,
+    data_dir: str,
+    features_dir: str | None = None,
+    cutoff: date = date(2026, 1, 10),
+) -> DataFrame:
+    """Measure which features of the matches up to a day depend on what became known later.
+
+    The features are built again from what was known before kickoff on ``cutoff``: all fixtures,
+    the results of earlier days, and the ratings up to that day. Filled-in ratings stand out, as
+    they are means over a whole season.
+    """
+    is_past = F.col("match_date") < cutoff
+    scores = {score: F.when(is_past, F.col(score)) for score in ("home_score", "away_score")}
+    matches = stored_matches(spark, data_dir).withColumns(scores)
+    elo, squads = (
+        by_day(spark, data_dir).where(F.col("valid_from") <= cutoff)
+        for by_day in (elo_by_day, squads_by_day)
+    )
+    versions = concurrently(
+        spark,
+        [
+            lambda: model_features(spark, data_dir, features_dir),
+            lambda: build_features(matches, elo, squads),
+        ],
+    )
+    now, then = (features.where(F.col("match_date") <= cutoff) for features in versions)
+    return quality.feature_changes(now, then)

@@ -4,7 +4,8 @@ WITH documents AS (
            ['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec'] AS months
     FROM competitions
 ), registry AS (
-    SELECT league, true AS listed, settings ->> 'source_name' AS source_name,
+    SELECT league, true AS listed,
+           CASE WHEN json_type(settings, 'source_name') = 'VARCHAR' THEN settings ->> 'source_name' END AS source_name,
            list_position(months, settings ->> 'season_start') AS start_month,
            list_position(months, settings ->> 'season_end') AS end_month
     FROM documents

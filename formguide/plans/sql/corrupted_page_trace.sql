@@ -8,7 +8,7 @@ SELECT source, scraped_at, league, season, count(DISTINCT row_id) AS dated_lines
        count(DISTINCT row_id) FILTER (
            match_date NOT BETWEEN make_date(first_year, 6, 1) AND make_date(first_year + 1, 7, 31)
        ) AS misdated_lines,
-       min(match_date) AS first_date, max(match_date) AS last_date
+       min(match_date) AS first_date, max(match_date) AS last_date, misdated_lines = dated_lines AS whole_page
 FROM lines
 GROUP BY source, scraped_at, league, season
 HAVING misdated_lines / dated_lines > 0.5

@@ -1,5 +1,5 @@
 -- The games that repeat the league, day and sides of one with a lower id.
-SELECT game_id, first(game_id) OVER fixture AS original_id, league, match_date, home_team, away_team,
+SELECT game_id, first(game_id) OVER fixture AS original_game_id, league, match_date, home_team, away_team,
        home_score IS NOT DISTINCT FROM first(home_score) OVER fixture
            AND away_score IS NOT DISTINCT FROM first(away_score) OVER fixture AS same_score
 FROM stored_matches

@@ -6,6 +6,7 @@ under ``models_dir``; without one they first train and save it among their own o
 come from the release under ``features_dir``, or else are built.
 """
 
+import logging
 from datetime import date
 from functools import partial
 
@@ -13,18 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.config import DRAW_MARGIN
-from formguide.models.forest import Forest, ForestSettings, fit_forest
+from formguide.models.forest import Forest, ForestSettings, fit_forest, read_card
 from formguide.models.inputs import training_set
 from formguide.operators import forecasts, metrics
 from formguide.operators.calibration import quantile_bins
 from formguide.operators.quality import check_row_counts
 from formguide.operators.splits import learnable
 from formguide.plans.inputs import model_features
-from formguide.runtime import checkpoint, concurrently, records, small_table
+from formguide.runtime import checkpoint, concurrently, records, scratch_dir, small_table
 from formguide.settings import seasons_in_use
-from formguide.sources.releases import Release, new_release, require_release
+from formguide.sources.releases import Release, latest_release, new_release, require_release
+
+log = logging.getLogger(__name__)
 
 _TOP_FEATURES = 5
+_DESCRIBED_FEATURES = 10
+_DESCRIPTION = (
+    "model_name string, trained_on_seasons string, trained_on_rows bigint, tree_count int,"
+    " feature_count int, top_features string, evaluation_seasons string, evaluation_rows bigint,"
+    " holdout_rows bigint, accuracy double, naive_accuracy double, accuracy_gain double,"
+    " log_loss double"
+)
 
 
 def _report_tables(release: Release, **summaries: DataFrame) -> None:
@@ -38,8 +48,21 @@ def write_model(
     """Train the standing model ``name``, save it as ``<name>_model`` and report on it."""
     with training_set(features, seasons_in_use(release.spark).by_model[name]) as training:
         forest = fit_forest(training, settings)
+    importances = forest.importances()
+    forest.card.update(tree_count=forest.tree_count, importances=dict(importances))
     forest.save(release.spark, release.location(f"{name}_model"))
-    release.report(**{f"{name}_top_features": dict(forest.importances()[:_TOP_FEATURES])})
+    release.report(**{f"{name}_top_features": dict(importances[:_TOP_FEATURES])})
+    return forest
+
+
+def write_measured_model(
+    release: Release, name: str, features: DataFrame, settings: ForestSettings
+) -> Forest:
+    """Like ``write_model``, and for the evaluation model also report its ``holdout_metrics``."""
+    forest = write_model(release, name, features, settings)
+    if name == "evaluation":
+        scored = forest.score(learnable(features, [seasons_in_use(release.spark).validation]))
+        release.report(holdout_metrics=records(metrics.headline_metrics(scored))[0])
     return forest
 
 
@@ -96,7 +119,7 @@ def dual_model_training(
     seasons = seasons_in_use(spark).by_model
 
     def train(release: Release, name: str) -> dict:
-        write_model(release, name, features, settings)
+        write_measured_model(release, name, features, settings)
         model = load_model(release, name)
         fit = metrics.headline_metrics(model.score(learnable(features, seasons[name])))
         return {
@@ -194,3 +217,55 @@ def feature_importance(
         ),
         "feature_name string, importance double, importance_rank int",
     )
+
+
+def describe_models(spark: SparkSession, models_dir: str) -> DataFrame:
+    """Describe the production model under ``models_dir`` from its card and manifest alone.
+
+    The evaluation columns are null unless that model and its metrics were published with it.
+    Without a production model there is a warning, and no row.
+    """
+    release = latest_release(spark, models_dir)
+    if not release or "production_top_features" not in release.facts:
+        log.warning("No production model is published under %s.", models_dir)
+        return small_table(spark, [], _DESCRIPTION)
+
+    card = read_card(spark, release.location("production_model"))
+    description = {
+        **card,
+        "model_name": "production",
+        "trained_on_seasons": ",".join(card["trained_on_seasons"]),
+        "feature_count": len(card["features"]),
+        "top_features": ",".join(list(card["importances"])[:_DESCRIBED_FEATURES]),
+    }
+    if measured := release.facts.get("holdout_metrics"):
+        evaluation = read_card(spark, release.location("evaluation_model"))
+        description.update(
+            measured,
+            evaluation_seasons=",".join(evaluation["trained_on_seasons"]),
+            evaluation_rows=evaluation["trained_on_rows"],
+            holdout_rows=measured["forecast_count"],
+        )
+    return small_table(spark, [description], _DESCRIPTION)
+
+
+def saved_model_description(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
+    models_dir: str | None = None,
+    settings: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Describe the production model for a viewer: its seasons, rows and top features.
+
+    The metrics are the evaluation model's, as the production one has seen the hold-out season.
+    With a ``models_dir`` nothing is fitted, scored or written. Without, both are published first.
+    """
+    if not models_dir:
+        models_dir = output_dir or scratch_dir(spark)
+        features = model_features(spark, data_dir, features_dir)
+        with new_release(spark, models_dir) as release:
+            train = partial(write_measured_model, release, features=features, settings=settings)
+            concurrently(spark, [partial(train, name) for name in seasons_in_use(spark).by_model])
+    return describe_models(spark, models_dir)

@@ -1,5 +1,6 @@
 """Views of the published forecasts, for whoever presents them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,15 @@ from formguide.settings import seasons_in_use
 from formguide.sources.releases import require_release
 from formguide.sources.tables import read_table
 
+# The searches that are answered unless others are given.
+SAVED_SEARCHES = (
+    forecasts.FixtureFilter(name="default"),
+    forecasts.FixtureFilter(
+        name="team", team="united|ü", first_date=date(2026, 10, 15), last_date=date(2027, 4, 30)
+    ),
+    forecasts.FixtureFilter(name="cup", league="INT-Meridian Cup", hide_limited_data=True),
+)
+
 
 def _published(spark: SparkSession, data_dir: str, forecasts_dir: str | None) -> DataFrame:
     """The latest forecasts published under ``forecasts_dir``, or else those among the inputs."""
@@ -80,6 +90,16 @@ def fixture_cards(
     return forecasts.display_cards(_published(spark, data_dir, forecasts_dir))
 
 
+def fixture_search_cards(
+    spark: SparkSession,
+    data_dir: str,
+    forecasts_dir: str | None = None,
+    searches: Sequence[forecasts.FixtureFilter] = SAVED_SEARCHES,
+) -> DataFrame:
+    """Answer a viewer's searches with numbered cards in date order, and how many each shows."""
+    return forecasts.search_cards(_published(spark, data_dir, forecasts_dir), searches)
+
+
 def forecast_summary(
     spark: SparkSession, data_dir: str, forecasts_dir: str | None = None
 ) -> DataFrame:

@@ -231,6 +231,8 @@ def _competitions() -> list[dict]:
         "Numbered": '{"source_name": "N", "season_start": 8, "season_end": "May"}',
         "Listed": '[{"source_name": "L"}]',
         "Quoted": "{'source_name': 'Q'}",
+        "Trailing": '{"source_name": "T", "season_start": "Aug", "season_end": "May"}}',
+        "Unnamed": '{"source_name": 12, "season_start": "Aug", "season_end": "May"}',
         "Blank": "",
         "Unset": None,
     }
