@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 from tokenizers import Tokenizer
 
-from formguide.llm.jobs import default_tokenizer, packed_sequences
+from formguide.llm.inputs import default_tokenizer
+from formguide.llm.jobs import packed_sequences
 from formguide.llm.packing import assemble_sequences, pack_pieces, sum_of_squares
 from formguide.llm.tokens import token_pieces
 from tests.llm.support import given, in_any_order, odd_documents, prose, table
