@@ -17,7 +17,6 @@ from typing import Any
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formguide.config import OUTCOMES
 from formguide.models.inputs import TrainingSet, similar_together, with_probabilities, with_vector
