@@ -28,9 +28,12 @@ _MAX_DEPTH = 30
 
 # Every pass of a fit has a fixed cost, so groves are smaller only where the trees can get large.
 _GROVE_TREES = 100
-_DEEP_GROVE_TREES = 25
+_DEEP_GROVE_TREES = 10
 _SHALLOW_DEPTH = 12
 
+# Deep groves grow side by side only if together they cannot pass this many nodes, some 100 MB.
+_NODE_BUDGET = 500_000
+
 # The groves of one forest get consecutive seeds, and forests start this far apart.
 _SEED_STRIDE = 10_000
 
@@ -181,13 +184,16 @@ def read_card(spark: SparkSession, path: str) -> dict[str, Any]:
 def for_each_grove(
     training: TrainingSet, groves: Sequence[Grove], work: Callable[[int], Result]
 ) -> list[Result]:
-    """Do ``work`` for each position in ``groves``: shallow ones side by side, deep ones in turn.
+    """Do ``work`` for each position in ``groves``: small ones side by side, large ones in turn.
 
     MLlib builds trees on the Spark driver, and a deep tree grows with the data. If ``work`` keeps
-    no model, the Spark driver thus never holds more than one deep grove.
+    no model, the deep trees held there are those of one grove, or fit in the node budget.
     """
     deep = [position for position, grove in enumerate(groves) if grove.depth > _SHALLOW_DEPTH]
-    lanes = [deep, *([position] for position in range(len(groves)) if position not in deep)]
+    nodes = (groves[i].trees * (1 + 2 * training.size // groves[i].leaf_rows) for i in deep)
+    deep_lanes = max(1, _NODE_BUDGET // max(nodes, default=_NODE_BUDGET))
+    lanes = [deep[lane::deep_lanes] for lane in range(min(deep_lanes, len(deep)))]
+    lanes += [[position] for position in range(len(groves)) if position not in deep]
 
     def run(lane: list[int]) -> dict[int, Result]:
         return {position: work(position) for position in lane}

@@ -83,7 +83,7 @@ def test_the_standing_forest_has_800_shallow_trees_with_seeds_of_their_own():
     assert len({grove.seed for grove in groves + next_seed}) == 2 * len(groves)
 
 
-@pytest.mark.parametrize(("max_depth", "trees"), [(None, 25), (10, 100)])
+@pytest.mark.parametrize(("max_depth", "trees"), [(None, 10), (10, 100)])
 def test_groves_are_small_only_where_trees_can_get_large(max_depth, trees):
     groves = ForestSettings(max_depth=max_depth).groves(len(FEATURES))
     assert [grove.trees for grove in groves] == [trees] * (800 // trees)
@@ -186,7 +186,7 @@ def test_the_cluster_and_the_input_partitions_change_no_tree(spark, monkeypatch)
     assert trees(cores=1) == trees(cores=6)
 
 
-def test_the_search_holds_one_deep_grove_at_a_time(spark, data_dir, features_dir, monkeypatch):
+def test_the_search_holds_one_large_grove_at_a_time(spark, data_dir, features_dir, monkeypatch):
     fit, alive, held = Grove.fit, weakref.WeakSet(), []
 
     def watched(grove, examples):
@@ -196,7 +196,8 @@ def test_the_search_holds_one_deep_grove_at_a_time(spark, data_dir, features_dir
         return model
 
     monkeypatch.setattr(Grove, "fit", watched)
-    deep = ForestSettings(n_estimators=30, max_depth=None, min_samples_leaf=1000)
+    monkeypatch.setattr("formguide.models.forest._NODE_BUDGET", 100)
+    deep = ForestSettings(n_estimators=12, max_depth=None, min_samples_leaf=1000)
     experiments.forest_random_search(spark, data_dir, None, features_dir, [deep])
     # Two groves for the trial, and the same two again for the saved winner.
     assert held == [1] * 4
