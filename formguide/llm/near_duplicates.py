@@ -25,14 +25,31 @@ from formguide.llm.prefixes import PrefixFilter
 from formguide.llm.tally import Tally
 from formguide.llm.texts import BLOCK_BYTES, WHITE_SPACE, Texts
 from formguide.operators.components import stars
-from formguide.runtime import staged
+from formguide.runtime import Store, staged, temporary_tables
 
-_SETS = "doc_id long, size long, fingerprint binary, tokens binary, classes binary"
+_SETS = "doc_id long, text_hash long, size long, fingerprint binary, tokens binary, classes binary"
 _ENTRIES = "signature long, node long, size long, reach long"
 _CENTRE_PASSES = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Two documents link if their sets of shingles have a Jaccard similarity of ``threshold``.
+
+    Words lie between ASCII white space, with A to Z in lower case. The ``class_limits`` of
+    ``PrefixFilter`` divide the work and change no result.
+    """
+
+    shingle_words: int = 5
+    threshold: float = 0.75
+    class_limits: tuple[int, ...] = PrefixFilter.class_limits
+
+    def __post_init__(self):
+        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
+            raise ValueError("threshold must be above 0 and at most 1, and shingle_words positive.")
+
+
 @dataclass(frozen=True)
 class _Join:
     """The steps that run on arrays inside tasks."""
@@ -63,8 +80,8 @@ class _Join:
         totals = self.tally.totals(counts, np.concatenate(sets))[:, 0]
         described = map(self._describe, sets, np.split(totals, offsets_of(sizes)[1:-1]))
         columns = [pa.array(column, pa.binary()) for column in zip(*described)]
-        names = ["doc_id", "size", "fingerprint", "tokens", "classes"]
-        return pa.table([rows["doc_id"], sizes, *columns], names)
+        names = ["doc_id", "text_hash", "size", "fingerprint", "tokens", "classes"]
+        return pa.table([rows["doc_id"], rows["text_hash"], sizes, *columns], names)
 
     def _describe(self, tokens: np.ndarray, frequencies: np.ndarray) -> tuple:
         unique = np.count_nonzero(frequencies == 1)
@@ -123,13 +140,13 @@ def _open_buckets(entries: DataFrame) -> DataFrame:
     return buckets.where("is_open AND least_size <= most_reach").drop("is_open")
 
 
-def _pairs_across_groups(entries: DataFrame) -> DataFrame:
+def _pairs_across_groups(entries: DataFrame, store: Store) -> DataFrame:
     """Candidates between a bucket's groups. Its largest group is never paired with itself."""
     groups = entries.groupBy("signature", "root").count()
     largest = groups.groupBy("signature").agg(F.expr("max(struct(count, root)).root AS largest"))
-    outsiders = entries.join(staged(largest), "signature").where("root != largest")
+    outsiders = entries.join(store(largest), "signature").where("root != largest")
     other = F.struct("node", "size", "reach", "root").alias("other")
-    others = staged(outsiders.select("signature", "largest", other))
+    others = store(outsiders.select("signature", "largest", other))
     once = "root = largest OR node < other.node"
     return _candidates(entries.join(others, "signature").where(once))
 
@@ -139,7 +156,7 @@ def _with_roots(rows: DataFrame, parents: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("parent", "node")).drop("parent")
 
 
-def _link(nodes: DataFrame, join: _Join) -> DataFrame:
+def _link(nodes: DataFrame, join: _Join, store: Store) -> DataFrame:
     """Pairs of a node and the root of its group, for all nodes but the roots.
 
     Aggregates are stored before they are joined, so that adaptive execution splits hot keys.
@@ -149,10 +166,10 @@ def _link(nodes: DataFrame, join: _Join) -> DataFrame:
         return stars(parents.union(_verified(pairs, nodes, join.prefixes.threshold)))
 
     signed = nodes.select("node", "size", "tokens", "classes").mapInArrow(join.sign, _ENTRIES)
-    entries = staged(signed).withColumn("root", F.col("node"))
+    entries = store(signed).withColumn("root", F.col("node"))
     parents = entries.select("node", "root").limit(0)
     for centre_pass in range(_CENTRE_PASSES + 1):
-        buckets = staged(_open_buckets(entries))
+        buckets = store(_open_buckets(entries))
         if buckets.isEmpty():
             return parents
         members = entries.join(buckets, "signature")
@@ -160,60 +177,60 @@ def _link(nodes: DataFrame, join: _Join) -> DataFrame:
         if centre_pass < _CENTRE_PASSES:
             parents = connected(parents, _candidates(members))
             rest = members.where("node != other.node").select(signed.columns)
-            entries = staged(_with_roots(rest, parents))
-    return connected(parents, _pairs_across_groups(staged(members.select(entries.columns))))
+            entries = store(_with_roots(rest, parents))
+    return connected(parents, _pairs_across_groups(store(members.select(entries.columns)), store))
+
+
+def _members(docs: DataFrame, similarity: Similarity, block_bytes: int, store: Store) -> DataFrame:
+    """Each document's ``doc_id``, ``text_hash``, set ``size`` and the ``root`` of its group."""
+    blocks = Blocks(ids_and_texts(docs, F.xxhash64("text").alias("text_hash")), block_bytes, store)
+    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
+    prefixes = PrefixFilter(threshold, similarity.class_limits)
+    join = _Join(similarity.shingle_words, prefixes, Tally(blocks.count, short_keys=True))
+    counts = join.tally.answer(blocks.each(join.count_shingles, PARCELS))
+    ordered = blocks.each(join.order_sets, _SETS, counts)
+    sets = store(ordered.withColumn("node", F.monotonically_increasing_id()))
+
+    linkable = sets.where("fingerprint IS NOT NULL")
+    same_in_all = [F.any_value(name).alias(name) for name in ("size", "tokens", "classes")]
+    nodes = store(linkable.groupBy("fingerprint").agg(F.min("node").alias("node"), *same_in_all))
+    rooted = _with_roots(nodes.select("fingerprint", "node"), _link(nodes, join, store))
+
+    columns = ["doc_id", "text_hash", "size"]
+    alone = sets.where("fingerprint IS NULL").select(*columns, "node")
+    return store(linkable.join(rooted, "fingerprint").select(*columns, "root").union(alone))
 
 
 def near_duplicate_groups(
-    docs: DataFrame,
-    shingle_words: int = 5,
-    threshold: float = 0.75,
-    class_limits: tuple[int, ...] = PrefixFilter.class_limits,
-    block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """A row per document: ``doc_id``, ``n_shingles`` and its group's least id, ``component_id``.
 
-    Words lie between ASCII white space, with A to Z in lower case. Two documents link if the
-    Jaccard similarity of their sets of shingles is at least ``threshold``, and a group is all that
-    links reach. No link is missed. Shingles are compared as 64-bit hashes.
+    A group is all the documents that links reach, and no link is missed. Shingles are compared as
+    64-bit hashes.
 
     A text shorter than a shingle is one shingle. A null or blank text has none and stays alone,
     and a long one is used whole. Every row is a document, even with a repeated or null id; a
     group of null ids only has a null ``component_id``. Other columns are ignored, and no rows give
-    no rows. ``class_limits`` and ``block_bytes`` divide the work and change no result.
+    no rows. ``block_bytes`` divides the work and changes no result.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and shingle_words at least 1.")
-    blocks = Blocks(ids_and_texts(docs), block_bytes)
-    prefixes = PrefixFilter(Fraction(threshold).limit_denominator(10**6), class_limits)
-    join = _Join(shingle_words, prefixes, Tally(blocks.count, short_keys=True))
-    counts = join.tally.answer(blocks.each(join.count_shingles, PARCELS))
-    ordered = blocks.each(join.order_sets, _SETS, counts)
-    sets = staged(ordered.withColumn("node", F.monotonically_increasing_id()))
-
-    linkable = sets.where("fingerprint IS NOT NULL")
-    same_in_all = [F.any_value(name).alias(name) for name in ("size", "tokens", "classes")]
-    least = [F.min(name).alias(name) for name in ("node", "doc_id")]
-    nodes = staged(linkable.groupBy("fingerprint").agg(*least, *same_in_all))
-
-    rooted = _with_roots(nodes.select("fingerprint", "node", "doc_id"), _link(nodes, join))
-    names = staged(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    named = rooted.join(names, "root").select("fingerprint", "component_id")
-    columns = ["doc_id", "size AS n_shingles"]
-    alone = sets.where("fingerprint IS NULL").selectExpr(*columns, "doc_id AS component_id")
-    return linkable.join(named, "fingerprint").selectExpr(*columns, "component_id").union(alone)
+    with temporary_tables(docs.sparkSession) as store:
+        members = _members(docs, similarity, block_bytes, store)
+        names = store(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
+        named = members.join(names, "root")
+        return staged(named.selectExpr("doc_id", "size AS n_shingles", "component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, with all its columns.
 
-    The smallest ``doc_id`` stays, and a null id only if the group has no other. Of rows that tie,
-    the first in the input stays, so repeated rows come out once. Rows without words all stay.
+    The smallest ``doc_id`` stays, and a null id only if the group has no other. A hash of the text
+    settles ties, and of rows with the same id and text any one stays. Texts without words link
+    with nothing, so they stay.
     """
-    row = F.monotonically_increasing_id()
-    rows = staged(carrying(docs, row=row))
-    numbered = rows.selectExpr("row AS doc_id", "carried.text")
-    groups = near_duplicate_groups(numbered, **settings).selectExpr("doc_id AS row", "component_id")
-    members = rows.select("row", "carried.doc_id").join(groups, "row")
-    first = F.expr("min(struct(doc_id IS NULL, doc_id, row)).row AS row")
-    return with_results(rows.join(members.groupBy("component_id").agg(first), "row", "left_semi"))
+    with temporary_tables(docs.sparkSession) as store:
+        first = F.expr("min(struct(doc_id IS NULL, struct(doc_id, text_hash) AS key)).key AS key")
+        kept = staged(_members(docs, similarity, BLOCK_BYTES, store).groupBy("root").agg(first))
+    key = F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)")
+    rows = carrying(docs, key=key).dropDuplicates(["key"])
+    return with_results(rows.join(kept, "key", "left_semi"))

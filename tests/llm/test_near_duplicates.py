@@ -10,7 +10,7 @@ import pytest
 
 from formguide.llm.arrays import mixed
 from formguide.llm.jobs import near_duplicates
-from formguide.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from formguide.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from formguide.llm.prefixes import PrefixFilter
 from tests.llm.support import given, in_any_order, odd_documents, prose, table
 from tests.support import given_tables
@@ -67,7 +67,7 @@ def test_frequent_tokens_are_indexed_only_in_combination():
     assert not set(frequent) & set(tokens) and len(frequent) < 200
 
 
-@pytest.mark.parametrize("options", [{}, {"class_limits": (2, 6), "block_bytes": 8000}])
+@pytest.mark.parametrize("options", [(), (Similarity(class_limits=(2, 6)), 8000)])
 def test_near_copies_chains_and_odd_rows(spark, as_if_large, options):
     rng, texts = random.Random(3), []
     for seed in range(12):
@@ -79,14 +79,14 @@ def test_near_copies_chains_and_odd_rows(spark, as_if_large, options):
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
     texts += ["One Two", "one\ttwo\n", "one two three", "É a", "é a"]
     docs = list(zip(rng.sample(range(900), len(texts)), texts)) + odd_documents()
-    found = near_duplicate_groups(table(spark, docs), **options).collect()
+    found = near_duplicate_groups(table(spark, docs), *options).collect()
     assert in_any_order(found) == in_any_order(brute_force(docs))
 
 
 def test_links_that_pass_no_central_document(spark):
     rng, words = random.Random(4), [f"w{number}" for number in range(26)]
     docs = [(doc_id, " ".join(rng.sample(words, rng.randint(8, 11)))) for doc_id in range(250)]
-    found = near_duplicate_groups(table(spark, docs), shingle_words=1, threshold=0.6).collect()
+    found = near_duplicate_groups(table(spark, docs), Similarity(1, 0.6)).collect()
     assert in_any_order(found) == in_any_order(brute_force(docs, 1, Fraction(3, 5)))
 
 
