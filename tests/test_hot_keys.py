@@ -85,7 +85,9 @@ def test_a_few_keys_narrow_a_table_without_shuffling_it(spark, skewed):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_too_many_keys_are_not_broadcast(spark, skewed):
-    assert key_filter(spark.range(5))(skewed) is skewed
+    narrowed = key_filter(spark.range(2, 7, 2))(skewed)
+    assert "Join" not in physical_plan(narrowed)
+    assert_same_rows(narrowed.toArrow(), skewed.where("id BETWEEN 2 AND 6").toArrow())
 
 
 @pytest.mark.parametrize("large", [False, True])
