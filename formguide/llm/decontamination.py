@@ -152,6 +152,8 @@ def find_benchmark_matches(
     under a null id. An empty benchmark matches nothing, and no documents give no rows. At most
     ``part_bytes`` of the benchmark, plus one item, are broadcast at a time.
     """
+    if window < 1:
+        raise ValueError("window must be at least 1.")
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
     size = items.selectExpr("zeroifnull(sum(octet_length(text)))").first()[0]

@@ -65,8 +65,8 @@ class TextModel:
     @classmethod
     def fit(cls, labelled: DataFrame, max_languages: int = 256) -> "TextModel":
         """Count every ``text`` that has a ``lang``. More than ``max_languages`` are an error."""
-        rows = labelled.where(~F.col("lang").isin("", UNDETERMINED)).select("lang", "text")
-        counted = rows.withColumn("text", F.col("text").cast("binary")).mapInArrow(
+        rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("binary"))
+        counted = rows.where(~F.col("lang").isin("", UNDETERMINED)).mapInArrow(
             _count_trigrams, "lang string, feature long, count long"
         )
         totals = staged(counted.groupBy("lang", "feature").agg(F.sum("count").alias("count")))

@@ -28,6 +28,7 @@ _USABLE = (
     "vec_id IS NOT NULL AND exists(vector, x -> x != 0)"
     " AND forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
 )
+_MIN_ROW_BLOCKS = 8
 _ESTIMATES_AT_ONCE = 1 << 20
 # Covers the rounding of estimates, which are single precision.
 _ROUNDING = 1e-5
@@ -144,20 +145,21 @@ class BitIndex:
         self.rows = staged(usable.mapInArrow(self._quantizer.encode, _CODES))
 
     def search(
-        self, queries: DataFrame, k: int = 5, sigmas: float = 3.0, block_values: int = 1 << 19
+        self, queries: DataFrame, k: int = 5, sigmas: float = 3.0, block_values: int = 1 << 21
     ) -> DataFrame:
         """Each usable query's ``k`` nearest rows: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         The score is the exact cosine. Ties go to the smaller id, and a query never finds its own
         id. It gets all candidates if there are fewer than ``k``, and no row if there are none.
         A neighbour is missed only if its estimate is over ``sigmas`` standard errors too low.
-        A block of either side has about ``block_values`` components.
+        A block of either side has up to about ``block_values`` components.
         """
         asked = staged(_usable(queries))
         query_blocks, row_blocks = (
             1 + side.selectExpr("zeroifnull(sum(dims))").first()[0] // block_values
             for side in (asked, self.rows)
         )
+        row_blocks = max(row_blocks, _MIN_ROW_BLOCKS)
 
         def tiles(side: DataFrame, own: str, own_count: int, other: str, other_count: int):
             placed = side.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
