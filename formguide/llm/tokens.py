@@ -1,5 +1,8 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
+import codecs
+import re
+import string
 import struct
 from collections.abc import Iterator
 from functools import partial
@@ -24,14 +27,18 @@ _REMEMBERED_WORDS = 750_000
 _PARTS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-_SYMBOLS = {byte: 256 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_HIDDEN = {byte: 256 + n for n, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+_SYMBOLS = "".join(chr(_HIDDEN.get(byte, byte)) for byte in range(256))
+
+# The commonest part, in UTF-8: a space and Latin-1 letters.
+_ONE_PART = re.compile(rb" (?:[A-Za-z]++|\xc3[^\x97\xb7])++")
 
 
 class _Encoder:
     """A byte-level BPE tokenizer that encodes each distinct word once.
 
-    Such a tokenizer never joins a visible character with the white space after it. Cut at those
-    places, a text therefore has the same ids as when it is whole.
+    Such a tokenizer never joins a visible character with the white space after it, nor a letter
+    with the punctuation after it. Cut at those places, a text has the same ids as when it is whole.
     """
 
     def __init__(self, definition: str):
@@ -39,14 +46,16 @@ class _Encoder:
         splitter = tokenizer.pre_tokenizer
         plain = isinstance(splitter, pre_tokenizers.ByteLevel) and not tokenizer.normalizer
         added = tokenizer.get_added_tokens_decoder().values()
-        spaced = any(token.rstrip or len(token.content.split()) != 1 for token in added)
-        if not plain or splitter.add_prefix_space or not splitter.use_regex or spaced:
-            raise ValueError("The tokenizer must be a byte-level BPE that splits at white space.")
+        tags = all(re.fullmatch(r"<\S+>", token.content) and not token.rstrip for token in added)
+        if not plain or splitter.add_prefix_space or not splitter.use_regex or not tags:
+            raise ValueError("The tokenizer must be a plain byte-level BPE with <tags> added.")
         tokenizer.no_truncation()
         tokenizer.no_padding()
         # Beyond the Latin blocks, two regex engines may disagree on what is a letter or a space.
         unusual = [r"[^\t\n -~\xc0-\u024f]", *(regex.escape(token.content) for token in added)]
         self._unusual, self._merge = regex.compile("|".join(unusual)), tokenizer.model.tokenize
+        in_added = "".join(token.content for token in added).encode()
+        self._marks = string.punctuation.encode().translate(None, in_added)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +63,7 @@ class _Encoder:
         blank = texts.among(b" \n\t")
         cut = np.zeros(len(blank) + 1, bool)
         cut[1:-1] = blank[1:] & texts.among(bytes(range(0x21, 0x7F)))[:-1]
+        cut[1:-1] |= texts.among(self._marks)[1:] & texts.among(string.ascii_letters.encode())[:-1]
         # No character of two bytes from U+00C0 on is white space.
         cut[2:-1] |= blank[2:] & texts.among(bytes(range(0xC3, 0xE0)))[:-2]
         cut[texts.offsets] = True
@@ -72,15 +82,18 @@ class _Encoder:
         return pa.array(found, pa.large_binary())
 
     def _ids(self, word: bytes) -> bytes:
-        text = word.decode(errors="replace")
-        if self._unusual.search(text):
+        # Most of a full call goes into tracking offsets, so plain words go to the model itself.
+        if _ONE_PART.fullmatch(word):
+            ids = self._merged(word)
+        elif self._unusual.search(text := word.decode(errors="replace")):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         else:
-            # Most of a full call goes into tracking offsets, so plain words go to the model itself.
-            parts = (part.encode().decode("latin-1") for part in _PARTS.findall(text))
-            ids = [token.id for part in parts for token in self._merge(part.translate(_SYMBOLS))]
+            ids = [each for part in _PARTS.findall(text) for each in self._merged(part.encode())]
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _merged(self, part: bytes) -> list[int]:
+        return [token.id for token in self._merge(codecs.charmap_decode(part, None, _SYMBOLS)[0])]
+
 
 def _cut(
     definition: Broadcast, capacity: int, end_id: int, batches: Iterator[pa.RecordBatch]
