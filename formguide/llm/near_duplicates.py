@@ -163,7 +163,8 @@ def _link(nodes: DataFrame, join: _Join, store: Store) -> DataFrame:
     """
 
     def connected(parents: DataFrame, pairs: DataFrame) -> DataFrame:
-        return stars(parents.union(_verified(pairs, nodes, join.prefixes.threshold)))
+        # Stored first, as a task with two Python steps would need two workers at once.
+        return stars(parents.union(store(_verified(pairs, nodes, join.prefixes.threshold))))
 
     signed = nodes.select("node", "size", "tokens", "classes").mapInArrow(join.sign, _ENTRIES)
     entries = store(signed).withColumn("root", F.col("node"))
