@@ -29,6 +29,7 @@ from formguide.runtime import Store, staged, temporary_tables
 
 _SETS = "doc_id long, text_hash long, size long, fingerprint binary, tokens binary, classes binary"
 _ENTRIES = "signature long, node long, size long, reach long"
+_AS_OTHER = "struct(node, size, reach, root) AS other"
 _CENTRE_PASSES = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -113,15 +114,42 @@ def _overlaps(these: pa.Array, those: pa.Array) -> pa.Array:
     return pa.array(map(overlap, these, those), pa.int64())
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose sets are similar enough."""
-    sets = nodes.select("node", "size", "tokens")
-    others = sets.toDF("other", "other_size", "other_tokens")
-    overlap = F.arrow_udf(_overlaps, "long")("tokens", "other_tokens")
-    part, whole = threshold.as_integer_ratio()
-    similar = overlap * (part + whole) >= (F.col("size") + F.col("other_size")) * part
-    paired = pairs.distinct().join(sets, "node").join(others, "other")
-    return paired.where(similar).select("node", "other")
+class _Graph:
+    """The stored tables of a join: ``sets`` by document, ``nodes``, and their ``entries``."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, block_bytes: int, store: Store):
+        hashed = ids_and_texts(docs, F.xxhash64("text").alias("text_hash"))
+        blocks = Blocks(hashed, block_bytes, store)
+        self._threshold = Fraction(similarity.threshold).limit_denominator(10**6)
+        prefixes = PrefixFilter(self._threshold, similarity.class_limits)
+        join = _Join(similarity.shingle_words, prefixes, Tally(blocks.count, short_keys=True))
+        counts = join.tally.answer(blocks.each(join.count_shingles, PARCELS))
+        ordered = blocks.each(join.order_sets, _SETS, counts)
+        self.sets = store(ordered.withColumn("node", F.monotonically_increasing_id()))
+
+        least = [F.min(name).alias(name) for name in ("node", "doc_id")]
+        same_in_all = [F.any_value(name).alias(name) for name in ("size", "tokens", "classes")]
+        equal_sets = self.sets.where("fingerprint IS NOT NULL").groupBy("fingerprint")
+        self.nodes = store(equal_sets.agg(*least, *same_in_all))
+        signed = self.nodes.drop("fingerprint", "doc_id").mapInArrow(join.sign, _ENTRIES)
+        self.entries = store(signed).withColumn("root", F.col("node"))
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """The pairs of ``node`` and ``other`` that are similar enough, with their ``jaccard``."""
+        sets = self.nodes.select("node", "size", "tokens")
+        others = sets.toDF("other", "other_size", "other_tokens")
+        part, whole = self._threshold.as_integer_ratio()
+        # Marked so that the optimizer does not copy the call into the filter and run it twice.
+        overlap = F.arrow_udf(_overlaps, "long").asNondeterministic()("tokens", "other_tokens")
+        return (
+            pairs.distinct()
+            .join(sets, "node")
+            .join(others, "other")
+            .withColumn("overlap", overlap)
+            .withColumn("either", F.expr("size + other_size - overlap"))
+            .where(f"overlap * {whole} >= either * {part}")
+            .selectExpr("node", "other", "overlap / either AS jaccard")
+        )
 
 
 def _candidates(entries_beside_others: DataFrame) -> DataFrame:
@@ -145,8 +173,7 @@ def _pairs_across_groups(entries: DataFrame, store: Store) -> DataFrame:
     groups = entries.groupBy("signature", "root").count()
     largest = groups.groupBy("signature").agg(F.expr("max(struct(count, root)).root AS largest"))
     outsiders = entries.join(store(largest), "signature").where("root != largest")
-    other = F.struct("node", "size", "reach", "root").alias("other")
-    others = store(outsiders.select("signature", "largest", other))
+    others = store(outsiders.selectExpr("signature", "largest", _AS_OTHER))
     once = "root = largest OR node < other.node"
     return _candidates(entries.join(others, "signature").where(once))
 
@@ -156,7 +183,7 @@ def _with_roots(rows: DataFrame, parents: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("parent", "node")).drop("parent")
 
 
-def _link(nodes: DataFrame, join: _Join, store: Store) -> DataFrame:
+def _link(graph: _Graph, store: Store) -> DataFrame:
     """Pairs of a node and the root of its group, for all nodes but the roots.
 
     Aggregates are stored before they are joined, so that adaptive execution splits hot keys.
@@ -164,10 +191,10 @@ def _link(nodes: DataFrame, join: _Join, store: Store) -> DataFrame:
 
     def connected(parents: DataFrame, pairs: DataFrame) -> DataFrame:
         # Stored first, as a task with two Python steps would need two workers at once.
-        return stars(parents.union(store(_verified(pairs, nodes, join.prefixes.threshold))))
+        links = store(graph.verified(pairs))
+        return stars(parents.union(links.drop("jaccard")))
 
-    signed = nodes.select("node", "size", "tokens", "classes").mapInArrow(join.sign, _ENTRIES)
-    entries = store(signed).withColumn("root", F.col("node"))
+    entries = graph.entries
     parents = entries.select("node", "root").limit(0)
     for centre_pass in range(_CENTRE_PASSES + 1):
         buckets = store(_open_buckets(entries))
@@ -177,29 +204,38 @@ def _link(nodes: DataFrame, join: _Join, store: Store) -> DataFrame:
         members = members.where("least_size <= reach AND size <= most_reach")
         if centre_pass < _CENTRE_PASSES:
             parents = connected(parents, _candidates(members))
-            rest = members.where("node != other.node").select(signed.columns)
+            rest = members.where("node != other.node").select(entries.columns)
             entries = store(_with_roots(rest, parents))
     return connected(parents, _pairs_across_groups(store(members.select(entries.columns)), store))
 
 
-def _members(docs: DataFrame, similarity: Similarity, block_bytes: int, store: Store) -> DataFrame:
+def _members(graph: _Graph, store: Store) -> DataFrame:
     """Each document's ``doc_id``, ``text_hash``, set ``size`` and the ``root`` of its group."""
-    blocks = Blocks(ids_and_texts(docs, F.xxhash64("text").alias("text_hash")), block_bytes, store)
-    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
-    prefixes = PrefixFilter(threshold, similarity.class_limits)
-    join = _Join(similarity.shingle_words, prefixes, Tally(blocks.count, short_keys=True))
-    counts = join.tally.answer(blocks.each(join.count_shingles, PARCELS))
-    ordered = blocks.each(join.order_sets, _SETS, counts)
-    sets = store(ordered.withColumn("node", F.monotonically_increasing_id()))
-
-    linkable = sets.where("fingerprint IS NOT NULL")
-    same_in_all = [F.any_value(name).alias(name) for name in ("size", "tokens", "classes")]
-    nodes = store(linkable.groupBy("fingerprint").agg(F.min("node").alias("node"), *same_in_all))
-    rooted = _with_roots(nodes.select("fingerprint", "node"), _link(nodes, join, store))
-
+    rooted = _with_roots(graph.nodes.select("fingerprint", "node"), _link(graph, store))
     columns = ["doc_id", "text_hash", "size"]
-    alone = sets.where("fingerprint IS NULL").select(*columns, "node")
-    return store(linkable.join(rooted, "fingerprint").select(*columns, "root").union(alone))
+    grouped = graph.sets.join(rooted, "fingerprint").select(*columns, "root")
+    return store(grouped.union(graph.sets.where("fingerprint IS NULL").select(*columns, "node")))
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The links themselves: ``doc_id``, a smaller or equal ``other_id``, and their ``jaccard``.
+
+    Documents with equal sets are each paired with the least id among them, which then stands for
+    them all. Every link between unequal sets is listed, so n near copies give up to n * n / 2 rows;
+    where only the groups matter, ``near_duplicate_groups`` avoids that. Rows without an id or
+    without words have no links, and repeated rows count once.
+    """
+    with temporary_tables(docs.sparkSession) as store:
+        graph = _Graph(docs.where("doc_id IS NOT NULL"), similarity, BLOCK_BYTES, store)
+        others = graph.entries.selectExpr("signature", _AS_OTHER)
+        pairs = _candidates(graph.entries.join(others, "signature").where("node < other.node"))
+        ids = graph.nodes.select("node", "doc_id", "fingerprint")
+        other_ids = ids.toDF("other", "other_id", "fingerprint")
+        links = graph.verified(pairs).join(ids, "node").join(other_ids, "other")
+        ends = [extreme("doc_id", "other_id") for extreme in (F.greatest, F.least)]
+        copies = graph.sets.join(other_ids, "fingerprint").where("doc_id != other_id")
+        exact = copies.selectExpr("doc_id", "other_id", "1D AS jaccard").distinct()
+        return staged(exact.union(links.select(*ends, "jaccard")))
 
 
 def near_duplicate_groups(
@@ -216,7 +252,7 @@ def near_duplicate_groups(
     no rows. ``block_bytes`` divides the work and changes no result.
     """
     with temporary_tables(docs.sparkSession) as store:
-        members = _members(docs, similarity, block_bytes, store)
+        members = _members(_Graph(docs, similarity, block_bytes, store), store)
         names = store(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
         named = members.join(names, "root")
         return staged(named.selectExpr("doc_id", "size AS n_shingles", "component_id"))
@@ -231,7 +267,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     with temporary_tables(docs.sparkSession) as store:
         first = F.expr("min(struct(doc_id IS NULL, struct(doc_id, text_hash) AS key)).key AS key")
-        kept = staged(_members(docs, similarity, BLOCK_BYTES, store).groupBy("root").agg(first))
+        members = _members(_Graph(docs, similarity, BLOCK_BYTES, store), store)
+        kept = staged(members.groupBy("root").agg(first))
     key = F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)")
     rows = carrying(docs, key=key).dropDuplicates(["key"])
     return with_results(rows.join(kept, "key", "left_semi"))

@@ -10,7 +10,12 @@ import pytest
 
 from formguide.llm.arrays import mixed
 from formguide.llm.jobs import near_duplicates
-from formguide.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from formguide.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from formguide.llm.prefixes import PrefixFilter
 from tests.llm.support import given, in_any_order, odd_documents, prose, table
 from tests.support import given_tables
@@ -90,6 +95,19 @@ def test_links_that_pass_no_central_document(spark):
     assert in_any_order(found) == in_any_order(brute_force(docs, 1, Fraction(3, 5)))
 
 
+def test_every_link_is_listed_once_and_copies_through_their_first(spark):
+    rng, words = random.Random(9), [f"w{number}" for number in range(44)]
+    sets = [frozenset(rng.sample(words, rng.randint(28, 38))) for _ in range(60)]
+    docs = [(doc_id, " ".join(each)) for doc_id, each in enumerate(sets + sets[:2])]
+    expected = [(60, 0, 1.0), (61, 1, 1.0)]
+    for (a, one), (b, other) in combinations(enumerate(sets), 2):
+        if 4 * len(one & other) >= 3 * len(one | other):
+            expected.append((b, a, len(one & other) / len(one | other)))
+    frame = table(spark, [*docs, docs[0], docs[60], (None, docs[0][1]), (70, None)])
+    found = similar_pairs(frame, Similarity(1, class_limits=(45, 49))).collect()
+    assert len(expected) > 50 and in_any_order(found) == in_any_order(expected)
+
+
 def test_exactly_three_quarters_is_a_link(spark):
     docs = [(1, "a b c d e f g h"), (2, "a b c d e f g"), (3, "a b c d e f")]
     found = near_duplicate_groups(table(spark, docs)).collect()
