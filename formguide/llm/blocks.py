@@ -23,22 +23,27 @@ from formguide.runtime import Store, staged
 
 PARCELS = "place long, parcel binary"
 
+_END_OF_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
+
 
 @dataclass(frozen=True)
 class Post:
     """Carries records of one type to the destinations in their field ``to``.
 
     There are about ``places`` senders and as many destinations. Beyond ``fan_out`` of them,
-    records travel through relays, so that parcels stay large however big the corpus is.
+    records travel through relays, so that parcels stay large however big the corpus is. Besides its
+    ``fields``, which are numbers, a record has ``text_bytes`` of ``text``.
     """
 
     fields: list[tuple]
     places: int
     fan_out: int = 2048
+    text_bytes: int = 0
 
     @property
     def _dtype(self) -> np.dtype:
-        return np.dtype([("to", np.int64), *self.fields])
+        text = [("text", np.uint8, (self.text_bytes,))] if self.text_bytes else []
+        return np.dtype([("to", np.int64), *self.fields, *text])
 
     def records(self, to: np.ndarray, **fields) -> np.ndarray:
         """Records with the given fields; any others are zero."""
@@ -56,18 +61,32 @@ class Post:
         order = np.argsort(stops, kind="stable")
         stops = stops[order]
         firsts = np.flatnonzero(opens_run(stops))
-        # Like bytes of all records are stored together, so unused high bytes cost nothing.
-        planes = records.take(order).view(np.uint8).reshape(-1, records.itemsize).T
-        compress = zstandard.ZstdCompressor(level=1).compress
-        parcels = [compress(planes[:, a:b].tobytes()) for a, b in pairwise([*firsts, len(stops)])]
+        rows = records.take(order).view(np.uint8).reshape(-1, records.itemsize)
+        compressor, head = zstandard.ZstdCompressor(level=1), records.itemsize - self.text_bytes
+
+        def wrapped(some: np.ndarray) -> bytes:
+            # Like bytes of all numbers lie together, so unused high bytes cost nothing. Text gets
+            # a code table of its own.
+            frame = compressor.compressobj(some.size)
+            numbers = frame.compress(some[:, :head].T.tobytes()) + frame.flush(_END_OF_BLOCK)
+            return numbers + frame.compress(some[:, head:].tobytes()) + frame.flush()
+
+        parcels = [wrapped(rows[first:end]) for first, end in pairwise([*firsts, len(stops)])]
         return pa.table({"place": stops[firsts], "parcel": pa.array(parcels, pa.binary())})
 
     def open(self, parcels: pa.Table) -> np.ndarray:
         """The records in some parcels."""
         width, decompress = self._dtype.itemsize, zstandard.ZstdDecompressor().decompress
+
+        def unwrapped(content: bytes) -> np.ndarray:
+            count, head = len(content) // width, width - self.text_bytes
+            data, rows = np.frombuffer(content, np.uint8), np.empty((count, width), np.uint8)
+            rows[:, :head] = data[: count * head].reshape(head, count).T
+            rows[:, head:] = data[count * head :].reshape(count, self.text_bytes)
+            return rows
+
         contents = [b"", *map(decompress, parcels["parcel"].to_pylist())]
-        rows = [np.frombuffer(planes, np.uint8).reshape(width, -1).T.copy() for planes in contents]
-        return np.concatenate(rows).ravel().view(self._dtype)
+        return np.concatenate([*map(unwrapped, contents)]).ravel().view(self._dtype)
 
     def deliver(self, sent: DataFrame) -> DataFrame:
         """Pass parcels through any relays, until their ``place`` is their destination."""
@@ -89,7 +108,7 @@ class Post:
 
 
 def _packed(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     for batch in batches:
         for rows in block_slices(batch["text"], block_bytes):
             sink = pa.BufferOutputStream()

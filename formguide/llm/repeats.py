@@ -26,6 +26,7 @@ from formguide.llm.frames import ids_and_texts
 from formguide.llm.suffix_sort import sort_suffixes
 from formguide.llm.tally import Tally
 from formguide.llm.texts import BLOCK_BYTES, Texts
+from formguide.runtime import staged, temporary_tables
 
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -84,8 +85,8 @@ class _Search:
 
     @property
     def to_buckets(self) -> Post:
-        text = ("text", np.uint8, (self.segment_bytes,))
-        return Post([*_SEGMENT, ("block", np.int64), text], 2 * self.blocks)
+        fields = [*_SEGMENT, ("block", np.int64)]
+        return Post(fields, 2 * self.blocks, text_bytes=self.segment_bytes)
 
     @property
     def to_blocks(self) -> Post:
@@ -229,7 +230,9 @@ def remove_repeats(
         raise ValueError("min_bytes must be from 8 to 256.")
     blocks = Blocks(ids_and_texts(docs), block_bytes)
     search = _Search(min_bytes, blocks.count, hot_anchor)
-    counts = search.tally.answer(blocks.each(search.count_anchors, PARCELS))
-    segments = blocks.each(search.send_segments, PARCELS, counts)
-    verdicts = search.to_buckets.gather(segments, search.sort_buckets)
-    return blocks.each(search.cut_texts, _RESULT, search.to_blocks.deliver(verdicts))
+    with temporary_tables(docs.sparkSession) as store:
+        counts = store(search.tally.answer(blocks.each(search.count_anchors, PARCELS)))
+        segments = blocks.each(search.send_segments, PARCELS, counts)
+        judged = search.to_buckets.gather(segments, search.sort_buckets)
+        verdicts = staged(search.to_blocks.deliver(judged))
+    return blocks.each(search.cut_texts, _RESULT, verdicts)
