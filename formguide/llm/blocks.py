@@ -23,6 +23,10 @@ from formguide.runtime import Store, staged
 
 PARCELS = "place long, parcel binary"
 
+# A task divides its records among so few parcels that each has those of this many bytes of text.
+_TEXT_PER_PARCEL = 2048
+_MIN_FAN_OUT = 4
+
 _END_OF_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
 
 
@@ -30,14 +34,14 @@ _END_OF_BLOCK = zstandard.COMPRESSOBJ_FLUSH_BLOCK
 class Post:
     """Carries records of one type to the destinations in their field ``to``.
 
-    There are about ``places`` senders and as many destinations. Beyond ``fan_out`` of them,
-    records travel through relays, so that parcels stay large however big the corpus is. Besides its
-    ``fields``, which are numbers, a record has ``text_bytes`` of ``text``.
+    Besides its ``fields``, which are numbers, a record has ``text_bytes`` of ``text``. By default
+    records go straight there. If the ``places`` that send and receive are more than ``fan_out``,
+    they travel through relays, so that parcels stay large however big the corpus is.
     """
 
     fields: list[tuple]
-    places: int
-    fan_out: int = 2048
+    places: int = 1
+    fan_out: int = 1
     text_bytes: int = 0
 
     @property
@@ -88,19 +92,21 @@ class Post:
         contents = [b"", *map(decompress, parcels["parcel"].to_pylist())]
         return np.concatenate([*map(unwrapped, contents)]).ravel().view(self._dtype)
 
-    def deliver(self, sent: DataFrame) -> DataFrame:
-        """Pass parcels through any relays, until their ``place`` is their destination."""
+    def deliver(self, sent: DataFrame, combine: Callable = np.asarray) -> DataFrame:
+        """Pass parcels on until their ``place`` is their destination. Relays may ``combine``."""
+
+        def relay(hop: int, place: int, records: np.ndarray) -> pa.Table:
+            return self.send(place, combine(records), hop)
+
         hop = 1
         while self.fan_out**hop < self.places:
             hop += 1
-            sent = self._at_each_place(sent, partial(self.send, hop=hop), PARCELS)
+            sent = self.gather(sent, partial(relay, hop))
         return sent
 
-    def gather(self, sent: DataFrame, work: Callable, schema: str = PARCELS) -> DataFrame:
-        """The rows that ``work`` makes of each destination and all its records."""
-        return self._at_each_place(self.deliver(sent), work, schema)
+    def gather(self, parcels: DataFrame, work: Callable, schema: str = PARCELS) -> DataFrame:
+        """The rows that ``work`` makes of each place and all the records that have reached it."""
 
-    def _at_each_place(self, parcels: DataFrame, work: Callable, schema: str) -> DataFrame:
         def apply(key: tuple, arrived: pa.Table) -> pa.Table:
             return work(key[0].as_py(), self.open(arrived))
 
@@ -134,6 +140,7 @@ class Blocks:
         blocks = docs.mapInArrow(partial(_packed, block_bytes), "rows binary")
         self.table = store(blocks.withColumn("block", F.monotonically_increasing_id()))
         self.count = max(1, self.table.count())
+        self.fan_out = max(_MIN_FAN_OUT, block_bytes // _TEXT_PER_PARCEL)
 
     def each(self, work: Callable[..., pa.Table], schema: str, *mail: DataFrame) -> DataFrame:
         """Call ``work`` with each block's number, its rows and its parcels from each ``mail``."""

@@ -122,7 +122,7 @@ def cross_entropy_difference(
     labelled = ids_and_texts(docs, is_target.eqNullSafe(True).alias("is_target"))
     with temporary_tables(docs.sparkSession) as store:
         blocks = Blocks(labelled, block_bytes, store)
-        tally = Tally(blocks.count, subsets=1)
+        tally = Tally(blocks, subsets=1)
         models = _Models(order, min_count, smoothing, tally)
 
         words = store(blocks.each(models.count_words, PARCELS))

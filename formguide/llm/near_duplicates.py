@@ -122,7 +122,7 @@ class _Graph:
         blocks = Blocks(hashed, block_bytes, store)
         self._threshold = Fraction(similarity.threshold).limit_denominator(10**6)
         prefixes = PrefixFilter(self._threshold, similarity.class_limits)
-        join = _Join(similarity.shingle_words, prefixes, Tally(blocks.count, short_keys=True))
+        join = _Join(similarity.shingle_words, prefixes, Tally(blocks, short_keys=True))
         counts = join.tally.answer(blocks.each(join.count_shingles, PARCELS))
         ordered = blocks.each(join.order_sets, _SETS, counts)
         self.sets = store(ordered.withColumn("node", F.monotonically_increasing_id()))

@@ -13,8 +13,6 @@ one *segment* of text.
 The windows of a frequent anchor go by their own hashes instead, so that no bucket grows large.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -63,34 +61,18 @@ def _earliest(
     return earliest
 
 
-@dataclass(frozen=True)
 class _Search:
     """The four steps, each as the work of one task."""
 
-    length: int
-    blocks: int
-    hot_anchor: int
-
-    @property
-    def anchor_bytes(self) -> int:
-        return 8 * max(1, self.length // 16)
-
-    @property
-    def segment_bytes(self) -> int:
-        return 2 * self.length - self.anchor_bytes
-
-    @property
-    def tally(self) -> Tally:
-        return Tally(self.blocks, short_keys=True)
-
-    @property
-    def to_buckets(self) -> Post:
-        fields = [*_SEGMENT, ("block", np.int64)]
-        return Post(fields, 2 * self.blocks, text_bytes=self.segment_bytes)
-
-    @property
-    def to_blocks(self) -> Post:
-        return Post(_VERDICT, 2 * self.blocks)
+    def __init__(self, length: int, blocks: Blocks, hot_anchor: int):
+        self.length, self.hot_anchor = length, hot_anchor
+        self.anchor_bytes = 8 * max(1, length // 16)
+        self.segment_bytes = 2 * length - self.anchor_bytes
+        self.tally = Tally(blocks, short_keys=True)
+        # Segments overlap, so they can take more room than their text and get more destinations.
+        routes = 2 * blocks.count, blocks.fan_out
+        self.to_buckets = Post([*_SEGMENT, ("block", np.int64)], *routes, self.segment_bytes)
+        self.to_blocks = Post(_VERDICT, *routes)
 
     def _leads(self, data: bytes) -> np.ndarray:
         """The place of the anchor in the window at each byte; the leftmost if hashes tie."""
@@ -163,6 +145,16 @@ class _Search:
         sent["text"] *= np.arange(self.segment_bytes, dtype=np.int16) < lengths[:, None]
         return self.to_buckets.send(block, sent)
 
+    def settle_on_the_way(self, passing: np.ndarray) -> np.ndarray:
+        """At a relay, settle copies from different blocks, and divert them from their bucket."""
+        is_open = np.flatnonzero(passing["fate"] == _OPEN)
+        data, starts = passing["text"].ravel(), is_open * self.segment_bytes
+        copied = is_open[self._settle(data, starts, passing[is_open]) == _REPEATED]
+        onward = np.unique(passing["to"])
+        passing["to"][copied] = onward[mixed(passing["block"][copied]) % len(onward)]
+        passing["fate"][copied], passing["text"][copied] = _REPEATED, 0
+        return passing
+
     def sort_buckets(self, place: int, arrived: np.ndarray) -> pa.Table:
         segments = arrived.compress(arrived["fate"] == _OPEN)
         data, starts = segments["text"].ravel(), np.arange(len(segments)) * self.segment_bytes
@@ -229,10 +221,11 @@ def remove_repeats(
     if not 8 <= min_bytes <= 256:
         raise ValueError("min_bytes must be from 8 to 256.")
     blocks = Blocks(ids_and_texts(docs), block_bytes)
-    search = _Search(min_bytes, blocks.count, hot_anchor)
+    search = _Search(min_bytes, blocks, hot_anchor)
     with temporary_tables(docs.sparkSession) as store:
         counts = store(search.tally.answer(blocks.each(search.count_anchors, PARCELS)))
         segments = blocks.each(search.send_segments, PARCELS, counts)
-        judged = search.to_buckets.gather(segments, search.sort_buckets)
+        arrived = search.to_buckets.deliver(segments, search.settle_on_the_way)
+        judged = search.to_buckets.gather(arrived, search.sort_buckets)
         verdicts = staged(search.to_blocks.deliver(judged))
     return blocks.each(search.cut_texts, _RESULT, verdicts)

@@ -1,19 +1,31 @@
 """Telling every block of documents how often its keys occur in the whole corpus.
 
-A block sends each of its distinct keys once, so a key's share of a task is bounded by the number
-of blocks however frequent it is. Nothing is collected or broadcast.
+A block sends each of its distinct keys once, to the task that adds up that range of keys. Where
+blocks are many, such a task serves only one *district* of them, and asks the level above as a block
+would. A task thus meets a key a bounded number of times, however frequent it is, and nothing is
+collected or broadcast.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from formguide.llm.blocks import Post
+from formguide.llm.arrays import mixed
+from formguide.llm.blocks import PARCELS, Blocks, Post
 
 # A short key has this many bits beyond those that choose its destination.
 _SHORT_KEY_BITS = 28
 
 
+def _added_up(asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, each record's place among them, and their summed counts."""
+    distinct, index = np.unique(asked["key"], return_inverse=True)
+    sums = [np.bincount(index, column) for column in asked["counts"].T]
+    return distinct, index, np.column_stack(sums).astype(np.int64)
+
+
 class Tally:
     """Corpus-wide counts of 64-bit hashes, in three steps: ``ask``, ``answer`` and ``totals``.
 
@@ -22,54 +34,82 @@ class Tally:
     a counter, which halves the shuffle: a count may then be too high, but alike in all blocks.
     """
 
-    def __init__(self, blocks: int, subsets: int = 0, short_keys: bool = False):
-        counts = ("counts", np.int64, (1 + subsets,))
-        asked = [("key", np.uint64), ("block", np.int64), ("index", np.uint32), counts]
-        self._questions = Post(asked, blocks)
-        self._answers = Post([("index", np.uint32), counts], blocks)
-        self._bits = min(64, _SHORT_KEY_BITS + blocks.bit_length()) if short_keys else 64
-
-    def _count(self, keys: np.ndarray, masks: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        distinct, index = np.unique(keys >> np.uint64(64 - self._bits), return_inverse=True)
-        chosen = [index, *(index[mask] for mask in masks)]
-        counts = [np.bincount(each, minlength=len(distinct)) for each in chosen]
-        return distinct, index, np.column_stack(counts)
+    def __init__(self, blocks: Blocks, subsets: int = 0, short_keys: bool = False):
+        answer = [("index", np.uint32), ("counts", np.int64, (1 + subsets,))]
+        self._questions = Post([("key", np.uint64), ("sender", np.int64), *answer])
+        self._answers = Post(answer)
+        self._blocks, self._fan_out = blocks.count, blocks.fan_out
+        self._bits = min(64, _SHORT_KEY_BITS + blocks.count.bit_length()) if short_keys else 64
 
     def ask(self, block: int, keys: np.ndarray, *masks: np.ndarray) -> pa.Table:
         """A block's own counts, as parcels."""
         distinct, _, counts = self._count(keys, masks)
-        to = (distinct * (self._questions.places / 2**self._bits)).astype(np.int64)
-        index = np.arange(len(distinct))
-        records = self._questions.records(to, key=distinct, block=block, index=index, counts=counts)
-        return self._questions.send(block, records)
-
-    def answer(self, asked: DataFrame) -> DataFrame:
-        """Parcels for each block with the totals of its keys that other blocks have too."""
-        return self._answers.deliver(self._questions.gather(asked, self._add_up))
-
-    def _add_up(self, place: int, asked: np.ndarray) -> pa.Table:
-        _, index, blocks = np.unique(asked["key"], return_inverse=True, return_counts=True)
-        shared = np.flatnonzero(blocks[index] > 1)
-        sums = np.column_stack([np.bincount(index, column) for column in asked["counts"].T])
-        answers = self._answers.records(
-            asked["block"][shared], index=asked["index"][shared], counts=sums[index[shared]]
-        )
-        return self._answers.send(place, answers)
+        return self._ask_level(1, block, int(mixed(np.array([block]))[0]), distinct, counts)
+
+    def answer(self, asked: DataFrame, level: int = 1) -> DataFrame:
+        """Parcels for each sender with the totals of its keys that others have too."""
+        if self._key_ranges(level) == self._blocks:
+            return self._questions.gather(asked, self._reply)
+
+        def reply(key: tuple, questions: pa.Table, answers: pa.Table) -> pa.Table:
+            return self._reply(key[0].as_py(), self._questions.open(questions), answers)
+
+        above = self.answer(self._questions.gather(asked, partial(self._pass_up, level)), level + 1)
+        # Fresh column identities, as the answers themselves come from these questions.
+        waiting = asked.toDF(*asked.columns).groupBy("place")
+        return waiting.cogroup(above.groupBy("place")).applyInArrow(reply, PARCELS)
 
     def totals(self, answers: pa.Table, keys: np.ndarray, *masks: np.ndarray) -> np.ndarray:
         """For each of ``keys``, a row with its count in the corpus and in each subset."""
         _, index, counts = self._count(keys, masks)
-        answered = self._answers.open(answers)
-        counts[answered["index"]] = answered["counts"]
+        self._take_over(counts, answers)
         return counts.take(index, axis=0)
 
-    def frequent_keys(self, asked: DataFrame, at_least: int) -> int:
+    def frequent_keys(self, asked: DataFrame, at_least: int, level: int = 1) -> int:
         """The number of keys that occur ``at_least`` times in the last subset."""
+        if self._key_ranges(level) < self._blocks:
+            passed_up = self._questions.gather(asked, partial(self._pass_up, level))
+            return self.frequent_keys(passed_up, at_least, level + 1)
 
         def count(_: int, records: np.ndarray) -> pa.Table:
-            _, index = np.unique(records["key"], return_inverse=True)
-            sums = np.bincount(index, records["counts"][:, -1])
-            return pa.table({"keys": [np.count_nonzero(sums >= at_least)]})
+            return pa.table({"keys": [np.count_nonzero(_added_up(records)[2][:, -1] >= at_least)]})
 
         counts = self._questions.gather(asked, count, "keys long")
         return counts.selectExpr("zeroifnull(sum(keys))").first()[0]
+
+    def _key_ranges(self, level: int) -> int:
+        return min(self._blocks, self._fan_out**level)
+
+    def _count(self, keys: np.ndarray, masks: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        distinct, index = np.unique(keys >> np.uint64(64 - self._bits), return_inverse=True)
+        chosen = [index, *(index[mask] for mask in masks)]
+        counts = [np.bincount(each, minlength=len(distinct)) for each in chosen]
+        return distinct, index, np.column_stack(counts)
+
+    def _ask_level(
+        self, level: int, sender: int, district: int, keys: np.ndarray, counts: np.ndarray
+    ) -> pa.Table:
+        ranges = self._key_ranges(level)
+        first = district % -(-self._blocks // ranges) * ranges
+        to = first + np.minimum(keys * (ranges / 2**self._bits), ranges - 1).astype(np.int64)
+        index = np.arange(len(keys))
+        records = self._questions.records(to, key=keys, sender=sender, index=index, counts=counts)
+        return self._questions.send(sender, records)
+
+    def _pass_up(self, level: int, place: int, asked: np.ndarray) -> pa.Table:
+        keys, _, sums = _added_up(asked)
+        return self._ask_level(level + 1, place, place // self._key_ranges(level), keys, sums)
+
+    def _reply(self, place: int, asked: np.ndarray, answers: pa.Table | None = None) -> pa.Table:
+        _, index, sums = _added_up(asked)
+        if answers is not None:
+            self._take_over(sums, answers)
+        news = np.flatnonzero(sums[index, 0] > asked["counts"][:, 0])
+        replies = self._answers.records(
+            asked["sender"][news], index=asked["index"][news], counts=sums[index[news]]
+        )
+        return self._answers.send(place, replies)
+
+    def _take_over(self, counts: np.ndarray, answers: pa.Table) -> None:
+        answered = self._answers.open(answers)
+        counts[answered["index"]] = answered["counts"]
