@@ -13,6 +13,9 @@ one *segment* of text.
 The windows of a frequent anchor go by their own hashes instead, so that no bucket grows large.
 """
 
+# Evaluated annotations would ship ``Blocks``, and the storage code behind it, with every task.
+from __future__ import annotations
+
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
@@ -35,6 +38,7 @@ _SEGMENT = [*_VERDICT, ("anchor", np.uint64), ("lead", np.int16), ("doc_id", np.
 _REPEATED, _OPEN = -1, -2
 
 _WINDOWS_AT_ONCE = 1 << 15
+_SEGMENTS_AT_ONCE = 1 << 17
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -134,9 +138,14 @@ class _Search:
             singles["fate"] = self._settle(data, starts, singles)
             segments = np.concatenate([segments.compress(~hot), singles])
 
+        # A text that repeats a short pattern has a segment for every few bytes.
+        lots = np.array_split(segments, 1 + len(segments) // _SEGMENTS_AT_ONCE)
+        return pa.concat_tables(self._wrap(block, data, lot) for lot in lots)
+
+    def _wrap(self, block: int, data: np.ndarray, segments: np.ndarray) -> pa.Table:
         # Settled segments only ride along to the last step: together, and without their text.
-        is_open = segments["fate"] == _OPEN
-        routes = np.where(is_open, segments["anchor"], mixed(np.array([block])))
+        is_open, anywhere = segments["fate"] == _OPEN, segments["start"][:1] + np.int64(block)
+        routes = np.where(is_open, segments["anchor"], mixed(anywhere))
         fields = {name: segments[name] for name in segments.dtype.names}
         sent = self.to_buckets.records(routes % self.to_buckets.places, block=block, **fields)
         sent["anchor"] = routes >> np.uint64(32)

@@ -6,6 +6,9 @@ would. A task thus meets a key a bounded number of times, however frequent it is
 collected or broadcast.
 """
 
+# Evaluated annotations would ship ``Blocks``, and the storage code behind it, with every task.
+from __future__ import annotations
+
 from functools import partial
 
 import numpy as np

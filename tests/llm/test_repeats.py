@@ -84,7 +84,7 @@ def test_copies_passages_and_odd_rows(spark, options):
         return " ".join(part[rng.randrange(30) :] for part in parts)
 
     docs = [(doc_id, patchwork(doc_id)) for doc_id in rng.sample(range(100, 900), 150)]
-    docs += [(950, "a" * 3000), (951, "b" + "a" * 70_000), (952, "abc" * 500), (953, "cab" * 40)]
+    docs += [(950, "a" * 3000), (951, "b" + "a" * 140_000), (952, "abc" * 500), (953, "cab" * 40)]
     assert_as_brute_force(spark, docs + odd_documents(), 50, **options)
 
 
