@@ -125,9 +125,10 @@ def cross_entropy_difference(
         tally = Tally(blocks, subsets=1)
         models = _Models(order, min_count, smoothing, tally)
 
-        words = store(blocks.each(models.count_words, PARCELS))
-        vocabulary = tally.frequent_keys(words, min_count) + len([_BOUNDARY, _UNKNOWN])
-        word_counts = store(tally.answer(words))
+        with temporary_tables(docs.sparkSession) as store_briefly:
+            words = store_briefly(blocks.each(models.count_words, PARCELS))
+            vocabulary = tally.frequent_keys(words, min_count) + len([_BOUNDARY, _UNKNOWN])
+            word_counts = store(tally.answer(words))
         gram_counts = store(tally.answer(blocks.each(models.count_grams, PARCELS, word_counts)))
         score = partial(models.score, vocabulary)
         losses = staged(blocks.each(score, _SCORES, word_counts, gram_counts))
