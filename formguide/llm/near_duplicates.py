@@ -4,7 +4,8 @@ Documents with equal shingle sets become one *node*. Nodes that share a signatur
 ``PrefixFilter`` form a *bucket*, and candidate pairs from the buckets are verified on their whole
 sets. A pair that is already connected needs no verifying, which keeps a large group of near copies
 linear: a bucket's members are first compared with its most central one, and only what is still
-apart after that is compared across groups.
+apart after that is compared across groups. A node meets the members of a large group only if all
+their tokens together could give it enough overlap.
 """
 
 from collections.abc import Iterator
@@ -31,6 +32,8 @@ _SETS = "doc_id long, text_hash long, size long, fingerprint binary, tokens bina
 _ENTRIES = "signature long, node long, size long, reach long"
 _AS_OTHER = "struct(node, size, reach, root) AS other"
 _CENTRE_PASSES = 2
+# From this many nodes on, pooling a group's tokens costs less than meeting its members one by one.
+_LARGE_GROUP = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -114,6 +117,12 @@ def _overlaps(these: pa.Array, those: pa.Array) -> pa.Array:
     return pa.array(map(overlap, these, those), pa.int64())
 
 
+def _listed(tokens: pa.Array) -> pa.Array:
+    sets = Texts.of(tokens)
+    values = np.frombuffer(sets.data, np.int64)
+    return pa.ListArray.from_arrays(np.int32(sets.offsets // values.itemsize), values)
+
+
 class _Graph:
     """The stored tables of a join: ``sets`` by document, ``nodes``, and their ``entries``."""
 
@@ -151,6 +160,23 @@ class _Graph:
             .selectExpr("node", "other", "overlap / either AS jaccard")
         )
 
+    def reach_into(self, visits: DataFrame, members: DataFrame, store: Store) -> DataFrame:
+        """For each ``node`` and ``group`` of ``visits``, the largest member that could be similar.
+
+        A node shares no more tokens with one of the ``members`` than with all of them together.
+        """
+
+        def by_token(rows: DataFrame) -> DataFrame:
+            token = F.explode(F.arrow_udf(_listed, "array<long>")("tokens")).alias("token")
+            sets = rows.select("node", "group").distinct().join(self.nodes, "node")
+            return sets.select("node", "group", "size", token)
+
+        pooled = store(by_token(members).select("group", "token").distinct())
+        shared = by_token(visits).join(pooled, ["group", "token"]).groupBy("node", "group", "size")
+        part, whole = self._threshold.as_integer_ratio()
+        largest = F.expr(f"count(*) * {part + whole} DIV {part} - size AS pooled_reach")
+        return store(shared.agg(largest).drop("size"))
+
 
 def _candidates(entries_beside_others: DataFrame) -> DataFrame:
     in_reach = "size <= other.reach AND other.size <= reach AND root != other.root"
@@ -168,7 +194,7 @@ def _open_buckets(entries: DataFrame) -> DataFrame:
     return buckets.where("is_open AND least_size <= most_reach").drop("is_open")
 
 
-def _pairs_across_groups(entries: DataFrame, store: Store) -> DataFrame:
+def _pairs_among_small_groups(entries: DataFrame, store: Store) -> DataFrame:
     """Candidates between a bucket's groups. Its largest group is never paired with itself."""
     groups = entries.groupBy("signature", "root").count()
     largest = groups.groupBy("signature").agg(F.expr("max(struct(count, root)).root AS largest"))
@@ -178,6 +204,40 @@ def _pairs_across_groups(entries: DataFrame, store: Store) -> DataFrame:
     return _candidates(entries.join(others, "signature").where(once))
 
 
+def _pairs_with_large_groups(graph: _Graph, entries: DataFrame, store: Store) -> DataFrame:
+    """Candidates between each entry and the groups in its bucket that have more ``weight``.
+
+    An entry first meets such a group as a whole, so two large groups that are merely alike cost
+    the sum of their sizes and not the product.
+    """
+    inside = entries.where("weight > 0").withColumn("group", F.col("root"))
+    groups = inside.groupBy("signature", "group").agg(
+        F.expr("max(struct(weight, root)) AS standing"),
+        F.expr("min(size) AS least_size"),
+        F.expr("max(reach) AS most_reach"),
+    )
+    is_visit = "struct(weight, root) < standing AND least_size <= reach AND size <= most_reach"
+    visits = store(entries.join(store(groups), "signature").where(is_visit))
+    admitted = (
+        visits.join(graph.reach_into(visits, inside, store), ["node", "group"])
+        .withColumn("reach", F.least("reach", "pooled_reach"))
+        .where("least_size <= reach")
+    )
+    others = inside.selectExpr("signature", "group", _AS_OTHER)
+    return _candidates(admitted.join(others, ["signature", "group"]))
+
+
+def _pairs_across_groups(graph: _Graph, entries: DataFrame, store: Store) -> DataFrame:
+    """Every pair of nodes from two groups that shares a bucket and may be similar."""
+    weights = entries.groupBy("root").agg(F.count_distinct("node").alias("weight"))
+    large = store(weights.where(F.col("weight") >= _LARGE_GROUP))
+    if large.isEmpty():
+        return _pairs_among_small_groups(entries, store)
+    weighed = entries.join(large, "root", "left").fillna({"weight": 0})
+    among_small = _pairs_among_small_groups(weighed.where("weight = 0"), store)
+    return among_small.union(_pairs_with_large_groups(graph, weighed, store))
+
+
 def _with_roots(rows: DataFrame, parents: DataFrame) -> DataFrame:
     joined = rows.join(parents.toDF("node", "parent"), "node", "left")
     return joined.withColumn("root", F.coalesce("parent", "node")).drop("parent")
@@ -206,7 +266,8 @@ def _link(graph: _Graph, store: Store) -> DataFrame:
             parents = connected(parents, _candidates(members))
             rest = members.where("node != other.node").select(entries.columns)
             entries = store(_with_roots(rest, parents))
-    return connected(parents, _pairs_across_groups(store(members.select(entries.columns)), store))
+    undecided = store(members.select(entries.columns))
+    return connected(parents, _pairs_across_groups(graph, undecided, store))
 
 
 def _members(graph: _Graph, store: Store) -> DataFrame:

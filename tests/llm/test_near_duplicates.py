@@ -12,6 +12,7 @@ from formguide.llm.arrays import mixed
 from formguide.llm.jobs import near_duplicates
 from formguide.llm.near_duplicates import (
     Similarity,
+    _Graph,
     drop_near_duplicates,
     near_duplicate_groups,
     similar_pairs,
@@ -88,13 +89,34 @@ def test_near_copies_chains_and_odd_rows(spark, as_if_large, options):
     assert in_any_order(found) == in_any_order(brute_force(docs))
 
 
-def test_links_that_pass_no_central_document(spark):
+@pytest.mark.parametrize("large_group", [1, 2, 64])
+def test_links_that_pass_no_central_document(spark, monkeypatch, large_group):
+    monkeypatch.setattr("formguide.llm.near_duplicates._LARGE_GROUP", large_group)
     rng, words = random.Random(4), [f"w{number}" for number in range(26)]
     docs = [(doc_id, " ".join(rng.sample(words, rng.randint(8, 11)))) for doc_id in range(250)]
     found = near_duplicate_groups(table(spark, docs), Similarity(1, 0.6)).collect()
     assert in_any_order(found) == in_any_order(brute_force(docs, 1, Fraction(3, 5)))
 
 
+def test_large_groups_that_just_fail_to_link_are_not_compared_pair_by_pair(spark, monkeypatch):
+    verified, compared = _Graph.verified, []
+
+    def counting(graph, pairs):
+        compared.append(pairs.distinct().count())
+        return verified(graph, pairs)
+
+    monkeypatch.setattr(_Graph, "verified", counting)
+    shared, *own = ([f"{part}{n}" for n in range(size)] for part, size in zip("sab", (80, 15, 15)))
+    texts = [[*shared, *own[n % 2], f"edit{n}"] for n in range(300)]
+    # The words that tell the two groups apart are the most frequent, so no prefix holds them.
+    texts += [own[0] + own[1]] * 300
+    docs = [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)]
+    found = near_duplicate_groups(table(spark, docs), Similarity(1)).collect()
+    assert in_any_order(found) == in_any_order(brute_force(docs, 1))
+    assert {row.component_id for row in found} == {0, 1, 300}
+    assert sum(compared) < 5 * 300
+
+
 def test_every_link_is_listed_once_and_copies_through_their_first(spark):
     rng, words = random.Random(9), [f"w{number}" for number in range(44)]
     sets = [frozenset(rng.sample(words, rng.randint(28, 38))) for _ in range(60)]
