@@ -19,11 +19,12 @@ from formguide.llm.arrays import mixed
 from formguide.llm.blocks import PARCELS, Blocks
 from formguide.llm.frames import ids_and_texts
 from formguide.llm.tally import Tally
-from formguide.llm.texts import BLOCK_BYTES, NON_ALPHANUMERIC, Texts
+from formguide.llm.texts import BLOCK_BYTES, WHITE_SPACE, Texts
 from formguide.runtime import staged, temporary_tables
 
 _SCORES = "doc_id long, n_words long, target_loss double, background_loss double"
 _BOUNDARY, _UNKNOWN = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b"</s>", b"<unk>"))
+_SEPARATORS = WHITE_SPACE + b".,;:"
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class _Models:
 
     @staticmethod
     def _words(rows: pa.RecordBatch):
-        words = Texts.of(rows["text"]).words(NON_ALPHANUMERIC)
+        words = Texts.of(rows["text"]).words(_SEPARATORS)
         return words, words.hashes(), rows["is_target"].to_numpy(zero_copy_only=False)
 
     def count_words(self, block: int, rows: pa.RecordBatch) -> pa.Table:
@@ -113,6 +114,9 @@ def cross_entropy_difference(
     counts are scaled down to the target's size. A document's own counts are left out of both
     models when it is scored, so being a target earns it nothing.
 
+    Words lie between white space and the marks ``.,;:``, with A to Z in lower case. Other symbols
+    stay in their word, so markup and noise that the targets lack count against a text.
+
     A null text, or one without words, has null losses, and a long one is scored whole. Every row
     counts and is scored, even with a repeated or null id. A null ``is_target`` is false. Without
     targets all words are unknown. Other columns are ignored, and no rows give no rows.

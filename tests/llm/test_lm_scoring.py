@@ -15,7 +15,7 @@ from tests.support import given_tables
 
 
 def brute_force(docs, is_target, order, smoothing):
-    texts = [re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()) for _, text in docs]
+    texts = [re.findall(rb"[^\s.,;:]+", (text or "").encode().lower()) for _, text in docs]
     seen = Counter(word for words, chosen in zip(texts, is_target) if chosen for word in words)
     vocabulary = {word for word, count in seen.items() if count >= 2}
     grams = []
@@ -77,6 +77,25 @@ def test_unlabelled_documents_in_the_targets_language_score_lower(spark):
     assert np.mean(alike[:, None] < unlike) > 0.98
 
 
+def test_held_out_good_documents_score_lower_than_junk(spark):
+    docs, labels = (
+        spark.read.parquet(f"{given_tables('sf0.1')}/{name}.parquet")
+        for name in ("documents", "labels")
+    )
+    is_target = F.expr("quality = 1 AND doc_id % 2 = 0")
+    scores = cross_entropy_difference(docs.join(labels, "doc_id", "left"), is_target)
+    held_out = scores.join(labels, "doc_id").where("doc_id % 2 = 1").collect()
+    junk, good = (np.array([row.score for row in held_out if row.quality == q]) for q in (0, 1))
+    assert np.mean(good[:, None] < junk) > 0.85
+
+
+def test_symbols_stay_in_words_and_clause_marks_do_not(spark):
+    docs = [(1, "Go on, go on."), (2, "go; on:go on"), (3, "go## on | go!! on"), (4, "., ;")]
+    rows = cross_entropy_difference(table(spark, docs), F.col("doc_id") == 1).collect()
+    assert rounded(rows) == rounded(brute_force(docs, [True, False, False, False], 2, 1000.0))
+    assert sorted(row[:2] for row in rows) == [(1, 4), (2, 4), (3, 5), (4, 0)]
+
+
 def test_the_job_scores_every_given_document(spark):
     rows = target_likeness(spark, given_tables("sf0.001")).collect()
     assert sorted(row[:1] for row in rows) == sorted(given("documents", "doc_id"))
