@@ -34,6 +34,24 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values among unsigned 64-bit integers, sorted, and each one's place in them.
+
+    Sorting values is much faster than sorting places, so each place rides in its value's low bits.
+    A stable sort then mends the few values that differ only there, in close to linear time.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    high = hashes << np.uint64(64 - int(hashes.max(initial=1)).bit_length()) & ~low
+    order = (np.sort(high | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    opens, places = opens_run(ordered), np.empty(len(hashes), np.int64)
+    places[order] = np.cumsum(opens) - 1
+    return ordered[opens], places
+
+
 def merged_spans(
     owners: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formguide.llm.arrays import mixed
+from formguide.llm.arrays import distinct_hashes, mixed
 from formguide.llm.blocks import PARCELS, Blocks
 from formguide.llm.frames import ids_and_texts
 from formguide.llm.tally import Tally
@@ -77,8 +77,8 @@ class _Models:
         scale = max(1, totals[0][0, 1]) / np.maximum(1, totals[0][0])
 
         def in_other_documents(n: int) -> np.ndarray:
-            _, index, own = np.unique(grams[n] + documents, return_inverse=True, return_counts=True)
-            return (totals[n] - own[index, None] * counted_in) * scale
+            _, index = distinct_hashes(grams[n] + documents)
+            return (totals[n] - np.bincount(index)[index, None] * counted_in) * scale
 
         seen = in_other_documents(1)
         openings = seen[ends - 1]

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from formguide.llm.arrays import mixed
+from formguide.llm.arrays import distinct_hashes, mixed
 from formguide.llm.blocks import PARCELS, Blocks, Post
 
 # A short key has this many bits beyond those that choose its destination.
@@ -24,7 +24,7 @@ _SHORT_KEY_BITS = 28
 
 def _added_up(asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys, each record's place among them, and their summed counts."""
-    distinct, index = np.unique(asked["key"], return_inverse=True)
+    distinct, index = distinct_hashes(asked["key"])
     sums = [np.bincount(index, column) for column in asked["counts"].T]
     return distinct, index, np.column_stack(sums).astype(np.int64)
 
@@ -84,7 +84,7 @@ class Tally:
         return min(self._blocks, self._fan_out**level)
 
     def _count(self, keys: np.ndarray, masks: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        distinct, index = np.unique(keys >> np.uint64(64 - self._bits), return_inverse=True)
+        distinct, index = distinct_hashes(keys >> np.uint64(64 - self._bits))
         chosen = [index, *(index[mask] for mask in masks)]
         counts = [np.bincount(each, minlength=len(distinct)) for each in chosen]
         return distinct, index, np.column_stack(counts)
