@@ -9,6 +9,7 @@ their tokens together could give it enough overlap.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -16,7 +17,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.llm.arrays import mixed, offsets_of, opens_run, ranges
@@ -31,6 +32,7 @@ from formguide.runtime import Store, staged, temporary_tables
 _SETS = "doc_id long, text_hash long, size long, fingerprint binary, tokens binary, classes binary"
 _ENTRIES = "signature long, node long, size long, reach long"
 _AS_OTHER = "struct(node, size, reach, root) AS other"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CENTRE_PASSES = 2
 # From this many nodes on, pooling a group's tokens costs less than meeting its members one by one.
 _LARGE_GROUP = 64
@@ -117,10 +119,15 @@ def _overlaps(these: pa.Array, those: pa.Array) -> pa.Array:
     return pa.array(map(overlap, these, those), pa.int64())
 
 
-def _listed(tokens: pa.Array) -> pa.Array:
-    sets = Texts.of(tokens)
-    values = np.frombuffer(sets.data, np.int64)
-    return pa.ListArray.from_arrays(np.int32(sets.offsets // values.itemsize), values)
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python a block's worth of bytes at a time, as an executor holds a batch many times."""
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
 
 
 class _Graph:
@@ -167,7 +174,7 @@ class _Graph:
         """
 
         def by_token(rows: DataFrame) -> DataFrame:
-            token = F.explode(F.arrow_udf(_listed, "array<long>")("tokens")).alias("token")
+            token = F.expr("explode(regexp_extract_all(hex(tokens), '.{16}', 0)) AS token")
             sets = rows.select("node", "group").distinct().join(self.nodes, "node")
             return sets.select("node", "group", "size", token)
 
@@ -251,7 +258,8 @@ def _link(graph: _Graph, store: Store) -> DataFrame:
 
     def connected(parents: DataFrame, pairs: DataFrame) -> DataFrame:
         # Stored first, as a task with two Python steps would need two workers at once.
-        links = store(graph.verified(pairs))
+        with _small_batches(pairs.sparkSession):
+            links = store(graph.verified(pairs))
         return stars(parents.union(links.drop("jaccard")))
 
     entries = graph.entries
