@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formguide.llm.frames import carrying, with_results
-from formguide.llm.texts import Texts, block_slices, per_text
+from formguide.llm.texts import Texts, block_slices, per_text, small_batches
 from formguide.operators.skew import Lookup, lookup_join
 from formguide.runtime import checkpoint, staged
 
@@ -69,7 +69,8 @@ class TextModel:
         counted = rows.where(~F.col("lang").isin("", UNDETERMINED)).mapInArrow(
             _count_trigrams, "lang string, feature long, count long"
         )
-        totals = staged(counted.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
+        with small_batches(labelled.sparkSession):
+            totals = staged(counted.groupBy("lang", "feature").agg(F.sum("count").alias("count")))
         if totals.select("lang").distinct().count() > max_languages:
             raise ValueError(f"The labels name more than {max_languages} languages.")
         table = totals.toArrow()
@@ -165,7 +166,8 @@ def identify_languages(
     fits = per_text(F.col("text"), lambda: partial(_log_likelihoods, shared.value), "array<double>")
     origin = _origin(*(F.lit("") if clue is None else clue for clue in (address, declared)))
     votes = _shares(F.transform("votes", lambda fit: F.exp(fit)))
-    voted = checkpoint(carrying(docs, keep, votes=fits, **origin).withColumn("votes", votes))
+    with small_batches(docs.sparkSession):
+        voted = checkpoint(carrying(docs, keep, votes=fits, **origin).withColumn("votes", votes))
 
     names, count = F.lit(model.languages), len(model.languages)
     rows, prior = _with_group_votes(voted, count), F.array_repeat(F.lit(1 / count), count)

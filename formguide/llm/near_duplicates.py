@@ -9,7 +9,6 @@ their tokens together could give it enough overlap.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -17,7 +16,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formguide.llm.arrays import mixed, offsets_of, opens_run, ranges
@@ -25,14 +24,13 @@ from formguide.llm.blocks import PARCELS, Blocks
 from formguide.llm.frames import carrying, ids_and_texts, with_results
 from formguide.llm.prefixes import PrefixFilter
 from formguide.llm.tally import Tally
-from formguide.llm.texts import BLOCK_BYTES, WHITE_SPACE, Texts
+from formguide.llm.texts import BLOCK_BYTES, WHITE_SPACE, Texts, small_batches
 from formguide.operators.components import stars
 from formguide.runtime import Store, staged, temporary_tables
 
 _SETS = "doc_id long, text_hash long, size long, fingerprint binary, tokens binary, classes binary"
 _ENTRIES = "signature long, node long, size long, reach long"
 _AS_OTHER = "struct(node, size, reach, root) AS other"
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CENTRE_PASSES = 2
 # From this many nodes on, pooling a group's tokens costs less than meeting its members one by one.
 _LARGE_GROUP = 64
@@ -119,17 +117,6 @@ def _overlaps(these: pa.Array, those: pa.Array) -> pa.Array:
     return pa.array(map(overlap, these, those), pa.int64())
 
 
-@contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
-    """Hand Python a block's worth of bytes at a time, as an executor holds a batch many times."""
-    before = spark.conf.get(_BATCH_BYTES)
-    spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
-    try:
-        yield
-    finally:
-        spark.conf.set(_BATCH_BYTES, before)
-
-
 class _Graph:
     """The stored tables of a join: ``sets`` by document, ``nodes``, and their ``entries``."""
 
@@ -258,7 +245,7 @@ def _link(graph: _Graph, store: Store) -> DataFrame:
 
     def connected(parents: DataFrame, pairs: DataFrame) -> DataFrame:
         # Stored first, as a task with two Python steps would need two workers at once.
-        with _small_batches(pairs.sparkSession):
+        with small_batches(pairs.sparkSession):
             links = store(graph.verified(pairs))
         return stars(parents.union(links.drop("jaccard")))
 

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formguide.llm.frames import carrying, with_results
+from formguide.llm.texts import small_batches
 from formguide.runtime import checkpoint
 
 _SEALED_PER_PASS = 0.25
+_PIECES_PER_BATCH = 1000
 
 
 def sum_of_squares(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -75,15 +77,19 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, group_pieces: int = 20_
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(
         F.raise_error(f"The length of a piece must be from 1 to {capacity}.")
     )
-    rows = checkpoint(carrying(pieces, length=length, row=F.monotonically_increasing_id()))
+    with small_batches(pieces.sparkSession):
+        rows = checkpoint(carrying(pieces, length=length, row=F.monotonically_increasing_id()))
     partial = rows.where(F.col("length") < capacity)
     full = rows.where(F.col("length") == capacity).selectExpr("carried", "row AS first", "0L AS at")
 
     def pack(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("row", "ascending")])
-        openers, offsets = pack_group(group["length"].to_numpy(), capacity)
-        columns = [group["carried"], group["row"].take(openers), offsets]
-        return pa.table(columns, ["carried", "first", "at"])
+        # The pieces stay in their order, as sorting them would copy all their token ids.
+        lengths, numbers = group["length"].to_numpy(), group["row"].to_numpy()
+        order = np.lexsort((numbers, -lengths))
+        openers, offsets = pack_group(lengths[order], capacity)[:, np.argsort(order)]
+        placed = pa.table({"carried": group["carried"], "first": numbers[order][openers]})
+        placed = placed.append_column("at", pa.array(offsets))
+        return pa.Table.from_batches(placed.to_batches(_PIECES_PER_BATCH))
 
     groups = 1 + partial.count() // group_pieces
     grouped = partial.withColumn("group", F.pmod(F.xxhash64("row"), F.lit(groups))).groupBy("group")

@@ -1,6 +1,7 @@
 """A task's view of a few megabytes of documents: their UTF-8 bytes and their words."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -8,13 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.llm.arrays import offsets_of, opens_run
 
 # A task works on about this much text at a time, or on one document if that is longer.
 BLOCK_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The bytes that separate words: ASCII white space, or all of ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -104,6 +106,17 @@ def block_slices(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice
     return [slice(first, end) for first, end in pairwise([*firsts, len(column)])]
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand Python a block's worth of bytes at a time, as an executor holds a batch many times."""
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
+
 def per_text(text: Column, make_kernel: Callable[[], Callable], data_type: str) -> Column:
     """A column that a kernel from ``Texts`` to an Arrow array computes, a block at a time.
 
