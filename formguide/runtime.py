@@ -3,10 +3,12 @@
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -32,6 +34,12 @@ _STAGE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
 }
 
+_swept_folder: ContextVar[str | None] = ContextVar("swept_folder", default=None)
+
+# Per session and setting, the value that each of its present holders found, oldest first.
+_held_settings: dict[tuple[SparkSession, str], list[str | None]] = {}
+_held_settings_lock = threading.Lock()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -57,6 +65,8 @@ def scratch_dir(spark: SparkSession) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    if _swept_folder.get():
+        return staged(rows)
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
@@ -70,9 +80,47 @@ def _stage(folder: str, rows: DataFrame, *partition_by: str) -> DataFrame:
 def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet, so that readers skip unused columns and rows.
 
-    Spark can clean up a checkpoint that is no longer used, but a staged table stays.
+    Spark can clean up a checkpoint that is no longer used, but a staged table stays unless it is
+    written under ``sweeping``.
+    """
+    return _stage(_swept_folder.get() or _shared_folder(rows.sparkSession), rows, *partition_by)
+
+
+@contextmanager
+def sweeping(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, all that was staged or checkpointed inside it.
+
+    Put it around a job that writes its result elsewhere. Checkpoints are Parquet tables meanwhile,
+    so they keep their rows but not their partitions.
+    """
+    with files.temporary_folder(spark, _shared_folder(spark)) as folder:
+        token = _swept_folder.set(folder)
+        try:
+            yield
+        finally:
+            _swept_folder.reset(token)
+
+
+@contextmanager
+def held_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Tune the session for a ``with`` block, in a way that changes no result.
+
+    Jobs that run side by side may hold the same setting. The last to finish puts it back.
     """
-    return _stage(_shared_folder(rows.sparkSession), rows, *partition_by)
+    with _held_settings_lock:
+        _held_settings.setdefault((spark, name), []).append(spark.conf.get(name, None))
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _held_settings_lock:
+            before = _held_settings[spark, name].pop()
+            if not _held_settings[spark, name]:
+                del _held_settings[spark, name]
+            if before is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, before)
 
 
 @contextmanager
@@ -82,13 +130,16 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     Each step's shuffle files are freed as soon as it is done. Whatever is to outlast the block must
     be stored by ``checkpoint`` or ``staged`` itself.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with files.temporary_folder(spark, _shared_folder(spark)) as folder:
-            yield partial(_stage, folder)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    with (
+        held_setting(spark, _SHUFFLE_CLEANUP, "true"),
+        files.temporary_folder(spark, _shared_folder(spark)) as folder,
+    ):
+        yield partial(_stage, folder)
+
+
+def lasting_tables(spark: SparkSession) -> Store:
+    """A ``staged`` whose tables outlast any ``sweeping`` that starts after this call."""
+    return partial(_stage, _swept_folder.get() or _shared_folder(spark))
 
 
 @contextmanager
@@ -123,7 +174,8 @@ def concurrently(
     Results keep the order of ``actions``. A failure cancels the actions not yet started.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         try:
             return [future.result() for future in futures]
         finally:

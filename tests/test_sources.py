@@ -1,13 +1,22 @@
 """Reading tables in each format, and publishing releases."""
 
 import json
+import threading
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from formguide.plans.features import feature_table
-from formguide.runtime import checkpoint, concurrently, scratch_dir, staged, temporary_tables
+from formguide.runtime import (
+    checkpoint,
+    concurrently,
+    lasting_tables,
+    scratch_dir,
+    staged,
+    sweeping,
+    temporary_tables,
+)
 from formguide.settings import CSV_ROWS_ARE_LINES
 from formguide.sources.csv_files import read_csv, write_csv
 from formguide.sources.files import exists
@@ -166,6 +175,37 @@ def test_temporary_tables_are_removed_and_what_was_made_from_them_stays(spark):
     assert sorted(row.id for row in kept.where("parity = 1").collect()) == [1, 3]
 
 
+def test_sweeping_removes_what_any_thread_of_the_job_stored(spark):
+    before, keep = staged(spark.range(2)), lasting_tables(spark)
+    with sweeping(spark):
+        inside = [staged(before), *concurrently(spark, [lambda: checkpoint(before)])]
+        result = keep(inside[0].union(inside[1]))
+    paths = [rows.inputFiles() for rows in inside]
+    assert all(paths) and not any(exists(spark, path) for some in paths for path in some)
+    assert (before.count(), result.count()) == (2, 4)
+
+
+def test_jobs_that_overlap_leave_the_settings_as_they_were(spark):
+    before, during = spark.conf.getAll, []
+    first_in, second_in, first_out = (threading.Event() for _ in range(3))
+
+    def first() -> None:
+        with temporary_tables(spark):
+            first_in.set()
+            second_in.wait(30)
+        first_out.set()
+
+    def second() -> None:
+        first_in.wait(30)
+        with temporary_tables(spark):
+            second_in.set()
+            first_out.wait(30)
+            during.append(spark.conf.getAll)
+
+    concurrently(spark, [first, second])
+    assert during != [before] and spark.conf.getAll == before
+
+
 def test_concurrent_actions_keep_their_order_and_pass_on_failures(spark):
     assert concurrently(spark, [spark.range(size).count for size in (3, 1, 2)]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
