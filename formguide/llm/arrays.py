@@ -34,6 +34,13 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
+def leading(count: int, groups: np.ndarray, *order: np.ndarray) -> np.ndarray:
+    """The places of each group's first ``count`` rows by the columns ``order``, group by group."""
+    ranked = np.lexsort((*reversed(order), groups))
+    groups = groups[ranked]
+    return ranked[np.arange(len(ranked)) - np.searchsorted(groups, groups) < count]
+
+
 def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values among unsigned 64-bit integers, sorted, and each one's place in them.
 

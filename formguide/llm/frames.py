@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formguide.runtime import checkpoint
+
 
 def ids_and_texts(docs: DataFrame, *more: Column) -> DataFrame:
     """The two columns that identify and hold a document, with the text as UTF-8 bytes."""
@@ -25,3 +27,13 @@ def with_results(rows: DataFrame, **results: Column) -> DataFrame:
         *(F.col("carried").getField(name).alias(name) for name in names),
         *(column.alias(name) for name, column in results.items()),
     )
+
+
+def one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """The least row of each non-null ``key``. Unless one repeats, only the keys are shuffled."""
+    repeated = checkpoint(rows.groupBy(key).count().where("count > 1").select(key))
+    if repeated.isEmpty():
+        return rows
+    rivals = rows.join(repeated, key, "left_semi")
+    least = rivals.groupBy(key).agg(F.min(F.struct("*")).alias("row"))
+    return rows.join(repeated, key, "left_anti").unionByName(least.select("row.*"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings``."""
+    """A table such as ``pages``, ``benchmark``, ``labels``, ``embeddings`` or ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -1,7 +1,7 @@
 """A task's view of a few megabytes of documents: their UTF-8 bytes and their words."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.llm.arrays import offsets_of, opens_run
+from formguide.runtime import held_setting
 
 # A task works on about this much text at a time, or on one document if that is longer.
 BLOCK_BYTES = 4 << 20
@@ -106,15 +107,9 @@ def block_slices(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice
     return [slice(first, end) for first, end in pairwise([*firsts, len(column)])]
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Hand Python a block's worth of bytes at a time, as an executor holds a batch many times."""
-    before = spark.conf.get(_BATCH_BYTES)
-    spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
-    try:
-        yield
-    finally:
-        spark.conf.set(_BATCH_BYTES, before)
+    return held_setting(spark, _BATCH_BYTES, str(BLOCK_BYTES))
 
 
 def per_text(text: Column, make_kernel: Callable[[], Callable], data_type: str) -> Column:

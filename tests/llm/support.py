@@ -60,3 +60,40 @@ def given(name: str, *columns: str, scale: str = "sf0.001") -> list[tuple]:
 def in_any_order(rows: Iterable) -> list[tuple]:
     """Rows as tuples in a fixed order, even if they hold nulls."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def chat_table(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    """A table of conversation ids, turns, roles and texts, with extra columns of clashing names."""
+    types = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()}
+    turns = pa.Table.from_pylist([dict(zip(types, row)) for row in rows], pa.schema(types))
+    clashing = ("conversation", "position", "part", "fault", "step", "edit", "odd.name")
+    frame = spark.createDataFrame(turns).coalesce(3)
+    return frame.withColumns({name: F.lit(name) for name in clashing})
+
+
+def by_conversation(rows: Iterable[tuple]) -> dict[int | None, list[tuple]]:
+    """Each conversation's turn numbers, roles and texts in order, with null strings as empty."""
+    conversations = {}
+    for conv_id, turn, role, text in rows:
+        conversations.setdefault(conv_id, []).append((turn, role or "", text or ""))
+    for turns in conversations.values():
+        turns.sort(key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))
+    return conversations
+
+
+def odd_turns() -> list[tuple]:
+    """Nulls in every column, tied and repeated rows, unknown roles, and blank and long texts."""
+    return [
+        (None, 0, "user", "Who am I?"),
+        (None, 1, "assistant", None),
+        (901, None, "assistant", "First, without a number."),
+        (901, None, None, "No role."),
+        (901, 4, "user", "Tie b."),
+        (901, 4, "user", "Tie a."),
+        (901, 4, "user", "Tie a."),
+        (901, 9, "tool", "😀 \x00 done.\n"),
+        (902, -(2**61), "system", " \t\n"),
+        (902, 2**61, "", ""),
+        (903, 0, "user", prose(905, 60_000)),
+        (903, 1, "assistant", prose(906, 60_000) + "?"),
+    ]
