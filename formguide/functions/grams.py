@@ -1,4 +1,4 @@
-"""Character grams, and how many of them two names must share to reach a similarity score."""
+"""Character grams, and the similarity score that two names can reach with those they share."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,22 +15,17 @@ def grams(name: str, size: int) -> Column:
 def gram_mask(name: str, size: int) -> Column:
     """A 64-bit digest of a name's grams. A clear bit proves that a gram is absent."""
     # Code points give each ASCII letter a bit of its own, which a hash would not.
-    position = F.ascii if size == 1 else F.hash
+    position = "ascii(gram)" if size == 1 else "hash(gram)"
+    set_bit = f"(mask, gram) -> mask | shiftleft(1L, {position})"
+    return F.call_function("aggregate", grams(name, size), F.expr("0L"), F.expr(set_bit))
 
-    def set_bit(mask: Column, gram: Column) -> Column:
-        return mask.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), position(gram)))
 
-    return F.aggregate(grams(name, size), F.expr("0L"), set_bit)
+def best_possible(shorter: str, size: str | int, shared: str | int) -> str:
+    """SQL for the highest score of two names that share at most ``shared`` grams of one size.
 
-
-def sure_grams(shorter: Column, size: Column | int, min_score: str) -> Column:
-    """How many grams two names share at the least if they reach ``min_score``.
-
-    ``shorter`` is the length of the shorter name. The score demands a number of matched
-    characters, and allows only so many misses for each. Every miss can split a run of matches,
-    and a run holds ``size - 1`` fewer grams than characters. A result below 1 promises nothing.
+    ``shorter`` is the length of the shorter name. Every character that is not matched can split a
+    run of matches, and a run holds ``size - 1`` fewer grams than characters. That limits the
+    matched characters, and the score is highest if the frame shows nothing but them.
     """
-    ratio = F.expr(f"greatest({min_score} / 100 - {_SLACK}, {_SLACK})")
-    matched = F.ceil(shorter * ratio / (2 - ratio))
-    runs = matched * (2 / ratio - 2) + 1
-    return F.ceil(matched - (size - 1) * runs)
+    matched = f"({shared} + ({size} - 1) * ({shorter} + 1)) / {size}"
+    return f"200 - 200 * {shorter} / ({shorter} + {matched}) + {_SLACK}D"

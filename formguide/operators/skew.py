@@ -5,6 +5,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from formguide.runtime import checkpoint, shuffle_partitions
 from formguide.settings import max_broadcast_bytes, min_hot_key_rows
@@ -31,13 +32,21 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
 
 
 def _fits_broadcast(table: DataFrame) -> Column:
-    """The aggregate that measures a table of scalars and lists of numbers against the limit.
+    """The aggregate that measures a table of scalars and lists against the limit.
 
     Spark's own estimate goes by file size, and can be far too low.
     """
-    texts = [f"octet_length({name})" for name, kind in table.dtypes if kind == "string"]
-    lists = [f"8 * array_size({name})" for name, kind in table.dtypes if kind.startswith("array")]
-    varying = [f"zeroifnull({size})" for size in texts + lists]
+    sizes = [f"octet_length({name})" for name, kind in table.dtypes if kind == "string"]
+    for field in table.schema:
+        if isinstance(field.dataType, ArrayType):
+            element = field.dataType.elementType
+            if isinstance(element, StructType):
+                sizes.append(f"{_BYTES_PER_FIELD * len(element)}L * array_size({field.name})")
+                texts = (part.name for part in element if isinstance(part.dataType, StringType))
+                sizes += [f"octet_length(array_join({field.name}.{text}, ''))" for text in texts]
+            else:
+                sizes.append(f"8L * array_size({field.name})")
+    varying = [f"zeroifnull({size})" for size in sizes]
     row_size = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *varying])
     return F.expr(f"zeroifnull(sum({row_size}))") <= max_broadcast_bytes(table.sparkSession)
 
@@ -62,7 +71,7 @@ def key_filter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 
 class Lookup:
-    """A flat table with one row per key, ready to be joined to rows whose keys may be skewed.
+    """A table with one row per key, ready to be joined to rows whose keys may be skewed.
 
     The table is measured, and broadcast if it is small. Otherwise the rows of hot keys are
     salted over all partitions, and the table's rows for those keys copied to each. Adaptive

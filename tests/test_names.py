@@ -1,14 +1,18 @@
 """Name matching against a search of all pairs, and what the name jobs publish."""
 
 import random
+from itertools import product
 
 import pytest
 
+from formguide.functions.grams import best_possible
+from formguide.operators import fuzzy
 from formguide.operators.components import connected_names
 from formguide.operators.fuzzy import close_spellings, closest_spellings, likely_spellings
 from formguide.operators.name_keys import key_hits
 from formguide.operators.names import name_table, triage_guesses
 from formguide.plans import names
+from formguide.runtime import checkpoint
 from formguide.sources.json_files import read_alias_json
 from formguide.sources.releases import latest_release, new_release
 from formguide.sources.tables import read_table
@@ -51,6 +55,20 @@ def lookalikes(request) -> tuple[set, set, dict]:
     return ours, theirs, {our: brute_force.best_spelling(our, theirs) for our in ours}
 
 
+@pytest.fixture
+def scored(monkeypatch) -> list[list]:
+    """For each round of a search, the pairs that it scored."""
+    with_similarity, rounds = fuzzy.with_similarity, []
+
+    def recording(pairs, *columns):
+        pairs = checkpoint(pairs)
+        rounds.append(pairs.select(*columns).collect())
+        return with_similarity(pairs, *columns)
+
+    monkeypatch.setattr(fuzzy, "with_similarity", recording)
+    return rounds
+
+
 def test_the_closest_spelling_is_the_best_of_all(spark, lookalikes):
     ours, theirs, best = lookalikes
     assert guesses(closest_spellings(table_of(spark, ours, theirs))) == best
@@ -63,6 +81,51 @@ def test_no_close_spelling_is_missed(spark, lookalikes, min_score):
     assert guesses(close_spellings(table_of(spark, ours, theirs), min_score)) == close
 
 
+def test_full_scores_are_found_without_scoring_a_pair(spark, lookalikes, scored):
+    ours, theirs, best = lookalikes
+    full = {name: found if found[1] == 100 else (None, None) for name, found in best.items()}
+    assert guesses(fuzzy.containing_spellings(table_of(spark, ours, theirs))) == full
+    assert scored == []
+
+
+def test_merging_the_dictionary_scores_no_pair(spark, awkward_dir, scored):
+    assert names.alias_dictionary_merge(spark, awkward_dir).where("status = 'added'").count() > 0
+    assert scored == []
+
+
+def test_no_pair_scores_more_than_its_shared_grams_allow(spark):
+    dice = random.Random(5)
+    words = ["".join(dice.choices("abc", k=dice.randint(1, 11))) for _ in range(40)]
+    rows = [
+        (len(short), size, shared, brute_force.similarity(short, long))
+        for short, long, size in product(words, words, (1, 2, 3))
+        for shared in [sum(short[i : i + size] in long for i in range(len(short) - size + 1))]
+        if len(short) < len(long)
+    ]
+    pairs = spark.createDataFrame(rows, "shorter int, size int, shared int, score double")
+    assert pairs.where(f"score > {best_possible('shorter', 'size', 'shared')}").isEmpty()
+
+
+def test_a_name_retires_in_the_first_round_that_its_best_reaches(spark, scored):
+    theirs = ["Wolverhampton", "Sunderland", "Millwall", "Q"]
+    ours = {"Wolverhanpton": 1, "Sonderlund": 2, "Mylxwall": 2, "Sxxxxxxxxd": 3}
+    closest_spellings(table_of(spark, [*ours, "FC Millwall"], theirs))
+    last_round = {row.name: number for number, rows in enumerate(scored, 1) for row in rows}
+    assert last_round == ours
+
+
+def test_the_share_of_pairs_scored_falls_as_the_names_grow(spark, scored):
+    def share(scale: str) -> float:
+        matches = read_table(spark, given_tables(scale), "stored_matches")
+        table = name_table(matches, squad=read_table(spark, given_tables(scale), "squad_ratings"))
+        scored.clear()
+        closest_spellings(table)
+        pairs = table.where("theirs").count() * table.where("NOT theirs").count()
+        return sum(map(len, scored)) / pairs
+
+    assert share("sf0.1") < min(0.1, share("sf0.01") / 2)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_word_that_all_names_share_loses_no_spelling(spark):
     theirs = [f"{number:04d} Town" for number in range(1200)]
