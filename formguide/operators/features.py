@@ -1,7 +1,6 @@
 """Match-day ratings and the 24 model features."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +9,10 @@ from formguide.config import FEATURES
 from formguide.functions.outcomes import is_played, match_result
 from formguide.operators import form
 from formguide.operators.asof import asof_join
-from formguide.operators.imputation import fill_ratings
+from formguide.operators.imputation import CHANGES, LEVELS, both_sides, fill_ratings
 from formguide.operators.sides import SIDE_KEY, attach_sides, team_entries
-from formguide.operators.skew import Lookup
 
-_SIDE_MEASURES = ("elo", "squad_rating", "squad_delta", *form.MEASURES)
+SIDE_MEASURES = (*LEVELS, *CHANGES, *form.MEASURES)
 
 
 def keep_seasons(matches: DataFrame, seasons: Sequence[str]) -> DataFrame:
@@ -51,8 +49,8 @@ def with_ratings(matches: DataFrame, *ratings: DataFrame, ids_only: bool = False
     return attach_sides(matches, entries, rating_measures(ratings), ids_only)
 
 
-def _finish(measured: DataFrame, match_columns: Sequence[str]) -> DataFrame:
-    filled = fill_ratings(measured.withColumn("dataset", dataset_name()), partition_by=["dataset"])
+def feature_rows(filled: DataFrame, match_columns: Sequence[str]) -> DataFrame:
+    """The finished rows of matches that have a ``dataset``, filled ratings, and form and rest."""
     return form.settle_form(filled).select(
         *(c for c in match_columns if c not in FEATURES),
         *FEATURES,
@@ -61,57 +59,31 @@ def _finish(measured: DataFrame, match_columns: Sequence[str]) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class TeamHistories:
-    """All that a side's ratings, form and rest depend on. Each row belongs to one ``team``."""
-
-    entries: DataFrame
-    elo: DataFrame
-    squads: DataFrame
-
-    @classmethod
-    def of(cls, matches: DataFrame, elo: DataFrame, squads: DataFrame) -> "TeamHistories":
-        """From matches, and ``elo`` and ``squads`` with one row per team and day."""
-        return cls(form.form_entries(matches), elo.select("team", "valid_from", "elo"), squads)
-
-    def sides(self, rule: form.FormRule) -> DataFrame:
-        """Each side's measures. Both lookups, form and rest share one shuffle and sort by team."""
-        return asof_join(
-            self.entries,
-            [self.elo, self.squads],
-            key="team",
-            time="match_date",
-            tiebreak=SIDE_KEY,
-            step=rule,
-            depth=rule.window,
-            kinds=rule.kinds,
-        ).select("team", *SIDE_KEY, *_SIDE_MEASURES)
-
-    def digests(self) -> DataFrame:
-        """Per team, a ``digest`` that changes with any of its rows. Only digests are shuffled."""
+def without_fills(features: DataFrame, match_columns: Sequence[str]) -> DataFrame:
+    """Back from feature rows to both sides' measures, with missing ratings as nulls again."""
+    ratings = (F.expr(f"if({c}_missing, NULL, {c}) AS {c}") for c in both_sides(LEVELS + CHANGES))
+    return features.select(*match_columns, *ratings, *both_sides(form.MEASURES))
 
-        def hashed(rows: DataFrame) -> DataFrame:
-            # A hash passes over nulls, so it must be told where they stand.
-            values = [*rows.columns, *map(F.isnull, rows.columns)]
-            return rows.select("team", F.xxhash64(*values).alias("digest"))
 
-        pooled = hashed(self.entries).union(hashed(self.elo)).union(hashed(self.squads))
-        return pooled.groupBy("team").agg(F.bit_xor("digest").alias("digest"))
-
-    def updated_sides(self, rule: form.FormRule, earlier: DataFrame, teams: DataFrame) -> DataFrame:
-        """The ``earlier`` sides, with those of the distinct ``teams`` worked out afresh."""
-        changed = Lookup(teams.select("team", F.lit(True).alias("changed")), ["team"])
-
-        def of_teams(rows: DataFrame, which: str = "changed") -> DataFrame:
-            return changed.join_to(rows).where(which).select(rows.columns)
-
-        fresh = TeamHistories(*map(of_teams, (self.entries, self.elo, self.squads))).sides(rule)
-        return of_teams(earlier, "changed IS NULL").union(fresh)
+def _finish(measured: DataFrame, match_columns: Sequence[str]) -> DataFrame:
+    filled = fill_ratings(measured.withColumn("dataset", dataset_name()), partition_by=["dataset"])
+    return feature_rows(filled, match_columns)
 
 
-def features_from_sides(matches: DataFrame, sides: DataFrame) -> DataFrame:
-    """The same as ``match_features``, from ``TeamHistories.sides`` that are already at hand."""
-    return _finish(attach_sides(matches, sides, _SIDE_MEASURES), matches.columns)
+def measured_sides(
+    entries: DataFrame, elo: DataFrame, squads: DataFrame, rule: form.FormRule
+) -> DataFrame:
+    """Add ratings, form and rest to ``form_entries``, in one shuffle and sort by team."""
+    return asof_join(
+        entries,
+        [elo.select("team", "valid_from", "elo"), squads],
+        key="team",
+        time="match_date",
+        tiebreak=SIDE_KEY,
+        step=rule,
+        depth=rule.window,
+        kinds=rule.kinds,
+    ).select(*entries.columns, *SIDE_MEASURES)
 
 
 def match_features(
@@ -121,7 +93,9 @@ def match_features(
 
     ``elo`` and ``squads`` have one row per team and day.
     """
-    return features_from_sides(matches, TeamHistories.of(matches, elo, squads).sides(rule))
+    sides = measured_sides(form.form_entries(matches), elo, squads, rule)
+    narrow = sides.select(*SIDE_KEY, *SIDE_MEASURES)
+    return _finish(attach_sides(matches, narrow, SIDE_MEASURES), matches.columns)
 
 
 def features_from_ratings(

@@ -79,10 +79,10 @@ class FormRule:
         return entries.withColumns(margins).withColumns(_mean_form(margins)).drop(*margins)
 
 
-def form_entries(matches: DataFrame) -> DataFrame:
-    """The teams' entries, with the columns that a ``FormRule`` reads."""
+def form_entries(matches: DataFrame, *keep: str) -> DataFrame:
+    """The teams' entries, with the columns that a ``FormRule`` reads and those to ``keep``."""
     return team_entries(matches).select(
-        "team", *ENTRY_ORDER, "goals_for", "goals_against", is_played().alias("played")
+        "team", *ENTRY_ORDER, "goals_for", "goals_against", is_played().alias("played"), *keep
     )
 
 

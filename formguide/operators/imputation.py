@@ -10,54 +10,81 @@ from formguide.functions.outcomes import home_minus_away
 from formguide.operators.skew import Lookup, lookup_join
 from formguide.runtime import checkpoint, staged
 
+# The measures that are filled: levels fall back on an overall mean, and changes on 0.
+LEVELS = ("elo", "squad_rating")
+CHANGES = ("squad_delta",)
+
 _GROUP = ["league", "season"]
 _IS_GROUP = "league IS NOT NULL AND season IS NOT NULL"
 
 
-def _both_sides(measures: Sequence[str]) -> list[str]:
+def both_sides(measures: Sequence[str]) -> list[str]:
+    """The home and the away column of each measure."""
     return [f"{side}_{measure}" for measure in measures for side in SIDES]
 
 
-def _values_once_filled(column: str) -> Column:
-    """How many values a group has after its mean is filled in. Without a league none is."""
-    is_filled = F.expr(_IS_GROUP) & (F.count(column) > 0)
-    return F.when(is_filled, F.count("*")).otherwise(F.count(column))
+def rating_totals(matches: DataFrame, measures: Sequence[str] = LEVELS + CHANGES) -> DataFrame:
+    """Per league and season, the ``row_count`` and each side's ``_sum`` and ``_count``."""
+    columns = both_sides(measures)
+    return matches.groupBy(*_GROUP).agg(
+        F.count("*").alias("row_count"),
+        *(F.sum(c).alias(f"{c}_sum") for c in columns),
+        *(F.count(c).alias(f"{c}_count") for c in columns),
+    )
+
+
+def _mean(column: str) -> Column:
+    return F.try_divide(f"{column}_sum", f"{column}_count")
+
 
+def _mean_once_filled(column: str) -> Column:
+    """A column's mean after each group's is filled in. Without a league none is."""
+    is_filled = F.expr(f"{_IS_GROUP} AND {column}_count > 0")
+    values = F.when(is_filled, F.col("row_count")).otherwise(F.col(f"{column}_count"))
+    return F.try_divide(F.sum(_mean(column) * values), F.sum(values))
 
-def _mean_of_groups(column: str) -> Column:
-    mean, values = F.col(f"{column}_mean"), F.col(f"{column}_values")
-    return F.try_divide(F.sum(mean * values), F.sum(values))
+
+class RatingFills:
+    """What stands in for a missing measure, worked out from ``rating_totals`` alone.
+
+    A null takes its column's mean over the same league and season. If there is none, a level
+    takes the mean of its whole column as it stands after that first step, and a change is 0.
+    """
+
+    def __init__(
+        self, totals: DataFrame, levels: Sequence[str] = LEVELS, changes: Sequence[str] = CHANGES
+    ):
+        self._measures, self._groups = [*levels, *changes], Lookup(totals, _GROUP)
+        self.totals = self._groups.table
+        overall = self.totals.agg(*(_mean_once_filled(c).alias(c) for c in both_sides(levels)))
+        self._fallbacks = overall.first().asDict() | dict.fromkeys(both_sides(changes), 0.0)
+
+    def value(self, column: str) -> Column:
+        """The fill of one column, on rows that have their group's totals."""
+        return F.coalesce(F.when(F.expr(_IS_GROUP), _mean(column)), F.lit(self._fallbacks[column]))
+
+    def fill(self, matches: DataFrame) -> DataFrame:
+        """Flag and fill the nulls of both sides' measures, and add each measure's ``_diff``."""
+        flags = {f"{c}_missing": F.isnull(c) for c in self._fallbacks}
+        fills = {c: F.coalesce(c, self.value(c)) for c in self._fallbacks}
+        diffs = {f"{measure}_diff": home_minus_away(measure) for measure in self._measures}
+        filled = self._groups.join_to(matches).withColumns({**flags, **fills})
+        return filled.select(*matches.columns, *flags).withColumns(diffs)
 
 
 def fill_ratings(
     matches: DataFrame,
-    levels: Sequence[str] = ("elo", "squad_rating"),
-    changes: Sequence[str] = ("squad_delta",),
+    levels: Sequence[str] = LEVELS,
+    changes: Sequence[str] = CHANGES,
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Flag and fill the nulls of both sides' measures, and add each measure's ``_diff``.
+    """Apply the ``RatingFills`` of the matches themselves.
 
-    A null takes its column's mean over the same league and season. If there is none, a level
-    takes the mean of its whole column as it stands after that first step, and a change is 0.
     A later filter on the columns ``partition_by`` reads only its own part of the matches.
     """
-    level_columns = _both_sides(levels)
-    columns = [*level_columns, *_both_sides(changes)]
     # The means need one pass over the matches and the fill another.
     matches = staged(matches, *partition_by)
-    groups = matches.groupBy(*_GROUP).agg(
-        *(F.avg(c).alias(f"{c}_mean") for c in columns),
-        *(_values_once_filled(c).alias(f"{c}_values") for c in level_columns),
-    )
-    means = Lookup(groups, _GROUP)
-    overall = means.table.agg(*(_mean_of_groups(c).alias(c) for c in level_columns)).first()
-    fallbacks = {**dict.fromkeys(columns, 0.0), **overall.asDict()}
-
-    flags = {f"{c}_missing": F.isnull(c) for c in columns}
-    fills = {c: F.coalesce(c, f"{c}_mean", F.lit(fallbacks[c])) for c in columns}
-    diffs = {f"{measure}_diff": home_minus_away(measure) for measure in (*levels, *changes)}
-    filled = means.join_to(matches).withColumns({**flags, **fills})
-    return filled.select(*matches.columns, *flags).withColumns(diffs)
+    return RatingFills(rating_totals(matches, [*levels, *changes]), levels, changes).fill(matches)
 
 
 def _earlier_means(
@@ -93,7 +120,7 @@ def fill_from_past(matches: DataFrame, measure: str = "elo") -> DataFrame:
     ``home_basis`` and ``away_basis`` tell whether a value is ``known``, the mean of its
     ``league`` and season, the ``overall`` mean, or has ``none`` of these.
     """
-    columns = _both_sides([measure])
+    columns = both_sides([measure])
     matches = staged(matches)
     totals = checkpoint(
         matches.where("match_date IS NOT NULL")

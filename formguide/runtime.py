@@ -14,7 +14,7 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -191,6 +191,11 @@ def small_table(
     return spark.createDataFrame(table, struct)
 
 
+def few_values(rows: DataFrame, column: Column | str) -> list:
+    """The distinct values of a column that has few by design, such as a bucket number."""
+    return [row[0] for row in rows.select(column).distinct().collect()]
+
+
 def records(summary: DataFrame) -> list[dict[str, Any]]:
     """The rows of a summary whose size does not depend on the data, for a report."""
     return [row.asDict() for row in summary.collect()]

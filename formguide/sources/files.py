@@ -1,7 +1,8 @@
 """Small text files and folder listings on any file system that Spark can reach."""
 
+import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
+def version_of(spark: SparkSession, paths: Iterable[str]) -> str:
+    """A digest that changes when any of some files is renamed or rewritten."""
+    digest = hashlib.sha256()
+    for path in sorted(paths):
+        system, location = _resolve(spark, path)
+        status = system.getFileStatus(location)
+        digest.update(f"{path} {status.getLen()} {status.getModificationTime()}\n".encode())
+    return digest.hexdigest()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is absent."""
     system, location = _resolve(spark, folder)

@@ -8,16 +8,19 @@ is about to replace. Nothing is ever overwritten or deleted.
     <output_dir>/v00000002-5f1c09aa/output=played/part-*.parquet
     <output_dir>/v00000002-5f1c09aa/output=fixtures/part-*.parquet
     <output_dir>/v00000002-5f1c09aa/_manifest.json
+
+A table that changes little from run to run can be written in partitions. A run then writes only
+those that it replaces, and its manifest names the folder in which each of the others lies.
 """
 
 import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +34,7 @@ log = logging.getLogger(__name__)
 
 _MANIFEST = "_manifest.json"
 _OUTPUT = "output"
+_PART = "part"
 _FOLDER_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 
 
@@ -42,6 +46,7 @@ class Release:
     path: str
     schemas: dict[str, StructType] = field(default_factory=dict)
     facts: dict[str, Any] = field(default_factory=dict)
+    partitions: dict[str, dict[str, str]] = field(default_factory=dict)
 
     def location(self, name: str) -> str:
         """The folder of the output ``name``, whatever its format."""
@@ -49,10 +54,43 @@ class Release:
 
     def read(self, name: str, *more: str) -> DataFrame:
         """Read a table, or several tables with the same columns as one."""
+        if name in self.partitions:
+            parts = (self.read_partitions(each, self.partitions[each]) for each in (name, *more))
+            return reduce(DataFrame.unionByName, parts)
         return self.spark.read.schema(self.schemas[name]).parquet(
             *map(self.location, (name, *more))
         )
 
+    def read_partitions(self, name: str, wanted: Iterable[str]) -> DataFrame:
+        """Some partitions of a table. No other is even listed."""
+        output_dir, homes = self.path.rpartition("/")[0], self.partitions[name]
+        folders = [
+            f"{output_dir}/{homes[part]}/{_OUTPUT}={name}/{_PART}={part}"
+            for part in wanted
+            if part in homes
+        ]
+        if not folders:
+            return empty_table(self.spark, self.schemas[name])
+        return self.spark.read.schema(self.schemas[name]).parquet(*folders)
+
+    def take_over_partitions(self, earlier: "Release") -> None:
+        """Start from the partitioned tables of an ``earlier`` release, without copying them."""
+        self.partitions.update(earlier.partitions)
+        self.schemas.update({name: earlier.schemas[name] for name in earlier.partitions})
+
+    def write_partitions(
+        self, name: str, rows: DataFrame, part: Column, replaced: Collection[str] = ()
+    ) -> None:
+        """Write ``rows``, divided by ``part``, in place of the partitions ``replaced``."""
+        self.schemas[name] = rows.schema
+        divided = rows.withColumn(_PART, part).hint("rebalance", _PART)
+        divided.write.parquet(self.location(name), partitionBy=_PART)
+        entries = (each.split("=") for each in files.list_names(self.spark, self.location(name)))
+        written = [entry[1] for entry in entries if entry[0] == _PART]
+        homes = self.partitions.get(name, {})
+        kept = {key: home for key, home in homes.items() if key not in replaced}
+        self.partitions[name] = kept | dict.fromkeys(written, self.path.rpartition("/")[2])
+
     def write(self, **tables: DataFrame) -> None:
         """Write tables as Parquet under their keyword names, side by side."""
         concurrently(self.spark, [partial(self.write_table, *table) for table in tables.items()])
@@ -82,6 +120,7 @@ class Release:
         manifest = {
             "facts": self.facts,
             "schemas": {name: schema.jsonValue() for name, schema in self.schemas.items()},
+            "partitions": self.partitions,
         }
         text = json.dumps(manifest, indent=2, ensure_ascii=False, default=str)
         files.create_text(self.spark, f"{self.path}/{_MANIFEST}", text)
@@ -111,7 +150,7 @@ def read_release(spark: SparkSession, path: str) -> Release:
     """The finished release in the folder ``path``."""
     manifest = json.loads(files.read_text(spark, f"{path}/{_MANIFEST}"))
     schemas = {name: StructType.fromJson(schema) for name, schema in manifest["schemas"].items()}
-    return Release(spark, path, schemas, manifest["facts"])
+    return Release(spark, path, schemas, manifest["facts"], manifest.get("partitions", {}))
 
 
 def published_releases(spark: SparkSession, output_dir: str) -> Iterator[Release]:
