@@ -12,6 +12,7 @@ from formguide.plans import (
     features,
     ingest,
     names,
+    outlook,
     quality,
     ratings,
     refresh,
@@ -30,6 +31,7 @@ _MODULES = (
     training,
     evaluation,
     viewing,
+    outlook,
     refresh,
     stores,
     monitors,

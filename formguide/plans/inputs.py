@@ -1,8 +1,10 @@
 """The cleaned inputs that several jobs start from."""
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formguide.config import PLAY_STATUSES
 from formguide.operators.aliases import alias_pairs
@@ -95,6 +97,20 @@ def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def features_known_on(spark: SparkSession, data_dir: str, cutoff: date) -> DataFrame:
+    """The features from what was known before kickoff on ``cutoff``.
+
+    That is all fixtures, the results of earlier days, and the ratings up to that day.
+    """
+    is_past = F.col("match_date") < cutoff
+    scores = {score: F.when(is_past, F.col(score)) for score in ("home_score", "away_score")}
+    elo, squads = (
+        by_day(spark, data_dir).where(F.col("valid_from") <= cutoff)
+        for by_day in (elo_by_day, squads_by_day)
+    )
+    return build_features(stored_matches(spark, data_dir).withColumns(scores), elo, squads)
+
+
 def stored_elo_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same rows as ``stored_features``, with the Elo features only."""
     matches = in_valid_seasons(stored_matches(spark, data_dir))
@@ -117,3 +133,10 @@ def model_features(
     if features_dir:
         return read_feature_tables(require_release(spark, features_dir))
     return build(spark, data_dir)
+
+
+def published(spark: SparkSession, data_dir: str, forecasts_dir: str | None) -> DataFrame:
+    """The latest forecasts published under ``forecasts_dir``, or else those among the inputs."""
+    if forecasts_dir:
+        return require_release(spark, forecasts_dir).read("forecasts")
+    return read_table(spark, data_dir, "published_forecasts")

@@ -13,8 +13,8 @@ from formguide.operators import quality
 from formguide.operators.features import dataset_name
 from formguide.operators.schedules import misdated_pages
 from formguide.plans.inputs import (
-    build_features,
     elo_by_day,
+    features_known_on,
     in_valid_seasons,
     model_features,
     schedule_lines,
@@ -129,18 +129,11 @@ def feature_leakage_audit(
     the results of earlier days, and the ratings up to that day. Filled-in ratings stand out, as
     they are means over a whole season.
     """
-    is_past = F.col("match_date") < cutoff
-    scores = {score: F.when(is_past, F.col(score)) for score in ("home_score", "away_score")}
-    matches = stored_matches(spark, data_dir).withColumns(scores)
-    elo, squads = (
-        by_day(spark, data_dir).where(F.col("valid_from") <= cutoff)
-        for by_day in (elo_by_day, squads_by_day)
-    )
     versions = concurrently(
         spark,
         [
             lambda: model_features(spark, data_dir, features_dir),
-            lambda: build_features(matches, elo, squads),
+            lambda: features_known_on(spark, data_dir, cutoff),
         ],
     )
     now, then = (features.where(F.col("match_date") <= cutoff) for features in versions)

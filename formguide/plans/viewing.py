@@ -7,10 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formguide.config import DRAW_MARGIN, MAIN_LEAGUES, PROBABILITY_COLUMNS
 from formguide.operators import forecasts
-from formguide.plans.inputs import chosen_store
+from formguide.plans.inputs import chosen_store, published
 from formguide.settings import seasons_in_use
-from formguide.sources.releases import require_release
-from formguide.sources.tables import read_table
 
 # The searches that are answered unless others are given.
 SAVED_SEARCHES = (
@@ -22,13 +20,6 @@ SAVED_SEARCHES = (
 )
 
 
-def _published(spark: SparkSession, data_dir: str, forecasts_dir: str | None) -> DataFrame:
-    """The latest forecasts published under ``forecasts_dir``, or else those among the inputs."""
-    if forecasts_dir:
-        return require_release(spark, forecasts_dir).read("forecasts")
-    return read_table(spark, data_dir, "published_forecasts")
-
-
 def fixture_search(
     spark: SparkSession,
     data_dir: str,
@@ -47,7 +38,7 @@ def fixture_search(
     wanted = forecasts.FixtureFilter(
         league, team, literal, first_date, last_date, hide_limited_data
     )
-    found = forecasts.matching_fixtures(_published(spark, data_dir, forecasts_dir), wanted)
+    found = forecasts.matching_fixtures(published(spark, data_dir, forecasts_dir), wanted)
     return forecasts.in_date_order(found).select(
         "game_id", "league", "match_date", "home_team", "away_team", *PROBABILITY_COLUMNS
     )
@@ -60,7 +51,7 @@ def draw_margin_decisions(
     margin: float = DRAW_MARGIN,
 ) -> DataFrame:
     """Turn probabilities into calls: the likeliest outcome, and a draw where it is close."""
-    called = forecasts.with_calls(_published(spark, data_dir, forecasts_dir), margin)
+    called = forecasts.with_calls(published(spark, data_dir, forecasts_dir), margin)
     return called.select("game_id", "predicted", "predicted_argmax", "confidence")
 
 
@@ -71,7 +62,7 @@ def decision_distribution(
     margin: float = DRAW_MARGIN,
 ) -> DataFrame:
     """Compare how often each outcome is called with and without the draw margin."""
-    called = forecasts.with_calls(_published(spark, data_dir, forecasts_dir), margin)
+    called = forecasts.with_calls(published(spark, data_dir, forecasts_dir), margin)
     return forecasts.call_shares(called)
 
 
@@ -79,7 +70,7 @@ def next_fixtures(
     spark: SparkSession, data_dir: str, forecasts_dir: str | None = None, limit: int = 10
 ) -> DataFrame:
     """List the earliest forecasts of the five main leagues."""
-    called = forecasts.with_calls(_published(spark, data_dir, forecasts_dir))
+    called = forecasts.with_calls(published(spark, data_dir, forecasts_dir))
     return forecasts.earliest_fixtures(called, limit=limit)
 
 
@@ -87,7 +78,7 @@ def fixture_cards(
     spark: SparkSession, data_dir: str, forecasts_dir: str | None = None
 ) -> DataFrame:
     """Prepare each forecast's title, date, whole percentages and limited-data badge."""
-    return forecasts.display_cards(_published(spark, data_dir, forecasts_dir))
+    return forecasts.display_cards(published(spark, data_dir, forecasts_dir))
 
 
 def fixture_search_cards(
@@ -97,14 +88,14 @@ def fixture_search_cards(
     searches: Sequence[forecasts.FixtureFilter] = SAVED_SEARCHES,
 ) -> DataFrame:
     """Answer a viewer's searches with numbered cards in date order, and how many each shows."""
-    return forecasts.search_cards(_published(spark, data_dir, forecasts_dir), searches)
+    return forecasts.search_cards(published(spark, data_dir, forecasts_dir), searches)
 
 
 def forecast_summary(
     spark: SparkSession, data_dir: str, forecasts_dir: str | None = None
 ) -> DataFrame:
     """Summarise the forecasts per league: a viewer's league list, date range and counts."""
-    return forecasts.league_summaries(_published(spark, data_dir, forecasts_dir))
+    return forecasts.league_summaries(published(spark, data_dir, forecasts_dir))
 
 
 def outdated_forecasts(
@@ -118,6 +109,6 @@ def outdated_forecasts(
     A retrain on the same store leaves no rows, so rows that stay mean it has stopped publishing.
     Matches come from what ``scrape_refresh_gate`` published under ``store_dir``, if that is given.
     """
-    published = _published(spark, data_dir, forecasts_dir)
+    published = published(spark, data_dir, forecasts_dir)
     store = chosen_store(spark, data_dir, store_dir)
     return forecasts.out_of_date(published, store, seasons_in_use(spark).valid)

@@ -49,16 +49,24 @@ def class_share_loss(trained_on: Sequence, judged_on: Sequence) -> float:
     return -sum(math.log(counts[label] / len(trained_on)) for label in judged_on) / len(judged_on)
 
 
-def logistic_slopes(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The three slopes that minimise weighted log loss plus half their squares, by Newton."""
-    design = np.column_stack([x, np.ones_like(x)])
-    penalty = np.diag([1.0, 0.0] * 3)
-    theta = np.zeros(6)
+def logistic_weights(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per class, the slopes and intercept that minimise weighted log loss plus half the squares of
+    the slopes, by Newton's method."""
+    design = np.column_stack([x, np.ones(len(x))])
+    width = design.shape[1]
+    penalty = np.diag(([1.0] * (width - 1) + [0.0]) * 3)
+    theta = np.zeros(3 * width)
     for _ in range(50):
-        odds = np.exp(design @ theta.reshape(3, 2).T)
+        odds = np.exp(design @ theta.reshape(3, width).T)
         p = odds / odds.sum(axis=1, keepdims=True)
         gradient = np.einsum("n,nk,ni->ki", weights, p - np.eye(3)[labels], design).ravel()
         spread = np.einsum("nk,kl->nkl", p, np.eye(3)) - np.einsum("nk,nl->nkl", p, p)
-        hessian = np.einsum("n,nkl,ni,nj->kilj", weights, spread, design, design).reshape(6, 6)
-        theta -= np.linalg.pinv(hessian + penalty, 1e-12) @ (gradient + penalty @ theta)
-    return theta[::2]
+        hessian = np.einsum("n,nkl,ni,nj->kilj", weights, spread, design, design)
+        curvature = hessian.reshape(penalty.shape) + penalty
+        theta -= np.linalg.pinv(curvature, 1e-12) @ (gradient + penalty @ theta)
+    return theta.reshape(3, width)
+
+
+def logistic_slopes(x: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The three slopes of ``logistic_weights`` for a single feature."""
+    return logistic_weights(x, labels, weights)[:, 0]
