@@ -1,14 +1,14 @@
 """Nearest neighbours by cosine, from randomly rotated one-bit codes.
 
-The method is that of Gao and Long ("RaBitQ", 2024). A unit vector's difference from the corpus mean
-is rotated at random and kept as its signs. Those bits and three scalars give an unbiased estimate
-of any inner product, with an error bound. Only vectors whose bound reaches a query's best results
-so far are scored exactly.
+The method is that of Gao and Long ("RaBitQ", 2024). Vectors are divided into coarse cells. A unit
+vector's difference from its cell's mean is rotated at random and kept as its signs. Counting bits
+against a four-bit query then gives, with three scalars, an unbiased estimate of the inner product
+and an error bound. Only vectors whose bound reaches a query's best results are scored exactly.
 
-Blocks of queries meet blocks of the index, so a task's memory is bounded and nothing is broadcast.
+The index crosses one shuffle, and each query is sent to the cells that it probes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,109 +18,156 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from formguide.llm.arrays import leading
+from formguide.llm.cells import Cells
+from formguide.llm.frames import one_per_key
+from formguide.llm.visits import visit
+from formguide.operators.skew import Lookup
 from formguide.runtime import staged
 
-_CODES = (
-    "vec_id long, dims int, vector array<double>, code binary, shift float, gain float, slack float"
-)
+_VECTORS = "vec_id long, dims int, vector array<double>"
+_CODES = f"{_VECTORS}, cell long, code binary, shift float, gain float, slack float"
 _FOUND = "query_id long, vec_id long, score double"
 _USABLE = (
     "vec_id IS NOT NULL AND exists(vector, x -> x != 0)"
     " AND forall(vector, x -> coalesce(abs(x) < double('inf'), false))"
 )
-_MIN_ROW_BLOCKS = 8
-_ESTIMATES_AT_ONCE = 1 << 20
+_QUERY_BITS = 4
+# A step works on about this many numbers, so that they stay in the processor's cache.
+_VALUES_AT_ONCE = 1 << 17
 # Covers the rounding of estimates, which are single precision.
 _ROUNDING = 1e-5
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>").alias("vector")
-    rows = vectors.select(F.col("vec_id").cast("long"), vector)
-    one_each = rows.where(_USABLE).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    return one_each.selectExpr("vec_id", "size(vector) AS dims", "vector")
+    rows = vectors.select(F.col("vec_id").cast("long"), vector).where(_USABLE)
+    return one_per_key(rows, "vec_id").selectExpr("vec_id", "size(vector) AS dims", "vector")
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
+    """Vectors as rows, each scaled by a power of two: exactly, and so that none overflows."""
+    rows = pc.list_flatten(vectors).to_numpy().reshape(-1, dims)
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+
+
+def _norms(rows: np.ndarray) -> np.ndarray:
+    return np.sqrt((rows * rows).sum(axis=1))
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Vectors as columns, each scaled by a power of two: exactly, and so that none overflows."""
-    rows = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
-    return np.ldexp(rows.T, -np.frexp(np.abs(rows).max(axis=1))[1], order="C")
+def _units(rows: np.ndarray) -> np.ndarray:
+    return rows / _norms(rows)[:, None]
 
 
-def _norms(columns: np.ndarray) -> np.ndarray:
-    return np.sqrt(sum(component * component for component in columns))
+def _words(bits: np.ndarray) -> np.ndarray:
+    return np.packbits(bits, axis=1).view(np.uint64)
+
+
+def _steps(count: int, width: int) -> list[slice]:
+    step = max(1, _VALUES_AT_ONCE // width)
+    return [slice(first, first + step) for first in range(0, max(1, count), step)]
 
 
 @dataclass(frozen=True)
 class _Quantizer:
-    """The mean unit vector for each number of dimensions, and the recipe for the rotation."""
+    """The cells and the rotation for the vectors of one length."""
 
-    centres: dict[int, np.ndarray]
-    min_bits: int
-    seed: int
+    cells: Cells
+    rotation: np.ndarray
 
-    def _rotation(self, dims: int) -> np.ndarray:
-        bits = 8 * -(-max(dims, self.min_bits) // 8)
-        gaussian = np.random.default_rng(self.seed).standard_normal((bits, dims))
+    @classmethod
+    def fit(cls, sample: np.ndarray, cells: int, min_bits: int, seed: int) -> "_Quantizer":
+        bits = 64 * -(-max(sample.shape[1], min_bits) // 64)
+        gaussian = np.random.default_rng(seed).standard_normal((bits, sample.shape[1]))
         basis, triangle = np.linalg.qr(gaussian)
-        return basis * np.sign(np.diag(triangle))
-
-    def _residuals(self, columns: np.ndarray) -> np.ndarray:
-        return columns / _norms(columns) - self.centres[len(columns)][:, None]
-
-    def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for dims in batch["dims"].unique().to_pylist():
-                rows = batch.filter(pc.equal(batch["dims"], dims))
-                residuals = self._residuals(_matrix(rows["vector"]))
-                rotated = self._rotation(dims) @ residuals
-                bits, square = len(rotated), (residuals**2).sum(axis=0)
-                gain = square / np.maximum(np.abs(rotated).sum(axis=0), 1e-300)
-                slack = np.sqrt(np.maximum(bits * gain**2 - square, 0) / (bits - 1))
-                codes = [code.tobytes() for code in np.packbits(rotated.T > 0, axis=1)]
-                scalars = np.float32([self.centres[dims] @ residuals, gain, slack])
-                names = [*rows.column_names, "code", "shift", "gain", "slack"]
-                yield pa.record_batch([*rows.columns, codes, *scalars], names)
-
-    def search(self, k: int, sigmas: float, queries: pa.Table, rows: pa.Table) -> pa.Table:
-        """Each query's ``k`` nearest within one block of the index."""
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-        if len(queries) and len(rows):
-            found += self._nearest(k, sigmas, queries, rows.sort_by("vec_id"))
-        return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
-
-    def _nearest(self, k: int, sigmas: float, queries: pa.Table, rows: pa.Table) -> Iterator[tuple]:
-        asked, stored = _matrix(queries["vector"]), _matrix(rows["vector"])
-        asked_norms, stored_norms = _norms(asked), _norms(stored)
-        query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
-        codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8).reshape(len(rows), -1)
-        signs = np.unpackbits(codes, axis=1).T * np.float32(2) - 1
-        shift, gain, slack = (rows[name].to_numpy() for name in ("shift", "gain", "slack"))
-        centre, rotation = self.centres[len(asked)], self._rotation(len(asked))
-        k = min(k, len(rows))
-
-        def cosines(query: np.ndarray, row: np.ndarray) -> np.ndarray:
-            # Summed in one fixed order, so that equal vectors tie exactly.
-            products = sum(left[query] * right[row] for left, right in zip(asked, stored))
-            scores = products / (asked_norms[query] * stored_norms[row])
-            return np.where(query_ids[query] == ids[row], -np.inf, scores)
-
-        steps = -(-len(queries) * len(rows) // _ESTIMATES_AT_ONCE)
-        for some in np.array_split(np.arange(len(queries)), min(steps, len(queries))):
-            residuals = self._residuals(asked[:, some])
-            estimates = np.float32(rotation @ residuals).T @ signs * gain + shift
-            is_other = query_ids[some, None] != ids
-            likeliest = np.argpartition(np.where(is_other, -estimates, np.inf), k - 1)[:, :k]
-            to_beat = cosines(some[:, None], likeliest).min(axis=1)
-            to_beat -= centre @ residuals + centre @ centre + _ROUNDING
-            errors = np.outer(np.float32(sigmas * _norms(residuals)), slack)
-            chosen = estimates + errors >= to_beat[:, None]
-            np.put_along_axis(chosen, likeliest, True, axis=1)
-            query, row = np.nonzero(chosen & is_other)
-            scores = cosines(some[query], row)
-            order = np.lexsort((-scores, query))
-            best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-            yield query_ids[some[query[best]]], ids[row[best]], scores[best]
+        # Copies find each other in any case, and would make the trial search look too easy.
+        distinct = np.unique(_units(sample), axis=0)
+        return cls(Cells.fit(distinct, cells, seed), (basis * np.sign(np.diag(triangle))).T)
+
+    def encode(self, units: np.ndarray) -> dict:
+        cell = self.cells.nearest(units, 1)[:, 0]
+        residuals = units - self.cells.means[cell]
+        rotated = residuals @ self.rotation
+        bits, square = rotated.shape[1], _norms(residuals) ** 2
+        gain = square / np.maximum(np.abs(rotated).sum(axis=1), 1e-300)
+        return {
+            "cell": cell,
+            "code": [code.tobytes() for code in _words(rotated > 0)],
+            "shift": np.float32((residuals * self.cells.means[cell]).sum(axis=1)),
+            "gain": np.float32(gain),
+            "slack": np.float32(np.sqrt(np.maximum(bits * gain**2 - square, 0) / (bits - 1))),
+        }
+
+
+def _extended(quantizers: dict, work: Callable, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    """Rows with the columns that ``work`` makes of their quantizer and their unit vectors."""
+    for batch in batches:
+        for dims in quantizers.keys() & batch["dims"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["dims"], dims))
+            added = work(quantizers[dims], _units(_matrix(rows["vector"], dims)))
+            yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
+
+
+class _Lane:
+    """A bounded part of one cell, which answers the batches of queries that it is called with."""
+
+    def __init__(self, quantizers: dict, k: int, sigmas: float, rows: pa.RecordBatch):
+        self._dims, self._k, self._sigmas = rows["dims"][0].as_py(), min(k, len(rows)), sigmas
+        self._rotation = quantizers[self._dims].rotation
+        self._centre = quantizers[self._dims].cells.means[rows["cell"][0].as_py()]
+        self._ids, self._vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"], self._dims)
+        self._norms = _norms(self._vectors)
+        codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint64).reshape(len(rows), -1)
+        self._codes = codes.T.copy()
+        ones = np.bitwise_count(codes).sum(axis=1, dtype=np.float32)
+        self._sign_sums = 2 * ones - self._rotation.shape[1]
+        scalars = (rows[name].to_numpy() for name in ("shift", "gain", "slack"))
+        self._shift, self._gain, self._slack = scalars
+
+    def _estimates(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's cosine with each row as the codes tell it, and its standard error."""
+        residuals = units - self._centre
+        rotated = np.float32(residuals @ self._rotation)
+        least = rotated.min(axis=1, keepdims=True)
+        step = np.maximum(np.ptp(rotated, axis=1, keepdims=True) / (2**_QUERY_BITS - 1), 1e-30)
+        levels = np.rint((rotated - least) / step).astype(np.uint8)
+
+        at_ones = np.zeros((len(units), len(self._ids)), np.uint32)
+        for plane in reversed(range(_QUERY_BITS)):
+            at_ones <<= 1
+            for asked, stored in zip(_words(levels >> plane & 1).T, self._codes):
+                at_ones += np.bitwise_count(asked[:, None] & stored)
+        signed = 2 * np.float32(at_ones) - levels.sum(axis=1, keepdims=True, dtype=np.float32)
+        estimates = (step * signed + least * self._sign_sums) * self._gain + self._shift
+        estimates += np.float32(units @ self._centre)[:, None]
+
+        from_code = np.float32(_norms(residuals))[:, None] * self._slack
+        from_query = step * (levels.shape[1] / 12) ** 0.5 * self._gain
+        return estimates, np.sqrt(from_code**2 + from_query**2)
+
+    def _cosines(self, asked: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
+        # Each pair is summed in one fixed order, so that equal vectors tie exactly.
+        steps = _steps(len(row), self._dims)
+        products = [(asked[query[some]] * self._vectors[row[some]]).sum(axis=1) for some in steps]
+        return np.concatenate(products) / (_norms(asked)[query] * self._norms[row])
+
+    def _nearest(self, query_ids: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, ...]:
+        estimates, errors = self._estimates(_units(asked))
+        is_other = query_ids[:, None] != self._ids
+        likeliest = np.argpartition(np.where(is_other, estimates, -np.inf), -self._k)[:, -self._k :]
+        query, row = np.arange(len(asked)).repeat(self._k), likeliest.ravel()
+        to_beat = self._cosines(asked, query, row).reshape(-1, self._k).min(axis=1, keepdims=True)
+        chosen = estimates + self._sigmas * errors >= np.float32(to_beat - _ROUNDING)
+        chosen[query, row] = True
+        query, row = np.nonzero(chosen & is_other)
+        scores = self._cosines(asked, query, row)
+        best = leading(self._k, query, -scores, self._ids[row])
+        return query_ids[query[best]], self._ids[row[best]], scores[best]
+
+    def __call__(self, queries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["vector"], self._dims)
+        found = [self._nearest(ids[some], asked[some]) for some in _steps(len(ids), len(self._ids))]
+        yield pa.record_batch([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
 
 class BitIndex:
@@ -128,49 +175,74 @@ class BitIndex:
 
     A row takes no part if its id is null, or its vector is null, empty, zero, or has a null or
     non-finite component. Of rows with one id, the least vector stands for all. Vectors are compared
-    only with those of their own length. Other columns are ignored. A code has a bit per dimension,
-    and at least ``min_bits``. The index is stored in the shared folder, as ``rows``.
+    only with those of their own length. Other columns are ignored.
+
+    A code has a bit per dimension, and at least ``min_bits``. Cells are fitted on about
+    ``sample_rows`` vectors, and never on more than twice as many. They hold some ``cell_rows``
+    each, as far as the sample allows. The index is stored in the shared folder, as ``rows``.
     """
 
-    def __init__(self, vectors: DataFrame, min_bits: int = 256, seed: int = 0):
-        usable = staged(_usable(vectors))
-        norm = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + x * x))")
-        parts = usable.withColumn("norm", norm).select("dims", "norm", F.posexplode("vector"))
-        # Rounded so that the order of summing does not show in the codes.
-        mean = F.expr("round(zeroifnull(avg(try_divide(col, norm))), 6)")
-        centres: dict[int, np.ndarray] = {}
-        for dims, place, value in parts.groupBy("dims", "pos").agg(mean).collect():
-            centres.setdefault(dims, np.zeros(dims))[place] = value
-        self._quantizer = _Quantizer(centres, min_bits, seed)
-        self.rows = staged(usable.mapInArrow(self._quantizer.encode, _CODES))
+    def __init__(
+        self,
+        vectors: DataFrame,
+        min_bits: int = 256,
+        seed: int = 0,
+        cell_rows: int = 1024,
+        sample_rows: int = 32_768,
+    ):
+        usable = _usable(vectors)
+        # There are few lengths, as n different ones take n * n / 2 components.
+        counts = dict(usable.groupBy("dims").count().collect())
+        lot = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(max(1, sum(counts.values()))))
+        sample = usable.where(lot < sample_rows).limit(2 * sample_rows).toArrow()
+        self._quantizers = {}
+        for dims, count in counts.items():
+            some = _matrix(sample.filter(pc.equal(sample["dims"], dims))["vector"], dims)
+            self._quantizers[dims] = _Quantizer.fit(some, count // cell_rows, min_bits, seed)
+        encode = partial(_extended, self._quantizers, _Quantizer.encode)
+        self.rows = staged(usable.mapInArrow(encode, _CODES))
 
     def search(
-        self, queries: DataFrame, k: int = 5, sigmas: float = 3.0, block_values: int = 1 << 21
+        self,
+        queries: DataFrame,
+        k: int = 5,
+        sigmas: float = 3.0,
+        cell_recall: float = 0.97,
+        block_values: int = 1 << 21,
     ) -> DataFrame:
         """Each usable query's ``k`` nearest rows: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         The score is the exact cosine. Ties go to the smaller id, and a query never finds its own
         id. It gets all candidates if there are fewer than ``k``, and no row if there are none.
-        A neighbour is missed only if its estimate is over ``sigmas`` standard errors too low.
-        A block of either side has up to about ``block_values`` components.
+
+        A query probes as many cells as held ``cell_recall`` of the neighbours in a trial, and all
+        cells if that is 1. There a neighbour is missed only if its estimate is over ``sigmas``
+        standard errors too low. A cell of over ``block_values`` components is split into lanes.
         """
-        asked = staged(_usable(queries))
-        query_blocks, row_blocks = (
-            1 + side.selectExpr("zeroifnull(sum(dims))").first()[0] // block_values
-            for side in (asked, self.rows)
-        )
-        row_blocks = max(row_blocks, _MIN_ROW_BLOCKS)
-
-        def tiles(side: DataFrame, own: str, own_count: int, other: str, other_count: int):
-            placed = side.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(own_count)))
-            copies = placed.withColumn(other, F.expr(f"explode(sequence(0, {other_count - 1}))"))
-            return copies.groupBy("dims", "query_block", "row_block")
-
-        search = partial(self._quantizer.search, k, sigmas)
-        found = (
-            tiles(asked, "query_block", query_blocks, "row_block", row_blocks)
-            .cogroup(tiles(self.rows, "row_block", row_blocks, "query_block", query_blocks))
-            .applyInArrow(lambda left, right: search(left, right), _FOUND)
+        sizes = self.rows.groupBy("dims", "cell").count()
+        split = sizes.withColumn("lanes", F.expr(f"1 + count * dims DIV {block_values}"))
+        cells = Lookup(split, ["dims", "cell"])
+        # The size of the sample bounds the number of cells.
+        listed, counts = cells.table.collect(), {}
+        for dims, quantizer in self._quantizers.items():
+            held = [cell["count"] for cell in listed if cell.dims == dims]
+            counts[dims] = quantizer.cells.probes_for(cell_recall, held, k + 1)
+
+        def probe(quantizer: _Quantizer, units: np.ndarray) -> dict:
+            return {"cells": list(quantizer.cells.nearest(units, counts[units.shape[1]]))}
+
+        probing = partial(_extended, self._quantizers, probe)
+        probes = _usable(queries).mapInArrow(probing, f"{_VECTORS}, cells array<long>")
+        guests = cells.join_to(probes.withColumn("cell", F.explode("cells")).drop("cells"))
+        guests = guests.withColumn("lane", F.expr("explode(sequence(0L, lanes - 1))"))
+        hosts = cells.join_to(self.rows).withColumn("lane", F.pmod(F.xxhash64("vec_id"), "lanes"))
+        host = F.xxhash64("dims", "cell", "lane").alias("host")
+        found = visit(
+            hosts.select(host, *self.rows.columns),
+            guests.select(host, "vec_id", "vector"),
+            sum(cell.lanes for cell in listed),
+            partial(_Lane, self._quantizers, k, sigmas),
+            _FOUND,
         )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from formguide.llm import neighbours
 from formguide.llm.jobs import nearest_neighbours
 from formguide.llm.neighbours import BitIndex
 from tests.llm.support import given
@@ -45,6 +46,40 @@ def test_the_error_bound_is_what_buys_recall(spark):
     assert recall(index.search(queries, block_values=1500).collect(), rows) >= 0.99
 
 
+@pytest.fixture
+def shuffled(monkeypatch) -> list[tuple[int, int]]:
+    """For each search, the rows of the index and the copies of queries that it shuffles."""
+    visit, counts = neighbours.visit, []
+
+    def counting(hosts, guests, *rest):
+        counts.append((hosts.count(), guests.count()))
+        return visit(hosts, guests, *rest)
+
+    monkeypatch.setattr(neighbours, "visit", counting)
+    return counts
+
+
+@pytest.mark.parametrize("size", [1000, 4000])
+def test_in_clustered_data_the_shuffle_is_in_proportion_to_the_rows(spark, shuffled, size):
+    rng = np.random.default_rng(size)
+    centres = 4 * rng.normal(size=(size // 100, 32))
+    points = centres[rng.integers(len(centres), size=size)] + rng.normal(size=(size, 32))
+    rows = list(enumerate(points.tolist()))
+    found = BitIndex(vectors(spark, rows), cell_rows=100).search(vectors(spark, rows[::50]))
+    assert recall(found.collect(), rows) >= 0.9
+    [(index_rows, query_copies)] = shuffled
+    assert index_rows == size and query_copies <= 4 * size // 50
+
+
+def test_data_without_clusters_is_probed_widely_enough(spark):
+    rows = given("embeddings", "vec_id", "embedding", scale="sf0.1")
+    index = BitIndex(vectors(spark, rows), cell_rows=100, sample_rows=1000)
+    queries = vectors(spark, rows).where("vec_id % 50 = 0")
+    assert recall(index.search(queries).collect(), rows) >= 0.9
+    assert recall(index.search(queries, cell_recall=1).collect(), rows) >= 0.99
+    assert index.search(queries, k=300, cell_recall=0).count() == 300 * queries.count()
+
+
 def test_ties_unusable_rows_and_extreme_lengths(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (9, [1e200, 0.0]), (4, [1e-200, 0.0])]
     rows += [(2, [-1.0, 0.0]), (7, [0.0, 3.0]), (50, [1.0, 0.0, 0.0]), (None, [1.0, 0.0])]
