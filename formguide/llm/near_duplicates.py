@@ -6,6 +6,10 @@ sets. A pair that is already connected needs no verifying, which keeps a large g
 linear: a bucket's members are first compared with its most central one, and only what is still
 apart after that is compared across groups. A node meets the members of a large group only if all
 their tokens together could give it enough overlap.
+
+Documents made of shared boilerplate meet in many buckets without being similar. So a pair is first
+screened by two small bitmaps (Sandes et al., "Bitmap filter", 2017), and only what passes is joined
+to the whole sets.
 """
 
 from collections.abc import Iterator
@@ -28,12 +32,16 @@ from formguide.llm.texts import BLOCK_BYTES, WHITE_SPACE, Texts, small_batches
 from formguide.operators.components import stars
 from formguide.runtime import Store, staged, temporary_tables
 
-_SETS = "doc_id long, text_hash long, size long, fingerprint binary, tokens binary, classes binary"
+_SETS = (
+    "doc_id long, text_hash long, size long, fingerprint binary, tokens binary, classes binary,"
+    " bitmap array<long>"
+)
 _ENTRIES = "signature long, node long, size long, reach long"
 _AS_OTHER = "struct(node, size, reach, root) AS other"
 _CENTRE_PASSES = 2
 # From this many nodes on, pooling a group's tokens costs less than meeting its members one by one.
 _LARGE_GROUP = 64
+_BITMAP_BITS_PER_TOKEN = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,17 +91,18 @@ class _Join:
         sizes = [len(each) for each in sets]
         totals = self.tally.totals(counts, np.concatenate(sets))[:, 0]
         described = map(self._describe, sets, np.split(totals, offsets_of(sizes)[1:-1]))
-        columns = [pa.array(column, pa.binary()) for column in zip(*described)]
-        names = ["doc_id", "text_hash", "size", "fingerprint", "tokens", "classes"]
+        columns = map(pa.array, zip(*described), [*[pa.binary()] * 3, pa.list_(pa.int64())])
+        names = ["doc_id", "text_hash", "size", "fingerprint", "tokens", "classes", "bitmap"]
         return pa.table([rows["doc_id"], rows["text_hash"], sizes, *columns], names)
 
     def _describe(self, tokens: np.ndarray, frequencies: np.ndarray) -> tuple:
         unique = np.count_nonzero(frequencies == 1)
         if not len(tokens) or unique > self.prefixes.may_lack(len(tokens)):
-            return None, None, None
+            return None, None, None, None
         order = np.argsort(frequencies, kind="stable")[unique:]
         classes = self.prefixes.classes(frequencies[order]).astype(np.int8)
-        return xxhash.xxh3_128_digest(tokens), tokens[order].tobytes(), classes.tobytes()
+        fingerprint = xxhash.xxh3_128_digest(tokens)
+        return fingerprint, tokens[order].tobytes(), classes.tobytes(), _bitmap(tokens)
 
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,6 +118,25 @@ class _Join:
         return np.stack(np.broadcast_arrays(signatures.view(np.int64), node, size, reach))
 
 
+def _bitmap(tokens: np.ndarray) -> np.ndarray:
+    """A power of two of bits, each flipped by every token that hashes to it."""
+    bits = max(64, 1 << (_BITMAP_BITS_PER_TOKEN * len(tokens) - 1).bit_length())
+    flips = np.bincount((tokens >> np.uint64(32)).astype(np.int64) % bits, minlength=bits)
+    return np.packbits(flips & 1, bitorder="little").view(np.int64)
+
+
+def _differing_bits(one: str, other: str) -> str:
+    """SQL for how many tokens, at the least, are in just one of two bitmaps' sets.
+
+    A bitmap that is twice as long as the other is folded in half. If more, it proves nothing.
+    """
+    words = f"least(size({one}), size({other}))"
+    folded = f"coalesce(get({one}, i + {words}), get({other}, i + {words}), 0L)"
+    step = f"(bits, i) -> bits + bit_count({one}[i] ^ {other}[i] ^ {folded})"
+    counted = f"aggregate(sequence(0, {words} - 1), 0L, {step})"
+    return f"if(size({one}) + size({other}) > 3 * {words}, 0L, {counted})"
+
+
 def _overlaps(these: pa.Array, those: pa.Array) -> pa.Array:
     def overlap(left: pa.Scalar, right: pa.Scalar) -> int:
         both = np.sort(np.frombuffer(left.as_py() + right.as_py(), np.uint64))
@@ -131,12 +159,26 @@ class _Graph:
         self.sets = store(ordered.withColumn("node", F.monotonically_increasing_id()))
 
         least = [F.min(name).alias(name) for name in ("node", "doc_id")]
-        same_in_all = [F.any_value(name).alias(name) for name in ("size", "tokens", "classes")]
+        content = ("size", "tokens", "classes", "bitmap")
+        same_in_all = [F.any_value(name).alias(name) for name in content]
         equal_sets = self.sets.where("fingerprint IS NOT NULL").groupBy("fingerprint")
         self.nodes = store(equal_sets.agg(*least, *same_in_all))
-        signed = self.nodes.drop("fingerprint", "doc_id").mapInArrow(join.sign, _ENTRIES)
+        signed = self.nodes.drop("fingerprint", "doc_id", "bitmap").mapInArrow(join.sign, _ENTRIES)
         self.entries = store(signed).withColumn("root", F.col("node"))
 
+    def screened(self, pairs: DataFrame) -> DataFrame:
+        """The distinct pairs of ``node`` and ``other`` whose bitmaps allow them to be similar."""
+        bitmaps = self.nodes.select("node", "size", "bitmap")
+        part, whole = self._threshold.as_integer_ratio()
+        apart = _differing_bits("bitmap", "other_bitmap")
+        return (
+            pairs.distinct()
+            .join(bitmaps.toDF("other", "other_size", "other_bitmap"), "other")
+            .join(bitmaps, "node")
+            .where(f"{apart} * {whole + part} <= (size + other_size) * {whole - part}")
+            .select("node", "other")
+        )
+
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of ``node`` and ``other`` that are similar enough, with their ``jaccard``."""
         sets = self.nodes.select("node", "size", "tokens")
@@ -145,8 +187,7 @@ class _Graph:
         # Marked so that the optimizer does not copy the call into the filter and run it twice.
         overlap = F.arrow_udf(_overlaps, "long").asNondeterministic()("tokens", "other_tokens")
         return (
-            pairs.distinct()
-            .join(sets, "node")
+            pairs.join(sets, "node")
             .join(others, "other")
             .withColumn("overlap", overlap)
             .withColumn("either", F.expr("size + other_size - overlap"))
@@ -246,7 +287,7 @@ def _link(graph: _Graph, store: Store) -> DataFrame:
     def connected(parents: DataFrame, pairs: DataFrame) -> DataFrame:
         # Stored first, as a task with two Python steps would need two workers at once.
         with small_batches(pairs.sparkSession):
-            links = store(graph.verified(pairs))
+            links = store(graph.verified(graph.screened(pairs)))
         return stars(parents.union(links.drop("jaccard")))
 
     entries = graph.entries
@@ -287,7 +328,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
         pairs = _candidates(graph.entries.join(others, "signature").where("node < other.node"))
         ids = graph.nodes.select("node", "doc_id", "fingerprint")
         other_ids = ids.toDF("other", "other_id", "fingerprint")
-        links = graph.verified(pairs).join(ids, "node").join(other_ids, "other")
+        links = graph.verified(graph.screened(pairs)).join(ids, "node").join(other_ids, "other")
         ends = [extreme("doc_id", "other_id") for extreme in (F.greatest, F.least)]
         copies = graph.sets.join(other_ids, "fingerprint").where("doc_id != other_id")
         exact = copies.selectExpr("doc_id", "other_id", "1D AS jaccard").distinct()
@@ -325,6 +366,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         first = F.expr("min(struct(doc_id IS NULL, struct(doc_id, text_hash) AS key)).key AS key")
         members = _members(_Graph(docs, similarity, BLOCK_BYTES, store), store)
         kept = staged(members.groupBy("root").agg(first))
+        copies = members.groupBy(F.struct("doc_id", "text_hash").alias("key")).count()
+        repeated = staged(copies.where("count > 1").select("key"))
     key = F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)")
-    rows = carrying(docs, key=key).dropDuplicates(["key"])
-    return with_results(rows.join(kept, "key", "left_semi"))
+    rows = carrying(docs, key=key).join(kept, "key", "left_semi")
+    if repeated.isEmpty():
+        return with_results(rows)
+    once = rows.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return with_results(rows.join(repeated, "key", "left_anti").unionByName(once))

@@ -98,14 +98,32 @@ def test_links_that_pass_no_central_document(spark, monkeypatch, large_group):
     assert in_any_order(found) == in_any_order(brute_force(docs, 1, Fraction(3, 5)))
 
 
-def test_large_groups_that_just_fail_to_link_are_not_compared_pair_by_pair(spark, monkeypatch):
-    verified, compared = _Graph.verified, []
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """How many pairs each pass compares on their whole sets."""
+    verified, counts = _Graph.verified, []
 
     def counting(graph, pairs):
-        compared.append(pairs.distinct().count())
+        counts.append(pairs.count())
         return verified(graph, pairs)
 
     monkeypatch.setattr(_Graph, "verified", counting)
+    return counts
+
+
+def test_documents_of_shared_paragraphs_are_told_apart_by_their_bitmaps(spark, compared):
+    rng, paragraphs = random.Random(1), [prose(seed, 50) for seed in range(40)]
+    docs = [(doc_id, "\n".join(rng.sample(paragraphs, 8))) for doc_id in range(500)]
+    docs += [(500 + doc_id, edited(text, rng, doc_id)) for doc_id, text in docs[:20]]
+    found = near_duplicate_groups(table(spark, docs)).collect()
+    assert in_any_order(found) == in_any_order(brute_force(docs))
+    assert sum(compared) < 100
+
+
+def test_large_groups_that_just_fail_to_link_are_not_compared_pair_by_pair(
+    spark, compared, monkeypatch
+):
+    monkeypatch.setattr(_Graph, "screened", lambda graph, pairs: pairs.distinct())
     shared, *own = ([f"{part}{n}" for n in range(size)] for part, size in zip("sab", (80, 15, 15)))
     texts = [[*shared, *own[n % 2], f"edit{n}"] for n in range(300)]
     # The words that tell the two groups apart are the most frequent, so no prefix holds them.
