@@ -1,15 +1,32 @@
-"""Where the corpus jobs find their tables and their tokenizer."""
+"""Where the corpus jobs find their tables, their language model and their tokenizer."""
 
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formguide.llm.language import TextModel
+from formguide.sources import files
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table such as ``pages``, ``benchmark``, ``labels``, ``embeddings`` or ``conversations``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def default_language_model(spark: SparkSession, data_dir: str, docs: DataFrame) -> TextModel:
+    """The saved ``language_model.parquet`` among the tables, or else one fitted on the spot.
+
+    It then learns from ``docs`` if they have a ``lang``, and from the table ``documents`` if not.
+    """
+    saved = f"{data_dir}/language_model.parquet"
+    if files.exists(spark, saved):
+        return TextModel.load(spark, saved)
+    labelled = docs if "lang" in docs.columns else read_corpus_table(spark, data_dir)
+    if "lang" not in labelled.columns:
+        raise ValueError(f"The documents have no lang to learn from. Save a TextModel as {saved}.")
+    return TextModel.fit(labelled)
+
+
 def default_tokenizer() -> str:
     """The byte-level BPE in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

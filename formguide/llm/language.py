@@ -14,13 +14,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.llm.frames import carrying, with_results
 from formguide.llm.texts import Texts, block_slices, per_text, small_batches
 from formguide.operators.skew import Lookup, lookup_join
-from formguide.runtime import checkpoint, staged
+from formguide.runtime import checkpoint, small_table, staged
 
 UNDETERMINED = "und"
 
@@ -81,6 +81,22 @@ class TextModel:
         chances = (1 - _NOISE) * counts / counts.sum(axis=1, keepdims=True) + _NOISE / _FEATURES
         return cls(languages, np.log(chances))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new Parquet table, with a row per language."""
+        rows = (
+            {"place": place, "language": language, "log_chances": self.log_chances[place]}
+            for place, language in enumerate(self.languages)
+        )
+        columns = "place int, language string, log_chances array<double>"
+        small_table(spark, rows, columns).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TextModel":
+        """A model that was saved."""
+        table = spark.read.parquet(path).toArrow().sort_by("place")
+        chances = pc.list_flatten(table["log_chances"]).to_numpy().reshape(-1, _FEATURES)
+        return cls(table["language"].to_pylist(), chances)
+
 
 def _log_likelihoods(log_chances: np.ndarray, texts: Texts) -> pa.Array:
     """A list per text, relative to its best language; null if the text has no letters."""
@@ -206,8 +222,10 @@ def keep_languages(
     """The rows of ``docs``, unchanged, that are confidently in one of ``languages``.
 
     By default that is any language of the model. A model that knows none has no ground to judge,
-    and rejects only texts without letters.
+    and rejects only texts without letters. Asking for a language that it lacks is an error.
     """
+    if unknown := sorted(set(languages or ()) - set(model.languages)):
+        raise ValueError(f"The model does not know {', '.join(unknown)}.")
     wrapped = carrying(docs, text=F.col("text"), address=F.lit("") if address is None else address)
     judged = identify_languages(wrapped, model, F.col("address"), keep=["carried"])
     wanted = F.col("language").isin(languages or model.languages[1:] or [UNDETERMINED])

@@ -3,7 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HIDDEN = r"(?is)<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+# Unclosed, a script, style or comment hides the rest of a page, but a menu or footer hides nothing.
+_HIDDEN = (
+    r"(?is)<(script|style)(?=[\s/>]).*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+    r"|<(nav|footer)(?=[\s/>])(?:[^<]++|<(?!/?\2[\s/>]))*+</\2\s*>"
+)
 _TAG_OR_ENTITY = r"<[^<>]*>|&#?\w+;"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([\w-]+)""",
