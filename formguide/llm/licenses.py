@@ -2,14 +2,16 @@
 
 A notice that may have k edits is split into k + 1 seeds, so by the pigeonhole principle every
 occurrence has one of them intact. One Aho-Corasick pass finds all seeds, and only the text around a
-seed is verified, by the bounded-error matching of the ``regex`` library.
+seed is verified, by the bounded-error matching of the ``regex`` library. Where notices of different
+licences overlap, as "Lesser General Public License" does with its own last words, the longest wins.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -26,17 +28,21 @@ from formguide.llm.texts import NON_ALPHANUMERIC, Texts, per_text
 
 _RESULT = (
     "n_words long, notices array<struct<word: long, label: string, phrase: string, max_edits: int,"
-    " edits: int, similarity: double, start: long, end: long>>"
+    " edits: int, similarity: double, start: long, end: long, superseded: boolean>>"
 )
 
 
 @dataclass(frozen=True)
 class Notice:
-    """Lower-case words with single spaces. With no edits allowed they match as whole words only."""
+    """Lower-case words with single spaces. With no edits allowed they match as whole words only.
+
+    A ``keyword`` must be there unchanged. It is for a name so short that edits could replace it.
+    """
 
     label: str
     phrase: str
     max_edits: int = 0
+    keyword: str | None = None
 
     def seeds(self) -> list[tuple[int, str]]:
         """One more disjoint part of the phrase than it may have edits, each with its place."""
@@ -52,27 +58,72 @@ KEY_PHRASES = (
     Notice("reserved", "all rights reserved"),
 )
 
+# The conditions that a Creative Commons licence can add to attribution, and how each is spelled.
+_CC_CONDITIONS = {"nc": "noncommercial", "nd": "noderiv", "sa": "sharealike"}
+_CC_COMBINATIONS = ("nc", "nd", "sa", "nc nd", "nc sa")
+
+# SPDX identifiers by label, reduced to their words.
+_SPDX_IDENTIFIERS = {
+    "agpl": ("agpl 3 0",),
+    "apache": ("apache 2 0",),
+    "bsd": ("0bsd", "bsd 2 clause", "bsd 3 clause"),
+    "epl": ("epl 1 0", "epl 2 0"),
+    "gpl": ("gpl 2 0", "gpl 3 0"),
+    "isc": ("isc",),
+    "lgpl": ("lgpl 2 0", "lgpl 2 1", "lgpl 3 0"),
+    "mit": ("mit",),
+    "mpl": ("mpl 2 0",),
+    "public-domain": ("cc0 1 0", "unlicense"),
+}
+
+
+def _creative_commons() -> Iterator[Notice]:
+    for conditions in map(str.split, _CC_COMBINATIONS):
+        label = "-".join(["cc-by", *conditions])
+        spelled = " ".join(_CC_CONDITIONS[condition] for condition in conditions)
+        yield Notice(label, label.replace("-", " "))
+        yield Notice(label, f"creative commons attribution {spelled}", 2 + len(conditions))
+
+
+def _spdx() -> Iterator[Notice]:
+    """An identifier of one word could be anything, so it counts only after the SPDX tag."""
+    for label, identifiers in _SPDX_IDENTIFIERS.items():
+        for words in identifiers:
+            yield Notice(label, words if " " in words else f"spdx license identifier {words}")
+
+
 # Wordings from the standard notices of common public licences.
 NOTICES = (
     *KEY_PHRASES,
     Notice("agpl", "gnu affero general public license", 2),
+    Notice("agpl", "affero general public license"),
     Notice("apache", "licensed under the apache license", 3),
     Notice("apache", "apache license version 2 0", 2),
     Notice("bsd", "redistribution and use in source and binary forms", 4),
     Notice("cc-by", "creative commons attribution", 2),
-    Notice("cc-by-nc", "cc by nc"),
-    Notice("cc-by-nd", "cc by nd"),
-    Notice("cc-by-sa", "cc by sa"),
+    *_creative_commons(),
     Notice("gpl", "gnu general public license", 2),
     Notice("lgpl", "gnu lesser general public license", 2),
-    Notice("mit", "under the mit license", 2),
+    Notice("lgpl", "lesser general public license"),
+    Notice("lgpl", "library general public license"),
+    Notice("mit", "under the mit license", 2, keyword="mit"),
     Notice("mit", "permission is hereby granted free of charge", 4),
     Notice("mpl", "mozilla public license", 2),
     Notice("public-domain", "released into the public domain", 3),
     Notice("reserved", "all rights reserved", 2),
+    *_spdx(),
 )
 
 
+class _Match(NamedTuple):
+    start: int
+    end: int
+    label: str
+    phrase: str
+    edits: int
+    max_edits: int
+
+
 class _Scanner:
     """Searches texts that are reduced to their words, with single spaces between."""
 
@@ -89,6 +140,8 @@ class _Scanner:
     @staticmethod
     def _verify(notice: Notice, stretch: str) -> tuple[int, int, int] | None:
         """The match with the fewest edits: (edits, start, end)."""
+        if notice.keyword and notice.keyword not in stretch.split():
+            return None
         phrase = regex.escape(notice.phrase)
         whole_words = f"(?<![^ ]){phrase}(?![^ ])"
         for edits in range(notice.max_edits + 1):
@@ -97,8 +150,7 @@ class _Scanner:
                 return edits, *match.span()
         return None
 
-    def _matches(self, text: str) -> set[tuple]:
-        """Each match's start, end, label, phrase, edits and allowed edits."""
+    def _matches(self, text: str) -> set[_Match]:
         found = defaultdict(set)
         for last, uses in self._seeds.iter(text):
             for notice, seed_end in uses:
@@ -113,7 +165,8 @@ class _Scanner:
             for edits, start, end in sorted(spans):
                 if start not in taken:
                     taken.update(range(start - shift, start + shift + 1))
-                    matches.add((start, end, notice.label, notice.phrase, edits, notice.max_edits))
+                    named = notice.label, notice.phrase
+                    matches.add(_Match(start, end, *named, edits, notice.max_edits))
         return matches
 
     def __call__(self, texts: Texts) -> pa.Array:
@@ -136,14 +189,28 @@ def _characters_before(data: bytes) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(opens_character)])
 
 
-def _located(matches: list[tuple], reduced: str, word_spans: np.ndarray) -> list[tuple]:
+def _superseded(matches: list[_Match]) -> set[_Match]:
+    """Of matches in the order of their start, those mostly within a longer one of another label."""
+    beaten, reaching = set(), []
+    for match in matches:
+        reaching = [earlier for earlier in reaching if earlier.end > match.start]
+        for rival in (earlier for earlier in reaching if earlier.label != match.label):
+            lesser = min(rival, match, key=lambda each: (len(each.phrase), -each.edits))
+            if 2 * (min(rival.end, match.end) - match.start) > len(lesser.phrase):
+                beaten.add(lesser)
+        reaching.append(match)
+    return beaten
+
+
+def _located(matches: list[_Match], reduced: str, word_spans: np.ndarray) -> list[tuple]:
     """Matches in the reduced text, as the words of the original text that they touch."""
     spaces = np.flatnonzero(np.frombuffer(reduced.encode("utf-32-le"), "<u4") == ord(" "))
-    located = []
-    for start, end, label, phrase, edits, max_edits in matches:
-        first, last = np.searchsorted(spaces, [start + 1, end - 1])
+    located, beaten = [], _superseded(matches)
+    for match in matches:
+        first, last = np.searchsorted(spaces, [match.start + 1, match.end - 1])
+        fit = match.max_edits, match.edits, 1 - match.edits / len(match.phrase)
         place = word_spans[0, first], word_spans[1, last]
-        located.append((first, label, phrase, max_edits, edits, 1 - edits / len(phrase), *place))
+        located.append((first, match.label, match.phrase, *fit, *place, match in beaten))
     return located
 
 
@@ -153,7 +220,8 @@ def find_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     Case (of A to Z), punctuation and line breaks do not matter. An edit inserts, deletes or
     replaces a character. A find has its notice's ``label``, ``phrase`` and ``max_edits``, its own
     ``edits`` and ``similarity`` from 0 to 1, the number of its first ``word``, and the ``start``
-    and exclusive ``end`` of its words in the original text, in code points.
+    and exclusive ``end`` of its words in the original text, in code points. It is ``superseded``
+    if it is part of a more specific notice of another licence.
 
     Null and empty texts have no words, and long ones are searched whole. Each row is searched on
     its own, whatever its id. All columns are kept, except that the new ones replace any of their
