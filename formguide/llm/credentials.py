@@ -3,7 +3,8 @@
 A credential has up to three parts: an identifier, a secret and an endpoint. Some patterns are
 strong enough to report on their own. Weak ones, such as a user name or a URL, are reported only
 where an interval join finds a complementary part nearby in the same paragraph: a secret beside an
-identifier or an endpoint. Only built-in Spark functions touch the texts.
+identifier or an endpoint. A bare token, which may just be a commit hash, pairs with identifiers
+only. Nothing but built-in Spark functions touches the texts.
 """
 
 from dataclasses import dataclass
@@ -17,40 +18,53 @@ from formguide.runtime import checkpoint, staged
 
 @dataclass(frozen=True)
 class Kind:
-    """A pattern for one part. Its span is group 1, which ends the match, if that is long enough."""
+    """A pattern for one part. Its span is group 1, which ends the match, if that is long enough.
+
+    A kind that ``completes`` others is reported on its own, unless it only repeats their span.
+    """
 
     name: str
     role: str
     pattern: str
     min_length: int = 1
     is_strong: bool = False
+    completes: bool = False
 
 
 def _assignment(names: str, value: str) -> str:
     return rf"""(?i:{names})["']? *[:=] *["']?({value})"""
 
 
-_ANY_VALUE = r"""[^\s"',;<]+"""
+def _word_assignment(names: str, value: str) -> str:
+    """The name must start a word, as in ``db_pass`` or ``dbPass`` but not in ``compass``."""
+    return "(?<![a-z](?=[a-z]))(?<![A-Z])" + _assignment(names, value)
+
+
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+# A value runs to its closing quote, or else to white space or to the next name that is assigned.
+_WHOLE_VALUE = (
+    r"""(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')"""
+    r"""|(?=[!-~])(?:[^\s"',;<]|[,;](?=[^\s"'])(?!\w++=))++"""
+)
 
 # The shapes of credentials in code, configuration and prose. Spans that start together keep this
 # order.
 KINDS = (
-    Kind(
-        "assign",
-        "secret",
-        _assignment("password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+"),
-        min_length=6,
-        is_strong=True,
-    ),
+    Kind("assign", "secret", _assignment(_SECRET_NAMES, "[A-Za-z0-9+/_.=-]+"), 6, is_strong=True),
     Kind("access", "identifier", "(AKIA[A-Z0-9]{16,})", is_strong=True),
-    Kind("hex", "secret", "([0-9a-f]{24,})", is_strong=True),
-    Kind("passcode", "secret", _assignment("pass(?:word|wd)?|pwd|(?<![a-z])pin", _ANY_VALUE)),
-    Kind("base64", "secret", "(?<![A-Za-z0-9+/])([A-Za-z0-9+/]{40})(?![A-Za-z0-9+/])"),
+    Kind("hex", "token", "([0-9a-f]{24,})", is_strong=True),
+    Kind("value", "secret", _assignment(_SECRET_NAMES, _WHOLE_VALUE), 6, completes=True),
+    Kind("passcode", "secret", _word_assignment("pass(?:word|wd)?|pwd|pin", _WHOLE_VALUE)),
+    Kind("base64", "token", "(?<![A-Za-z0-9+/])([A-Za-z0-9+/]{40})(?![A-Za-z0-9+/])"),
     Kind("userinfo", "secret", r"://([^\s:/@]+:[^\s:/@]+)(?=@)"),
-    Kind("user", "identifier", _assignment("user(?:name)?|login|client_?id", r"[\w.@+-]+")),
-    Kind("host", "endpoint", _assignment("host(?:name)?|server|endpoint", r"[\w.-]++(?!://)")),
+    Kind("user", "identifier", _word_assignment("user(?:name)?|login|client_?id", r"[\w.@+-]+")),
+    Kind("host", "endpoint", _word_assignment("host(?:name)?|server|endpoint", r"[\w.-]++(?!://)")),
     Kind("url", "endpoint", r"://(?:[^\s/@]++@)?([\w.-]*\w(?::\d+)?)"),
 )
+
+# The roles that vouch for each other, each pair in alphabetical order.
+COMPLEMENTS = (("endpoint", "secret"), ("identifier", "secret"), ("identifier", "token"))
+
 _PARAGRAPH_BREAK = Kind("break", "break", r"(\n[ \t\r]*+\n)")
 
 _SPANS = "array<struct<kind: string, start: long, end: long, linked: boolean>>"
@@ -80,7 +94,7 @@ def _parts(scanned: DataFrame) -> DataFrame:
     kinds = [*KINDS, _PARAGRAPH_BREAK]
     about = {
         field: F.lit([getattr(kind, field) for kind in kinds])[F.col("kind")]
-        for field in ("name", "role", "min_length", "is_strong")
+        for field in ("name", "role", "min_length", "is_strong", "completes")
     }
     matches = (
         scanned.selectExpr("row", "posexplode(steps) AS (kind, steps)")
@@ -92,7 +106,7 @@ def _parts(scanned: DataFrame) -> DataFrame:
     placed = matches.withColumns({"end": end, "start": end - F.col("step.span"), **about})
     scope = F.count_if(F.col("role") == "break").over(Window.partitionBy("row").orderBy("start"))
     parts = placed.withColumn("scope", scope).where("role != 'break' AND step.span >= min_length")
-    return parts.select("row", "scope", "kind", "name", "role", "is_strong", "start", "end")
+    return parts.select("row", "scope", "kind", *about, "start", "end").drop("min_length")
 
 
 def _linked(parts: DataFrame, max_gap: int) -> DataFrame:
@@ -104,8 +118,11 @@ def _linked(parts: DataFrame, max_gap: int) -> DataFrame:
     bins_in_reach = f"explode(array(end DIV {width}, end DIV {width} + 1)) AS bin"
     earlier = parts.selectExpr("row", "scope", "struct(*) AS a", bins_in_reach)
     later = parts.selectExpr("row", "scope", "struct(*) AS b", f"start DIV {width} AS bin")
-    pairs = earlier.join(later, ["row", "scope", "bin"]).where(
-        f"b.start - a.end BETWEEN 0 AND {max_gap} AND (a.role = 'secret') != (b.role = 'secret')"
+    roles = F.sort_array(F.array("a.role", "b.role"))
+    pairs = (
+        earlier.join(later, ["row", "scope", "bin"])
+        .where(f"b.start - a.end BETWEEN 0 AND {max_gap}")
+        .where(roles.isin([F.lit(list(pair)) for pair in COMPLEMENTS]))
     )
     ends = pairs.selectExpr("inline(array(a, b))")
     return ends.select("row", "kind", "start", F.lit(True).alias("linked")).distinct()
@@ -122,7 +139,7 @@ def _scan(docs: DataFrame, keep: list[str] | None, max_gap: int) -> DataFrame:
     # Where a weak pattern only repeats the span of an earlier kind, it adds nothing.
     first_kind = F.min("kind").over(Window.partitionBy("row", "start", "end"))
     reported = reported.withColumn("is_new", F.col("kind") == first_kind)
-    reported = reported.where("is_strong OR linked AND is_new")
+    reported = reported.where("is_strong OR (linked OR completes) AND is_new")
     in_order = "sort_array(collect_list(struct(start, kind, name, end, linked <=> true AS linked)))"
     spans = F.expr(f"transform({in_order}, s -> struct(s.name, s.start, s.end, s.linked))")
     per_row = reported.groupBy("row").agg(spans.alias("spans"))

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from formguide.llm.credentials import KINDS, find_credentials, redact_credentials
+from formguide.llm.credentials import COMPLEMENTS, KINDS, find_credentials, redact_credentials
 from tests.llm.support import in_any_order, odd_documents, prose, table
 
 ACCESS = "AKIA" + "MADEUP00" * 2
@@ -29,12 +29,12 @@ def brute_force(text, max_gap=200):
     for start, number, end in parts:
         linked = any(
             0 <= max(other_start - end, start - other_end) <= max_gap
-            and (KINDS[other].role == "secret") != (KINDS[number].role == "secret")
+            and tuple(sorted([KINDS[other].role, KINDS[number].role])) in COMPLEMENTS
             and not any(min(start, other_start) < at < max(start, other_start) for at in breaks)
             for other_start, other, other_end in parts
         )
         is_new = not any((start, earlier, end) in parts for earlier in range(number))
-        if KINDS[number].is_strong or linked and is_new:
+        if KINDS[number].is_strong or (linked or KINDS[number].completes) and is_new:
             spans.append((KINDS[number].name, start, end, linked))
     return spans
 
@@ -89,6 +89,22 @@ def test_redaction_replaces_exactly_the_spans(spark):
     assert in_any_order(found) == in_any_order(expected)
 
 
+def test_redaction_takes_whole_values_and_leaves_prose_alone(spark):
+    commit = "0123456789abcdef" * 2 + "01234567"
+    cases = {
+        "password=Tr0ub4dor&3xyz! next": "password=<redacted> next",
+        "password=p@ss,w0rd, then": "password=<redacted>, then",
+        'secret: "made up, with spaces" stays': 'secret: "<redacted>" stays',
+        "pwd=a&b;host=db.test;mode=ro": "pwd=<redacted>;host=<redacted>;mode=ro",
+        "dbPass=x1 db_user=ann": "dbPass=<redacted> db_user=<redacted>",
+        f"Fixed in {commit}, see https://git.test/x": "Fixed in <redacted>, see https://git.test/x",
+    }
+    prose_only = ["Set your compass: north. Map at https://maps.test/x", "pin: up. A ghost: story"]
+    cases |= {text: text for text in prose_only}
+    rows = sorted(redact_credentials(table(spark, enumerate(cases))).collect())
+    assert [row.text for row in rows] == list(cases.values())
+
+
 @pytest.mark.parametrize("operator", [find_credentials, redact_credentials])
 def test_an_empty_table(spark, operator):
     assert operator(table(spark, [])).collect() == []
