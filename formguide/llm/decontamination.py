@@ -1,11 +1,16 @@
 """Finding benchmark items in training documents, by binary search in suffix arrays.
 
 Each task builds a suffix array over the words of one shard of documents at a time, and looks up
-every suffix of every benchmark item in it. The documents are never shuffled. The benchmark reaches
-the tasks in parts of bounded size, with one pass over the documents for each part.
+every suffix of every benchmark item in it. Suffixes that start with the same window form a *class*,
+with one range in the array. So a prompt that many items share, and that a document repeats many
+times, costs the sum of the two and never their product.
+
+The benchmark reaches the tasks in parts of bounded size, with one pass over the documents for each.
+Only the hits are kept from pass to pass, and with a single part nothing is shuffled.
 """
 
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +19,22 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formguide.llm.arrays import bisect, lists_of, ranges, struct_of
+from formguide.llm.arrays import bisect, leading, lists_of, offsets_of, opens_run, ranges, struct_of
 from formguide.llm.blocks import Blocks, unpacked
 from formguide.llm.frames import carrying, with_results
-from formguide.llm.texts import NON_ALPHANUMERIC, Texts, per_text
-from formguide.runtime import staged
+from formguide.llm.texts import NON_ALPHANUMERIC, Texts, block_slices, per_text
+from formguide.runtime import staged, temporary_tables
 
-_MATCHES = "array<struct<start: long, length: long, item_id: string, item_start: long>>"
+_FOUND = {
+    "n_words": "long",
+    "hits": "array<struct<start: long, length: long>>",
+    "matches": "array<struct<start: long, length: long, item_id: string, item_start: long>>",
+}
 
 # In a shard this code stands between documents, and for every word that the benchmark lacks.
 _OTHER = 0
+# Documents are reported in lots that have about this many test suffixes to extend.
+_SUFFIXES_AT_ONCE = 1 << 18
 
 
 def _suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
@@ -46,22 +57,52 @@ def _suffix_array(codes: np.ndarray, depth: int) -> np.ndarray:
         ranks = np.unique(keys, return_inverse=True)[1]
 
 
+class _Extensions:
+    """The ranks of all suffixes by their first 1, 2, 4, ... codes, up to more than ``depth``."""
+
+    def __init__(self, codes: np.ndarray, depth: int):
+        self._levels = [codes.astype(np.int32)]
+        for level in range(int(depth).bit_length()):
+            ranks = self._levels[-1]
+            keys, following = ranks.astype(np.int64) << 32, ranks[1 << level :]
+            keys[: len(following)] |= following
+            self._levels.append(np.unique(keys, return_inverse=True)[1].astype(np.int32))
+        self.ranks = self._levels[-1]
+
+    def common(self, these: np.ndarray, those: np.ndarray) -> np.ndarray:
+        """How many codes each pair of suffixes starts with alike."""
+        lengths = np.zeros(len(these), np.int64)
+        for level, ranks in reversed(list(enumerate(self._levels))):
+            lengths += (ranks[these + lengths] == ranks[those + lengths]) << level
+        return lengths
+
+
+def _covered(size: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    opened, closed = (np.bincount(edges, minlength=size) for edges in (starts, starts + lengths))
+    return np.cumsum(opened - closed) > 0
+
+
+def _excerpts(codes: np.ndarray, is_kept: np.ndarray, stop: int) -> tuple[np.ndarray, np.ndarray]:
+    """The kept runs of codes, each followed by ``stop``, and the place that each code had."""
+    places = np.flatnonzero(is_kept | np.roll(is_kept, 1))
+    return np.where(is_kept[places], codes[places], stop), places
+
+
 class _Benchmark:
-    """A part of the benchmark as word codes, which searches the shards that it is called with."""
+    """A part of the benchmark as word ``codes``, with a ``boundary`` at the items' ``edges``."""
 
     def __init__(self, part: Broadcast, window: int):
-        items = unpacked(part.value)
+        items = pa.concat_batches([*map(unpacked, part.value)])
         words = Texts.of(items["text"]).words(NON_ALPHANUMERIC)
         encoded = words.values.dictionary_encode()
-        self._item_ids, self._vocabulary = items["item_id"], encoded.dictionary
-        self._window = window
-        self._boundary = len(self._vocabulary) + 1
-        self._codes, self._edges = words.framed(encoded.indices.to_numpy() + 1, self._boundary)
+        self.item_ids, self.vocabulary, self.window = items["item_id"], encoded.dictionary, window
+        self.boundary = len(self.vocabulary) + 1
+        self.codes, self.edges = words.framed(encoded.indices.to_numpy() + 1, self.boundary)
         sizes = np.diff(words.offsets)
-        item, self._starts = ranges(self._edges[:-1] + 1, np.maximum(sizes - window + 1, sizes > 0))
+        item, self._starts = ranges(self.edges[:-1] + 1, np.maximum(sizes - window + 1, sizes > 0))
         self._lengths = np.minimum(sizes, window)[item]
 
-    def _search(self, shard: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, ...]:
+    def search(self, shard: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, ...]:
         """The test suffixes whose window occurs: start, length and range in the suffix array."""
         starts, lengths = self._starts, self._lengths
         low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(suffixes))
@@ -72,113 +113,236 @@ class _Benchmark:
 
             return bisect(low[tests], high[tests], is_before)
 
-        for depth in range(self._window):
+        for depth in range(self.window):
             tests = np.flatnonzero((low < high) & (depth < lengths))
-            wanted = self._codes[starts[tests] + depth]
+            wanted = self.codes[starts[tests] + depth]
             low[tests] = first_from(wanted, depth, tests)
             high[tests] = first_from(wanted + 1, depth, tests)
         found = low < high
         return starts[found], lengths[found], low[found], high[found]
 
-    def _maximal_matches(self, shard: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Matches of a window or more that extend neither way: (in shard, in benchmark, length).
-
-        Only their first and last windows are listed, so the cost follows the number of matches.
-        """
-        suffixes = _suffix_array(shard, self._window)
-        starts, lengths, low, high = self._search(shard, suffixes)
-        identity = low * (self._window + 1) + lengths
-        _, distinct, test_kind = np.unique(identity, return_index=True, return_inverse=True)
-        kind, ranks = ranges(low[distinct], (high - low)[distinct])
-        places, base = suffixes[ranks], self._boundary + 1
-
-        def unequal(beside_place: np.ndarray, beside_test: np.ndarray) -> tuple[np.ndarray, ...]:
-            """Equal windows with different words beside them, in order along the diagonals."""
-            keys = kind * base + shard[beside_place]
-            order = np.argsort(keys)
-            first, own = test_kind * base, test_kind * base + self._codes[beside_test]
-            cuts = np.searchsorted(keys[order], [first, own + 1, own, first + base]).reshape(2, -1)
-            each, picked = ranges(cuts[0], cuts[1] - cuts[0])
-            test, place = each % max(1, len(starts)), places[order[picked]]
-            along = np.lexsort((place, place - starts[test]))
-            return test[along], place[along]
-
-        test, first = unequal(places - 1, starts - 1)
-        _, last = unequal(places + lengths[distinct][kind], starts + lengths)
-        return first, starts[test], last - first + lengths[test]
-
-    def __call__(self, texts: Texts) -> pa.Array:
+
+class _Shard:
+    """Some documents, and the places in them of each class of the benchmark's windows."""
+
+    def __init__(self, benchmark: _Benchmark, texts: Texts):
         words = texts.words(NON_ALPHANUMERIC)
-        codes = pc.add(pc.index_in(words.values, self._vocabulary), 1).fill_null(_OTHER)
-        shard, edges = words.framed(codes.to_numpy(), _OTHER)
-        matches = self._maximal_matches(shard)
-        in_shard, in_benchmark, length = (column[np.argsort(matches[0])] for column in matches)
-        doc = np.searchsorted(edges, in_shard) - 1
-        item = np.searchsorted(self._edges, in_benchmark) - 1
-        located = struct_of(
-            start=in_shard - edges[doc] - 1,
-            length=length,
-            item_id=self._item_ids.take(item),
-            item_start=in_benchmark - self._edges[item] - 1,
+        codes = pc.add(pc.index_in(words.values, benchmark.vocabulary), 1).fill_null(_OTHER)
+        self.codes, self.edges = words.framed(codes.to_numpy(), _OTHER)
+        suffixes = _suffix_array(self.codes, benchmark.window)
+        tests, lengths, low, high = benchmark.search(self.codes, suffixes)
+
+        by_class = np.lexsort((lengths, low))
+        firsts = np.flatnonzero(opens_run(low[by_class], lengths[by_class]))
+        self.tests, self.test_lengths = tests[by_class], lengths[by_class]
+        self.class_offsets, examples = np.append(firsts, len(tests)), by_class[firsts]
+        self.classes, ranks = ranges(low[examples], (high - low)[examples])
+        self.places = suffixes[ranks]
+        self.docs = self.owners(self.places)
+        self.is_hit = _covered(len(self.codes), self.places, lengths[examples][self.classes])
+
+    def __len__(self) -> int:
+        return len(self.edges) - 1
+
+    def owners(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.edges, places) - 1
+
+    def hits(self) -> pa.Array:
+        """Each document's longest runs of words that lie in a window."""
+        starts, ends = np.flatnonzero(np.diff(self.is_hit)).reshape(-1, 2).T + 1
+        doc = self.owners(starts)
+        runs = struct_of(start=starts - self.edges[doc] - 1, length=ends - starts)
+        return lists_of(runs, doc, len(self))
+
+
+class _LongestMatches:
+    """Extends the windows found in a shard, in a full suffix array of each document's hit words.
+
+    A test suffix has its longest match beside the place where it would be inserted.
+    """
+
+    def __init__(self, benchmark: _Benchmark, shard: _Shard):
+        self._benchmark, self._shard = benchmark, shard
+        is_quoted = _covered(len(benchmark.codes), shard.tests, shard.test_lengths)
+        hit, hit_places = _excerpts(shard.codes, shard.is_hit, _OTHER)
+        quoted, quoted_places = _excerpts(benchmark.codes, is_quoted, benchmark.boundary)
+        longest = np.diff(np.flatnonzero(quoted == benchmark.boundary), prepend=-1).max(initial=0)
+        self._extensions = _Extensions(np.concatenate([hit, quoted]), longest)
+        self._test_suffixes = len(hit) + np.searchsorted(quoted_places, shard.tests)
+
+        suffixes = np.searchsorted(hit_places, shard.places)
+        keys = shard.docs << 32 | self._extensions.ranks[suffixes]
+        order = np.argsort(keys)
+        self._keys, self._suffixes, self._places = keys[order], suffixes[order], shard.places[order]
+        self._doc_offsets = offsets_of(np.bincount(shard.docs, minlength=len(shard)))
+
+    def lots(self) -> Iterator[tuple[slice, pa.Array]]:
+        """Consecutive documents, each with its longest match with every item that it quotes."""
+        shard = self._shard
+        docs, classes = np.divmod(np.unique(shard.docs << 32 | shard.classes), 1 << 32)
+        sizes = np.diff(shard.class_offsets)[classes]
+        work = offsets_of(np.bincount(docs, sizes, len(shard)).astype(np.int64))
+        firsts = np.flatnonzero(opens_run(work[:-1] // _SUFFIXES_AT_ONCE))
+        for first, end in zip(firsts, [*firsts[1:], len(shard)]):
+            own = slice(*np.searchsorted(docs, [first, end]))
+            each, tests = ranges(shard.class_offsets[classes[own]], sizes[own])
+            doc, matches = self._longest(docs[own][each], tests)
+            yield slice(first, end), lists_of(matches, doc - first, end - first)
+
+    def _longest(self, doc: np.ndarray, tests: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        suffix, edges = self._test_suffixes[tests], self._benchmark.edges
+        low, high = self._doc_offsets[doc], self._doc_offsets[doc + 1]
+        middle = np.searchsorted(self._keys, doc << 32 | self._extensions.ranks[suffix])
+        beside = (self._suffixes[np.clip(at, low, high - 1)] for at in (middle - 1, middle))
+        length = np.maximum(*(self._extensions.common(suffix, other) for other in beside))
+        in_benchmark = self._shard.tests[tests]
+        item = np.searchsorted(edges, in_benchmark) - 1
+        best = leading(1, doc << 32 | item, -length, in_benchmark)
+
+        def is_match(each: np.ndarray, at: np.ndarray) -> np.ndarray:
+            found = self._extensions.common(suffix[best[each]], self._suffixes[at])
+            return found == length[best[each]]
+
+        first = bisect(low[best], middle[best], lambda each, at: ~is_match(each, at))
+        start = self._earliest(first, bisect(middle[best], high[best], is_match))
+        return doc[best], struct_of(
+            start=start - self._shard.edges[doc[best]] - 1,
+            length=length[best],
+            item_id=self._benchmark.item_ids.take(item[best]),
+            item_start=(in_benchmark - edges[item] - 1)[best],
         )
-        return struct_of(n_words=np.diff(words.offsets), matches=lists_of(located, doc, len(texts)))
 
+    def _earliest(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        distinct, which = np.unique(firsts << 32 | ends, return_inverse=True)
+        bounds = np.column_stack(np.divmod(distinct, 1 << 32)).ravel()
+        return np.minimum.reduceat(np.append(self._places, 0), bounds)[::2][which]
+
+
+def _report(load: Callable[[], _Benchmark], batches: Iterator) -> Iterator[pa.RecordBatch]:
+    benchmark = load()
+    for batch in batches:
+        for rows in block_slices(batch["text"]):
+            shard = _Shard(benchmark, Texts.of(batch["text"][rows]))
+            found = batch[rows].drop_columns("text")
+            found = found.append_column("n_words", pa.array(np.diff(shard.edges) - 1))
+            found = found.append_column("hits", shard.hits())
+            for some, matches in _LongestMatches(benchmark, shard).lots():
+                yield found[some].append_column("matches", matches)
+
+
+def _searched(rows: DataFrame, load: Callable[[], _Benchmark]) -> DataFrame:
+    added = {name: F.lit(None).cast(kind) for name, kind in _FOUND.items()}
+    return rows.mapInArrow(partial(_report, load), rows.drop("text").withColumns(added).schema)
+
+
+def _is_contaminated(load: Callable[[], _Benchmark]) -> Column:
+    def judge(benchmark: _Benchmark, texts: Texts) -> pa.Array:
+        return pa.array(np.bincount(_Shard(benchmark, texts).docs, minlength=len(texts)) > 0)
 
-def _words_covered(sorted_matches: Column) -> Column:
-    def add(so_far: Column, match: Column) -> Column:
-        end = F.greatest(so_far.end, match.start + match.length)
-        words = so_far.words + end - F.greatest(so_far.end, match.start)
+    return per_text(F.col("text"), lambda: partial(judge, load()), "boolean")
+
+
+def _all_but_last_part(
+    benchmark: DataFrame, window: int, part_bytes: int, hits_of: Callable[[Callable], DataFrame]
+) -> tuple[DataFrame | None, Callable[[], _Benchmark]]:
+    """The stored ``hits_of`` those parts, if there are any, and what loads the last one."""
+    if window < 1:
+        raise ValueError("window must be at least 1.")
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
+    # The blank item makes for one pass, which counts the words, even if there are no others.
+    items = items.union(spark.sql("SELECT NULL, NULL")).distinct()
+    with temporary_tables(spark) as store:
+        part, size, hits = [], 0, []
+        for row in Blocks(items, part_bytes, store).table.toLocalIterator():
+            block_size = unpacked(row.rows).nbytes
+            if part and size + block_size > part_bytes:
+                shared = spark.sparkContext.broadcast(part)
+                hits.append(store(hits_of(partial(_Benchmark, shared, window))))
+                shared.destroy()
+                part, size = [], 0
+            part.append(bytes(row.rows))
+            size += block_size
+        earlier = staged(reduce(DataFrame.union, hits).distinct()) if hits else None
+    return earlier, partial(_Benchmark, spark.sparkContext.broadcast(part), window)
+
+
+def _key() -> Column:
+    return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+
+
+def _words_covered(sorted_hits: Column) -> Column:
+    def add(so_far: Column, hit: Column) -> Column:
+        end = F.greatest(so_far.end, hit.start + hit.length)
+        words = so_far.words + end - F.greatest(so_far.end, hit.start)
         return F.struct(words.alias("words"), end.alias("end"))
 
-    return F.aggregate(sorted_matches, F.expr("struct(0L AS words, 0L AS end)"), add).words
+    return F.aggregate(sorted_hits, F.expr("struct(0L AS words, 0L AS end)"), add).words
+
+
+def _best_of_each_item() -> Column:
+    ranking = "struct(m.item_id, -m.length AS shortness, m.item_start, m.start, m AS match)"
+    ranked = f"sort_array(transform(matches, m -> {ranking}))"
+    firsts = "filter(ranked, (m, i) -> i = 0 OR NOT m.item_id <=> ranked[i - 1].item_id)"
+    return F.expr(f"sort_array(transform(array({ranked}), ranked -> {firsts})[0].match)")
 
 
 def find_benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = 8 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 10,
+    part_bytes: int = 8 << 20,
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Add to each document what it repeats of a ``benchmark`` of ``item_id`` and ``text``.
 
     Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. A match
-    has at least ``window`` consecutive words of an item, or all words of a shorter item. The new
-    columns, which replace any of their names, are:
+    has at least ``window`` consecutive words of an item, or all words of a shorter item. The result
+    has the columns to ``keep``, by default all, and these, which replace any of their names:
 
-    - ``n_words``, and ``n_hit``, the words that lie in a match;
-    - ``matches``: all that extend neither way, with ``start`` and ``length`` in words, ``item_id``
-      as a string and ``item_start``, sorted by those;
+    - ``n_words``, and ``n_hit``, the words that lie in any match;
+    - ``matches``: the longest with each item, as ``start`` and ``length`` in words, ``item_id`` as
+      a string and ``item_start``, sorted by those. Ties go to the first in the item, and then to
+      the first in the document;
     - ``longest_match``: the greatest length, or 0.
 
     Null and empty texts have no words, on either side, and long ones are searched whole. Repeated
-    documents each get their result, and repeated items count once. An item without an id matches
+    documents each get their result, and items with one id count as one. Items without an id match
     under a null id. An empty benchmark matches nothing, and no documents give no rows. At most
     ``part_bytes`` of the benchmark, plus one item, are broadcast at a time.
     """
-    if window < 1:
-        raise ValueError("window must be at least 1.")
-    spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
-    size = items.selectExpr("zeroifnull(sum(octet_length(text)))").first()[0]
-    # The blank item makes for one pass, which counts the words, even if there are no others.
-    items = items.union(spark.sql("SELECT NULL, NULL")).repartition(1 + size // part_bytes)
 
-    rows = carrying(docs, matches=F.array().cast(_MATCHES))
-    for number, part in enumerate(Blocks(items, part_bytes).table.toLocalIterator()):
-        search = partial(_Benchmark, spark.sparkContext.broadcast(bytes(part.rows)), window)
-        found = per_text(F.col("carried.text"), search, f"n_words long, matches {_MATCHES}")
-        rows = (staged(rows) if number else rows).withColumn("found", found)
-        rows = rows.selectExpr("carried", "found.n_words", "matches || found.matches AS matches")
-
-    ordered = rows.withColumn("matches", F.sort_array("matches"))
-    distinct = F.expr("filter(matches, (match, i) -> i = 0 OR match != matches[i - 1])")
+    def hits_of(load: Callable[[], _Benchmark]) -> DataFrame:
+        return _searched(docs.select(_key().alias("key"), text), load).where("size(hits) > 0")
+
+    text = F.col("text").cast("binary").alias("text")
+    earlier, last_part = _all_but_last_part(benchmark, window, part_bytes, hits_of)
+    rows = _searched(carrying(docs, keep, key=_key(), text=text), last_part)
+    if earlier is not None:
+        lists = ("hits", "matches")
+        pooled = (F.flatten(F.collect_list(name)).alias(f"more_{name}") for name in lists)
+        rows = rows.join(earlier.groupBy("key").agg(*pooled), "key", "left").withColumns(
+            {name: F.expr(f"coalesce({name} || more_{name}, {name})") for name in lists}
+        )
     return with_results(
-        ordered,
+        rows,
         n_words=F.col("n_words"),
-        n_hit=_words_covered(F.col("matches")),
+        n_hit=_words_covered(F.sort_array("hits")),
         longest_match=F.expr("coalesce(array_max(matches.length), 0L)"),
-        matches=distinct,
+        matches=_best_of_each_item(),
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs``, unchanged, in which ``find_benchmark_matches`` finds nothing."""
-    wrapped = carrying(docs, text=F.col("text"))
-    return with_results(find_benchmark_matches(wrapped, benchmark, **settings).where("n_hit = 0"))
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = 8 << 20
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, in which ``find_benchmark_matches`` would find nothing."""
+
+    def hits_of(load: Callable[[], _Benchmark]) -> DataFrame:
+        return docs.where(_is_contaminated(load)).select(_key().alias("key"))
+
+    earlier, last_part = _all_but_last_part(benchmark, window, part_bytes, hits_of)
+    clean = docs.where(~_is_contaminated(last_part))
+    if earlier is None:
+        return clean
+    return with_results(carrying(clean, key=_key()).join(earlier, "key", "left_anti"))

@@ -9,7 +9,7 @@ import pytest
 from formguide.llm.decontamination import drop_contaminated, find_benchmark_matches
 from formguide.llm.jobs import benchmark_overlap
 from tests.llm.support import given, in_any_order, odd_documents, prose, table
-from tests.support import given_tables
+from tests.support import given_tables, physical_plan
 
 
 def words_of(text):
@@ -30,13 +30,18 @@ def maximal_matches(text, items, window):
     return found
 
 
+def longest_per_item(matches):
+    worst_first = sorted(matches, key=lambda match: (match[1], -match[3], -match[0]))
+    return {match[2]: match for match in worst_first}.values()
+
+
 def assert_as_brute_force(spark, docs, items, window, **options):
     benchmark = table(spark, items, "item_id")
     rows = find_benchmark_matches(table(spark, docs), benchmark, window, **options).collect()
     assert in_any_order(row[:2] for row in rows) == in_any_order(docs)
     for row in rows:
         expected = maximal_matches(row.text, items, window)
-        assert in_any_order(row.matches) == in_any_order(expected)
+        assert in_any_order(row.matches) == in_any_order(longest_per_item(expected))
         assert row.n_words == len(words_of(row.text))
         assert row.n_hit == len({start + n for start, size, *_ in expected for n in range(size)})
         assert row.longest_match == max((match[1] for match in expected), default=0)
@@ -44,7 +49,8 @@ def assert_as_brute_force(spark, docs, items, window, **options):
 
 
 @pytest.mark.parametrize("options", [{}, {"part_bytes": 250}])
-def test_overlapping_and_periodic_matches(spark, options):
+def test_overlapping_and_periodic_matches(spark, monkeypatch, options):
+    monkeypatch.setattr("formguide.llm.decontamination._SUFFIXES_AT_ONCE", 200)
     rng = random.Random(5)
 
     def text(most):
@@ -66,6 +72,28 @@ def test_no_match_runs_from_one_document_into_the_next(spark):
     assert_as_brute_force(spark, [(n, "a b") for n in range(30)], [(1, "a b a b")], 10)
 
 
+def test_a_prompt_that_thousands_of_items_share_and_a_document_repeats(spark):
+    prompt = "Read the question below and answer it with one single letter"
+    items = [(number, f"{prompt} q{number}") for number in range(4000)]
+    docs = [(1, f"{prompt} and so on " * 4000 + items[7][1]), (2, " ".join(dict(items).values()))]
+    frame, benchmark = table(spark, docs), table(spark, items, "item_id")
+    repeats, quotes_all = sorted(find_benchmark_matches(frame, benchmark).collect())
+    expected = [(14 * 4000, 12, "7", 0) if n == 7 else (0, 11, str(n), 0) for n in range(4000)]
+    assert (repeats.n_hit, repeats.matches) == (11 * 4000 + 12, sorted(expected))
+    assert quotes_all.matches == [(12 * n, 12, str(n), 0) for n in range(4000)]
+    assert drop_contaminated(frame, benchmark).isEmpty()
+
+
+@pytest.mark.parametrize(("part_bytes", "has_join"), [(8 << 20, False), (500_000, True)])
+def test_a_large_benchmark_stores_no_text_between_passes(spark, part_bytes, has_join):
+    benchmark = spark.range(45_000).selectExpr("id AS item_id", "'item number ' || id AS text")
+    docs = table(spark, [(n, f"see item number {9000 * n}") for n in range(7)])
+    kept = drop_contaminated(docs, benchmark, part_bytes=part_bytes)
+    assert sorted(row.doc_id for row in kept.collect()) == [5, 6]
+    assert ("Join" in physical_plan(kept)) == has_join
+    assert all(spark.read.parquet(path).columns == ["key"] for path in kept.inputFiles())
+
+
 def test_empty_tables(spark):
     assert_as_brute_force(spark, [(1, "some words"), (2, None)], [], 10)
     assert_as_brute_force(spark, [], [(1, "some words")], 10)
@@ -92,6 +120,7 @@ def test_the_job_on_the_given_tables(spark):
                 ids |= owners
         digest = hashlib.sha256(",".join(sorted(ids)).encode()).hexdigest()
         expected.append((doc_id, len(words), len(hit), len(ids), digest, bool(hit)))
-    found = benchmark_overlap(spark, given_tables("sf0.001")).drop("longest_match").collect()
-    assert in_any_order(found) == in_any_order(expected)
+    found = benchmark_overlap(spark, given_tables("sf0.001")).collect()
+    assert in_any_order(row[:6] for row in found) == in_any_order(expected)
+    assert all((row.longest_start is not None) == row.contaminated for row in found)
     assert any(row.contaminated for row in found)
