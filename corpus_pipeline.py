@@ -1,34 +1,51 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. All but the last return the columns that they were given. No rows give no rows.
+tables. All but the last return the columns that they were given, whatever their names. Every stage
+reads long texts whole, and no rows give no rows.
 """
 
+from contextlib import ExitStack
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formguide.llm.credentials import redact_credentials
 from formguide.llm.decontamination import drop_contaminated
-from formguide.llm.inputs import default_tokenizer, read_corpus_table
+from formguide.llm.inputs import default_language_model, default_tokenizer, read_corpus_table
 from formguide.llm.language import TextModel, keep_languages
 from formguide.llm.near_duplicates import drop_near_duplicates
 from formguide.llm.packing import pack_pieces
 from formguide.llm.tokens import token_pieces
-from formguide.runtime import staged
-
-
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what is confidently in one of the languages that the documents are labelled with.
-
-    Null and empty texts go. A null label or source only withholds that evidence.
+from formguide.runtime import lasting_tables, sweeping, temporary_tables
+
+
+def keep_wanted_languages(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    model: TextModel | None = None,
+    languages: list[str] | None = None,
+) -> DataFrame:
+    """Keep what is confidently in one of ``languages``, by default in any that the model knows.
+
+    Without a ``model`` that is the ``default_language_model``; the documents need no ``lang``. Null
+    and empty texts go, and so does a tie between languages. A null or absent ``source`` only
+    withholds that evidence. Repeated rows each vote, and share their fate. Long texts are read
+    whole, and extra columns of any name pass through.
     """
-    return keep_languages(docs, TextModel.fit(docs), address=F.col("source"))
+    address = F.col("source") if "source" in docs.columns else None
+    model = model or default_language_model(spark, sf_dir, docs)
+    return keep_languages(docs, model, address, languages)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep one row: that of the smallest id.
 
-    Repeated rows come out once. Texts without words are like no other, and stay.
+    A null id counts as the largest, a hash of the text settles ties, and repeated rows come out
+    once. Null and empty texts are like no other, and stay. Long texts are compared whole, and extra
+    columns of any name pass through.
     """
     return drop_near_duplicates(docs)
 
@@ -36,7 +53,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one.
 
-    Null and empty texts stay, and repeated rows share their fate.
+    Only the text decides, so there are no ties, and repeated rows share their fate. Null and empty
+    texts stay. Long ones are searched whole, and extra columns of any name pass through.
     """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
@@ -44,7 +62,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder, and recount ``n_chars`` where that changed the text.
 
-    Every row stays, and a null text stays null.
+    Every row stays, repeated or not, and a null text stays null. Finds that overlap get a single
+    placeholder. Long texts are scanned whole, and extra columns of any name pass through.
     """
     return redact_credentials(docs, length_column="n_chars")
 
@@ -52,7 +71,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece of a document: its token ``ids``, their CRC, and its place in a sequence.
 
-    Every row is packed; a null or empty text as the end token alone.
+    Every row is packed, even with a repeated or null id; a null or empty text as the end token
+    alone. A long text is cut into pieces and loses nothing. Pieces of equal length go in the order
+    of the input, and extra columns are ignored.
     """
     pieces = token_pieces(docs, default_tokenizer())
     columns = ["doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")]
@@ -60,7 +81,7 @@ def pack_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 STAGES = [
-    ("language_id", keep_known_languages),
+    ("language_id", keep_wanted_languages),
     ("near_duplicates", keep_one_of_each_group),
     ("decontamination", drop_benchmark_leaks),
     ("secret_scan", redact_secrets),
@@ -68,9 +89,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table. Each is written as Parquet and read again."""
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    language_model: TextModel | None = None,
+    languages: list[str] | None = None,
+) -> DataFrame:
+    """Apply all stages to the ``documents`` table. Each is written as Parquet and read again.
+
+    A stage's input and scratch tables are removed once its output is written, so that only the
+    result stays in the shared folder.
+    """
+    chosen = partial(keep_wanted_languages, model=language_model, languages=languages)
+    stages = [chosen if stage is keep_wanted_languages else stage for _, stage in STAGES]
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    with ExitStack() as stage_input:
+        for number, stage in enumerate(stages, 1):
+            with ExitStack() as output:
+                store = lasting_tables(spark)
+                if number < len(stages):
+                    store = output.enter_context(temporary_tables(spark))
+                with sweeping(spark):
+                    docs = store(stage(spark, docs, sf_dir))
+                stage_input.close()
+                stage_input.push(output.pop_all())
     return docs
