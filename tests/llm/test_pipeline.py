@@ -1,5 +1,9 @@
 """The pipeline, stage by stage. Its documents and their credentials are made up for the test."""
 
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +13,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from formguide.llm.inputs import default_tokenizer
-from formguide.runtime import staged
+from formguide.llm.language import TextModel
+from formguide.runtime import concurrently, scratch_dir, staged
 from tests.llm.support import in_any_order, prose, table
 
 ITEM = prose(1, 30)
@@ -52,6 +57,29 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_rest_alone(spark, data_
         assert (tokenizer.decode(ids[:-1].tolist()), ids[-1]) == (text, 2)
 
 
+def test_unlabelled_documents_use_a_saved_model_and_only_the_result_stays(spark, data_dir):
+    foreign = NO_LANGUAGE[-1]
+    labelled = spark.createDataFrame([("zz", CLEAN[2][1]), ("el", foreign[1])], ["lang", "text"])
+    TextModel.fit(labelled).save(spark, f"{data_dir}/language_model.parquet")
+    names = ("key", "language", "confidence", "address", "steps", "length", "ids", "offset")
+    docs = table(spark, [CLEAN[0], CLEAN[0], foreign]).withColumns(dict.fromkeys(names, F.lit(0)))
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+
+    shared = Path(urlparse(scratch_dir(spark)).path).parent
+    before = set(shared.rglob("part-*"))
+    packed = corpus_pipeline.run(spark, data_dir, languages=["zz"])
+    assert [row.doc_id for row in packed.where("piece = 0").collect()] == [1]
+    result = {Path(urlparse(path).path) for path in packed.inputFiles()}
+    assert set(shared.rglob("part-*")) - before == result
+
+
+def test_stages_side_by_side_leave_the_session_as_it_was(spark, data_dir):
+    docs, before = documents(spark, CLEAN[:2]), spark.conf.getAll
+    runs = [partial(stage, spark, docs, data_dir) for _, stage in corpus_pipeline.STAGES]
+    assert [rows.count() for rows in concurrently(spark, runs)] == [2] * len(runs)
+    assert spark.conf.getAll == before
+
+
 def test_no_documents_give_no_sequences(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
