@@ -109,7 +109,7 @@ def run(
                 store = lasting_tables(spark)
                 if number < len(stages):
                     store = output.enter_context(temporary_tables(spark))
-                with sweeping(spark):
+                with sweeping(spark, checkpoints=True):
                     docs = store(stage(spark, docs, sf_dir))
                 stage_input.close()
                 stage_input.push(output.pop_all())

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from formguide.jobs import JOBS
 from formguide.models.forest import ForestSettings
 from formguide.operators.forecasts import FixtureFilter
+from formguide.runtime import sweeping
 from formguide.sources.csv_files import write_csv
 from formguide.sources.tables import MissingTableError
 
@@ -96,11 +97,12 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] =
 
     settings = {"spark.ui.enabled": "false", **dict(options.pop("conf"))}
     spark = SparkSession.builder.appName(f"formguide {name}").config(map=settings).getOrCreate()
-    try:
-        result = jobs[name](spark, **options)
-    except MissingTableError as error:
-        parser.exit(1, f"{error}\n")
-    if csv_dir:
-        write_csv(result, csv_dir)
-    else:
-        result.show(truncate=False)
+    with sweeping(spark):
+        try:
+            result = jobs[name](spark, **options)
+        except MissingTableError as error:
+            parser.exit(1, f"{error}\n")
+        if csv_dir:
+            write_csv(result, csv_dir)
+        else:
+            result.show(truncate=False)

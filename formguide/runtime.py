@@ -35,6 +35,7 @@ _STAGE_OPTIONS = {
 }
 
 _swept_folder: ContextVar[str | None] = ContextVar("swept_folder", default=None)
+_sweeps_checkpoints = ContextVar("sweeps_checkpoints", default=False)
 
 # Per session and setting, the value that each of its present holders found, oldest first.
 _held_settings: dict[tuple[SparkSession, str], list[str | None]] = {}
@@ -65,7 +66,7 @@ def scratch_dir(spark: SparkSession) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    if _swept_folder.get():
+    if _sweeps_checkpoints.get():
         return staged(rows)
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
@@ -87,18 +88,19 @@ def staged(rows: DataFrame, *partition_by: str) -> DataFrame:
 
 
 @contextmanager
-def sweeping(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of a ``with`` block, all that was staged or checkpointed inside it.
+def sweeping(spark: SparkSession, checkpoints: bool = False) -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, all that was staged inside it.
 
-    Put it around a job that writes its result elsewhere. Checkpoints are Parquet tables meanwhile,
-    so they keep their rows but not their partitions.
+    Put it around a job and the writing of its result. To remove the ``checkpoints`` too, they are
+    staged meanwhile. They then keep their rows but not their partitions, on which a fit depends.
     """
     with files.temporary_folder(spark, _shared_folder(spark)) as folder:
-        token = _swept_folder.set(folder)
+        tokens = _swept_folder.set(folder), _sweeps_checkpoints.set(checkpoints)
         try:
             yield
         finally:
-            _swept_folder.reset(token)
+            for token in tokens:
+                token.var.reset(token)
 
 
 @contextmanager

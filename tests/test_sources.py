@@ -177,7 +177,7 @@ def test_temporary_tables_are_removed_and_what_was_made_from_them_stays(spark):
 
 def test_sweeping_removes_what_any_thread_of_the_job_stored(spark):
     before, keep = staged(spark.range(2)), lasting_tables(spark)
-    with sweeping(spark):
+    with sweeping(spark, checkpoints=True):
         inside = [staged(before), *concurrently(spark, [lambda: checkpoint(before)])]
         result = keep(inside[0].union(inside[1]))
     paths = [rows.inputFiles() for rows in inside]
