@@ -1,11 +1,11 @@
 """Finding hot keys, and joins that neither they nor a table's size can unbalance."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from formguide.runtime import checkpoint, shuffle_partitions
 from formguide.settings import max_broadcast_bytes, min_hot_key_rows
@@ -31,21 +31,25 @@ def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     return [value for value, _ in hot.collect() if value is not None]
 
 
+def _varying_sizes(name: str, kind: DataType) -> Iterator[str]:
+    """SQL for the bytes that a text, or a list of scalars or flat structs, adds to its row."""
+    if isinstance(kind, StringType):
+        yield f"octet_length({name})"
+    elif isinstance(kind, ArrayType):
+        yield f"8L * array_size({name})"
+        if isinstance(kind.elementType, StringType):
+            yield f"octet_length(array_join({name}, ''))"
+        elif isinstance(kind.elementType, StructType):
+            for field in kind.elementType:
+                yield from _varying_sizes(f"{name}.{field.name}", ArrayType(field.dataType))
+
+
 def _fits_broadcast(table: DataFrame) -> Column:
     """The aggregate that measures a table of scalars and lists against the limit.
 
     Spark's own estimate goes by file size, and can be far too low.
     """
-    sizes = [f"octet_length({name})" for name, kind in table.dtypes if kind == "string"]
-    for field in table.schema:
-        if isinstance(field.dataType, ArrayType):
-            element = field.dataType.elementType
-            if isinstance(element, StructType):
-                sizes.append(f"{_BYTES_PER_FIELD * len(element)}L * array_size({field.name})")
-                texts = (part.name for part in element if isinstance(part.dataType, StringType))
-                sizes += [f"octet_length(array_join({field.name}.{text}, ''))" for text in texts]
-            else:
-                sizes.append(f"8L * array_size({field.name})")
+    sizes = (size for field in table.schema for size in _varying_sizes(field.name, field.dataType))
     varying = [f"zeroifnull({size})" for size in sizes]
     row_size = " + ".join([f"{_BYTES_PER_FIELD * len(table.columns)}L", *varying])
     return F.expr(f"zeroifnull(sum({row_size}))") <= max_broadcast_bytes(table.sparkSession)

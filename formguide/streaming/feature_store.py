@@ -15,6 +15,7 @@ builds up. Any other partition is rewritten only if it uses a fill that has move
 
 from collections import Counter
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
 from operator import or_
 
@@ -53,6 +54,41 @@ def _entries(matches: DataFrame) -> DataFrame:
     return form_entries(matches, "league", "season")
 
 
+@dataclass(frozen=True)
+class Changes:
+    """The ``old`` and the ``new`` rows of the changed matches, and the changed Elo ``ratings``."""
+
+    old: DataFrame
+    new: DataFrame
+    ratings: DataFrame
+
+    def teams(self) -> DataFrame:
+        """Each team whose history changes: its counts of changes, and the first day affected."""
+        games = _entries(self.old.union(self.new)).select("team", "game_id", "match_date")
+        ratings = self.ratings.selectExpr("team", "NULL", "valid_from")
+        return (
+            games.union(ratings)
+            .groupBy("team")
+            .agg(
+                F.count_distinct("game_id").alias("changed_games"),
+                F.count_if(F.isnull("game_id")).alias("changed_ratings"),
+                F.min("match_date").alias("affected_from"),
+            )
+        )
+
+
+def fills_in_use(release: Release) -> DataFrame:
+    """Each league, season and rating column that has gaps, with the value that fills them."""
+    cells = ", ".join(f"'{c}', row_count - {c}_count, {c}_fill" for c in _FILLED)
+    stacked = f"stack({len(_FILLED)}, {cells}) AS (column_name, missing_count, fill_value)"
+    return (
+        release.read("rating_totals")
+        .selectExpr("league", "season", "row_count AS match_count", stacked)
+        .where("missing_count > 0")
+        .select("league", "season", "column_name", "match_count", "missing_count", "fill_value")
+    )
+
+
 def _patched(matches: DataFrame, sides: DataFrame) -> DataFrame:
     """The matches with the measures of ``sides`` in place of their own."""
     patches = sides.select(*SIDE_KEY, F.struct(*SIDE_MEASURES).alias("patch"))
@@ -86,13 +122,11 @@ class FeatureStore:
         parts = few_values(fills.totals, self._match_part)
         self._write_features(measured, fills, parts, count_by(matches, dataset_name()))
 
-    def refresh(self, earlier: Release, old: DataFrame, new: DataFrame, rated: DataFrame) -> None:
-        """Put the matches ``new`` in place of ``old``, and take in the ``rated`` teams' Elo."""
-        release = self._release
+    def refresh(self, earlier: Release, changes: Changes) -> None:
+        """Write the partitions of an ``earlier`` release that the ``changes`` bear on."""
+        release, old, new = self._release, changes.old, changes.new
         release.take_over_partitions(earlier)
-        differences = [old.subtract(new), new.subtract(old)]
-        old, new = concurrently(release.spark, [partial(staged, rows) for rows in differences])
-        moved = self._refresh_sides(old, new, rated)
+        moved = self._refresh_sides(changes)
 
         groups = (rows.select("league", "season") for rows in (old, new, moved))
         touched = few_values(reduce(DataFrame.union, groups), self._match_part)
@@ -116,11 +150,10 @@ class FeatureStore:
         tables = (self._release.read_partitions(name, parts) for name in ("training", "to_predict"))
         return DataFrame.union(*(without_fills(rows, MATCH_COLUMNS) for rows in tables))
 
-    def _refresh_sides(self, old: DataFrame, new: DataFrame, rated: DataFrame) -> DataFrame:
+    def _refresh_sides(self, changes: Changes) -> DataFrame:
         """Rewrite the buckets of the changed teams, and give the sides that are new or moved."""
-        release = self._release
-        teams = _entries(old.union(new)).select("team").union(rated).distinct()
-        changed = Lookup(teams.withColumn("changed", F.lit(True)), ["team"])
+        release, old, new = self._release, changes.old, changes.new
+        changed = Lookup(changes.teams().selectExpr("team", "true AS changed"), ["team"])
         buckets = few_values(changed.table, self._team_part)
         parts = [str(bucket) for bucket in buckets]
 
