@@ -109,6 +109,6 @@ def outdated_forecasts(
     A retrain on the same store leaves no rows, so rows that stay mean it has stopped publishing.
     Matches come from what ``scrape_refresh_gate`` published under ``store_dir``, if that is given.
     """
-    published = published(spark, data_dir, forecasts_dir)
+    shown = published(spark, data_dir, forecasts_dir)
     store = chosen_store(spark, data_dir, store_dir)
-    return forecasts.out_of_date(published, store, seasons_in_use(spark).valid)
+    return forecasts.out_of_date(shown, store, seasons_in_use(spark).valid)
