@@ -31,13 +31,17 @@ class Kind:
     completes: bool = False
 
 
-def _assignment(names: str, value: str) -> str:
-    return rf"""(?i:{names})["']? *[:=] *["']?({value})"""
+def _assignment(names: str, value: str, after_initial: str = "") -> str:
+    # A pattern that starts with a class of characters passes over most of a text much faster.
+    initials = "".join(sorted({name[0] for name in names.split("|")}))
+    rests = "|".join(f"(?<={name[0]}){name[1:]}" for name in names.split("|"))
+    name = f"[{initials}{initials.upper()}]{after_initial}(?i:{rests})"
+    return rf"""{name}["']? *[:=] *["']?({value})"""
 
 
 def _word_assignment(names: str, value: str) -> str:
     """The name must start a word, as in ``db_pass`` or ``dbPass`` but not in ``compass``."""
-    return "(?<![a-z](?=[a-z]))(?<![A-Z])" + _assignment(names, value)
+    return _assignment(names, value, after_initial="(?<![a-z]{2})(?<![A-Z].)")
 
 
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
@@ -54,7 +58,7 @@ KINDS = (
     Kind("access", "identifier", "(AKIA[A-Z0-9]{16,})", is_strong=True),
     Kind("hex", "token", "([0-9a-f]{24,})", is_strong=True),
     Kind("value", "secret", _assignment(_SECRET_NAMES, _WHOLE_VALUE), 6, completes=True),
-    Kind("passcode", "secret", _word_assignment("pass(?:word|wd)?|pwd|pin", _WHOLE_VALUE)),
+    Kind("passcode", "secret", _word_assignment("password|passwd|pass|pwd|pin", _WHOLE_VALUE)),
     Kind("base64", "token", "(?<![A-Za-z0-9+/])([A-Za-z0-9+/]{40})(?![A-Za-z0-9+/])"),
     Kind("userinfo", "secret", r"://([^\s:/@]+:[^\s:/@]+)(?=@)"),
     Kind("user", "identifier", _word_assignment("user(?:name)?|login|client_?id", r"[\w.@+-]+")),
