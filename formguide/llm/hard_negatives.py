@@ -120,18 +120,29 @@ class _Search:
         return anchor[hit], window, ids[hit], score[hit]
 
     def open_shelf(self, shelf: pa.RecordBatch) -> Reception:
-        zones = Zones.of(shelf["zone"].flatten(), self.space)
-        return partial(self._read, zones, [*map(self.space.rows, shelf["rows"].to_pylist())])
-
-    def _read(self, zones: Zones, blocks: list, guests: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        zones = (Zones.of(zone.values, self.space) for zone in shelf["zone"])
+        return partial(self._read, [*zip(map(self.space.rows, shelf["rows"].to_pylist()), zones)])
+
+    def _best(self, anchors: np.ndarray, blocks: list[tuple[np.ndarray, Zones]]) -> np.ndarray:
+        """Columns of a window's number, a negated score and an id, best first for each window."""
+        best = np.zeros((3, 0), np.int64)
+        for rows, zone in blocks:
+            # A full window narrows to what could displace its last row, so copies are soon skipped.
+            place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
+            full, negated, last_id = best[:, place == self.keep - 1]
+            loses_ties = last_id < rows["vec_id"].min()
+            anchors["lows"][np.divmod(full, self.windows)] = loses_ties - negated
+
+            readers = np.flatnonzero(self.must_read(anchors, zone))
+            reader, window, ids, scores = self._hits(anchors[readers], rows)
+            best = np.hstack([best, [readers[reader] * self.windows + window, -scores, ids]])
+            best = best[:, leading(self.keep, *best)]
+        return best
+
+    def _read(self, blocks: list, guests: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         arrived = self._anchors(b"".join(guests["lot"].to_pylist()))
-        for anchors in np.array_split(arrived, -(-len(arrived) // _LOT_ANCHORS)):
-            best = np.zeros((3, 0), np.int64)
-            for rows, reads in zip(blocks, self.must_read(anchors, zones).T):
-                readers = np.flatnonzero(reads)
-                reader, window, ids, scores = self._hits(anchors[readers], rows)
-                best = np.hstack([best, [readers[reader] * self.windows + window, -scores, ids]])
-                best = best[:, leading(self.keep, *best)]
+        for anchors in np.array_split(arrived.copy(), -(-len(arrived) // _LOT_ANCHORS)):
+            best = self._best(anchors, blocks)
             anchor, window = np.divmod(best[0], self.windows)
             columns = [anchors["vec_id"][anchor], window, best[2], -best[1]]
             yield pa.record_batch(columns, ["anchor_id", "slot", "vec_id", "score"])
