@@ -41,6 +41,7 @@ _AS_OTHER = "struct(node, size, reach, root) AS other"
 _CENTRE_PASSES = 2
 # From this many nodes on, pooling a group's tokens costs less than meeting its members one by one.
 _LARGE_GROUP = 64
+_LANE_ENTRIES = 256
 _BITMAP_BITS_PER_TOKEN = 2
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -230,13 +231,21 @@ def _open_buckets(entries: DataFrame) -> DataFrame:
 
 
 def _pairs_among_small_groups(entries: DataFrame, store: Store) -> DataFrame:
-    """Candidates between a bucket's groups. Its largest group is never paired with itself."""
+    """Candidates between a bucket's groups. Its largest group is never paired with itself.
+
+    A crowded bucket is split into lanes, each a join key of its own.
+    """
     groups = entries.groupBy("signature", "root").count()
-    largest = groups.groupBy("signature").agg(F.expr("max(struct(count, root)).root AS largest"))
-    outsiders = entries.join(store(largest), "signature").where("root != largest")
-    others = store(outsiders.selectExpr("signature", "largest", _AS_OTHER))
+    buckets = groups.groupBy("signature").agg(
+        F.expr("max(struct(count, root)).root AS largest"),
+        F.expr(f"1 + sum(count) DIV {_LANE_ENTRIES} AS lanes"),
+    )
+    placed = store(entries.join(store(buckets), "signature"))
+    in_lanes = placed.withColumn("lane", F.pmod(F.xxhash64("node"), "lanes"))
+    every_lane = "explode(sequence(0L, lanes - 1)) AS lane"
+    others = placed.where("root != largest").selectExpr("signature", _AS_OTHER, every_lane)
     once = "root = largest OR node < other.node"
-    return _candidates(entries.join(others, "signature").where(once))
+    return _candidates(in_lanes.join(others, ["signature", "lane"]).where(once))
 
 
 def _pairs_with_large_groups(graph: _Graph, entries: DataFrame, store: Store) -> DataFrame:

@@ -92,6 +92,7 @@ def test_near_copies_chains_and_odd_rows(spark, as_if_large, options):
 @pytest.mark.parametrize("large_group", [1, 2, 64])
 def test_links_that_pass_no_central_document(spark, monkeypatch, large_group):
     monkeypatch.setattr("formguide.llm.near_duplicates._LARGE_GROUP", large_group)
+    monkeypatch.setattr("formguide.llm.near_duplicates._LANE_ENTRIES", 8)
     rng, words = random.Random(4), [f"w{number}" for number in range(26)]
     docs = [(doc_id, " ".join(rng.sample(words, rng.randint(8, 11)))) for doc_id in range(250)]
     found = near_duplicate_groups(table(spark, docs), Similarity(1, 0.6)).collect()
