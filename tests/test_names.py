@@ -1,7 +1,7 @@
 """Name matching against a search of all pairs, and what the name jobs publish."""
 
 import random
-from itertools import product
+from itertools import chain, product
 
 import pytest
 
@@ -88,6 +88,22 @@ def test_full_scores_are_found_without_scoring_a_pair(spark, lookalikes, scored)
     assert scored == []
 
 
+def test_an_update_gives_the_best_of_all_and_scores_no_pair_again(spark, lookalikes, scored):
+    ours, theirs, best = lookalikes
+    withdrawn = sorted(ours - theirs)[::9]
+    searched = {*sorted(theirs)[1::2], *withdrawn}
+    earlier = {name: brute_force.best_spelling(name, searched) for name in sorted(ours)[::2]}
+    rows = [(name, "squad", *found) for name, found in [*earlier.items(), ("gone", ("a", 0.0))]]
+    updated = fuzzy.updated_spellings(
+        table_of(spark, ours, theirs),
+        spark.createDataFrame(rows, "name string, provider string, guess string, score double"),
+        spark.createDataFrame([(name, "squad") for name in searched], ["name", "provider"]),
+    )
+    assert guesses(updated) == best
+    standing = {name for name, (guess, _) in earlier.items() if guess in theirs}
+    assert not any(name in standing and guess in searched for name, guess in chain(*scored))
+
+
 def test_merging_the_dictionary_scores_no_pair(spark, awkward_dir, scored):
     assert names.alias_dictionary_merge(spark, awkward_dir).where("status = 'added'").count() > 0
     assert scored == []
