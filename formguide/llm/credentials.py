@@ -48,7 +48,7 @@ _SECRET_NAMES = "password|passwd|secret|token|api_?key"
 # A value runs to its closing quote, or else to white space or to the next name that is assigned.
 _WHOLE_VALUE = (
     r"""(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')"""
-    r"""|(?=[!-~])(?:[^\s"',;<]|[,;](?=[^\s"'])(?!\w++=))++"""
+    r"""|(?=[!-~])(?:[^\s"',;<]|'(?=\w)|[,;](?=[^\s"'])(?!\w++=))++"""
 )
 
 # The shapes of credentials in code, configuration and prose. Spans that start together keep this

@@ -93,7 +93,7 @@ def test_redaction_takes_whole_values_and_leaves_prose_alone(spark):
     commit = "0123456789abcdef" * 2 + "01234567"
     cases = {
         "password=Tr0ub4dor&3xyz! next": "password=<redacted> next",
-        "password=p@ss,w0rd, then": "password=<redacted>, then",
+        "password=p@ss,w0'rd, then": "password=<redacted>, then",
         'secret: "made up, with spaces" stays': 'secret: "<redacted>" stays',
         "pwd=a&b;host=db.test;mode=ro": "pwd=<redacted>;host=<redacted>;mode=ro",
         "dbPass=x1 db_user=ann": "dbPass=<redacted> db_user=<redacted>",
