@@ -81,7 +81,7 @@ class ChatGrammar:
             raise ValueError("Markers cannot hold the characters of escapes: &, #, ; and digits.")
 
         controls = [re.escape(marker.strip()) for marker in sorted(markers) if marker.strip()]
-        self._stops = {each: re.compile("|".join([re.escape(each), *controls])) for each in markers}
+        self._control = re.compile("|".join(controls) or "(?!)")
         alphabet = "".join(sorted({"&", *"".join(markers)}))
         reference = f"&#({'|'.join(str(ord(character)) for character in alphabet)});"
         self._reference = re.compile(reference)
@@ -109,10 +109,10 @@ class ChatGrammar:
 
     def _content(self, text: str, start: int, marker: str) -> tuple[str, int, int, int] | None:
         """What stands from ``start`` up to ``marker``, unless a control string comes first."""
-        stop = self._stops[marker].search(text, start)
-        if stop and stop[0] == marker:
-            return self.unescape(text[start : stop.start()]), start, *stop.span()
-        return None
+        end, control = text.find(marker, start), self._control.search(text, start)
+        if end < 0 or control and control.start() < end:
+            return None
+        return self.unescape(text[start:end]), start, end, end + len(marker)
 
     def _turn_at(self, text: str, start: int) -> Turn | None:
         for role, (opener, closer) in self._template.frames.items():
@@ -199,5 +199,7 @@ def format_chats(
             F.every(F.col("position") + size < part_bytes).alias("is_short"),
         )
     )
-    formatted = parts.withColumn("formatted", F.arrow_udf(render, _FORMATTED)("source", "part"))
+    # Marked so that the optimizer does not repeat the call for every field of its result.
+    render_once = F.arrow_udf(render, _FORMATTED).asNondeterministic()
+    formatted = parts.withColumn("formatted", render_once("source", "part"))
     return formatted.select("conv_id", "part", "is_short", "formatted.*")

@@ -80,6 +80,7 @@ def test_the_parts_of_a_hot_conversation_join_up_to_its_whole_text(spark, as_if_
 def test_turns_are_shuffled_once_and_rendered_once(spark):
     plan = physical_plan(format_chats(chat_table(spark, odd_turns())))
     assert re.findall(r"\(\d+\) (Exchange|ArrowEval)", plan) == ["Exchange", "ArrowEval"]
+    assert plan.count("render(") == 1
 
 
 def test_the_job_on_the_given_conversations(spark):
