@@ -63,7 +63,7 @@ def fold_conversations(
 
     def finished(group: Iterator[dict]) -> dict:
         first = next(group)
-        result = first.get("folded") or fold(each["row"] for each in chain([first], group))
+        result = first.get("folded") or fold(chain([first], group))
         return {"conv_id": first["conv_id"], **result}
 
     def fold_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,11 +72,10 @@ def fold_conversations(
         while some := list(islice(results, _ROWS_AT_ONCE)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    row = F.struct(*(name for name in rows.columns if name not in ("conv_id", *order)))
-    sent = [row.alias("row")]
+    sent = [name for name in rows.columns if name not in ("conv_id", *order)]
     if is_alone is not None:
-        early = F.arrow_udf(fold_early, folded)(F.when(is_alone, row))
-        sent = [F.when(~is_alone, row).alias("row"), early.alias("folded")]
+        early = F.arrow_udf(fold_early, folded)(F.when(is_alone, F.struct(*sent))).alias("folded")
+        sent = [early, *(F.when(~is_alone, F.col(name)).alias(name) for name in sent)]
     together = rows.select("conv_id", *order, *sent).repartition("conv_id")
     in_order = together.sortWithinPartitions("conv_id", *order).drop(*order)
     return in_order.mapInArrow(fold_groups, schema)

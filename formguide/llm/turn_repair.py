@@ -150,12 +150,14 @@ def _derived(steps: DataFrame, level: _Level, longest: int, size: int) -> DataFr
     if longest > size:
         segments = checkpoint(segments)
         long = segments.where("segment = 1").selectExpr("conversation", "true AS is_long")
-        parts = spread(lookup_join(segments, long, ["conversation"]).where("is_long"), *key)
-        summaries = parts.select(*key, _per_segment(level.summary, "string", "steps"))
+        flagged = lookup_join(segments, long, ["conversation"])
+        parts, summary = flagged.where("is_long"), _per_segment(level.summary, "string", "steps")
+        summaries = spread(parts, *key).select(*key, summary)
         above = _Level(json.loads, level.insert_cost)
         ends = _derived(summaries.toDF(*steps.columns), above, -(-longest // size), size)
         ends = ends.selectExpr("conversation", "position AS segment", "before", "after")
-        segments = spread(segments.join(checkpoint(ends), key, "left"), *key)
+        parts = spread(parts.join(checkpoint(ends), key), *key, "before")
+        segments = parts.unionByName(flagged.where("is_long IS NULL"), allowMissingColumns=True)
     else:
         segments = segments.selectExpr("*", "string(NULL) AS before", "string(NULL) AS after")
     path = _per_segment(level.path, _PATH, "steps", "before", "after")
