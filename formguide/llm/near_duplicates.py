@@ -30,6 +30,7 @@ from formguide.llm.prefixes import PrefixFilter
 from formguide.llm.tally import Tally
 from formguide.llm.texts import BLOCK_BYTES, WHITE_SPACE, Texts, small_batches
 from formguide.operators.components import stars
+from formguide.operators.skew import Lookup
 from formguide.runtime import Store, staged, temporary_tables
 
 _SETS = (
@@ -166,19 +167,19 @@ class _Graph:
         self.nodes = store(equal_sets.agg(*least, *same_in_all))
         signed = self.nodes.drop("fingerprint", "doc_id", "bitmap").mapInArrow(join.sign, _ENTRIES)
         self.entries = store(signed).withColumn("root", F.col("node"))
+        self._bitmaps = Lookup(self.nodes.select("node", "size", "bitmap"), ["node"])
+        self._store = store
 
     def screened(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs of ``node`` and ``other`` whose bitmaps allow them to be similar."""
-        bitmaps = self.nodes.select("node", "size", "bitmap")
+        pairs = self._store(pairs.distinct().toDF("one", "other"))
+        for end in ("one", "other"):
+            joined = self._bitmaps.join_to(pairs.withColumn("node", F.col(end))).drop("node")
+            pairs = joined.withColumnsRenamed({"size": f"{end}_size", "bitmap": f"{end}_bitmap"})
         part, whole = self._threshold.as_integer_ratio()
-        apart = _differing_bits("bitmap", "other_bitmap")
-        return (
-            pairs.distinct()
-            .join(bitmaps.toDF("other", "other_size", "other_bitmap"), "other")
-            .join(bitmaps, "node")
-            .where(f"{apart} * {whole + part} <= (size + other_size) * {whole - part}")
-            .select("node", "other")
-        )
+        apart = _differing_bits("one_bitmap", "other_bitmap")
+        close = pairs.where(f"{apart} * {whole + part} <= (one_size + other_size) * {whole - part}")
+        return close.selectExpr("one AS node", "other")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs of ``node`` and ``other`` that are similar enough, with their ``jaccard``."""
