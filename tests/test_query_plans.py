@@ -5,7 +5,10 @@ import re
 import pytest
 
 from formguide.jobs import JOBS
+from formguide.operators.skew import lookup_join
 from formguide.plans.inputs import stored_features
+from formguide.settings import MAX_BROADCAST_BYTES
+from tests.support import AS_IF_LARGE, physical_plan, session_settings
 
 
 def test_a_search_pushes_its_filters_into_the_scan(plan_of):
@@ -38,3 +41,12 @@ def test_the_worst_misses_are_cut_down_before_the_shuffle(plan_of):
 @pytest.mark.usefixtures("as_if_large")
 def test_large_tables_are_neither_broadcast_nor_cross_joined(plan_of, name):
     assert not re.search("Broadcast|Cartesian", plan_of(JOBS[name]))
+
+
+@pytest.mark.parametrize("value", ["text", "array(text)", "array(struct(id, text))"])
+@pytest.mark.parametrize(("length", "is_broadcast"), [(10, True), (1000, False)])
+def test_texts_count_towards_the_broadcast_limit_even_in_lists(spark, value, length, is_broadcast):
+    texts = spark.range(2).selectExpr("id", f"repeat('x', {length}) AS text")
+    with session_settings(spark, AS_IF_LARGE | {MAX_BROADCAST_BYTES: "1000"}):
+        joined = lookup_join(spark.range(9), texts.selectExpr("id", f"{value} AS value"), ["id"])
+        assert ("Broadcast" in physical_plan(joined)) == is_broadcast
