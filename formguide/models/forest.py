@@ -14,11 +14,11 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from formguide.config import OUTCOMES
+from formguide.models.grove_model import GroveClassifier, GroveModel
 from formguide.models.inputs import TrainingSet, similar_together, with_probabilities, with_vector
 from formguide.runtime import Result, concurrently, spread
 from formguide.sources import files
@@ -50,9 +50,9 @@ class Grove:
     split_candidates: int
     seed: int
 
-    def fit(self, training: TrainingSet) -> RandomForestClassificationModel:
+    def fit(self, training: TrainingSet) -> GroveModel:
         """Grow the trees on all of the training set."""
-        return RandomForestClassifier(
+        return GroveClassifier(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.leaf_rows,
@@ -104,9 +104,7 @@ class ForestSettings:
         ]
 
 
-def pool_votes(
-    groves: Sequence[RandomForestClassificationModel], rows: DataFrame, features: Sequence[str]
-) -> DataFrame:
+def pool_votes(groves: Sequence[GroveModel], rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the three probabilities: the mean over all trees of their leaf's class shares."""
     voted = with_vector(similar_together(rows), features)
     votes = [f"_votes_{number}" for number in range(len(groves))]
@@ -122,7 +120,7 @@ def pool_votes(
 class Forest:
     """A fitted forest, the features it takes, and a ``card`` that tells how it was made."""
 
-    groves: list[RandomForestClassificationModel]
+    groves: list[GroveModel]
     features: Sequence[str]
     card: dict[str, Any] = field(default_factory=dict)
 
@@ -153,9 +151,8 @@ class Forest:
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Load a forest with its feature names and card."""
         card = read_card(spark, path)
-        load = RandomForestClassificationModel.load
         folders = [f"{path}/grove-{i}" for i in range(card.pop("groves"))]
-        groves = concurrently(spark, [partial(load, folder) for folder in folders])
+        groves = concurrently(spark, [partial(GroveModel.load, folder) for folder in folders])
         return cls(groves, card.pop("features"), card)
 
 

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 
 from formguide.config import FEATURES, MISSING_FLAGS, Seasons
 from formguide.functions.outcomes import match_result
@@ -186,6 +187,17 @@ def test_the_cluster_and_the_input_partitions_change_no_tree(spark, monkeypatch)
     assert trees(cores=1) == trees(cores=6)
 
 
+def test_single_trees_are_wrapped_only_on_request(spark, monkeypatch, tmp_path):
+    with monkeypatch.context() as patch:
+        patch.delattr("pyspark.ml.classification.DecisionTreeClassificationModel")
+        with training_set(decided_by_elo(spark, 300), ["2425"], ["elo_diff"]) as examples:
+            fit_forest(examples, ForestSettings(n_estimators=3)).save(spark, str(tmp_path))
+        [grove] = Forest.load(spark, str(tmp_path)).groves
+    plain = RandomForestClassificationModel.load(f"{tmp_path}/grove-0")
+    assert grove.toDebugString == plain.toDebugString and len(grove.trees) == 3
+    assert all(grove.getOrDefault(p.name) == value for p, value in plain.extractParamMap().items())
+
+
 def test_the_search_holds_one_large_grove_at_a_time(spark, data_dir, features_dir, monkeypatch):
     fit, alive, held = Grove.fit, weakref.WeakSet(), []
 
