@@ -12,12 +12,21 @@ def grams(name: str, size: int) -> Column:
     return F.regexp_extract_all(name, F.lit(f"(?s)(?=(.{{{size}}}))."))
 
 
-def gram_mask(name: str, size: int) -> Column:
-    """A 64-bit digest of a name's grams. A clear bit proves that a gram is absent."""
+def _mask(some_grams: Column, size: int) -> Column:
     # Code points give each ASCII letter a bit of its own, which a hash would not.
     position = "ascii(gram)" if size == 1 else "hash(gram)"
     set_bit = f"(mask, gram) -> mask | shiftleft(1L, {position})"
-    return F.call_function("aggregate", grams(name, size), F.expr("0L"), F.expr(set_bit))
+    return F.call_function("aggregate", some_grams, F.expr("0L"), F.expr(set_bit))
+
+
+def gram_mask(name: str, size: int) -> Column:
+    """A 64-bit digest of a name's grams. A clear bit proves that a gram is absent."""
+    return _mask(grams(name, size), size)
+
+
+def repeat_mask(name: str) -> Column:
+    """Like the mask of single characters, but a clear bit proves that one occurs at most once."""
+    return _mask(F.regexp_extract_all(name, F.lit(r"(?s)(.)(?=.*?\1)")), 1)
 
 
 def best_possible(shorter: str, size: str | int, shared: str | int) -> str:

@@ -81,6 +81,20 @@ def test_no_close_spelling_is_missed(spark, lookalikes, min_score):
     assert guesses(close_spellings(table_of(spark, ours, theirs), min_score)) == close
 
 
+def test_every_pair_at_the_minimum_score_is_listed(spark, lookalikes):
+    ours, theirs, _ = lookalikes
+    scores = {pair: brute_force.similarity(*pair) for pair in product(ours - theirs, theirs)}
+    found = fuzzy.all_close_spellings(table_of(spark, ours, theirs), 80).collect()
+    assert sorted((row.name, row.guess, row.score) for row in found) == sorted(
+        (*pair, score) for pair, score in scores.items() if score >= 80
+    )
+
+
+def test_a_spelling_that_lacks_repeated_letters_is_not_scored(spark, scored):
+    fuzzy.all_close_spellings(table_of(spark, ["abcdabcd"], ["abcd vwxyz", "abcdabcx z"]), 75)
+    assert scored == [[("abcdabcd", "abcdabcx z")]]
+
+
 def test_full_scores_are_found_without_scoring_a_pair(spark, lookalikes, scored):
     ours, theirs, best = lookalikes
     full = {name: found if found[1] == 100 else (None, None) for name, found in best.items()}
@@ -139,7 +153,7 @@ def test_the_share_of_pairs_scored_falls_as_the_names_grow(spark, scored):
         pairs = table.where("theirs").count() * table.where("NOT theirs").count()
         return sum(map(len, scored)) / pairs
 
-    assert share("sf0.1") < min(0.1, share("sf0.01") / 2)
+    assert share("sf0.1") < min(0.06, share("sf0.01") / 3)
 
 
 @pytest.mark.usefixtures("as_if_large")
