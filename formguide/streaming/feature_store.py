@@ -50,6 +50,11 @@ def bucket_of(column: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
 
 
+def match_partition(buckets: int) -> Column:
+    """The name of the partition that holds a match's features."""
+    return F.concat_ws("-", "season", bucket_of("league", buckets))
+
+
 def _entries(matches: DataFrame) -> DataFrame:
     return form_entries(matches, "league", "season")
 
@@ -109,7 +114,7 @@ class FeatureStore:
     def __init__(self, release: Release, buckets: int, rule: FormRule, read_elo: Callable):
         self._release, self._rule, self._read_elo = release, rule, read_elo
         self._team_part = bucket_of("team", buckets)
-        self._match_part = F.concat_ws("-", "season", bucket_of("league", buckets))
+        self._match_part = match_partition(buckets)
 
     def build(self, matches: DataFrame, squads: DataFrame) -> None:
         """Write all tables for ``matches``, given the ``squads`` per team and day."""
