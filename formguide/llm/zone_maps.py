@@ -3,6 +3,10 @@
 Neighbours on the curve are near in space, so the box from a block's least to its greatest value in
 each dimension is small. Interval arithmetic on that box bounds the inner product of any vector with
 all of the block's rows, without reading them.
+
+A label with rows for several blocks gets a *layer*, its own pass along the curve, and the other
+labels share one. A search within a label can then skip the other layers even where boxes rule
+nothing out, as among vectors that are spread evenly over many dimensions.
 """
 
 from collections.abc import Iterator
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from formguide.llm.arrays import ranges
 from formguide.llm.hilbert import hilbert_keys
-from formguide.operators.skew import key_filter
+from formguide.operators.skew import key_filter, lookup_join
 from formguide.runtime import Store
 
 _BLOCKS = "rows binary, zone array<long>"
@@ -26,6 +30,7 @@ _CURVE_BITS = 256
 _MAX_AXIS_BITS = 16
 _GRID_DEVIATIONS = 6
 _SHELF_BYTES = 4 << 20
+_MIN_LAYER_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -126,11 +131,15 @@ class CurveBlocks:
         def curve_places(some: pa.Array) -> pa.Array:
             return space.curve_places(some)
 
-        placed = points.withColumn("place", F.arrow_udf(curve_places, "binary")("point"))
+        sizes = points.groupBy("label").count()
+        large = sizes.where(F.col("count") >= _MIN_LAYER_BLOCKS * block_rows)
+        layered = lookup_join(points, large.selectExpr("label", "label AS layer"), ["label"])
+        placed = layered.withColumn("place", F.arrow_udf(curve_places, "binary")("point"))
         # The id is part of the order, so that even copies of one vector spread over the files.
-        order = ["place", "label", "vec_id"]
-        ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order).drop("place")
-        blocks = ordered.mapInArrow(partial(_cut, space, block_rows), _BLOCKS)
+        order = ["layer", "place", "label", "vec_id"]
+        ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+        cut = partial(_cut, space, block_rows)
+        blocks = ordered.select(points.columns).mapInArrow(cut, _BLOCKS)
         numbers = {"block": F.monotonically_increasing_id(), "file": F.spark_partition_id()}
         stored = store(blocks.withColumns(numbers), "file")
         per_shelf = max(1, _SHELF_BYTES // (block_rows * space.rows(b"").itemsize))
