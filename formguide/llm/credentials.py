@@ -94,7 +94,7 @@ def _steps(text: Column, kind: Kind) -> Column:
 
 
 def _parts(scanned: DataFrame) -> DataFrame:
-    """Every candidate with its ``start``, ``end`` and paragraph, as ``scope``."""
+    """Every candidate with its ``match_start``, ``start``, ``end`` and paragraph, as ``scope``."""
     kinds = [*KINDS, _PARAGRAPH_BREAK]
     about = {
         field: F.lit([getattr(kind, field) for kind in kinds])[F.col("kind")]
@@ -110,7 +110,8 @@ def _parts(scanned: DataFrame) -> DataFrame:
     placed = matches.withColumns({"end": end, "start": end - F.col("step.span"), **about})
     scope = F.count_if(F.col("role") == "break").over(Window.partitionBy("row").orderBy("start"))
     parts = placed.withColumn("scope", scope).where("role != 'break' AND step.span >= min_length")
-    return parts.select("row", "scope", "kind", *about, "start", "end").drop("min_length")
+    places = [F.expr("end - step.matched AS match_start"), "start", "end"]
+    return parts.select("row", "scope", "kind", *about, *places).drop("min_length")
 
 
 def _linked(parts: DataFrame, max_gap: int) -> DataFrame:
@@ -132,7 +133,9 @@ def _linked(parts: DataFrame, max_gap: int) -> DataFrame:
     return ends.select("row", "kind", "start", F.lit(True).alias("linked")).distinct()
 
 
-def _scan(docs: DataFrame, keep: list[str] | None, max_gap: int) -> DataFrame:
+def _scan(
+    docs: DataFrame, keep: list[str] | None, max_gap: int, whole_matches: bool = False
+) -> DataFrame:
     """The carried columns of every row, and its ``spans``."""
     steps = F.array(*(_steps(F.col("text"), kind) for kind in [*KINDS, _PARAGRAPH_BREAK]))
     scanned = checkpoint(carrying(docs, keep, row=F.monotonically_increasing_id(), steps=steps))
@@ -144,6 +147,8 @@ def _scan(docs: DataFrame, keep: list[str] | None, max_gap: int) -> DataFrame:
     first_kind = F.min("kind").over(Window.partitionBy("row", "start", "end"))
     reported = reported.withColumn("is_new", F.col("kind") == first_kind)
     reported = reported.where("is_strong OR (linked OR completes) AND is_new")
+    if whole_matches:
+        reported = reported.withColumn("start", F.expr("if(is_strong, match_start, start)"))
     in_order = "sort_array(collect_list(struct(start, kind, name, end, linked <=> true AS linked)))"
     spans = F.expr(f"transform({in_order}, s -> struct(s.name, s.start, s.end, s.linked))")
     per_row = reported.groupBy("row").agg(spans.alias("spans"))
@@ -155,17 +160,18 @@ def _scan(docs: DataFrame, keep: list[str] | None, max_gap: int) -> DataFrame:
     )
 
 
-def find_credentials(docs: DataFrame, max_gap: int = 200) -> DataFrame:
+def find_credentials(docs: DataFrame, max_gap: int = 200, whole_matches: bool = False) -> DataFrame:
     """A row per document: its ``doc_id``, and ``spans`` in the order of their start.
 
     A span has the name of one of ``KINDS``, a ``start`` and an exclusive ``end`` in code points,
     and is ``linked`` if a complementary part lies within ``max_gap`` characters. Each kind's
-    matches are the leftmost that do not overlap, but spans of different kinds may.
+    matches are the leftmost that do not overlap, but spans of different kinds may. The span of an
+    assignment is its value; with ``whole_matches``, that of a strong kind is all of its match.
 
     Null and empty texts have no spans, and long ones are scanned whole. Each row is scanned on its
     own, even with a repeated or null id. Other columns are ignored, and no rows give no rows.
     """
-    return with_results(_scan(docs, ["doc_id"], max_gap), spans=F.col("spans"))
+    return with_results(_scan(docs, ["doc_id"], max_gap, whole_matches), spans=F.col("spans"))
 
 
 def _without(text: Column, spans: Column, placeholder: str) -> Column:
