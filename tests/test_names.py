@@ -24,6 +24,7 @@ from tests.support import (
     frame,
     given_tables,
     match,
+    physical_plan,
     session_settings,
     write_tables,
 )
@@ -90,6 +91,29 @@ def test_every_pair_at_the_minimum_score_is_listed(spark, lookalikes):
     )
 
 
+def test_hits_reach_the_scoring_without_being_gathered(spark):
+    table = table_of(spark, ["Sunderlund"], ["Sunderland", "Millwall"])
+    found = fuzzy.all_close_spellings(table, 50)
+    assert "Aggregate" not in physical_plan(found)
+    assert [row.guess for row in found.collect()] == ["Sunderland"]
+
+
+def test_more_names_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "_NAMES_PER_TASK", 2)
+    tasks = 3 * spark.sparkContext.defaultParallelism + 1
+    table = table_of(spark, [f"Ash {number}" for number in range(2 * tasks)], ["Ash"])
+    wanted = table.where("ours").selectExpr("name", "provider", "75D AS floor")
+    assert fuzzy._SpellingIndex(table)._probes(wanted).rdd.getNumPartitions() == tasks
+
+
+def test_a_batch_of_scores_is_cut_down_to_each_names_best(spark):
+    scores = {"ab": 40.0, "abcd": 50.0, "é🦁x": 50.0, "z🦁x": 50.0}
+    rows = [(name, "squad", *scored) for name in ("xy", "wxyz") for scored in scores.items()]
+    table = spark.createDataFrame(rows, "name string, provider string, guess string, score double")
+    leaders = sorted((row.name, row.guess) for row in fuzzy._leaders(table.coalesce(1)).collect())
+    assert leaders == [("wxyz", "abcd"), ("xy", "z🦁x")]
+
+
 def test_a_spelling_that_lacks_repeated_letters_is_not_scored(spark, scored):
     fuzzy.all_close_spellings(table_of(spark, ["abcdabcd"], ["abcd vwxyz", "abcdabcx z"]), 75)
     assert scored == [[("abcdabcd", "abcdabcx z")]]
