@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from formguide.operators.asof import asof_join
 from formguide.operators.ordered import look_back, running_total
 from formguide.operators.skew import hot_keys, key_filter, lookup_join
+from formguide.settings import MAX_BROADCAST_BYTES
 from tests.support import assert_same_rows, physical_plan, session_settings
 
 
@@ -90,6 +91,12 @@ def test_too_many_keys_are_not_broadcast(spark, skewed):
     assert_same_rows(narrowed.toArrow(), skewed.where("id BETWEEN 2 AND 6").toArrow())
 
 
+def test_keys_beyond_the_broadcast_limit_still_narrow_a_table(spark, skewed):
+    with session_settings(spark, {MAX_BROADCAST_BYTES: "3000"}):
+        passed = {row.id for row in key_filter(spark.range(0, 3000, 10))(skewed).collect()}
+    assert passed >= set(range(0, 3000, 10)) and len(passed) < 400
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_asof_join_on_timestamps_equals_a_search_of_all_rows(spark, request, large):
     if large:
