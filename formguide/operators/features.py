@@ -87,15 +87,21 @@ def measured_sides(
 
 
 def match_features(
-    matches: DataFrame, elo: DataFrame, squads: DataFrame, rule: form.FormRule = form.FormRule()
+    matches: DataFrame,
+    elo: DataFrame,
+    squads: DataFrame,
+    rule: form.FormRule = form.FormRule(),
+    leave_out: Sequence[str] = (),
 ) -> DataFrame:
     """Add the 24 features, the ``result`` and the ``dataset`` to played and unplayed matches.
 
-    ``elo`` and ``squads`` have one row per team and day.
+    ``elo`` and ``squads`` have one row per team and day. The matches are stored on the way, so
+    Spark cannot prune their columns; ``leave_out`` names those that the result does not need.
     """
     sides = measured_sides(form.form_entries(matches), elo, squads, rule)
     narrow = sides.select(*SIDE_KEY, *SIDE_MEASURES)
-    return _finish(attach_sides(matches, narrow, SIDE_MEASURES), matches.columns)
+    carried = matches.drop(*leave_out)
+    return _finish(attach_sides(carried, narrow, SIDE_MEASURES), carried.columns)
 
 
 def features_from_ratings(

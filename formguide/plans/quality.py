@@ -4,6 +4,7 @@ Reports on the features take them from the release under ``features_dir``, or el
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +12,20 @@ from pyspark.sql import functions as F
 from formguide.functions.outcomes import is_played
 from formguide.operators import quality
 from formguide.operators.features import dataset_name
+from formguide.operators.imputation import both_sides
 from formguide.operators.schedules import misdated_pages
 from formguide.plans.inputs import (
+    build_features,
     elo_by_day,
-    features_known_on,
+    feature_inputs,
     in_valid_seasons,
+    known_on,
     model_features,
     schedule_lines,
     squads_by_day,
     stored_matches,
 )
-from formguide.runtime import concurrently
+from formguide.runtime import concurrently, staged
 from formguide.sources.tables import read_table
 
 
@@ -129,11 +133,15 @@ def feature_leakage_audit(
     the results of earlier days, and the ratings up to that day. Filled-in ratings stand out, as
     they are means over a whole season.
     """
+    store, elo, squads = feature_inputs(spark, data_dir)
+    # Both versions start from the same rating per team and day, which is picked only once.
+    inputs = store, elo if features_dir else staged(elo), squads
+    build = partial(build_features, leave_out=both_sides(["team", "xg"]))
     versions = concurrently(
         spark,
         [
-            lambda: model_features(spark, data_dir, features_dir),
-            lambda: features_known_on(spark, data_dir, cutoff),
+            lambda: model_features(spark, data_dir, features_dir, lambda *_: build(*inputs)),
+            lambda: build(*known_on(cutoff, *inputs)),
         ],
     )
     now, then = (features.where(F.col("match_date") <= cutoff) for features in versions)
