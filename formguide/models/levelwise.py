@@ -39,9 +39,9 @@ _HISTOGRAMS = "tree long, first long, task long, tallies binary"
 _SPLITS = "tree long, node long, feature long, bin long, gain double, tallies binary"
 
 
-def _pick(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _pick(values: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     # No place is out of range, and NumPy's check of that takes longer than the lookup.
-    return values.take(places, mode="wrap")
+    return values.take(places, out=out, mode="wrap")
 
 
 class _Block:
@@ -55,9 +55,9 @@ class _Block:
         weights = np.frombuffer(row["weights"])
         self._size = len(weights)
         self._cells = np.frombuffer(row["cells"], np.uint8).reshape(-1, self._size)
-        cuts = np.arange(CLASSES, _CELLS + 1, CLASSES, dtype=np.uint8)[:, None]
-        # By feature and bin, a bit for each row that lies above the bin.
-        self._above = np.stack([np.packbits(cells >= cuts, axis=1) for cells in self._cells])
+        self._above = {}
+        # Steps that share their arrays keep them in the processor's cache.
+        self._indexes, self._values = np.empty((3, self._size), np.intp), np.empty(self._size)
 
         draws = dice.poisson(1, self._size + _OFFSETS_PER_TREE * trees)
         self._offsets = dice.choice(_OFFSETS_PER_TREE * trees, trees, replace=False)
@@ -67,28 +67,40 @@ class _Block:
         self._per_row = 2.0 ** int(draws.sum() * weights.max()).bit_length()
         self._amounts = weights + self._per_row
 
+    def _goes_right(self, feature: int, last_bin: int) -> np.ndarray:
+        """A bit for each row that lies above a bin. Most bins are never asked for."""
+        if (test := (feature, last_bin)) not in self._above:
+            self._above[test] = np.packbits(self._cells[feature] >= (last_bin + 1) * CLASSES)
+        return self._above[test]
+
+    def _bootstrap(self, tree: int, tests: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
+        """The rows that a tree has drawn, how many times, and their nodes' places in a level."""
+        offset = self._offsets[tree]
+        start, stop = self._drawn.searchsorted([offset, offset + self._size])
+        rows = np.subtract(self._drawn[start:stop], offset, out=self._indexes[0, : stop - start])
+        goes_right = np.array([self._goes_right(*test) for test in tests.tolist()])
+        return rows, self._times[start:stop], _pick(places_at(level, goes_right, self._size), rows)
+
     def tallies(self, tree: int, tests: np.ndarray, level: int, tried: np.ndarray) -> np.ndarray:
         """A tree's tallies at one level, by feature ``tried``, node and cell.
 
         ``tests`` has, by node, a feature and the last of its bins that goes left.
         """
-        offset = self._offsets[tree]
-        window = slice(*np.searchsorted(self._drawn, [offset, offset + self._size]))
-        rows = self._drawn[window] - offset
-        amounts = _pick(self._amounts, rows)
-        amounts *= self._times[window]
-        goes_right = self._above[tests[:, 0], tests[:, 1]]
-        places = _pick(places_at(level, goes_right, self._size), rows).astype(np.intp)
-        starts = places * _CELLS
+        rows, times, reached = self._bootstrap(tree, tests, level)
+        amounts = _pick(self._amounts, rows, self._values[: len(rows)])
+        amounts *= times
+        starts = reached * np.min_scalar_type(_CELLS << level).type(_CELLS)
+        places, positions = self._indexes[1:, : len(rows)]
+        places[:] = reached
         sums = np.empty((len(tried), _CELLS << level))
         for candidate, features in enumerate(tried):
-            positions = _pick(features * self._size, places)
-            positions += rows
-            np.add(starts, _pick(self._cells, positions), out=positions)
+            if level:
+                np.add(_pick(features * self._size, places, positions), rows, out=positions)
+            cells = _pick(self._cells, positions) if level else _pick(self._cells[features], rows)
+            positions[:] = starts + cells
             sums[candidate] = np.bincount(positions, amounts, _CELLS << level)
-        tallies = np.empty(sums.shape, complex)
-        tallies.imag = np.floor(sums / self._per_row)
-        tallies.real = sums - tallies.imag * self._per_row
+        tallies, counts = np.empty(sums.shape, complex), np.floor(sums * (1 / self._per_row))
+        tallies.real, tallies.imag = sums - counts * self._per_row, counts
         return tallies.reshape(*tried.shape, _CELLS)
 
 

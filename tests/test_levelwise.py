@@ -58,6 +58,17 @@ def test_tallies_are_those_of_walking_each_row_down_the_tree(level):
     np.testing.assert_allclose(block.tallies(1, tests, level, tried), expected, atol=1e-9)
 
 
+def test_a_block_compares_its_rows_only_with_the_bins_that_trees_split_at():
+    dice = np.random.default_rng(0)
+    cells = dice.integers(BINS * CLASSES, size=(24, 100), dtype=np.uint8)
+    block = levelwise._Block({"cells": cells, "weights": dice.random(100)}, 2, dice)
+    tests, tried = np.array([[0, BINS - 1], [3, 7]]), np.array([[1, 2]])
+    first = block.tallies(0, tests, 1, tried)
+    block.tallies(1, tests, 1, tried)
+    np.testing.assert_array_equal(block.tallies(0, tests, 1, tried), first)
+    assert len(block._above) == 2
+
+
 @pytest.mark.usefixtures("only_levelwise")
 def test_a_rule_of_two_features_is_learnt_exactly_and_survives_saving(spark, tmp_path):
     rows = matches(spark, "if(id % 10 < 4, 0, if(id DIV 10 % 10 < 7, 1, 2))")
