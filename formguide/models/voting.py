@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 # Executors get this module inside the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Trees are walked side by side until they have about this many rows, which still fit in the cache.
+_ROWS_AT_ONCE = 80_000
+
 
 def places_at(level: int, goes_right: np.ndarray, size: int) -> np.ndarray:
     """The place within a ``level`` of the node that each of ``size`` rows reaches.
@@ -37,9 +40,10 @@ class FullTrees:
     def __init__(self, saved: Iterable[dict], depth: int):
         nodes = {(row["treeID"], row["nodeData"]["id"]): row["nodeData"] for row in saved}
         trees, classes = max(nodes)[0] + 1, len(nodes[0, 0]["impurityStats"])
-        self._depth = depth
+        self._depth, self._classes = depth, classes
         self._tests = np.zeros((trees, 1 << depth), np.int32)
-        self._shares = np.zeros((trees, classes, 1 << depth))
+        # NumPy fetches four numbers at a time faster than three.
+        self._shares = np.zeros((trees, 1 << depth, classes + classes % 2))
         # Below a leaf all places have its shares, so any test will do there.
         tests = {(0, 0.0): 0}
         queue = [(tree, 0, 1) for tree in range(trees)]
@@ -53,7 +57,7 @@ class FullTrees:
             elif total := np.sum(node["impurityStats"]):
                 width = 1 << (depth + 1 - number.bit_length())
                 first = number * width - (1 << depth)
-                self._shares[tree, :, first : first + width].T[:] = node["impurityStats"] / total
+                self._shares[tree, first : first + width, :classes] = node["impurityStats"] / total
         self._features, self._thresholds = map(np.array, zip(*tests))
 
     def votes(self, columns: np.ndarray) -> np.ndarray:
@@ -61,11 +65,16 @@ class FullTrees:
         goes_right = ~np.stack(
             [np.packbits(columns[f] <= limit) for f, limit in zip(self._features, self._thresholds)]
         )
-        votes = np.zeros((self._shares.shape[1], columns.shape[1]))
-        for tests, shares in zip(self._tests, self._shares):
-            places = places_at(self._depth, goes_right[tests], columns.shape[1])
-            votes += shares.take(places, axis=1, mode="wrap")
-        return votes
+        size, padded = columns.shape[1], 8 * goes_right.shape[1]
+        at_once = max(1, _ROWS_AT_ONCE // padded)
+        votes = np.zeros((size, self._shares.shape[2]))
+        for first in range(0, len(self._tests), at_once):
+            trees = slice(first, first + at_once)
+            bits = goes_right.take(self._tests[trees].T, axis=0).reshape(1 << self._depth, -1)
+            places = places_at(self._depth, bits, 8 * bits.shape[1]).reshape(-1, padded)
+            for shares, reached in zip(self._shares[trees], places):
+                votes += shares.take(reached[:size], axis=0, mode="wrap")
+        return votes.T[: self._classes]
 
 
 def summed_votes(groves: Sequence[FullTrees], features: Column) -> Column:

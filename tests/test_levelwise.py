@@ -1,10 +1,12 @@
 """Forests on more than one partition of rows, which are grown from histograms."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
 from formguide.functions.outcomes import match_result
-from formguide.models import levelwise
+from formguide.models import levelwise, voting
 from formguide.models.binning import BINS, CLASSES
 from formguide.models.forest import Forest, ForestSettings, fit_forest
 from formguide.models.inputs import training_set
@@ -99,3 +101,11 @@ def test_scoring_by_batch_gives_the_probabilities_of_scoring_by_row(spark):
     by_batch = forest.score(unseen).toArrow()
     forest.groves[0].full_trees = None
     assert_same_rows(by_batch, forest.score(unseen).toArrow())
+
+
+@pytest.mark.usefixtures("only_levelwise")
+def test_a_small_batch_goes_down_all_trees_in_one_walk(spark, monkeypatch):
+    [grove] = fitted(matches(spark, "if(id % 10 < 4, 0, 2)"), ["first"]).groves
+    monkeypatch.setattr(voting, "places_at", walk := Mock(wraps=voting.places_at))
+    votes = grove.full_trees.votes(np.array([[0.0, 3.0, 4.0]]))
+    assert votes.tolist() == [[5, 5, 0], [0, 0, 0], [0, 0, 5]] and walk.call_count == 1
