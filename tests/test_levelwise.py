@@ -4,6 +4,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from formguide.functions.outcomes import match_result
 from formguide.models import levelwise, voting
@@ -109,3 +110,10 @@ def test_a_small_batch_goes_down_all_trees_in_one_walk(spark, monkeypatch):
     monkeypatch.setattr(voting, "places_at", walk := Mock(wraps=voting.places_at))
     votes = grove.full_trees.votes(np.array([[0.0, 3.0, 4.0]]))
     assert votes.tolist() == [[5, 5, 0], [0, 0, 0], [0, 0, 5]] and walk.call_count == 1
+
+
+@pytest.mark.usefixtures("only_levelwise")
+def test_a_fit_from_histograms_makes_no_vectors(spark, monkeypatch):
+    refusal = F.raise_error(F.lit("A vector was made."))
+    monkeypatch.setattr("formguide.models.inputs.array_to_vector", lambda _: refusal)
+    assert fitted(matches(spark, "id % 3"), ["first"], max_depth=1).tree_count == 5
