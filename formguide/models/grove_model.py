@@ -7,13 +7,13 @@ The classes here put that off until the trees are asked for. Models and saved fi
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import SparkSession
 
+from formguide.config import OUTCOMES
 from formguide.models.voting import FullTrees
 from formguide.runtime import scratch_dir, small_table
 from formguide.sources import files
@@ -31,51 +31,6 @@ _SAVED_NODES = (
 )
 
 
-@dataclass(frozen=True)
-class Node:
-    """A tree node's weight per class and its rows. Values up to the ``threshold`` go left."""
-
-    weights: list[float]
-    rows: int
-    children: tuple["Node", ...] = ()
-    feature: int = -1
-    threshold: float | None = None
-    gain: float = -1.0
-
-    @property
-    def prediction(self) -> int:
-        """The heaviest class."""
-        return self.weights.index(max(self.weights))
-
-    @property
-    def impurity(self) -> float:
-        """The Gini impurity."""
-        total = sum(self.weights)
-        return 1 - sum((weight / total) ** 2 for weight in self.weights) if total else 0.0
-
-
-def _saved_nodes(root: Node) -> Iterator[dict[str, Any]]:
-    queue = [root]
-    for number, node in enumerate(queue):
-        left, right = (len(queue), len(queue) + 1) if node.children else (-1, -1)
-        queue.extend(node.children)
-        yield {
-            "id": number,
-            "prediction": float(node.prediction),
-            "impurity": node.impurity,
-            "impurityStats": node.weights,
-            "rawCount": node.rows,
-            "gain": node.gain,
-            "leftChild": left,
-            "rightChild": right,
-            "split": {
-                "featureIndex": node.feature,
-                "leftCategoriesOrThreshold": [node.threshold] if node.children else [],
-                "numCategories": -1,
-            },
-        }
-
-
 class GroveModel(RandomForestClassificationModel):
     """A fitted MLlib forest. A shallow one that was loaded also has its ``full_trees``."""
 
@@ -93,12 +48,12 @@ class GroveModel(RandomForestClassificationModel):
         model._transfer_params_from_java()
         if model.getMaxDepth() <= SHALLOW_DEPTH:
             saved = SparkSession.active().read.schema(_SAVED_NODES).parquet(f"{path}/data")
-            model.full_trees = FullTrees(saved.toArrow().to_pylist(), model.getMaxDepth())
+            model.full_trees = FullTrees(saved.toArrow(), model.getMaxDepth())
         return model
 
     @classmethod
     def of_trees(
-        cls, spark: SparkSession, roots: Sequence[Node], feature_count: int, params: dict[str, Any]
+        cls, spark: SparkSession, nodes: pa.Table, feature_count: int, params: dict[str, Any]
     ) -> "GroveModel":
         """The forest of trees that were grown with ``params``. MLlib takes them only from files."""
 
@@ -107,22 +62,18 @@ class GroveModel(RandomForestClassificationModel):
             origin = {"timestamp": 0, "sparkVersion": spark.version, "uid": uuid.uuid4().hex}
             return json.dumps({"class": name, **origin, "defaultParamMap": {}, **facts})
 
-        sizes = {"numFeatures": feature_count, "numClasses": len(roots[0].weights)}
-        forest = metadata("RandomForest", paramMap=params, numTrees=len(roots), **sizes)
+        count = nodes["treeID"][-1].as_py() + 1
+        sizes = {"numFeatures": feature_count, "numClasses": len(OUTCOMES), "numTrees": count}
+        forest = metadata("RandomForest", paramMap=params, **sizes)
         trees = (
             {"_1": tree, "_2": metadata("DecisionTree", paramMap={}), "_3": 1.0}
-            for tree in range(len(roots))
-        )
-        nodes = (
-            {"treeID": tree, "nodeData": node}
-            for tree, root in enumerate(roots)
-            for node in _saved_nodes(root)
+            for tree in range(count)
         )
-        tables = {"treesMetadata": (trees, _SAVED_TREES), "data": (nodes, _SAVED_NODES)}
         with files.temporary_folder(spark, scratch_dir(spark)) as folder:
             files.create_text(spark, f"{folder}/metadata/part-00000", forest)
-            for name, table in tables.items():
-                small_table(spark, *table).coalesce(1).write.parquet(f"{folder}/{name}")
+            listed = small_table(spark, trees, _SAVED_TREES)
+            listed.coalesce(1).write.parquet(f"{folder}/treesMetadata")
+            spark.createDataFrame(nodes).coalesce(1).write.parquet(f"{folder}/data")
             return cls.load(folder)
 
 

@@ -10,7 +10,7 @@ complex number, weight + rows * 1j, so that one sum adds up both.
 """
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -18,9 +18,10 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import GroupedData
 
 from formguide.models.binning import BINS, CLASSES, BinnedRows
-from formguide.models.grove_model import Node
+from formguide.models.splits import SPLIT, saved_nodes
 from formguide.models.voting import places_at
 
 # Executors get this module inside the task, so the package need not be installed on them.
@@ -36,7 +37,6 @@ _NODES_PER_GROUP = 32
 _OFFSETS_PER_TREE = 64
 
 _HISTOGRAMS = "tree long, first long, task long, tallies binary"
-_SPLITS = "tree long, node long, feature long, bin long, gain double, tallies binary"
 
 
 def _pick(values: np.ndarray, places: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
@@ -148,7 +148,7 @@ class _Growth:
                 group = {"tree": [tree], "first": [first]}
                 yield pa.record_batch({**group, "task": [min(blocks)], "tallies": [part]})
 
-    def best_splits(self, level: int, group: pa.Table) -> pa.Table:
+    def best_splits(self, level: int, group: pa.Table) -> np.ndarray:
         """Each node's best split with both children's tallies. No ``gain`` means none is valid."""
         tree, first = group["tree"][0].as_py(), group["first"][0].as_py()
         candidates = self.candidates(tree, level)[:, first : first + _NODES_PER_GROUP]
@@ -162,60 +162,39 @@ class _Growth:
         gains[np.minimum(left.imag.sum(axis=-1), right.imag.sum(axis=-1)) < self.leaf_rows] = 0
         places = np.arange(len(gains))
         chosen, bins = np.divmod(gains.reshape(len(gains), -1).argmax(axis=1), BINS - 1)
-        children = np.hstack([left[places, chosen, bins], right[places, chosen, bins]])
-        return pa.table(
-            {
-                "tree": np.full(len(places), tree),
-                "node": (1 << level) + first + places,
-                "feature": candidates[chosen, places],
-                "bin": bins,
-                "gain": gains[places, chosen, bins],
-                "tallies": [pair.tobytes() for pair in children],
-            }
-        )
-
-
-def _leaf(tallies: np.ndarray) -> Node:
-    return Node(tallies.real.tolist(), int(tallies.imag.sum()))
-
-
-def _subtree(splits: dict[int, dict], number: int, thresholds: list[list[float]]) -> Node:
-    """The tree below one of the nodes for which ``splits`` were sought."""
-    split = splits[number]
-    sides = np.frombuffer(split["tallies"], complex).reshape(2, CLASSES)
-    node = _leaf(sides.sum(axis=0))
-    if split["gain"] <= 0:
-        return node
-    left, right = (
-        _subtree(splits, child, thresholds) if child in splits else _leaf(side)
-        for child, side in enumerate(sides, 2 * number)
-    )
-    if not left.children and not right.children and left.prediction == right.prediction:
-        return node
-    threshold, gain = thresholds[split["feature"]][split["bin"]], split["gain"] / sum(node.weights)
-    return Node(node.weights, node.rows, (left, right), split["feature"], threshold, gain)
+        splits = np.empty(len(places), SPLIT)
+        splits["tree"], splits["node"] = tree, (1 << level) + first + places
+        splits["feature"], splits["bin"] = candidates[chosen, places], bins
+        splits["gain"] = gains[places, chosen, bins]
+        splits["sides"] = np.stack([side[places, chosen, bins] for side in (left, right)], axis=1)
+        return splits
+
+
+def _splits_of(groups: GroupedData, find: Callable[[pa.Table], np.ndarray]) -> np.ndarray:
+    """The splits that tasks ``find`` in all the groups."""
+
+    def packed(group: pa.Table) -> pa.Table:
+        return pa.table({"splits": [find(group).tobytes()]})
+
+    found = groups.applyInArrow(packed, "splits binary").toArrow()
+    return np.frombuffer(b"".join(found["splits"].to_pylist()), SPLIT)
 
 
 def grow_trees(
     binned: BinnedRows, trees: int, depth: int, leaf_rows: int, split_candidates: int, seed: int
-) -> list[Node]:
-    """The roots of ``trees`` random trees, each grown on a bootstrap of all the rows."""
+) -> pa.Table:
+    """The ``saved_nodes`` of ``trees`` random trees, each grown on a bootstrap of all the rows."""
     growth = _Growth(len(binned.thresholds), split_candidates, leaf_rows, seed)
     # A node without a split sends all its rows left, where they are not looked at again.
     tests = np.tile([0, BINS - 1], (trees, 1 << depth, 1))
-    splits = [{} for _ in range(trees)]
+    splits = []
 
-    def sought(level: int) -> list[dict]:
+    for level in range(depth):
         count = partial(growth.histograms, tests[:, : 1 << level], level)
         nodes = binned.blocks.mapInArrow(count, _HISTOGRAMS).groupBy("tree", "first")
-        best = nodes.applyInArrow(lambda group: growth.best_splits(level, group), _SPLITS)
-        return best.toArrow().to_pylist()
-
-    for level in range(depth):
-        for split in sought(level):
-            tree, node = split["tree"], split["node"]
-            if node == 1 or tests[tree, node // 2, 1] < BINS - 1:
-                splits[tree][node] = split
-                if split["gain"] > 0:
-                    tests[tree, node] = split["feature"], split["bin"]
-    return [_subtree(of_tree, 1, binned.thresholds) for of_tree in splits]
+        found = _splits_of(nodes, partial(growth.best_splits, level))
+        found = found[(tests[found["tree"], found["node"] // 2, 1] < BINS - 1) | (level == 0)]
+        made = found[found["gain"] > 0]
+        tests[made["tree"], made["node"]] = np.stack([made["feature"], made["bin"]], axis=1)
+        splits.append(found)
+    return saved_nodes(np.concatenate(splits), binned.thresholds)

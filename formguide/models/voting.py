@@ -4,10 +4,11 @@ Nodes are numbered from 1, and the children of node ``n`` are ``2n`` and ``2n +
 """
 
 import sys
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,31 +35,45 @@ def places_at(level: int, goes_right: np.ndarray, size: int) -> np.ndarray:
     return places
 
 
+class LinkedTrees:
+    """The rows of a saved MLlib forest as arrays by node. A leaf is both of its own children."""
+
+    def __init__(self, saved: pa.Table):
+        nodes = saved.flatten().flatten()
+        nodes = nodes.rename_columns([name.rpartition(".")[2] for name in nodes.column_names])
+        nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
+        places, ids = np.arange(len(nodes), dtype=np.int32), nodes["id"].to_numpy()
+        child_ids = np.stack([nodes[side].to_numpy() for side in ("leftChild", "rightChild")])
+        is_inner = child_ids[0] >= 0
+        self.roots = places[ids == 0]
+        self.children = np.where(is_inner, places - ids + child_ids, places).T.copy()
+        self.features = np.maximum(nodes["featureIndex"].to_numpy(), 0)
+        self.thresholds = np.zeros(len(nodes))
+        self.thresholds[is_inner] = pc.list_flatten(nodes["leftCategoriesOrThreshold"]).to_numpy()
+        weights = pc.list_flatten(nodes["impurityStats"]).to_numpy().reshape(len(nodes), -1)
+        total = weights.sum(axis=1, keepdims=True)
+        self.shares = np.divide(weights, total, out=np.zeros(weights.shape), where=total > 0)
+
+
 class FullTrees:
     """The rows of a saved MLlib forest as arrays, with every tree filled up to one ``depth``."""
 
-    def __init__(self, saved: Iterable[dict], depth: int):
-        nodes = {(row["treeID"], row["nodeData"]["id"]): row["nodeData"] for row in saved}
-        trees, classes = max(nodes)[0] + 1, len(nodes[0, 0]["impurityStats"])
-        self._depth, self._classes = depth, classes
-        self._tests = np.zeros((trees, 1 << depth), np.int32)
+    def __init__(self, saved: pa.Table, depth: int):
+        trees = LinkedTrees(saved)
+        reached = trees.roots[:, None]
+        # No node has the number 0, so the root stands in for it.
+        passed = [reached]
+        for _ in range(depth):
+            passed.append(reached)
+            reached = trees.children[reached].reshape(len(reached), -1)
+        tests, test_of = np.unique(
+            np.stack([trees.features, trees.thresholds], axis=1).view(complex), return_inverse=True
+        )
+        self._depth, self._classes = depth, trees.shares.shape[1]
+        self._tests = test_of.take(np.hstack(passed)).astype(np.int32)
+        self._features, self._thresholds = tests.real.astype(int), tests.imag
         # NumPy fetches four numbers at a time faster than three.
-        self._shares = np.zeros((trees, 1 << depth, classes + classes % 2))
-        # Below a leaf all places have its shares, so any test will do there.
-        tests = {(0, 0.0): 0}
-        queue = [(tree, 0, 1) for tree in range(trees)]
-        for tree, saved_id, number in queue:
-            node = nodes[tree, saved_id]
-            if node["leftChild"] >= 0:
-                test = node["split"]["featureIndex"], *node["split"]["leftCategoriesOrThreshold"]
-                self._tests[tree, number] = tests.setdefault(test, len(tests))
-                queue.append((tree, node["leftChild"], 2 * number))
-                queue.append((tree, node["rightChild"], 2 * number + 1))
-            elif total := np.sum(node["impurityStats"]):
-                width = 1 << (depth + 1 - number.bit_length())
-                first = number * width - (1 << depth)
-                self._shares[tree, first : first + width, :classes] = node["impurityStats"] / total
-        self._features, self._thresholds = map(np.array, zip(*tests))
+        self._shares = np.pad(trees.shares, [(0, 0), (0, self._classes % 2)])[reached]
 
     def votes(self, columns: np.ndarray) -> np.ndarray:
         """By class and row, the sum of the trees' shares, given the values by feature and row."""

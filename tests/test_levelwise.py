@@ -11,6 +11,7 @@ from formguide.models import levelwise, voting
 from formguide.models.binning import BINS, CLASSES
 from formguide.models.forest import Forest, ForestSettings, fit_forest
 from formguide.models.inputs import training_set
+from formguide.models.splits import SPLIT, saved_nodes
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -117,3 +118,19 @@ def test_a_fit_from_histograms_makes_no_vectors(spark, monkeypatch):
     refusal = F.raise_error(F.lit("A vector was made."))
     monkeypatch.setattr("formguide.models.inputs.array_to_vector", lambda _: refusal)
     assert fitted(matches(spark, "id % 3"), ["first"], max_depth=1).tree_count == 5
+
+
+def test_splits_become_saved_nodes_with_leaves_of_one_class_merged():
+    away, home, none = np.array([[3, 1, 0], [0, 1, 3], [0, 0, 0]]) * (1 + 1j)
+    splits = [
+        (1, 1, 0, 0, 0.0, [none, home]),
+        (0, 3, 0, 2, 1.0, [2 * away, home]),
+        (0, 2, 0, 0, 1.0, [away, away]),
+        (0, 1, 0, 1, 1.0, [2 * away, 2 * away + home]),
+    ]
+    saved = saved_nodes(np.array(splits, SPLIT), [[0.5, 1.5, 2.5]])
+    assert saved["treeID"].to_pylist() == [0, 0, 0, 0, 0, 1]
+    links = [(node["leftChild"], node["rawCount"]) for node in saved["nodeData"].to_pylist()]
+    assert links == [(1, 20), (-1, 8), (3, 12), (-1, 8), (-1, 4), (-1, 4)]
+    votes = voting.FullTrees(saved, 3).votes(np.array([[0.0, 2.5, 3.0]]))
+    assert votes.tolist() == [[0.75, 0.75, 0], [0.5, 0.5, 0.5], [0.75, 0.75, 1.5]]
