@@ -134,3 +134,16 @@ def test_splits_become_saved_nodes_with_leaves_of_one_class_merged():
     assert links == [(1, 20), (-1, 8), (3, 12), (-1, 8), (-1, 4), (-1, 4)]
     votes = voting.FullTrees(saved, 3).votes(np.array([[0.0, 2.5, 3.0]]))
     assert votes.tolist() == [[0.75, 0.75, 0], [0.5, 0.5, 0.5], [0.75, 0.75, 1.5]]
+
+
+@pytest.mark.usefixtures("only_levelwise")
+def test_a_new_forest_scores_ranks_and_saves_without_being_loaded(spark, monkeypatch, tmp_path):
+    rows = matches(spark, "pmod(hash(id % 170), 3)")
+    with monkeypatch.context() as patch:
+        patch.setattr("formguide.models.grove_model.GroveModel.load", None)
+        forest = fitted(rows, ["first", "second", "constant"], max_depth=3)
+        scored, importances = forest.score(rows).toArrow(), dict(forest.importances())
+        forest.save(spark, str(tmp_path))
+    loaded = Forest.load(spark, str(tmp_path))
+    assert importances == pytest.approx(dict(loaded.importances()), abs=1e-12)
+    assert_same_rows(scored, loaded.score(rows).toArrow())
