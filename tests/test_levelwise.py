@@ -12,6 +12,7 @@ from formguide.models.binning import BINS, CLASSES
 from formguide.models.forest import Forest, ForestSettings, fit_forest
 from formguide.models.inputs import training_set
 from formguide.models.splits import SPLIT, saved_nodes
+from formguide.models.subtrees import grow_subtree
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -147,3 +148,47 @@ def test_a_new_forest_scores_ranks_and_saves_without_being_loaded(spark, monkeyp
     loaded = Forest.load(spark, str(tmp_path))
     assert importances == pytest.approx(dict(loaded.importances()), abs=1e-12)
     assert_same_rows(scored, loaded.score(rows).toArrow())
+
+
+def test_a_subtree_takes_the_best_split_at_every_node(monkeypatch):
+    monkeypatch.setattr("formguide.models.subtrees._HISTOGRAMS_AT_ONCE", 9)
+    dice, size = np.random.default_rng(1), 300
+    bins, labels = dice.integers(BINS, size=(3, size)), dice.integers(CLASSES, size=size)
+    weights, times = dice.random(size), dice.integers(1, 4, size)
+    cells = (bins * CLASSES + labels).astype(np.uint8)
+    splits = {s["node"]: s for s in grow_subtree(cells, weights, times, 5, 11, 4, 3, dice)}
+
+    def impurity(rows) -> float:
+        by_class = np.bincount(labels[rows], (weights * times)[rows])
+        return by_class.sum() - (by_class**2).sum() / by_class.sum()
+
+    def gain(rows, feature: int, last: int) -> float:
+        sides = rows & (bins[feature] <= last), rows & (bins[feature] > last)
+        is_valid = min(times[side].sum() for side in sides) >= 4
+        return impurity(rows) - sum(map(impurity, sides)) if is_valid else 0
+
+    queue = [(5, np.ones(size, bool))]
+    for node, rows in queue:
+        best = max(gain(rows, *test) for test in np.ndindex(3, BINS)) if node < 1 << 11 else 0
+        if best > 1e-9:
+            _, _, feature, last, found, sides = splits.pop(node)
+            assert [found, gain(rows, feature, last)] == pytest.approx([best, best])
+            left = rows & (bins[feature] <= last)
+            assert sides.imag.sum(axis=1).tolist() == [times[left].sum(), times[rows ^ left].sum()]
+            queue += [(2 * node, left), (2 * node + 1, rows ^ left)]
+    assert len(queue) > 30 and not splits
+
+
+@pytest.mark.usefixtures("only_levelwise")
+@pytest.mark.parametrize("partition_rows", [1000, 3000])
+def test_deep_trees_are_finished_in_tasks(spark, monkeypatch, tmp_path, partition_rows):
+    monkeypatch.setattr("formguide.models.inputs._PARTITION_ROWS", partition_rows)
+    monkeypatch.setattr(levelwise, "_SUBTREE_ROWS", 1500)
+    rows = matches(spark, "pmod(hash(id % 100), 3)")
+    forest = fitted(rows, ["first", "second"], max_depth=None, min_samples_leaf=5)
+    for row in forest.score(rows).collect():
+        assert (row.prob_a, row.prob_d, row.prob_h)[row.home_score] == pytest.approx(1)
+    forest.save(spark, str(tmp_path))
+    loaded = Forest.load(spark, str(tmp_path))
+    unseen = rows.selectExpr("game_id", "first / 2 first", "if(second = 3, 'NaN', second) second")
+    assert_same_rows(loaded.score(unseen).toArrow(), forest.score(unseen).toArrow())
