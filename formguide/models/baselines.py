@@ -15,7 +15,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from formguide.config import OUTCOMES
-from formguide.models.inputs import TrainingSet, with_probabilities, with_vector
+from formguide.models.boosting import Boosters, boost
+from formguide.models.inputs import (
+    TrainingSet,
+    feature_array,
+    for_many_passes,
+    with_probabilities,
+    with_vector,
+)
+from formguide.models.voting import summed_votes
 from formguide.runtime import concurrently
 
 # With a finer tolerance the loss moves by less than its rounding, and the line search gives up.
@@ -62,7 +70,7 @@ def fit_logistic(training: TrainingSet, features: Sequence[str] | None = None) -
         regParam=1 / training.weight_sum,
         **_LOGISTIC_SETTINGS,
     )
-    return Logistic(regression.fit(rows), features)
+    return Logistic(regression.fit(for_many_passes(rows, training.size)), features)
 
 
 @dataclass(frozen=True)
@@ -82,8 +90,26 @@ class BoostedTrees:
         return with_probabilities(scored, chances, keep=rows.columns)
 
 
-def fit_boosted_trees(training: TrainingSet, seed: int = 42) -> BoostedTrees:
-    """Fit the three boosted models side by side."""
+@dataclass(frozen=True)
+class BinnedBoostedTrees:
+    """Like ``BoostedTrees``, but fitted on binned rows."""
+
+    boosters: Boosters
+    features: Sequence[str]
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add the three probabilities, scaled to sum to 1."""
+        votes = summed_votes([self.boosters], feature_array(rows, self.features))
+        chances = [f"_chances[{i}]" for i in range(len(OUTCOMES))]
+        return with_probabilities(rows.withColumn("_chances", votes), chances, keep=rows.columns)
+
+
+def fit_boosted_trees(training: TrainingSet, seed: int = 42) -> BoostedTrees | BinnedBoostedTrees:
+    """Fit the three boosted models side by side, from histograms if the rows repay binning."""
+    if training.partitions > 1:
+        names = ("maxIter", "maxDepth", "stepSize", "minInstancesPerNode")
+        boosters = boost(training.binned(), *(_BOOSTING_SETTINGS[name] for name in names))
+        return BinnedBoostedTrees(boosters, training.features)
 
     def fit(label: int) -> GBTClassificationModel:
         rows = training.rows.selectExpr("features", f"double(label = {label}) AS label", "weight")

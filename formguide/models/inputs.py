@@ -71,6 +71,12 @@ def similar_together(matches: DataFrame) -> DataFrame:
     return matches.sortWithinPartitions(*bands, "game_id")
 
 
+def for_many_passes(rows: DataFrame, size: int) -> DataFrame:
+    """The ``size`` rows in at most one partition per core, for a fit whose passes are short."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(min(cores, math.ceil(size / _PARTITION_ROWS)))
+
+
 def with_probabilities(rows: DataFrame, strengths: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """The columns ``keep``, and the strengths of A, D and H, given as SQL, scaled to sum to 1."""
     total = " + ".join(PROBABILITY_COLUMNS)

@@ -1,5 +1,6 @@
 """Forests on more than one partition of rows, which are grown from histograms."""
 
+from dataclasses import replace
 from unittest.mock import Mock
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formguide.functions.outcomes import match_result
-from formguide.models import levelwise, voting
+from formguide.models import baselines, levelwise, voting
 from formguide.models.binning import BINS, CLASSES
 from formguide.models.forest import Forest, ForestSettings, fit_forest
 from formguide.models.inputs import training_set
@@ -192,3 +193,19 @@ def test_deep_trees_are_finished_in_tasks(spark, monkeypatch, tmp_path, partitio
     loaded = Forest.load(spark, str(tmp_path))
     unseen = rows.selectExpr("game_id", "first / 2 first", "if(second = 3, 'NaN', second) second")
     assert_same_rows(loaded.score(unseen).toArrow(), forest.score(unseen).toArrow())
+
+
+@pytest.mark.usefixtures("only_levelwise")
+def test_boosting_from_histograms_forecasts_as_mllib_does(spark, monkeypatch):
+    monkeypatch.setitem(baselines._BOOSTING_SETTINGS, "maxIter", 3)
+    days = "date_sub(DATE '2024-09-01', int(id % 701))"
+    rows = matches(spark, "pmod(hash(id % 170), 3)", days).withColumn("result", match_result())
+
+    def forecasts(examples) -> np.ndarray:
+        scored = baselines.fit_boosted_trees(examples).score(rows)
+        return np.array([row[-3:] for row in sorted(scored.collect())])
+
+    with training_set(rows, ["2425"], ["first", "second", "constant"]) as examples:
+        expected = forecasts(replace(examples, partitions=1))
+        monkeypatch.delattr(baselines, "GBTClassifier")
+        np.testing.assert_allclose(forecasts(examples), expected, atol=1e-9)
