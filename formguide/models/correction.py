@@ -5,7 +5,6 @@ on the logarithms of its probabilities mends that (Kull et al., "Dirichlet calib
 """
 
 import json
-import math
 import sys
 from dataclasses import dataclass
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from formguide.config import OUTCOMES, PROBABILITY_COLUMNS
 from formguide.functions.outcomes import outcome_label
-from formguide.models.inputs import with_probabilities
+from formguide.models.inputs import for_many_passes, with_probabilities
 from formguide.operators.quality import count_by
 from formguide.sources import files
 
@@ -25,7 +24,6 @@ RAW_COLUMNS = ("raw_a", "raw_d", "raw_h")
 _LOGARITHMS = [f"ln(greatest({raw}, {sys.float_info.epsilon!r}D))" for raw in RAW_COLUMNS]
 # The three logarithms nearly determine each other, so the fit needs a fine tolerance.
 _SETTINGS = {"maxIter": 1000, "tol": 1e-10}
-_PARTITION_ROWS = 1_000_000
 
 
 def as_raw(forecasts: DataFrame) -> DataFrame:
@@ -55,7 +53,7 @@ class Correction:
         regression = LogisticRegression(
             family="multinomial", standardization=False, regParam=1 / counts.total(), **_SETTINGS
         )
-        model = regression.fit(examples.coalesce(math.ceil(counts.total() / _PARTITION_ROWS)))
+        model = regression.fit(for_many_passes(examples, counts.total()))
         fitted = zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector.tolist())
         return cls([[*slopes, intercept] for slopes, intercept in fitted])
 
