@@ -3,9 +3,12 @@
 import random
 from itertools import chain, product
 
+import pyarrow as pa
 import pytest
 
+from formguide.functions.finalists import finalists
 from formguide.functions.grams import best_possible
+from formguide.functions.similarity import Letters, score_pairs
 from formguide.operators import fuzzy
 from formguide.operators.components import connected_names
 from formguide.operators.fuzzy import close_spellings, closest_spellings, likely_spellings
@@ -106,6 +109,26 @@ def test_more_names_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
     assert fuzzy._SpellingIndex(table)._probes(wanted).rdd.getNumPartitions() == tasks
 
 
+@pytest.mark.parametrize("length", [9, 16, 17, 32, 33, 63, 64, 130])
+def test_a_tile_finds_each_names_best_and_scores_few_pairs(monkeypatch, length):
+    dice = random.Random(length)
+    theirs = sorted("".join(dice.choices("abcdefghijklmnö🦁", k=length)) for _ in range(40))
+    ours = [f"{name[:at]}?{name[at + 1 :]}" for name in theirs for at in [dice.randrange(length)]]
+    every = score_pairs(*map(pa.array, zip(*product(ours, theirs)))).reshape(40, 40)
+    scores, counts = Letters.scores, []
+
+    def counting(letters, first, second):
+        counts.append(len(first))
+        return scores(letters, first, second)
+
+    monkeypatch.setattr(Letters, "scores", counting)
+    floors = [0.0] * 40 + [None] * 40
+    found = finalists(pa.table({"name": ours + theirs, "provider": ["elo"] * 80, "floor": floors}))
+    best = [(name, theirs[place]) for name, place in zip(ours, every.argmax(axis=1))]
+    assert sorted((row["name"], row["guess"]) for row in found.to_pylist()) == sorted(best)
+    assert sum(counts) < 0.06 * every.size
+
+
 def test_a_batch_of_scores_is_cut_down_to_each_names_best(spark):
     scores = {"ab": 40.0, "abcd": 50.0, "é🦁x": 50.0, "z🦁x": 50.0}
     rows = [(name, "squad", *scored) for name in ("xy", "wxyz") for scored in scores.items()]
