@@ -129,6 +129,22 @@ def test_a_tile_finds_each_names_best_and_scores_few_pairs(monkeypatch, length):
     assert sum(counts) < 0.06 * every.size
 
 
+def test_no_task_of_a_search_gets_more_than_a_tile(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "_TILE_NAMES", 20)
+    monkeypatch.setattr(fuzzy, "_TILE_SPELLINGS", 30)
+    ours, theirs = [f"Ash {n:02d}x" for n in range(60)], [f"Ash {n:02d}y" for n in range(30, 120)]
+    table = table_of(spark, ours, theirs)
+    wanted = table.where("ours").selectExpr("name", "provider", "75D AS floor")
+    tasks = {}
+    for row in fuzzy._tiles(wanted, table).selectExpr("spark_partition_id()", "name").collect():
+        tasks.setdefault(row[0], set()).add(row.name)
+    assert max(map(len, tasks.values())) < 75
+    met = chain(*(product(held & {*ours}, held & {*theirs}) for held in tasks.values()))
+    assert sorted(met) == sorted(product(ours, theirs))
+    best = {name: brute_force.best_spelling(name, theirs) for name in ours}
+    assert guesses(closest_spellings(table)) == best
+
+
 def test_a_batch_of_scores_is_cut_down_to_each_names_best(spark):
     scores = {"ab": 40.0, "abcd": 50.0, "é🦁x": 50.0, "z🦁x": 50.0}
     rows = [(name, "squad", *scored) for name in ("xy", "wxyz") for scored in scores.items()]
