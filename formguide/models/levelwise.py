@@ -39,6 +39,9 @@ _CELLS = BINS * CLASSES
 _NODES_AT_ONCE = 4096
 _NODES_PER_GROUP = 32
 
+# The first levels have so few nodes that a table of two features' bins stays in the cache.
+_MASKED_LEVELS = 4
+
 # The room from which the trees draw the offsets of their bootstraps.
 _OFFSETS_PER_TREE = 64
 
@@ -71,8 +74,8 @@ class _Block:
 
         draws = dice.poisson(1, self._size + _OFFSETS_PER_TREE * trees)
         self._offsets = dice.choice(_OFFSETS_PER_TREE * trees, trees, replace=False)
-        self._drawn = np.flatnonzero(draws)
-        self._times = draws[self._drawn].astype(float)
+        self._draws, self._drawn = draws.astype(float), np.flatnonzero(draws)
+        self._times = self._draws[self._drawn]
         # A row counts more than all weights together, so a single sum tells both apart.
         self._per_row = 2.0 ** int(draws.sum() * weights.max()).bit_length()
         self._amounts = weights + self._per_row
@@ -83,19 +86,44 @@ class _Block:
             self._above[test] = np.packbits(self._cells[feature] >= (last_bin + 1) * CLASSES)
         return self._above[test]
 
+    def _places(self, tests: np.ndarray, level: int) -> np.ndarray:
+        goes_right = np.array([self._goes_right(*test) for test in tests.tolist()])
+        return places_at(level, goes_right, self._size)
+
     def _bootstrap(self, tree: int, tests: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
         """The rows that a tree has drawn, how many times, and their nodes' places in a level."""
         offset = self._offsets[tree]
         start, stop = self._drawn.searchsorted([offset, offset + self._size])
         rows = np.subtract(self._drawn[start:stop], offset, out=self._indexes[0, : stop - start])
-        goes_right = np.array([self._goes_right(*test) for test in tests.tolist()])
-        return rows, self._times[start:stop], _pick(places_at(level, goes_right, self._size), rows)
-
-    def tallies(self, tree: int, tests: np.ndarray, level: int, tried: np.ndarray) -> np.ndarray:
-        """A tree's tallies at one level, by feature ``tried``, node and cell.
-
-        ``tests`` has, by node, a feature and the last of its bins that goes left.
-        """
+        return rows, self._times[start:stop], _pick(self._places(tests, level), rows)
+
+    def _masked_sums(
+        self, tree: int, tests: np.ndarray, level: int, tried: np.ndarray
+    ) -> np.ndarray:
+        """For few nodes: mask whole columns node by node, and count two features in each pass."""
+        places, cells = self._places(tests, level), self._cells[tried[:, 0]]
+        masks = (np.negative((places == place).view(np.uint8)) for place in range(1 << level))
+        cells &= next(masks)
+        for features, mask in zip(tried.T[1:].tolist(), masks):
+            for chosen, feature in zip(cells, features):
+                chosen |= self._cells[feature] & mask
+        times = self._draws[self._offsets[tree] :][: self._size]
+        amounts = np.multiply(self._amounts, times, out=self._values)
+
+        starts, positions = places * np.uint16(_CELLS), self._indexes[0]
+        sums, ones = np.empty((*tried.shape, BINS, CLASSES)), np.ones(BINS)
+        for first in range(0, len(tried), 2):
+            second = min(first + 1, len(tried) - 1)
+            positions[:] = (starts + cells[first]) * BINS + cells[second] // CLASSES
+            both = np.bincount(positions, amounts, BINS * _CELLS << level)
+            sums[first] = (both.reshape(-1, BINS) @ ones).reshape(-1, BINS, CLASSES)
+            sums[second] = (ones @ both.reshape(-1, BINS, _CELLS)).reshape(-1, CLASSES, BINS).mT
+        return sums
+
+    def _fetched_sums(
+        self, tree: int, tests: np.ndarray, level: int, tried: np.ndarray
+    ) -> np.ndarray:
+        """For many nodes: fetch each drawn row's cells, and count one feature in each pass."""
         rows, times, reached = self._bootstrap(tree, tests, level)
         amounts = _pick(self._amounts, rows, self._values[: len(rows)])
         amounts *= times
@@ -104,11 +132,18 @@ class _Block:
         places[:] = reached
         sums = np.empty((len(tried), _CELLS << level))
         for candidate, features in enumerate(tried):
-            if level:
-                np.add(_pick(features * self._size, places, positions), rows, out=positions)
-            cells = _pick(self._cells, positions) if level else _pick(self._cells[features], rows)
-            positions[:] = starts + cells
+            np.add(_pick(features * self._size, places, positions), rows, out=positions)
+            positions[:] = starts + _pick(self._cells, positions)
             sums[candidate] = np.bincount(positions, amounts, _CELLS << level)
+        return sums
+
+    def tallies(self, tree: int, tests: np.ndarray, level: int, tried: np.ndarray) -> np.ndarray:
+        """A tree's tallies at one level, by feature ``tried``, node and cell.
+
+        ``tests`` has, by node, a feature and the last of its bins that goes left.
+        """
+        count = self._masked_sums if level < _MASKED_LEVELS else self._fetched_sums
+        sums = count(tree, tests, level, tried)
         tallies, counts = np.empty(sums.shape, complex), np.floor(sums * (1 / self._per_row))
         tallies.real, tallies.imag = sums - counts * self._per_row, counts
         return tallies.reshape(*tried.shape, _CELLS)

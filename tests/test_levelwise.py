@@ -64,6 +64,21 @@ def test_tallies_are_those_of_walking_each_row_down_the_tree(level):
     np.testing.assert_allclose(block.tallies(1, tests, level, tried), expected, atol=1e-9)
 
 
+@pytest.mark.parametrize("level, candidates", [(0, 4), (1, 1), (2, 3), (3, 4)])
+def test_the_first_levels_count_two_features_in_one_pass(monkeypatch, level, candidates):
+    dice = np.random.default_rng(level)
+    cells = dice.integers(BINS, size=(9, 700)) * CLASSES + dice.integers(CLASSES, size=700)
+    stored = {"cells": cells.astype(np.uint8), "weights": dice.random(700)}
+    tests = np.stack([dice.integers(limit, size=1 << level) for limit in (9, BINS)], axis=1)
+    tried = dice.integers(9, size=(candidates, 1 << level))
+    block = levelwise._Block(stored, 2, dice)
+    monkeypatch.setattr(np, "bincount", passes := Mock(wraps=np.bincount))
+    paired = block.tallies(1, tests, level, tried)
+    assert passes.call_count == (candidates + 1) // 2
+    monkeypatch.setattr(levelwise, "_MASKED_LEVELS", 0)
+    np.testing.assert_allclose(paired, block.tallies(1, tests, level, tried), atol=1e-9)
+
+
 def test_a_block_compares_its_rows_only_with_the_bins_that_trees_split_at():
     dice = np.random.default_rng(0)
     cells = dice.integers(BINS * CLASSES, size=(24, 100), dtype=np.uint8)
