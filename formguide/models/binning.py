@@ -26,6 +26,10 @@ _SUMMARY_VALUES = 512
 
 # A task sends one set of histograms however many blocks it has, and holds some 2 MB per block.
 _BLOCKS_PER_TASK = 8
+_MOST_BLOCKS_PER_TASK = 32
+
+# Groves grow side by side, so beyond this many tasks each it pays to make the tasks larger.
+_ENOUGH_TASKS = 6
 
 
 @dataclass(frozen=True)
@@ -96,5 +100,6 @@ def bin_rows(examples: DataFrame, partitions: int) -> BinnedRows:
         yield pa.record_batch({"block": block["block"][:1], "cells": [cells], "weights": [weights]})
 
     blocks = rows.mapInArrow(as_block, "block int, cells binary, weights binary")
-    tasks = math.ceil(partitions / _BLOCKS_PER_TASK)
+    tasks = min(math.ceil(partitions / _BLOCKS_PER_TASK), _ENOUGH_TASKS)
+    tasks = max(tasks, math.ceil(partitions / _MOST_BLOCKS_PER_TASK))
     return BinnedRows(checkpoint(blocks.repartitionById(tasks, "block")), thresholds, partitions)
