@@ -14,8 +14,10 @@ from formguide.operators.components import connected_names
 from formguide.operators.fuzzy import close_spellings, closest_spellings, likely_spellings
 from formguide.operators.name_keys import key_hits
 from formguide.operators.names import name_table, triage_guesses
+from formguide.operators.skew import Lookup
 from formguide.plans import names
 from formguide.runtime import checkpoint
+from formguide.settings import MAX_BROADCAST_BYTES
 from formguide.sources.json_files import read_alias_json
 from formguide.sources.releases import latest_release, new_release
 from formguide.sources.tables import read_table
@@ -359,3 +361,20 @@ def test_renaming_keeps_every_rating_row_once(spark, awkward_dir, tmp_path):
         expected = read_table(spark, awkward_dir, table).replace(renames, subset="team")
         written = latest_release(spark, str(tmp_path)).read(table)
         assert_same_rows(written.toArrow(), expected.toArrow())
+
+
+def test_substrings_that_are_nobodys_name_are_dropped_before_the_shuffle(spark, monkeypatch):
+    dice, joined, join_to = random.Random(0), [], Lookup.join_to
+
+    def counted(lookup, rows):
+        joined.append(rows.count())
+        return join_to(lookup, rows)
+
+    towns = ["".join(dice.choices("abcdefghijklmnop", k=dice.randint(8, 16))) for _ in range(200)]
+    spellings = {town: f"FC {town}" for town in towns[:100]}
+    spellings |= {f"{town} City": town for town in towns[100:]}
+    monkeypatch.setattr(Lookup, "join_to", counted)
+    with session_settings(spark, {MAX_BROADCAST_BYTES: "8000"}):
+        found = guesses(fuzzy.containing_spellings(table_of(spark, spellings, spellings.values())))
+    assert found == {name: (spelling, 100) for name, spelling in spellings.items()}
+    assert len(towns) <= sum(joined) < 3 * len(towns)
